@@ -12,7 +12,8 @@ _QUOTED_OR_PLAIN_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and control characters."""
-    return ~line.rlike(r"[^\x00-\x20]")
+    starts_blank = line < "!"
+    return starts_blank & ~line.rlike(r"[^\x00-\x20]")
 
 
 def split_fields(line: Column, delimiter: str = ",") -> Column:

@@ -27,19 +27,16 @@ def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
-    def member(name: str, type_name: str) -> Column:
-        return F.try_variant_get(document, f'$[0]["{name}"]', type_name)
-
     well_formed = F.ltrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
     well_formed &= F.try_variant_get(document, "$[1]", "bigint") == seal
     for declared in schema:
-        found_type = F.coalesce(F.schema_of_variant(member(declared.name, "variant")), F.lit(_JSON_NULL))
-        well_formed &= found_type.isin(_VARIANT_TYPES[declared.dataType], _JSON_NULL)
-
-    parsed = evaluate_once(rows, document=F.try_parse_json(sealed))
-    checked = evaluate_once(parsed, well_formed=F.coalesce(well_formed, F.lit(False)))
-    members = [
-        F.when(F.col("well_formed"), member(declared.name, declared.dataType.simpleString())).alias(declared.name)
-        for declared in schema
-    ]
+        found_type = F.schema_of_variant(F.try_variant_get(document, f'$[0]["{declared.name}"]', "variant"))
+        well_formed &= F.coalesce(found_type, F.lit(_JSON_NULL)).isin(_VARIANT_TYPES[declared.dataType], _JSON_NULL)
+
+    checked = evaluate_once(
+        evaluate_once(rows, document=F.try_parse_json(sealed)),
+        well_formed=F.coalesce(well_formed, F.lit(False)),
+        members=F.try_variant_get(document, "$[0]", schema.simpleString()),
+    )
+    members = [F.when(F.col("well_formed"), F.col("members")[name]).alias(name) for name in schema.names]
     return checked.select(*rows.columns, "well_formed", *members)

@@ -1,0 +1,11 @@
+"""The subjects that customers chat about, found with latent Dirichlet allocation."""
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def main_subjects(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
+    raise NotImplementedError
