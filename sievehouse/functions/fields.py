@@ -27,6 +27,11 @@ def count_fields(line: Column, delimiter: str = ",") -> Column:
     return (removed_bytes / len(delimiter.encode())).cast("int") + 1
 
 
+def field_at(line: Column, position: int, delimiter: str = ",") -> Column:
+    """One field, counted from 0, of a line that is known to have it. Cheaper than splitting the whole line."""
+    return F.substring_index(F.substring_index(line, delimiter, position + 1), delimiter, -1)
+
+
 def split_up_to_last_value(line: Column, delimiter: str = ",") -> Column:
     """The fields without the empty ones at the end. The delimiter is one character."""
     filled_part = F.rtrim(line, F.lit(delimiter))

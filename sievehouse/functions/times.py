@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def epoch_micros(clock_time: Column) -> Column:
-    since_epoch = clock_time - F.lit("1970-01-01").cast("timestamp_ntz")
-    return (since_epoch.cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    return ((clock_time - _epoch()).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+
+
+def utc_clock_time(instant: Column) -> Column:
+    """What a UTC clock showed at a ``timestamp``."""
+    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
 def hour_start(clock_time: Column) -> Column:

@@ -1,23 +1,37 @@
 """Batch jobs on chat records and on the word table."""
 
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.operators.words import remove_stopwords
-from sievehouse.plans.chat_messages import count_words, parse_messages
+from sievehouse.plans.chat_dashboard import daily_metrics, daily_summaries, daily_user_words, daily_word_shares
+from sievehouse.plans.chat_messages import count_words, customer_messages, parse_messages
+from sievehouse.runtime.actions import run_together
+from sievehouse.runtime.scratch import materialize
 from sievehouse.sinks.files import write_csv, write_parquet, write_split
 from sievehouse.sinks.keyed_table import KeyedTable
 
+PANELS = {
+    "metrics": daily_metrics,
+    "word_shares": daily_word_shares,
+    "user_words": daily_user_words,
+    "summaries": daily_summaries,
+}
+
 
 def store_messages(records: DataFrame, output: str) -> DataFrame:
     """Parse each record once into the folders ``status=parsed`` and ``status=quarantined``, and return both.
 
-    Only quarantined records keep their raw payload.
+    Only quarantined records keep their raw ``payload``, and the ``fault`` that was found in it.
     """
     well_formed = F.col("well_formed")
     status = F.when(well_formed, "parsed").otherwise("quarantined")
-    messages = parse_messages(records).withColumns({"status": status, "payload": F.when(~well_formed, F.col("payload"))})
-    return write_parquet(messages, output, partition_by=["status"]).drop("status", "payload")
+    kept_payload = F.when(~well_formed, F.col("payload"))
+    messages = parse_messages(records).withColumns({"status": status, "payload": kept_payload})
+    return write_parquet(messages, output, partition_by=["status"]).drop("status", "payload", "fault")
 
 
 def publish_panel(figures: DataFrame, output: str) -> DataFrame:
@@ -25,6 +39,23 @@ def publish_panel(figures: DataFrame, output: str) -> DataFrame:
     return write_split(figures, output, "sent_date")
 
 
+def refresh_dashboard(records: DataFrame, stopwords: DataFrame, output: str, day: date | None = None) -> None:
+    """Replace the tables of all ``PANELS`` under ``output``, or only one ``day`` of each. Records are parsed once."""
+    if day is not None:
+        start, end = (F.lit(edge).cast("timestamp_ntz") for edge in (day, day + timedelta(days=1)))
+        records = records.where((F.col("sent_at") >= start) & (F.col("sent_at") < end))
+    messages = materialize(customer_messages(records).select("sent_date", "id", "chattext"))
+
+    def publish(name: str) -> None:
+        figures = PANELS[name](messages, stopwords)
+        if day is None:
+            publish_panel(figures, f"{output}/{name}")
+        else:
+            write_parquet(figures.drop("sent_date"), f"{output}/{name}/sent_date={day}")
+
+    run_together(records.sparkSession, *(partial(publish, name) for name in PANELS))
+
+
 def rebuild_counts(
     spark: SparkSession, word_table: str, stopwords: DataFrame, store: KeyedTable, report_path: str
 ) -> DataFrame:

@@ -13,11 +13,18 @@ from sievehouse.functions.casts import to_day
 from sievehouse.functions.fields import named_fields
 from sievehouse.operators.duplicates import count_copies
 from sievehouse.operators.envelope import EnvelopePatterns, mark_by_position
-from sievehouse.operators.line_classes import ACCEPTED, RAGGED, line_ledger, lines_of_class, ragged_rejects
+from sievehouse.operators.line_classes import ACCEPTED, RAGGED, count_lines, line_ledger, lines_of_class, ragged_rejects
 from sievehouse.operators.repair import repair_lines
 from sievehouse.operators.running import block_of
-from sievehouse.plans.deliveries import ENVELOPE, accepted_lines, classify_by_content, classify_by_position, text_fields
-from sievehouse.runtime.actions import Tally, persisted, run_together
+from sievehouse.plans.deliveries import (
+    ENVELOPE,
+    accepted_lines,
+    classify_by_content,
+    classify_by_position,
+    text_field,
+    text_fields,
+)
+from sievehouse.runtime.actions import Tally, run_together
 from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import INSURANCE_FIELDS
 from sievehouse.sinks.files import write_lines, write_parquet, write_split, write_text
@@ -54,40 +61,46 @@ def run_cleanse(
     ``rejects`` the ragged lines per source and ``ledger`` the line counts per file and stage. The job fails
     if the merged records, read back, are not as many as the ledger accepted.
     """
-    with persisted(classify_by_position(read_lines(spark, inputs))) as classified:
-        accepted = lines_of_class(classified, ACCEPTED).select("line_text")
-        merged, ledger, _ = run_together(
-            spark,
-            lambda: write_lines(accepted, f"{output}/merged"),
-            lambda: write_parquet(line_ledger(classified), f"{output}/ledger"),
-            lambda: write_rejects(ragged_rejects(classified), f"{output}/rejects"),
-        )
-
-    folders = {day.isoformat(): f"{day:%Y%m%d}" for day in split_dates}
-    businessdate = text_fields()[INSURANCE_FIELDS.index("businessdate")]
-    folder = F.when(businessdate.isin(*folders), F.replace(businessdate, F.lit("-")))
-    distinct = Tally(
-        count_copies(merged).withColumn("day", folder),
-        n_merged=F.col("n_copies"),
-        n_duplicates=F.col("n_copies") - 1,
-        **{name: F.col("day") == name for name in folders.values()},
+    classified = classify_by_position(read_lines(spark, inputs))
+    merged, (ledger, line_counts) = run_together(
+        spark,
+        lambda: write_lines(lines_of_class(classified, ACCEPTED).select("line_text"), f"{output}/merged"),
+        lambda: _write_audit(classified, output),
     )
-    dated = distinct.rows.where(F.col("day").isNotNull()).select("day", "line_text")
-    by_date, line_counts = run_together(
-        spark, lambda: write_lines(dated, f"{output}/by_date", partition_by=["day"]), lambda: _totals(ledger)
-    )
-
-    counts = distinct.totals()
+    by_date, counts = _write_split_dates(merged, f"{output}/by_date", split_dates)
     if counts["n_merged"] != line_counts["n_accepted"]:
         raise ReconciliationError(f"{line_counts['n_accepted']} records were accepted, {counts['n_merged']} merged.")
-    rows_per_date = {day: counts[name] for day, name in folders.items()}
+    rows_per_date = {day.isoformat(): counts[day.isoformat()] for day in split_dates}
     log.info("Lines: %s. Duplicates: %d. Rows per date: %s.", line_counts, counts["n_duplicates"], rows_per_date)
     return CleanseResult(merged, by_date, ledger, line_counts, counts["n_duplicates"], rows_per_date)
 
 
-def _totals(ledger: DataFrame) -> dict[str, int]:
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ledger.drop("file_path").columns]
-    return ledger.agg(*sums).first().asDict()
+def _write_audit(classified: DataFrame, output: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write rejects and ledger from one pass over the lines. Returns the ledger and its totals over all files."""
+    counts = materialize(count_lines(classified, itemize=RAGGED))
+    per_file = line_ledger(counts)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in per_file.drop("file_path").columns]
+    _, ledger, totals = run_together(
+        classified.sparkSession,
+        lambda: write_rejects(ragged_rejects(counts), f"{output}/rejects"),
+        lambda: write_parquet(per_file, f"{output}/ledger"),
+        per_file.agg(*sums).first,
+    )
+    return ledger, totals.asDict()
+
+
+def _write_split_dates(merged: DataFrame, path: str, split_dates: Sequence[date]) -> tuple[DataFrame, dict[str, int]]:
+    """Write the distinct records of the dates. Returns them and the counts of all, repeated and each date's records."""
+    days, businessdate = [day.isoformat() for day in split_dates], F.col("businessdate")
+    distinct = Tally(
+        count_copies(merged).withColumn("businessdate", text_field("businessdate")),
+        n_merged=F.col("n_copies"),
+        n_duplicates=F.col("n_copies") - 1,
+        **{day: businessdate == day for day in days},
+    )
+    dated = distinct.rows.where(F.array_contains(F.lit(days).cast("array<string>"), businessdate))
+    lines = dated.select(F.replace(businessdate, F.lit("-")).alias("day"), "line_text")
+    return write_lines(lines, path, partition_by=["day"]), distinct.totals()
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

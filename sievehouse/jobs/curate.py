@@ -71,7 +71,7 @@ def run_enrich(
     ``transformed_facts``, and the function ``sanitize``.
     """
     lines, master_lines = (read_lines(spark, paths, numbered=False) for paths in (inputs, master_inputs))
-    star = Star.from_lines(lines, master_lines, load_time)
+    star = Star(lines, master_lines, load_time)
     transformed = write_parquet(transformed_facts(star), output, n_files=n_files)
 
     star.facts.createOrReplaceTempView("insurance_facts")
@@ -107,5 +107,5 @@ def run_kpis(
         ),
     )
     appended = database.append_run(age_kpis_of_rows(transformed), run_id)
-    log.info("Appended run %d to %s.", run_id, database.table)
+    log.info("Appended run %d to %s.", run_id, database.name)
     return appended

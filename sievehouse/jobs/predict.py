@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.functions.fields import empty_to_null
 from sievehouse.functions.text import match_key
+from sievehouse.operators.joins import Lookup
 from sievehouse.operators.naive_bayes import NaiveBayes
 from sievehouse.plans.chat_messages import AGENT, CUSTOMER, RECORD_KEY
 from sievehouse.runtime.scratch import materialize
@@ -80,14 +81,16 @@ def _coverage_terms() -> Column:
 def predict_coverage(records: DataFrame, model: NaiveBayes) -> DataFrame:
     """Add ``predicted_coverage``. Each distinct combination of predictors is scored only once."""
     predictors = F.struct(*COVERAGE_PREDICTORS).alias("predictors")
-    scored = model.score(records.select(*COVERAGE_PREDICTORS).distinct(), COVERAGE_PREDICTORS, _coverage_terms())
-    predictions = materialize(scored.select(predictors, F.col("best_label").alias("predicted_coverage")))
-    return records.select("*", predictors).join(predictions, "predictors").drop("predictors")
+    cases = records.groupBy(*COVERAGE_PREDICTORS).count()
+    scored = model.score(cases, cases.columns, _coverage_terms()).withColumnRenamed("best_label", "predicted_coverage")
+    predictions = Lookup(scored.select(predictors, "count", "predicted_coverage"), ["predictors"], weight="count")
+    return predictions.join_to(records.select("*", predictors), records.columns).drop("predictors", "count")
 
 
 def learn_coverage(records: DataFrame, cutoff: date, model_path: str) -> Predictions:
     """Train on the records with a market coverage dated before ``cutoff``, save the model and score all others."""
     label = empty_to_null(F.col("marketcoverage"))
     is_training = _is_training(label, F.col("businessdate"), cutoff)
-    model = NaiveBayes.train(records.where(is_training), "marketcoverage", _coverage_terms(), model_path)
+    examples = records.where(is_training).groupBy(*COVERAGE_PREDICTORS, "marketcoverage").count()
+    model = NaiveBayes.train(examples, "marketcoverage", _coverage_terms(), model_path, copies="count")
     return _measure(predict_coverage(records.where(~is_training), model), label, "predicted_coverage")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.functions.checksums import digest_checksum, quick_checksum
 from sievehouse.operators.columns import evaluate_once
+from sievehouse.operators.envelope import file_lookup, with_file_columns
 from sievehouse.operators.joins import join_summary
 from sievehouse.operators.running import block_of, with_row_number
 from sievehouse.runtime.scratch import materialize
@@ -37,7 +38,7 @@ def resent_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     Files that ``listing`` doesn't know count as landing last. A cheap checksum rules out most files in one
     pass; only the rest have their lines numbered and digested. Files are never compared in pairs.
     """
-    files = materialize(_fingerprints(lines.join(_lookalike_files(lines), "file_path", "left_semi")))
+    files = materialize(_fingerprints(with_file_columns(lines, file_lookup(_lookalike_files(lines)))))
     landing_order = F.struct(F.col("landed_at").isNull().alias("unlisted"), "landed_at", "file_path", "sequence")
     originals = (
         files.join(listing.select("file_path", "landed_at"), "file_path", "left")
@@ -56,16 +57,15 @@ def resent_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
 def _lookalike_files(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("file_path").agg(quick_checksum(F.col("line_text")).alias("checksum"))
     shared = files.groupBy("checksum").count().where("count > 1")
-    return materialize(join_summary(files, shared, "checksum").select("file_path"))
+    return join_summary(files, shared, "checksum").select("file_path", F.col("checksum.n_rows").alias("n_lines"))
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """Per file, a fingerprint of its lines in any order (``content``) and one in their order (``sequence``)."""
-    numbered = with_row_number(lines, "place", ["file_path"], [block_of(F.col("line_no"))], ["line_no"])
-    digested = evaluate_once(
-        numbered, alone=F.sha2("line_text", 256), in_place=F.sha2(F.concat_ws(":", "place", "line_text"), 256)
-    )
-    return digested.groupBy("file_path").agg(
+    digests = materialize(lines.select("file_path", "line_no", F.sha2("line_text", 256).alias("alone")))
+    numbered = with_row_number(digests, "place", ["file_path"], [block_of(F.col("line_no"))], ["line_no"])
+    placed = evaluate_once(numbered, in_place=F.sha2(F.concat_ws(":", "place", "alone"), 256))
+    return placed.groupBy("file_path").agg(
         F.count("*").alias("n_lines"),
         digest_checksum(F.col("alone")).alias("content"),
         digest_checksum(F.col("in_place")).alias("sequence"),

@@ -1,7 +1,7 @@
 """Headers and footers of delivered files, given as lines (``file_path``, ``line_no``, ``line_text``).
 
-Both ways to find them add the flags ``is_header`` and ``is_footer``. Neither sorts a file or gathers it in
-one task, so one file may hold most of the lines.
+Both ways to find them add the flags ``is_header`` and ``is_footer``. Neither sorts a whole file or gathers it
+in one task, so one file may hold most of the lines.
 """
 
 from dataclasses import dataclass
@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.runtime.scratch import materialize
+from sievehouse.operators.joins import Lookup
+from sievehouse.runtime.actions import Tally
 
 
 @dataclass(frozen=True)
@@ -26,41 +27,49 @@ class EnvelopePatterns:
         return line.rlike(self.footer)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """``file_path`` and ``first_text`` of each file."""
-    return lines.groupBy("file_path").agg(F.min_by("line_text", "line_no").alias("first_text"))
+def summarize_files(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """``file_path``, ``n_lines``, ``first_text`` and any further ``aggregates`` of each file."""
+    first_text = F.min_by("line_text", "line_no").alias("first_text")
+    return lines.groupBy("file_path").agg(F.count("*").alias("n_lines"), first_text, *aggregates)
 
 
-def file_envelopes(lines: DataFrame) -> DataFrame:
+def file_lookup(files: DataFrame) -> Lookup:
+    """Rows of :func:`summarize_files`, ready for :func:`with_file_columns`."""
+    return Lookup(files, ["file_path"], weight="n_lines")
+
+
+def with_file_columns(lines: DataFrame, files: Lookup) -> DataFrame:
+    """The lines of ``files``, each with the columns of its file."""
+    return files.join_to(lines, spread_by=["line_no"])
+
+
+def file_envelopes(lines: DataFrame) -> Lookup:
     """Per file its ``first_text``, and ``last_no`` and ``last_text`` of the last line that differs from it.
 
     One pass settles nearly all files. A second is made only if some end with a copy of their first line.
     """
     last_line = [F.max("line_no").alias("last_no"), F.max_by("line_text", "line_no").alias("last_text")]
     differs = F.col("last_text") != F.col("first_text")
-    ends = materialize(
-        lines.groupBy("file_path")
-        .agg(F.min_by("line_text", "line_no").alias("first_text"), F.count("*").alias("n_lines"), *last_line)
-        .select(
-            "file_path",
-            "first_text",
-            F.when(differs, F.col("last_no")).alias("last_no"),
-            F.when(differs, F.col("last_text")).alias("last_text"),
-            (differs | (F.col("n_lines") == 1)).alias("settled"),
-        )
+    is_unsettled = F.col("last_no").isNull() & (F.col("n_lines") > 1)
+    ends = Tally(
+        summarize_files(lines, *last_line).withColumns(
+            {name: F.when(differs, F.col(name)) for name in ("last_no", "last_text")}
+        ),
+        n_unsettled=is_unsettled,
     )
-    unsettled = ends.where(~F.col("settled")).select("file_path", "first_text")
-    if unsettled.isEmpty():
-        return ends.drop("settled")
-    other_lines = lines.join(unsettled, "file_path").where(F.col("line_text") != F.col("first_text"))
-    resolved = unsettled.join(other_lines.groupBy("file_path").agg(*last_line), "file_path", "left")
-    return materialize(ends.where("settled").drop("settled").unionByName(resolved))
+    envelopes = file_lookup(ends.rows)
+    if not ends.totals()["n_unsettled"]:
+        return envelopes
+
+    unsettled = file_lookup(envelopes.rows.where(is_unsettled).drop("last_no", "last_text"))
+    other_lines = with_file_columns(lines, unsettled).where(F.col("line_text") != F.col("first_text"))
+    settled = unsettled.rows.join(other_lines.groupBy("file_path").agg(*last_line), "file_path", "left")
+    return file_lookup(envelopes.rows.where(~is_unsettled).unionByName(settled))
 
 
-def mark_by_position(lines: DataFrame, envelopes: DataFrame | None = None) -> DataFrame:
+def mark_by_position(lines: DataFrame, envelopes: Lookup | None = None) -> DataFrame:
     """Every copy of a file's first line is a header; the last other line is its footer, whatever it holds."""
-    envelopes = file_envelopes(lines) if envelopes is None else envelopes
-    return lines.join(envelopes, "file_path").select(
+    return with_file_columns(lines, envelopes or file_envelopes(lines)).select(
         *lines.columns,
         (F.col("line_text") == F.col("first_text")).alias("is_header"),
         F.col("line_no").eqNullSafe(F.col("last_no")).alias("is_footer"),
@@ -75,14 +84,14 @@ def mark_by_content(lines: DataFrame, patterns: EnvelopePatterns) -> DataFrame:
 
 def check_envelopes(lines: DataFrame, patterns: EnvelopePatterns) -> DataFrame:
     """Per file, whether removal by position takes a real header and footer, and how many it leaves behind."""
-    envelopes = file_envelopes(lines)
-    body = mark_by_position(lines, envelopes).where("NOT (is_header OR is_footer)")
+    line, envelopes = F.col("line_text"), file_envelopes(lines)
+    lookalikes = lines.where(patterns.matches_header(line) | patterns.matches_footer(line))
     left_behind = (
-        mark_by_content(body, patterns)
+        mark_by_content(mark_by_position(lookalikes, envelopes).where("NOT (is_header OR is_footer)"), patterns)
         .groupBy("file_path")
         .agg(F.count_if("is_header").alias("n_headers_left"), F.count_if("is_footer").alias("n_footers_left"))
     )
-    return envelopes.join(left_behind, "file_path", "left").select(
+    return envelopes.rows.join(left_behind, "file_path", "left").select(
         "file_path",
         patterns.matches_header(F.col("first_text")).alias("header_ok"),
         F.col("last_text").alias("dropped_last"),
@@ -104,7 +113,7 @@ def check_control_totals(lines: DataFrame, patterns: EnvelopePatterns) -> DataFr
         .otherwise("over")
     )
     return (
-        lines.join(materialize(first_lines(lines)), "file_path")
+        with_file_columns(lines, file_lookup(summarize_files(lines)))
         .groupBy("file_path")
         .agg(
             F.count_if(is_footer).alias("n_footers"),

@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 
 from sievehouse.functions.fields import split_fields
 from sievehouse.operators.columns import evaluate_once
-from sievehouse.operators.envelope import first_lines
-from sievehouse.operators.typed_lines import parse_lines
-from sievehouse.runtime.scratch import materialize
+from sievehouse.operators.envelope import file_lookup, summarize_files, with_file_columns
+from sievehouse.operators.joins import Lookup
+from sievehouse.operators.typed_lines import parse_fields
 
 
-def file_layouts(lines: DataFrame, schema: StructType, aliases: Mapping[str, str], delimiter: str = ",") -> DataFrame:
+def file_layouts(lines: DataFrame, schema: StructType, aliases: Mapping[str, str], delimiter: str = ",") -> Lookup:
     """Per file its ``header``, ``width``, the ``positions`` of the schema's columns and its ``unknown_columns``.
 
     A first line is a header if it names a column of the schema or one of the ``aliases``, whatever the
@@ -30,9 +30,10 @@ def file_layouts(lines: DataFrame, schema: StructType, aliases: Mapping[str, str
     first_names = F.transform(split_fields(F.col("first_text"), delimiter), column_name)
     has_header = F.arrays_overlap("first_names", standard)
     names = F.when(has_header, F.col("first_names")).otherwise(standard)
-    return materialize(
-        evaluate_once(first_lines(lines), first_names=first_names).select(
+    return file_lookup(
+        evaluate_once(summarize_files(lines), first_names=first_names).select(
             "file_path",
+            "n_lines",
             F.when(has_header, F.col("first_text")).alias("header"),
             F.size(names).alias("width"),
             F.transform(standard, lambda name: F.array_position(names, name).cast("int") - 1).alias("positions"),
@@ -41,17 +42,18 @@ def file_layouts(lines: DataFrame, schema: StructType, aliases: Mapping[str, str
     )
 
 
-def parse_by_layout(lines: DataFrame, layouts: DataFrame, schema: StructType, delimiter: str = ",") -> DataFrame:
+def parse_by_layout(lines: DataFrame, layouts: Lookup, schema: StructType, delimiter: str = ",") -> DataFrame:
     """Like ``typed_lines.parse_lines``, with each file read by its own layout and header lines left out."""
-    body = lines.join(layouts.drop("unknown_columns"), "file_path").where("NOT line_text <=> header")
-    positions = {name: F.get("positions", index) for index, name in enumerate(schema.names)}
-    parsed = parse_lines(body, schema, delimiter, positions=positions, width=F.col("width"))
-    return parsed.drop("header", "width", "positions")
+    body = with_file_columns(lines, layouts).where("NOT line_text <=> header")
+    in_schema_order = F.array(*(F.get("as_written", F.get("positions", index)) for index in range(len(schema))))
+    fields = F.when(F.size("as_written") == F.col("width"), in_schema_order).otherwise(F.array())
+    parsed = parse_fields(evaluate_once(body, as_written=split_fields(F.col("line_text"), delimiter)), fields, schema)
+    return parsed.select(*lines.columns, *schema.names, "reason", "bad_columns")
 
 
-def layout_report(layouts: DataFrame, schema: StructType) -> DataFrame:
+def layout_report(layouts: Lookup, schema: StructType) -> DataFrame:
     """Each distinct header with its unknown and missing columns and the number of files that use it."""
     missing = F.filter(F.lit(schema.names), lambda _, index: F.get("positions", index) < 0)
-    return layouts.groupBy("header", "width", "unknown_columns", missing.alias("missing_columns")).agg(
+    return layouts.rows.groupBy("header", "width", "unknown_columns", missing.alias("missing_columns")).agg(
         F.count("*").alias("n_files")
     )

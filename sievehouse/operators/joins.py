@@ -1,14 +1,108 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
+
+from sievehouse.runtime.actions import Tally
+from sievehouse.runtime.scratch import materialize
+from sievehouse.runtime.session import max_broadcast_bytes, shuffle_partitions
+
+SAMPLE_FRACTION = 0.01
+
+_SALTS_PER_PARTITION = 16
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 24, 8
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
+
+
+class Lookup:
+    """The smaller side of a join by the columns ``on``: computed once, stored, and measured on the way.
+
+    It is broadcast only if that measure allows. Otherwise both sides are shuffled and hot keys are salted.
+    ``weight`` may name a column that tells how many rows of the other side have each key.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], weight: str | None = None):
+        measured = Tally(rows, n_bytes=row_bytes(rows.schema))
+        self.rows = materialize(measured.rows)
+        self.on = list(on)
+        self.weight = weight
+        self.fits_in_memory = measured.totals()["n_bytes"] <= max_broadcast_bytes(rows.sparkSession)
+
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """If the lookup is too large to broadcast, keep only the keys that ``rows`` use. That costs a pass."""
+        if self.fits_in_memory:
+            return self
+        return Lookup(self.rows.join(rows.select(*self.on).distinct(), self.on, "left_semi"), self.on, self.weight)
+
+    def join_to(
+        self,
+        rows: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "inner",
+        sample: Callable[[float], DataFrame] | None = None,
+    ) -> DataFrame:
+        """An inner or left join of ``rows`` with the lookup.
+
+        ``spread_by`` names columns in which the rows of one key differ. Without a ``weight``, hot keys are
+        looked for in ``rows.sample``, or in ``sample`` if the caller has a cheaper way to draw one.
+        """
+        if self.fits_in_memory:
+            return rows.join(F.broadcast(self.rows), self.on, how)
+        if self.weight is None:
+            weights = (sample or rows.sample)(SAMPLE_FRACTION).groupBy(*self.on).count()
+        else:
+            weights = self.rows.select(*self.on, self.weight)
+        return salted_join(rows, self.rows, self.on, spread_by, hot_keys(weights), how)
+
+
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a row takes in a join's hash table."""
+    varying = [F.col(column.name).cast("string") for column in schema if not isinstance(column.dataType, _FIXED_WIDTH)]
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(schema)).cast("bigint")
+    return sum((F.zeroifnull(F.octet_length(value)) for value in varying), fixed)
+
+
+def hot_keys(weights: DataFrame) -> DataFrame:
+    """``key_hash`` and ``n_salts`` of the keys that would weigh on one task. The last column is the weight.
+
+    A fixed number of salts per shuffle partition is shared out by weight, so the result has fewer rows than
+    that number, however many keys there are.
+    """
+    *key, weight = weights.columns
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(weights.sparkSession)
+    n_salts = F.ceil(F.try_divide(F.col(weight), weights.select(F.sum(weight)).scalar()) * all_salts)
+    shared_out = weights.select(F.xxhash64(*key).alias("key_hash"), n_salts.alias("n_salts")).where("n_salts > 1")
+    return materialize(shared_out.groupBy("key_hash").agg(F.max("n_salts").alias("n_salts")))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], hot: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join by key and salt: the rows of a ``hot`` key are spread over its salts, its lookup rows copied to each.
+
+    Salts come from a hash, so a retried task sends every row where it sent it before. ``hot`` affects only
+    the balance, never the result.
+    """
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt_no: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("key_hash"), "left").withColumn("salt_no", salt_no)
+        # The key goes into the salt, so that the join sorts by one number instead of by long texts.
+        return marked.select(*side.columns, F.xxhash64(key_hash, "salt_no").alias("salt"))
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copied.hint("merge"), ["salt", *on], how).drop("salt")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with a ``summary`` that was aggregated by the join keys.
+    """Join rows that are aggregates already with a ``summary`` of them by the join keys.
 
-    Spark would feed such an aggregate straight into the join, and adaptive execution can't split a hot
+    Spark would feed such a summary straight into the join, and adaptive execution can't split a hot
     partition unless both sides come directly from a shuffle. Rebalancing the summary, which is the small
     side, gives the join shuffles of its own. A window over the keys would put a hot key into one task.
     """

@@ -10,33 +10,43 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from sievehouse.operators.columns import evaluate_once
 
+EMPTY, INVALID_JSON, NOT_AN_OBJECT = "empty", "invalid_json", "not_an_object"
+
 _VARIANT_TYPES = {LongType(): "BIGINT", StringType(): "STRING", BooleanType(): "BOOLEAN"}
 _JSON_NULL = "VOID"
 _JSON_WHITESPACE = " \t\r\n"
 
 
+def may_hold_string(text: Column, value: str) -> Column:
+    """A cheap test that is false only for JSON texts without the string ``value``, which is letters and digits."""
+    return text.contains(f'"{value}"') | text.contains("\\u")
+
+
 def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Add ``well_formed`` and the schema's members, which may be bigint, string or boolean.
+    """Add ``well_formed``, ``fault`` and the schema's members, which may be bigint, string or boolean.
 
     A text is well-formed if it is exactly one standard JSON object in which each declared member has its
-    type, is null or is absent. Other members are ignored. All members of any other text are null.
+    type, is null or is absent. Other members are ignored. Any other text has null members and a ``fault``:
+    ``empty``, ``invalid_json``, ``not_an_object``, or ``bad_`` and the first member of a wrong type.
     """
     text, document = F.col(column), F.col("document")
+    content = F.ltrim(text, F.lit(_JSON_WHITESPACE))
     # The parser stops after the first value. Parsing ``[text, seal]`` and finding the seal in second place
     # proves that nothing followed; the seal is the text's own hash, so the text can't have supplied it.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
-    well_formed = F.ltrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
-    well_formed &= F.try_variant_get(document, "$[1]", "bigint") == seal
+    fault = (
+        F.when(text.isNull() | (content == ""), EMPTY)
+        .when(~F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(seal), INVALID_JSON)
+        .when(~content.startswith("{"), NOT_AN_OBJECT)
+    )
+    well_formed, members = F.col("fault").isNull(), {}
     for declared in schema:
-        found_type = F.schema_of_variant(F.try_variant_get(document, f'$[0]["{declared.name}"]', "variant"))
-        well_formed &= F.coalesce(found_type, F.lit(_JSON_NULL)).isin(_VARIANT_TYPES[declared.dataType], _JSON_NULL)
+        path = f'$[0]["{declared.name}"]'
+        found_type = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+        fault = fault.when(~found_type.isin(_VARIANT_TYPES[declared.dataType], _JSON_NULL), f"bad_{declared.name}")
+        members[declared.name] = F.when(well_formed, F.try_variant_get(document, path, declared.dataType.simpleString()))
 
-    checked = evaluate_once(
-        evaluate_once(rows, document=F.try_parse_json(sealed)),
-        well_formed=F.coalesce(well_formed, F.lit(False)),
-        members=F.try_variant_get(document, "$[0]", schema.simpleString()),
-    )
-    members = [F.when(F.col("well_formed"), F.col("members")[name]).alias(name) for name in schema.names]
-    return checked.select(*rows.columns, "well_formed", *members)
+    judged = evaluate_once(evaluate_once(rows, document=F.try_parse_json(sealed)), fault=fault)
+    return evaluate_once(judged, **members).select(*rows.columns, well_formed.alias("well_formed"), "fault", *members)

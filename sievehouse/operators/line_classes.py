@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.functions.fields import count_fields, is_blank
+from sievehouse.functions.fields import count_fields, field_at, is_blank
 from sievehouse.functions.text import source_name
 from sievehouse.operators.columns import evaluate_once
 
@@ -27,8 +27,7 @@ def classify_lines(marked: DataFrame, n_fields: int, key_positions: Sequence[int
         .when(count_fields(line, delimiter) != n_fields, RAGGED)
     )
     for position in key_positions:
-        key = F.substring_index(F.substring_index(line, delimiter, position + 1), delimiter, -1)
-        line_class = line_class.when(key == "", EMPTY_KEY)
+        line_class = line_class.when(field_at(line, position, delimiter) == "", EMPTY_KEY)
     return evaluate_once(marked, line_class=line_class.otherwise(ACCEPTED)).drop("is_header", "is_footer")
 
 
@@ -36,6 +35,17 @@ def lines_of_class(classified: DataFrame, line_class: str) -> DataFrame:
     return classified.where(F.col("line_class") == line_class).drop("line_class")
 
 
+def count_lines(classified: DataFrame, itemize: str | None = None) -> DataFrame:
+    """``n_lines`` per file and class.
+
+    Lines of the class ``itemize`` stay single and keep their ``line_no`` and ``line_text``. One small table
+    then serves both the ledger and the rejects.
+    """
+    details = () if itemize is None else ("line_no", "line_text")
+    kept = [F.when(F.col("line_class") == itemize, F.col(name)).alias(name) for name in details]
+    return classified.groupBy("file_path", "line_class", *kept).agg(F.count("*").alias("n_lines"))
+
+
 def ragged_rejects(classified: DataFrame, delimiter: str = ",") -> DataFrame:
     """What a sender needs to find each ragged line: where it stands, its field count and its first field."""
     line = F.col("line_text")
@@ -44,21 +54,23 @@ def ragged_rejects(classified: DataFrame, delimiter: str = ",") -> DataFrame:
         "line_no",
         source_name(F.col("file_path")).alias("source_name"),
         count_fields(line, delimiter).alias("n_fields"),
-        F.substring_index(line, delimiter, 1).alias("first_field"),
+        field_at(line, 0, delimiter).alias("first_field"),
     )
 
 
-def line_ledger(classified: DataFrame, listing: DataFrame | None = None) -> DataFrame:
-    """Per file, its lines in all and in each class. Files that are only in ``listing`` get zeros.
+def line_ledger(counts: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """From :func:`count_lines`, each file's lines in all and by class. Files that are only in ``listing`` get zeros.
 
     ``n_removed`` counts the lines that never became a record, with or without a key.
     """
-    entries = classified.select("file_path", "line_class")
     if listing is not None:
-        entries = entries.unionByName(listing.select("file_path"), allowMissingColumns=True)
-    per_class = [F.count_if(F.col("line_class") == name).alias(f"n_{name}") for name in LINE_CLASSES]
+        counts = counts.unionByName(listing.select("file_path", F.lit(0).alias("n_lines")), allowMissingColumns=True)
+    per_class = [
+        F.sum(F.when(F.col("line_class") == name, F.col("n_lines")).otherwise(0)).alias(f"n_{name}")
+        for name in LINE_CLASSES
+    ]
     return (
-        entries.groupBy("file_path")
-        .agg(F.count("line_class").alias("n_raw"), *per_class)
+        counts.groupBy("file_path")
+        .agg(F.sum("n_lines").alias("n_raw"), *per_class)
         .withColumn("n_removed", F.col("n_raw") - F.col("n_empty_key") - F.col("n_accepted"))
     )

@@ -11,13 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievehouse.operators.joins import Lookup
 from sievehouse.runtime.actions import run_together
 from sievehouse.runtime.scratch import materialize
 from sievehouse.sinks.files import write_parquet
 
 MAX_LABELS = 100
 _MILLION = 1_000_000
+_SMOOTHING = 1.0
 _LABELS_SCHEMA = "label_no int, label string, log_prior bigint"
+_WEIGHTS_SCHEMA = "term string, log_likelihoods array<bigint>"
 
 
 class NaiveBayes:
@@ -27,18 +30,25 @@ class NaiveBayes:
         labels = sorted(spark.read.schema(_LABELS_SCHEMA).parquet(f"{path}/labels").take(MAX_LABELS))
         self.labels = [row.label for row in labels]
         self._log_priors = [row.log_prior for row in labels]
-        self._weights = spark.read.parquet(f"{path}/weights")
+        self._weights = Lookup(spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{path}/weights"), ["term"])
 
     @classmethod
     def train(
-        cls, examples: DataFrame, label: str, terms: Column, path: str, *, smoothing: float = 1.0
+        cls, examples: DataFrame, label: str, terms: Column, path: str, *, copies: str | None = None
     ) -> "NaiveBayes":
-        """Learn the text column ``label`` from the array ``terms``, and save the model in ``path``."""
+        """Learn the text column ``label`` from the array ``terms``, and save the model in ``path``.
+
+        If equal examples have been merged, ``copies`` names the column that counts them.
+        """
         spark = examples.sparkSession
         # Each example also contributes one null term, which counts the examples in the same pass.
         with_marker = F.array_append(F.coalesce(F.array_compact(terms), F.array()), F.lit(None))
-        occurrences = examples.select(F.col(label).alias("label"), F.explode(with_marker).alias("term"))
-        counts = materialize(occurrences.dropna(subset="label").groupBy("term", "label").count())
+        counts = materialize(
+            examples.dropna(subset=label)
+            .withColumn("term", F.explode(with_marker))
+            .groupBy("term", F.col(label).alias("label"))
+            .agg(F.sum(copies or F.lit(1)).alias("count"))
+        )
 
         is_term, count = F.col("term").isNotNull(), F.col("count")
         totals = counts.groupBy("label").agg(
@@ -46,13 +56,14 @@ class NaiveBayes:
             F.sum(F.when(is_term, count).otherwise(0)).alias("n_terms"),
         )
         vocabulary = counts.select(F.count_distinct("term")).scalar()
-        classes = totals.withColumn("vocabulary", vocabulary).orderBy(F.desc("n_examples"), "label").take(MAX_LABELS + 1)
+        commonest_first = totals.withColumn("vocabulary", vocabulary).orderBy(F.desc("n_examples"), "label")
+        classes = commonest_first.take(MAX_LABELS + 1)
         if len(classes) > MAX_LABELS:
             raise ValueError(f"{label} has more than {MAX_LABELS} values, too many to be classes.")
 
         def log_likelihood(of_class) -> Column:
-            seen = F.sum(F.when(F.col("label") == of_class.label, count).otherwise(0)) + smoothing
-            return (F.log(seen / (of_class.n_terms + smoothing * of_class.vocabulary)) * _MILLION).cast("bigint")
+            seen = F.sum(F.when(F.col("label") == of_class.label, count).otherwise(0)) + _SMOOTHING
+            return (F.log(seen / (of_class.n_terms + _SMOOTHING * of_class.vocabulary)) * _MILLION).cast("bigint")
 
         per_label = F.array(*map(log_likelihood, classes)).cast("array<bigint>").alias("log_likelihoods")
         weights = counts.where(is_term).groupBy("term").agg(per_label)
@@ -75,7 +86,7 @@ class NaiveBayes:
         if not self.labels:
             nothing = F.create_map().cast("map<string,double>")
             return rows.select(*keys, F.lit(None).cast("string").alias("best_label"), nothing.alias("probabilities"))
-        evidence = rows.select(*keys, F.explode_outer(terms).alias("term")).join(self._weights, "term", "left")
+        evidence = self._weights.join_to(rows.select(*keys, F.explode_outer(terms).alias("term")), keys, "left")
         per_label = [
             F.zeroifnull(F.sum(F.get("log_likelihoods", number))) + log_prior
             for number, log_prior in enumerate(self._log_priors)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sievehouse.operators.joins import join_summary
 from sievehouse.runtime.scratch import materialize
 
 ROWS_PER_TILE = 256
@@ -29,7 +30,7 @@ def pairs_within_one_edit(
     shared = spellings.where("n_rows > 1").select(
         "spelling", F.col("spelling").alias("other"), "n_tiles", F.lit(0).alias("distance")
     )
-    matches = _neighbouring_spellings(spellings).unionByName(shared)
+    matches = _neighbouring_spellings(_sharing_a_half(spellings)).unionByName(shared)
 
     members = entries.join(spellings, ["scope", "text"]).select(
         "spelling", F.pmod(F.xxhash64("id"), F.col("n_tiles")).alias("tile"), "id"
@@ -43,6 +44,23 @@ def pairs_within_one_edit(
     )
 
 
+def _sharing_a_half(spellings: DataFrame) -> DataFrame:
+    """The spellings that can have a neighbour at all, found with four keys each.
+
+    One edit leaves either the first or the second half of the shorter text untouched. Keys are only counted
+    here, never paired, so it does no harm that a common first name is shared by millions.
+    """
+    text, length = F.col("text"), F.length("text")
+    halves = [
+        F.xxhash64("scope", shorter, F.lit(side), end(text, F.shiftright(shorter + side, 1)))
+        for shorter in (length, length - 1)
+        for side, end in enumerate((F.left, F.right))
+    ]
+    keys = spellings.select("spelling", F.explode(F.array(*halves)).alias("half"))
+    shared = join_summary(keys, keys.groupBy("half").count().where("count > 1"), "half", "left_semi")
+    return materialize(spellings.join(shared, "spelling", "left_semi"))
+
+
 def _neighbouring_spellings(spellings: DataFrame) -> DataFrame:
     """Pairs of spellings that are exactly one edit apart, with the ``n_tiles`` of the ``other``.
 

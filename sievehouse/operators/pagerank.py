@@ -1,43 +1,42 @@
 """PageRank on an undirected, weighted graph."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.operators.joins import join_summary
+from sievehouse.operators.joins import Lookup, hot_keys, salted_join
+from sievehouse.runtime.actions import persisted
 from sievehouse.runtime.scratch import materialize
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_SCORE = 64
-_ITERATIONS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 4
 
 
-def pagerank(
-    links: DataFrame, iterations: int = 20, damping: float = 0.85, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node``, ``strength`` (the sum of its link weights) and ``score`` after exactly ``iterations`` steps.
 
     ``links`` has three columns: both ends and a positive weight. Scores start equal and always sum to 1.
-    If the measured size of the scores allows, they are broadcast and the links are never shuffled.
+    If the measured size of the nodes allows, their scores are broadcast and a step shuffles nothing. Otherwise
+    a step is a join in which the nodes with very many links are salted.
     """
     stored = materialize(links)
     edges = stored.toDF("sender", "node", "weight").unionByName(stored.toDF("node", "sender", "weight"))
     strength = F.sum("weight").alias("strength")
-
-    nodes = materialize(edges.groupBy("node").agg(strength))
-    score_bytes = F.octet_length(F.col("node").cast("string")) + _BYTES_PER_SCORE
-    n_nodes, n_bytes = nodes.agg(F.count("*"), F.zeroifnull(F.sum(score_bytes))).first()
-    even_share = 1 / max(n_nodes, 1)
-
-    scores = nodes.withColumn("score", F.lit(even_share))
-    offer = (F.col("score") / F.col("strength")).alias("offer")
-    new_score = ((1 - damping) * even_share + damping * F.sum(F.col("offer") * F.col("weight"))).alias("score")
-    for done in range(1, iterations + 1):
-        offers = scores.select(F.col("node").alias("sender"), offer)
-        if n_bytes <= max_broadcast_bytes:
-            received = edges.join(F.broadcast(offers), "sender")
-        else:
-            received = join_summary(edges, offers, "sender")
-        scores = received.groupBy("node").agg(strength, new_score)
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores
+    nodes = Lookup(edges.groupBy("node").agg(strength, F.count("*").alias("n_links")), ["node"])
+    even_share = 1 / max(nodes.rows.count(), 1)
+
+    def iterate(send: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        offer = (F.col("score") / F.col("strength")).alias("offer")
+        new_score = ((1 - damping) * even_share + damping * F.sum(F.col("offer") * F.col("weight"))).alias("score")
+        scores = nodes.rows.select("node", "strength", F.lit(even_share).alias("score"))
+        for steps_left in reversed(range(iterations)):
+            scores = send(scores.select(F.col("node").alias("sender"), offer)).groupBy("node").agg(strength, new_score)
+            if steps_left % _STEPS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
+        return scores
+
+    if nodes.fits_in_memory:
+        with persisted(edges.repartition("node")) as by_receiver:
+            return iterate(lambda offers: by_receiver.join(F.broadcast(offers), "sender"))
+    hubs = hot_keys(nodes.rows.select("node", "n_links"))
+    return iterate(lambda offers: salted_join(edges, offers, ["sender"], ["node"], hubs))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.operators.ranking import top_per_group
@@ -80,4 +80,22 @@ def heaviest_values(rows: DataFrame, columns: Sequence[str], n: int) -> DataFram
 
 def partition_sizes(rows: DataFrame) -> DataFrame:
     """``n_rows`` of each non-empty Spark partition, to see whether a repartitioning is needed or has worked."""
-    return rows.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count("*").alias("n_rows"))
+    return rows.groupBy(F.spark_partition_id().alias("partition_no")).agg(F.count("*").alias("n_rows"))
+
+
+def partition_sizes_by_key(rows: DataFrame, columns: Sequence[str], n_partitions: int) -> DataFrame:
+    """The :func:`partition_sizes` that repartitioning by each of ``columns`` would give, without moving a row.
+
+    ``load`` is a partition's size relative to an even spread.
+    """
+    placements = [
+        F.struct(F.lit(name).alias("column_name"), F.pmod(F.hash(name), F.lit(n_partitions)).alias("partition_no"))
+        for name in columns
+    ]
+    even_size = F.sum("n_rows").over(Window.partitionBy("column_name")) / n_partitions
+    return (
+        rows.select(F.inline(F.array(*placements)))
+        .groupBy("column_name", "partition_no")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("load", F.col("n_rows") / even_size)
+    )

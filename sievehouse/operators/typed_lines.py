@@ -4,54 +4,45 @@ Spark's CSV reader checks only the columns that a query happens to use, so the r
 change from query to query. Here every line gets one verdict, and refused lines can be listed.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from sievehouse.functions.casts import strict_cast
-from sievehouse.functions.fields import empty_to_null, is_blank, split_fields
+from sievehouse.functions.fields import count_fields, empty_to_null, is_blank, split_fields
 from sievehouse.operators.columns import evaluate_once
 
 FIELD_COUNT, BAD_VALUE = "field_count", "bad_value"
 
 
-def parse_lines(
-    lines: DataFrame,
-    schema: StructType,
-    delimiter: str = ",",
-    *,
-    positions: Mapping[str, Column] | None = None,
-    width: Column | None = None,
-) -> DataFrame:
-    """Add the schema's columns, read from ``line_text``, and the verdict on the line.
+def parse_lines(lines: DataFrame, schema: StructType, delimiter: str = ",") -> DataFrame:
+    """Add the schema's columns, read by position from ``line_text``, and the verdict on the line.
 
-    The verdict is ``n_fields``, ``reason`` (null for a typed record) and ``bad_columns``. An empty field is
-    null. By default a line has the schema's fields in its order; ``positions`` (from 0) and ``width`` may
-    say otherwise for each line.
+    The verdict is ``reason``, which is null for a typed record, and ``bad_columns``. An empty field is null.
     """
-    positions = positions or {name: F.lit(position) for position, name in enumerate(schema.names)}
-    width = F.lit(len(schema)) if width is None else width
-    written = {name: empty_to_null(F.get("fields", positions[name])) for name in schema.names}
+    return parse_fields(lines, split_fields(F.col("line_text"), delimiter), schema)
+
+
+def parse_fields(lines: DataFrame, fields: Column, schema: StructType) -> DataFrame:
+    """:func:`parse_lines` for an array of ``fields`` that the caller has put into the schema's order."""
+    written = {name: empty_to_null(F.get("fields", position)) for position, name in enumerate(schema.names)}
     converted = {
-        column.name: strict_cast(written[column.name], column.dataType)
-        for column in schema
+        column.name: strict_cast(F.get("fields", position), column.dataType)
+        for position, column in enumerate(schema)
         if not isinstance(column.dataType, StringType)
     }
-    parsed = evaluate_once(lines, fields=split_fields(F.col("line_text"), delimiter))
+    parsed = evaluate_once(lines, fields=fields)
     if converted:
         parsed = evaluate_once(parsed, **converted)
 
     failed = {name: F.col(name).isNull() & written[name].isNotNull() for name in converted}
-    reason = F.when(F.size("fields") != width, FIELD_COUNT)
+    reason = F.when(F.size("fields") != len(schema), FIELD_COUNT)
     for failure in failed.values():
         reason = reason.when(failure, BAD_VALUE)
     bad_columns = F.concat_ws(",", *(F.when(failure, name) for name, failure in failed.items()))
     return parsed.select(
         *lines.columns,
         *(name if name in converted else written[name].alias(name) for name in schema.names),
-        F.size("fields").alias("n_fields"),
         reason.alias("reason"),
         F.when(reason == BAD_VALUE, bad_columns).alias("bad_columns"),
     )
@@ -59,10 +50,12 @@ def parse_lines(
 
 def typed_records(parsed: DataFrame) -> DataFrame:
     """The lines that fit the schema, without their text and verdict."""
-    return parsed.where(F.col("reason").isNull()).drop("line_text", "n_fields", "reason", "bad_columns")
+    return parsed.where(F.col("reason").isNull()).drop("line_text", "reason", "bad_columns")
 
 
-def refused_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that are neither typed records nor blank, with the verdict."""
-    refused = parsed.where(F.col("reason").isNotNull() & ~is_blank(F.col("line_text")))
-    return refused.select("file_path", "line_no", "n_fields", "reason", "bad_columns", "line_text")
+def refused_lines(parsed: DataFrame, delimiter: str = ",") -> DataFrame:
+    """The lines that are neither typed records nor blank, with their number of fields and the verdict."""
+    line = F.col("line_text")
+    return parsed.where(F.col("reason").isNotNull() & ~is_blank(line)).select(
+        "file_path", "line_no", count_fields(line, delimiter).alias("n_fields"), "reason", "bad_columns", line
+    )

@@ -20,9 +20,17 @@ def tokens(text: Column) -> Column:
     return F.array_remove(pieces(text), "")
 
 
-def remove_stopwords(rows: DataFrame, column: str, stopwords: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is not in the one-column list ``stopwords``. Null is never a stopword."""
-    return rows.join(stopwords.toDF("listed_word"), F.col(column) == F.col("listed_word"), "left_anti")
+def remove_stopwords(
+    rows: DataFrame, column: str, stopwords: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS
+) -> DataFrame:
+    """The rows whose ``column`` is not in the one-column list ``stopwords``. Null is never a stopword.
+
+    A list of up to ``max_inline`` words becomes a filter. A longer one is joined.
+    """
+    word, listed = F.col(column), _short_list(stopwords, max_inline)
+    if listed is not None:
+        return rows.where(word.isNull() | ~word.isin(listed))
+    return rows.join(stopwords.toDF("listed_word"), word == F.col("listed_word"), "left_anti")
 
 
 def neighbours(rows: DataFrame, words: Column) -> DataFrame:
@@ -39,9 +47,15 @@ def neighbours_across_stopwords(
     A list of up to ``max_inline`` words is applied within each row. A longer one is joined, and the words
     are then brought together again by ``keys``, which identify a row.
     """
-    listed = [word for (word,) in stopwords.dropna().take(max_inline + 1)]
-    if len(listed) <= max_inline:
+    listed = _short_list(stopwords, max_inline)
+    if listed is not None:
         return neighbours(rows, F.filter(words, lambda word: ~word.isin(listed)))
     placed = rows.select(*keys, F.posexplode(words).alias("place", "first_word"))
     following = F.lead("first_word").over(Window.partitionBy(*keys).orderBy("place")).alias("second_word")
-    return remove_stopwords(placed, "first_word", stopwords).select("first_word", following).dropna()
+    return remove_stopwords(placed, "first_word", stopwords, max_inline).select("first_word", following).dropna()
+
+
+def _short_list(stopwords: DataFrame, max_words: int) -> list[str] | None:
+    """The whole list, or None if it has more than ``max_words`` entries."""
+    listed = [word for (word,) in stopwords.dropna().take(max_words + 1)]
+    return listed if len(listed) <= max_words else None

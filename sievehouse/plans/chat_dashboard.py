@@ -1,4 +1,4 @@
-"""The figures behind the chat dashboard."""
+"""The figures behind the chat dashboard. ``messages`` are ``chat_messages.customer_messages``."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.functions.sketches import distinct_sketch, merged_estimate
 from sievehouse.operators.ranking import top_per_group
-from sievehouse.plans.chat_messages import customer_words, customer_words_and_messages
+from sievehouse.plans.chat_messages import message_words, words_and_messages
 
 
 def _is_message() -> Column:
@@ -26,7 +26,7 @@ def daily_metrics(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per day, the customers' messages, users, words and distinct words."""
     n_messages, n_words, n_distinct_words = _message_and_word_counts()
     return (
-        customer_words_and_messages(messages, stopwords)
+        words_and_messages(messages, stopwords)
         .groupBy("sent_date", F.when(_is_message(), F.col("id")).alias("writer"), "word")
         .count()
         .groupBy("sent_date")
@@ -36,13 +36,13 @@ def daily_metrics(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def daily_user_words(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per day and user, the messages, words and distinct words."""
-    counts = customer_words_and_messages(messages, stopwords).groupBy("sent_date", "id", "word").count()
+    counts = words_and_messages(messages, stopwords).groupBy("sent_date", "id", "word").count()
     return counts.groupBy("sent_date", "id").agg(*_message_and_word_counts())
 
 
 def daily_word_shares(messages: DataFrame, stopwords: DataFrame, n_slices: int = 10) -> DataFrame:
     """Each day's ``n_slices`` most frequent words with their shares, then a slice with a null word for the rest."""
-    counts = customer_words(messages, stopwords).groupBy("sent_date", "word").agg(F.count("*").alias("cnt"))
+    counts = message_words(messages, stopwords).groupBy("sent_date", "word").agg(F.count("*").alias("cnt"))
     leaders = top_per_group(counts, ["sent_date"], [F.desc("cnt"), "word"], n_slices)
     totals = counts.groupBy("sent_date").agg(F.sum("cnt").alias("total"), F.lit(n_slices + 1).alias("rank_no"))
 
@@ -58,7 +58,7 @@ def daily_word_shares(messages: DataFrame, stopwords: DataFrame, n_slices: int =
 def daily_summaries(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per day, the number of customer messages and sketches of their users and words: a few KB for any day."""
     return (
-        customer_words_and_messages(messages.where(F.col("sent_at").isNotNull()), stopwords)
+        words_and_messages(messages.where(F.col("sent_date").isNotNull()), stopwords)
         .groupBy("sent_date")
         .agg(
             F.count_if(_is_message()).alias("n_messages"),

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.operators.json_objects import parse_objects
-from sievehouse.operators.words import pieces, remove_stopwords, tokens
-from sievehouse.schemas import CHAT_MESSAGE, CHAT_RECORD
+from sievehouse.operators.json_objects import may_hold_string, parse_objects
+from sievehouse.operators.words import pieces, remove_stopwords
+from sievehouse.schemas import CHAT_MESSAGE
 
 # The values of agentcustind that mark the two speakers.
 CUSTOMER, AGENT = "c", "a"
@@ -14,45 +14,42 @@ RECORD_KEY = ("partition_no", "offset_no")
 
 
 def parse_messages(records: DataFrame) -> DataFrame:
-    """Add ``well_formed`` and, where it is true, the payload's ``id``, ``chattext`` and ``agentcustind``."""
+    """Add ``well_formed``, and either the payload's ``id``, ``chattext`` and ``agentcustind`` or its ``fault``."""
     return parse_objects(records, "payload", CHAT_MESSAGE)
 
 
-def malformed_records(messages: DataFrame) -> DataFrame:
-    return messages.where(~F.col("well_formed")).select(*CHAT_RECORD.names)
-
-
 def is_from(speaker: str) -> Column:
     return F.col("agentcustind").eqNullSafe(speaker)
 
 
-def customer_messages(messages: DataFrame) -> DataFrame:
-    """The messages that customers wrote, with the ``sent_date``."""
-    return messages.where(is_from(CUSTOMER)).withColumn("sent_date", F.col("sent_at").cast("date"))
+def customer_messages(records: DataFrame) -> DataFrame:
+    """The messages that customers wrote, with the ``sent_date``. Most other records are skipped unparsed."""
+    candidates = parse_messages(records.where(may_hold_string(F.col("payload"), CUSTOMER)))
+    return candidates.where(is_from(CUSTOMER)).withColumn("sent_date", F.col("sent_at").cast("date"))
 
 
 def word_table_rows(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """The customers' words as the word table keeps them: empty pieces too, each traceable to its record."""
-    placed = customer_messages(messages).select("*", F.posexplode(pieces(F.col("chattext"))).alias("place", "piece"))
+    """The messages' words as the word table keeps them: empty pieces too, each traceable to its record."""
+    placed = messages.select("*", F.posexplode(pieces(F.col("chattext"))).alias("place", "piece"))
     return remove_stopwords(placed, "piece", stopwords).select(
         *RECORD_KEY, (F.col("place") + 1).alias("word_no"), "id", F.col("piece").alias("chat_splits"), "sent_date"
     )
 
 
-def customer_words(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """``sent_date``, ``id`` and ``word`` for each non-empty word of a customer that is not a stopword."""
-    return _explode_words(messages, tokens(F.col("chattext")), stopwords)
+def message_words(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """``sent_date``, ``id`` and ``word`` for each non-empty word that is not a stopword."""
+    return _explode_words(messages, pieces(F.col("chattext")), stopwords)
 
 
-def customer_words_and_messages(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """:func:`customer_words` and one row with a null word per message, to count both in one pass."""
-    words = F.coalesce(tokens(F.col("chattext")), F.array())
+def words_and_messages(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """:func:`message_words` and one row with a null word per message, to count both in one pass."""
+    words = F.coalesce(pieces(F.col("chattext")), F.array())
     return _explode_words(messages, F.array_append(words, F.lit(None)), stopwords)
 
 
 def _explode_words(messages: DataFrame, words: Column, stopwords: DataFrame) -> DataFrame:
-    exploded = customer_messages(messages).select("sent_date", "id", F.explode(words).alias("word"))
-    return remove_stopwords(exploded, "word", stopwords)
+    exploded = messages.select("sent_date", "id", F.explode(words).alias("word"))
+    return remove_stopwords(exploded.where("NOT word <=> ''"), "word", stopwords)
 
 
 def count_words(words: DataFrame) -> DataFrame:

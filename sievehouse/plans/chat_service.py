@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sievehouse.functions.times import MICROS_PER_SECOND, epoch_micros
 from sievehouse.operators.joins import join_summary
 from sievehouse.operators.running import block_of, running_max, running_min, running_sum, with_preceding
-from sievehouse.plans.chat_messages import AGENT, CUSTOMER, is_from
+from sievehouse.plans.chat_messages import AGENT, CUSTOMER, RECORD_KEY, is_from
 from sievehouse.runtime.scratch import materialize
 
 _MICROS_PER_CLOCK_BLOCK = 60 * MICROS_PER_SECOND
@@ -35,6 +35,16 @@ def audit_offsets(records: DataFrame, late_after_seconds: int = 600) -> DataFram
     )
 
 
+def payload_faults(messages: DataFrame) -> DataFrame:
+    """Per day and kind of ``fault``, the number of malformed records and the position of one to look at."""
+    first = F.min(F.struct(*RECORD_KEY))
+    return (
+        messages.where(~F.col("well_formed"))
+        .groupBy(F.col("sent_at").cast("date").alias("sent_date"), "fault")
+        .agg(F.count("*").alias("n_records"), *(first[name].alias(f"first_{name}") for name in RECORD_KEY))
+    )
+
+
 def reply_times(messages: DataFrame, max_wait_seconds: int = 3600) -> DataFrame:
     """Per day, how many customer messages an agent answered in time, with the mean and the exact median wait."""
     waits = materialize(_wait_histogram(messages, max_wait_seconds))

@@ -1,4 +1,4 @@
-"""What customers talk about, judged by their words."""
+"""What customers talk about, judged by their words. ``messages`` are ``chat_messages.customer_messages``."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from sievehouse.operators.joins import join_summary
 from sievehouse.operators.pagerank import pagerank
 from sievehouse.operators.ranking import top_per_group
 from sievehouse.operators.words import neighbours, neighbours_across_stopwords, remove_stopwords, tokens
-from sievehouse.plans.chat_messages import RECORD_KEY, count_words, customer_messages, customer_words
+from sievehouse.plans.chat_messages import RECORD_KEY, count_words, message_words
 from sievehouse.runtime.scratch import materialize
 
 _SCORE_DECIMALS = 9
@@ -23,24 +23,24 @@ def favourite_words(word_table: DataFrame, n: int = 5) -> DataFrame:
     return leaders.select("id", "rank_no", "chat_splits", "cnt", (F.col("cnt") / F.col("total")).alias("word_share"))
 
 
-def clean_vocabulary(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Occurrences, spellings and users per term, where neither case nor special characters tell terms apart."""
-    forms = customer_messages(messages).select("id", F.explode(F.split("chattext", r"[\x00-\x20]")).alias("form"))
+def clean_terms(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Each word's ``form`` as written and its ``term``, in which neither case nor special characters matter."""
+    forms = messages.select("sent_date", "id", F.explode(F.split("chattext", r"[\x00-\x20]")).alias("form"))
     terms = evaluate_once(forms, term=match_key(F.col("form"))).where("term != ''")
-    return (
-        remove_stopwords(terms, "term", stopwords.select(match_key(F.col("stopword"))))
-        .groupBy("term")
-        .agg(
-            F.count("*").alias("cnt"),
-            F.count_distinct("form").alias("n_forms"),
-            F.count_distinct("id").alias("n_users"),
-        )
+    return remove_stopwords(terms, "term", stopwords.select(match_key(F.col("stopword"))))
+
+
+def clean_vocabulary(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Occurrences, spellings and users of each of the :func:`clean_terms`."""
+    by_term = clean_terms(messages, stopwords).groupBy("term")
+    return by_term.agg(
+        F.count("*").alias("cnt"), F.count_distinct("form").alias("n_forms"), F.count_distinct("id").alias("n_users")
     )
 
 
 def stopword_usage(messages: DataFrame, stopwords: DataFrame, candidate_percent: int = 1) -> DataFrame:
     """What each stopword removes, and the unlisted words found in ``candidate_percent`` of the messages or more."""
-    texts = customer_messages(messages).where(F.col("chattext").isNotNull())
+    texts = messages.where(F.col("chattext").isNotNull())
     # A message yields all its words, then its distinct words and a null, which stands for the message itself.
     once_each = F.array_append(F.array_distinct("words"), F.lit(None))
     mentions = evaluate_once(texts, words=tokens(F.col("chattext"))).select(
@@ -62,7 +62,7 @@ def stopword_usage(messages: DataFrame, stopwords: DataFrame, candidate_percent:
 
 def distinctive_words(messages: DataFrame, stopwords: DataFrame, n: int = 3) -> DataFrame:
     """Each user's ``n`` words with the highest TF-IDF score, taking all that a user wrote as one document."""
-    words = customer_words(messages.where(F.col("id").isNotNull()), stopwords)
+    words = message_words(messages.where(F.col("id").isNotNull()), stopwords)
     counts = materialize(words.groupBy("id", "word").agg(F.count("*").alias("cnt")))
     spread = counts.groupBy("word").agg(F.count("*").alias("n_users"))
     all_users = counts.select(F.count_distinct("id")).scalar()
@@ -75,7 +75,7 @@ def distinctive_words(messages: DataFrame, stopwords: DataFrame, n: int = 3) ->
 
 def common_phrases(messages: DataFrame, stopwords: DataFrame, min_count: int = 5) -> DataFrame:
     """Two-word phrases without stopwords, and their ``lift``: how much more often they occur than by chance."""
-    pairs = neighbours(customer_messages(messages), tokens(F.col("chattext")))
+    pairs = neighbours(messages, tokens(F.col("chattext")))
     for side in pairs.columns:
         pairs = remove_stopwords(pairs, side, stopwords)
     counts = materialize(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("cnt")))
@@ -94,7 +94,7 @@ def trending_words(messages: DataFrame, stopwords: DataFrame, min_count: int = 5
 
     One is added to the earlier count, so that a new word has a finite growth.
     """
-    words = customer_words(messages.where(F.col("sent_at").isNotNull()), stopwords)
+    words = message_words(messages.where(F.col("sent_date").isNotNull()), stopwords)
     counts = materialize(words.groupBy("sent_date", "word").agg(F.count("*").alias("cnt")))
     totals = counts.groupBy("sent_date").agg(F.sum("cnt").cast("double").alias("total"))
     previous_totals = totals.select(F.date_add("sent_date", 1), "total").toDF("sent_date", "previous_total")
@@ -110,7 +110,7 @@ def trending_words(messages: DataFrame, stopwords: DataFrame, min_count: int = 5
 
 def central_words(messages: DataFrame, stopwords: DataFrame, iterations: int = 20) -> DataFrame:
     """TextRank (Mihalcea and Tarau, 2004): PageRank over the words that customers write next to each other."""
-    pairs = neighbours_across_stopwords(customer_messages(messages), RECORD_KEY, tokens(F.col("chattext")), stopwords)
+    pairs = neighbours_across_stopwords(messages, RECORD_KEY, tokens(F.col("chattext")), stopwords)
     links = (
         pairs.where("first_word != second_word")
         .groupBy(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.functions.sketches import distinct_sketch, merged_estimate
+from sievehouse.operators.ranking import top_per_group
 from sievehouse.schemas import INSURANCE_FIELDS
 
 COVERAGE_KEY = ("issuerid", "statecode", "custnum")
@@ -53,18 +54,22 @@ def merge_coverage(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def summarize_coverage(customers: DataFrame, records: DataFrame) -> DataFrame:
     """Each customer's records, issuers, states, period and last network; zeros and nulls if there are none."""
-    day, name = F.col("businessdate"), F.col("networkname")
-    latest_first = F.struct((-F.unix_date(day)).alias("age"), name.isNull().alias("unnamed"), name)
-    summaries = records.groupBy("custnum").agg(
+    counts = records.groupBy("custnum").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("issuerid").alias("n_issuers"),
         F.count_distinct("statecode").alias("n_states"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-        F.min(F.when(day.isNotNull(), latest_first))["networkname"].alias("last_network"),
+        F.min("businessdate").alias("first_date"),
+        F.max("businessdate").alias("last_date"),
+    )
+    # Picked apart from the counts: a text among their aggregates would turn their hashing into sorting.
+    latest_first = [F.desc("businessdate"), F.asc_nulls_last("networkname")]
+    latest = top_per_group(records.where(F.col("businessdate").isNotNull()), ["custnum"], latest_first, 1)
+    return (
+        customers.select("custnum", "profession")
+        .join(counts, "custnum", "left")
+        .join(latest.select("custnum", F.col("networkname").alias("last_network")), "custnum", "left")
+        .fillna(0, ["n_records", "n_issuers", "n_states"])
     )
-    summarized = customers.select("custnum", "profession").join(summaries, "custnum", "left")
-    return summarized.fillna(0, ["n_records", "n_issuers", "n_states"])
 
 
 def estimate_customers_per_state(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """From typed insurance records to the curated layout and the columns that analysts derive from it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -19,6 +20,23 @@ TO_CURATED = Migration(
 
 REQUIRED_FIELDS = tuple(name for name in INSURANCE_FIELDS if name != "dentalonlyplan")
 
+FACT_COLUMNS = (
+    "businessdate",
+    "yr",
+    "mth",
+    "stcd",
+    "srcnm",
+    "networkname",
+    "cleannetworkname",
+    "networkurl",
+    "protocol",
+    "custnum",
+    "marketcoverage",
+    "issueridcomposite",
+    "sysdt",
+    "systs",
+)
+
 
 def is_complete() -> Column:
     """Whether a record has every field that the curated layout is made from."""
@@ -26,33 +44,26 @@ def is_complete() -> Column:
 
 
 def complete_records(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """The complete records in the curated layout, with their names as delivered."""
-    return with_load_stamp(TO_CURATED.apply(records.where(is_complete())), load_time).select(*CURATED_RECORD.names)
+    """The complete records, migrated and stamped, with their names as delivered."""
+    return with_load_stamp(TO_CURATED.apply(records.where(is_complete())), load_time)
 
 
 def curate(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """The complete records as they are published, with sanitised network names."""
-    return complete_records(records, load_time).withColumn("networkname", sanitize(F.col("networkname")))
+    """The complete records as they are published: in the curated layout, with sanitised network names."""
+    sanitized = complete_records(records, load_time).withColumn("networkname", sanitize(F.col("networkname")))
+    return sanitized.select(*CURATED_RECORD.names)
 
 
-def derive_facts(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
+def derive_facts(records: DataFrame, load_time: datetime | None = None, *, keep: Sequence[str] = ()) -> DataFrame:
     """The complete records with date parts, a clean network name and the protocol of the address.
 
-    ``mth`` is the day of the month: existing reports depend on that name and that value.
+    The result has ``FACT_COLUMNS`` and those in ``keep``. ``mth`` is the day of the month: existing reports
+    depend on that name and that value.
     """
-    return complete_records(records, load_time).select(
-        "businessdate",
-        F.year("businessdate").alias("yr"),
-        F.dayofmonth("businessdate").alias("mth"),
-        "stcd",
-        "srcnm",
-        "networkname",
-        sanitize(F.col("networkname")).alias("cleannetworkname"),
-        "networkurl",
-        url_protocol(F.col("networkurl")).alias("protocol"),
-        "custnum",
-        "marketcoverage",
-        "issueridcomposite",
-        "sysdt",
-        "systs",
-    )
+    derived = {
+        "yr": F.year("businessdate"),
+        "mth": F.dayofmonth("businessdate"),
+        "cleannetworkname": sanitize(F.col("networkname")),
+        "protocol": url_protocol(F.col("networkurl")),
+    }
+    return complete_records(records, load_time).withColumns(derived).select(*FACT_COLUMNS, *keep)

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.functions.fields import is_blank, named_fields, split_fields
-from sievehouse.operators.columns import evaluate_once
+from sievehouse.functions.fields import field_at, is_blank, named_fields, split_fields
 from sievehouse.operators.envelope import EnvelopePatterns, mark_by_content, mark_by_position
 from sievehouse.operators.line_classes import ACCEPTED, classify_lines, lines_of_class
 from sievehouse.operators.typed_lines import parse_lines, typed_records
@@ -12,7 +11,10 @@ from sievehouse.plans.curation import is_complete
 from sievehouse.schemas import INSURANCE_FIELDS, INSURANCE_RECORD
 
 # A header has a field named issuerid; a footer states the number of lines between the two.
-ENVELOPE = EnvelopePatterns(header=r"(?i)(?:^|,)issuerid(?:,|\z)", footer=r"^footer count is ([0-9]{1,12})\z")
+ENVELOPE = EnvelopePatterns(
+    header=r"(?i)issuerid(?<![^,]issuerid)(?![^,])",
+    footer=r"^footer count is ([0-9]{1,12})\z",
+)
 
 _KEY_POSITIONS = [INSURANCE_FIELDS.index("issuerid"), INSURANCE_FIELDS.index("issuerid2")]
 
@@ -36,6 +38,11 @@ def text_fields() -> list[Column]:
     return named_fields(split_fields(F.col("line_text")), INSURANCE_FIELDS)
 
 
+def text_field(name: str) -> Column:
+    """One of them, from a line that is known to have all ten."""
+    return field_at(F.col("line_text"), INSURANCE_FIELDS.index(name))
+
+
 def insurance_records(lines: DataFrame) -> DataFrame:
     """The lines that fit the typed schema. Headers and footers drop out because they don't."""
     return typed_records(parse_lines(lines, INSURANCE_RECORD))
@@ -58,14 +65,12 @@ def compare_outcomes(lines: DataFrame) -> DataFrame:
 
 def changes_between_days(accepted: DataFrame, before: str, after: str) -> DataFrame:
     """The issuer and customer pairs whose distinct records, dates aside, differ between two business dates."""
-    records = evaluate_once(accepted, fields=split_fields(F.col("line_text"))).select(
-        named_fields(F.col("fields"), INSURANCE_FIELDS)
-    )
     day = F.col("businessdate")
     content = F.concat_ws(",", *(name for name in INSURANCE_FIELDS if name != "businessdate"))
     change_kind = F.when(F.col("n_before") == 0, "added").when(F.col("n_after") == 0, "removed").otherwise("changed")
     return (
-        records.where(day.isin(before, after))
+        accepted.where(text_field("businessdate").isin(before, after))
+        .select(*text_fields())
         .groupBy("issuerid", "custnum", content)
         .agg(F.bool_or(day == before).alias("in_before"), F.bool_or(day == after).alias("in_after"))
         .groupBy("issuerid", "custnum")
@@ -95,3 +100,22 @@ def delivery_delays(records: DataFrame, listing: DataFrame, grace_days: int = 1)
             (F.sum(delay * count) / F.sum(count)).alias("avg_delay"),
         )
     )
+
+
+def score_senders(ledger: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per sender, the listed files and what cleansing made of their lines, to see whom to ask for better files.
+
+    ``reject_share`` is the part of the would-be records that was ragged or had no key; null if there were none.
+    """
+    sums = {name: F.zeroifnull(F.sum(name)) for name in ("n_raw", "n_ragged", "n_empty_key", "n_accepted")}
+    n_rejected = sums["n_ragged"] + sums["n_empty_key"]
+    return (
+        listing.join(ledger, "file_path", "left")
+        .groupBy("sender")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_if(F.zeroifnull("n_accepted") == 0).alias("n_files_without_records"),
+            *(total.alias(name) for name, total in sums.items()),
+            F.try_divide(n_rejected, n_rejected + sums["n_accepted"]).alias("reject_share"),
+        )
+    )

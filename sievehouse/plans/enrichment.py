@@ -1,14 +1,16 @@
 """Joining insurance facts with their customers and states, and auditing what those joins lose or multiply."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sievehouse.operators.joins import Lookup
 from sievehouse.plans import master
-from sievehouse.plans.curation import derive_facts
+from sievehouse.plans.curation import FACT_COLUMNS, derive_facts
 from sievehouse.plans.deliveries import insurance_records
+from sievehouse.runtime.actions import run_together
+from sievehouse.schemas import LINE_KEY
 
 TRANSFORMED_COLUMNS = (
     "custid",
@@ -24,37 +26,44 @@ TRANSFORMED_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
 class Star:
-    """The facts and their two dimensions."""
+    """The ``facts`` of insurance lines, and their two dimensions from the master lines: ``customers`` and ``states``."""
 
-    facts: DataFrame
-    customers: DataFrame
-    states: DataFrame
-
-    @classmethod
-    def from_lines(cls, lines: DataFrame, master_lines: DataFrame, load_time: datetime | None = None) -> "Star":
+    def __init__(self, lines: DataFrame, master_lines: DataFrame, load_time: datetime | None = None):
         split = master.split_by_filled_fields(master_lines)
-        return cls(derive_facts(insurance_records(lines), load_time), master.customers(split), master.states(split))
-
-
-def enrich(star: Star) -> DataFrame:
-    """Every combination of a fact, its customer and its state. Repeated master keys multiply rows.
+        self.facts = derive_facts(insurance_records(lines), load_time, keep=LINE_KEY)
+        self.customers = master.customers(split)
+        self.states = master.states(split)
+        self._lines = lines
+
+    def enrich(self, *customer_columns: Column | str) -> DataFrame:
+        """Every combination of a fact, its state and its customer. Repeated master keys multiply rows.
+
+        Facts are shuffled only for a dimension that is too large to broadcast, and are then salted by the line
+        that they came from, which spreads even exact copies.
+        """
+        customer_rows = self.customers.where(F.col("custnum").isNotNull()).select("custnum", *customer_columns)
+        states, customers = run_together(
+            self.facts.sparkSession,
+            lambda: Lookup(self.states.withColumn("stcd", F.col("stated")), ["stcd"]).narrowed_to(self.facts),
+            lambda: Lookup(customer_rows, ["custnum"]),
+        )
+        with_states = states.join_to(self.facts, LINE_KEY, sample=self._sample_facts)
+        return customers.join_to(with_states, LINE_KEY, sample=self._sample_facts)
 
-    Customers are joined first. By the time that shuffle is done Spark has measured the states, and if
-    they are few it broadcasts them instead of shuffling the facts again. Both joins keep a shape in which
-    adaptive execution can split a hot key.
-    """
-    with_customers = star.facts.join(star.customers.drop("file_path", "line_no"), "custnum")
-    return with_customers.join(star.states, F.col("stcd") == F.col("stated"))
+    def _sample_facts(self, fraction: float) -> DataFrame:
+        """Drawn before parsing, so that only the sampled lines are parsed."""
+        return derive_facts(insurance_records(self._lines.sample(fraction)))
 
 
 def transformed_facts(star: Star) -> DataFrame:
-    return enrich(star).select(*TRANSFORMED_COLUMNS)
+    """The enriched facts in the narrow layout that the KPIs are made from."""
+    return star.enrich("custid", "age", "profession").select(*TRANSFORMED_COLUMNS)
 
 
 def wide_facts(star: Star) -> DataFrame:
-    return enrich(star).select(*star.facts.columns, "statedesc", "age", "profession")
+    """Every column of the facts, with the state's name and the customer's age and profession."""
+    return star.enrich("age", "profession").select(*FACT_COLUMNS, "statedesc", "age", "profession")
 
 
 def orphan_keys(star: Star) -> DataFrame:
@@ -77,6 +86,34 @@ def repeated_master_keys(star: Star) -> DataFrame:
     )
 
 
+def reconcile_enrichment(star: Star) -> DataFrame:
+    """Per business date, how the facts become enriched rows: lost for want of a master record, or multiplied.
+
+    A fact that lacks both master records counts under ``n_no_state``. ``n_enriched`` is ``n_facts`` less the
+    two losses plus ``n_surplus``. Only counts are joined, so the enriched rows are never produced.
+    """
+    state_lines = star.states.groupBy(F.col("stated").alias("stcd")).agg(F.count("*").alias("n_states"))
+    customer_lines = star.customers.groupBy("custnum").agg(F.count("*").alias("n_customers"))
+    has_state, copies = F.col("n_states").isNotNull(), F.col("n_states") * F.col("n_customers")
+    per_fact = {
+        "n_facts": F.lit(1),
+        "n_no_state": ~has_state,
+        "n_no_customer": has_state & copies.isNull(),
+        "n_surplus": F.zeroifnull(copies - 1),
+        "n_enriched": F.zeroifnull(copies),
+    }
+    return (
+        star.facts.groupBy("businessdate", "stcd", "custnum")
+        .count()
+        .join(customer_lines, "custnum", "left")
+        .groupBy("businessdate", "stcd", "n_customers")
+        .agg(F.sum("count").alias("count"))
+        .join(state_lines, "stcd", "left")
+        .groupBy("businessdate")
+        .agg(*(F.sum(value.cast("bigint") * F.col("count")).alias(name) for name, value in per_fact.items()))
+    )
+
+
 def _key(kind: str, column: str) -> list[Column]:
     return [F.lit(kind).alias("key_kind"), F.col(column).cast("string").alias("key_value")]
 

@@ -13,7 +13,7 @@ from sievehouse.functions.casts import to_number
 from sievehouse.functions.means import MEAN_PARTS, mean_of_parts, mean_parts
 from sievehouse.operators.ranking import nth_highest
 from sievehouse.operators.running import with_row_number
-from sievehouse.plans.enrichment import Star, enrich
+from sievehouse.plans.enrichment import Star
 from sievehouse.runtime.scratch import materialize
 
 KPI_KEYS = ("statedesc", "protocol", "profession")
@@ -91,10 +91,10 @@ def age_subtotals(star: Star) -> DataFrame:
 
 def estimate_age_quantiles(star: Star, rank_error: float = 0.001) -> DataFrame:
     """Per state and protocol, ages whose ranks are within ``rank_error`` of each of ``AGE_QUANTILES``."""
-    numeric = star.customers.withColumn("age", to_number(F.col("age"))).where(F.col("age").isNotNull())
     estimates = F.percentile_approx("age", list(AGE_QUANTILES.values()), int(1 / rank_error))
     return (
-        enrich(Star(star.facts, numeric, star.states))
+        star.enrich(to_number(F.col("age")).alias("age"))
+        .where(F.col("age").isNotNull())
         .groupBy("statedesc", "protocol")
         .agg(F.count("*").alias("n_ages"), *(estimates[index].alias(name) for index, name in enumerate(AGE_QUANTILES)))
     )

@@ -8,7 +8,7 @@ from sievehouse.jobs.archive import export_everywhere, migrate_archive, offer_de
 from sievehouse.jobs.coverage import CurrentCoverage
 from sievehouse.jobs.predict import learn_coverage
 from sievehouse.operators.columns import sanitize_text_columns
-from sievehouse.operators.profiling import heaviest_values, profile_columns
+from sievehouse.operators.profiling import heaviest_values, partition_sizes_by_key, profile_columns
 from sievehouse.plans import issuers, networks
 from sievehouse.plans.coverage import estimate_customers_per_state
 from sievehouse.plans.deliveries import insurance_records
@@ -16,6 +16,8 @@ from sievehouse.queries.defaults import LOAD_TIME, scratch_publication
 from sievehouse.runtime.scratch import scratch_database, scratch_folder
 from sievehouse.sources.tables import read_table
 
+_JOIN_AND_SPLIT_KEYS = ("issuerid", "businessdate", "statecode", "custnum")
+
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "insurance_archive")
@@ -53,7 +55,12 @@ def archive_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty heaviest values of each join and split key."""
-    return heaviest_values(_archive(spark, data_dir), ["issuerid", "businessdate", "statecode", "custnum"], 20)
+    return heaviest_values(_archive(spark, data_dir), _JOIN_AND_SPLIT_KEYS, 20)
+
+
+def archive_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each join and split key would spread the archive over eight partitions."""
+    return partition_sizes_by_key(_archive(spark, data_dir), _JOIN_AND_SPLIT_KEYS, 8)
 
 
 def insurance_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.jobs.chat import publish_panel, rebuild_counts, store_messages
 from sievehouse.jobs.predict import learn_speakers
+from sievehouse.jobs.subjects import discover_subjects
 from sievehouse.plans import chat_dashboard, chat_service, chat_vocabulary
-from sievehouse.plans.chat_messages import parse_messages
-from sievehouse.plans.chat_subjects import main_subjects
+from sievehouse.plans.chat_messages import customer_messages, parse_messages
 from sievehouse.runtime.scratch import scratch_database, scratch_folder
 from sievehouse.schemas import CHAT_WORD
 from sievehouse.sinks.files import write_parquet
@@ -21,7 +21,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages_and_stopwords(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return parse_messages(_records(spark, data_dir)), read_table(spark, data_dir, "stopwords")
+    return customer_messages(_records(spark, data_dir)), read_table(spark, data_dir, "stopwords")
 
 
 def chat_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,11 @@ def chat_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_messages(_records(spark, data_dir), scratch_folder(spark, "messages"))
 
 
+def chat_payload_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, why payloads are malformed: empty, not JSON, not an object, or a member of the wrong type."""
+    return chat_service.payload_faults(parse_messages(_records(spark, data_dir)))
+
+
 def chat_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, the missing offsets and the late records."""
     return chat_service.audit_offsets(_records(spark, data_dir))
@@ -108,7 +113,7 @@ def chat_word_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's main subject, with that subject's typical words."""
-    return main_subjects(*_messages_and_stopwords(spark, data_dir))
+    return discover_subjects(*_messages_and_stopwords(spark, data_dir), scratch_folder(spark, "subjects"))
 
 
 def chat_speaker_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

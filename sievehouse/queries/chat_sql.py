@@ -4,6 +4,17 @@ from sievehouse.queries.shared_sql import CHAT_MESSAGES, CHAT_WORDS, sanitized
 
 PARSED_MESSAGES = f"WITH {CHAT_MESSAGES} SELECT * EXCLUDE (payload) FROM messages"
 
+PAYLOAD_FAULTS = rf"""
+WITH {CHAT_MESSAGES}
+SELECT sent_at::DATE AS sent_date,
+    CASE WHEN regexp_full_match(coalesce(payload, ''), '[ \t\r\n]*') THEN 'empty'
+        WHEN document IS NULL THEN 'invalid_json'
+        WHEN json_type(document) <> 'OBJECT' THEN 'not_an_object'
+        WHEN NOT id_ok THEN 'bad_id' WHEN NOT text_ok THEN 'bad_chattext' ELSE 'bad_agentcustind' END AS fault,
+    count(*) AS n_records, min(partition_no) AS first_partition_no,
+    first(offset_no ORDER BY partition_no, offset_no) AS first_offset_no
+FROM judged WHERE NOT well_formed GROUP BY 1, 2"""
+
 OFFSET_AUDIT = """
 WITH steps AS (
     SELECT partition_no, offset_no, offset_no - lag(offset_no) OVER arrival AS step,

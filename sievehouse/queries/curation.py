@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.jobs.curate import run_curate, run_enrich, run_kpis
 from sievehouse.plans import enrichment, kpis
-from sievehouse.queries.defaults import LOAD_TIME, scratch_publication
+from sievehouse.queries.defaults import LOAD_TIME, database_table, scratch_publication
 from sievehouse.runtime.scratch import scratch_folder
-from sievehouse.sinks.database import session_database_table
 from sievehouse.sources.tables import read_table, table_path
 
 _INPUTS = ("insurance_lines", "cust_state_lines")
 
 
 def _star(spark: SparkSession, data_dir: str) -> enrichment.Star:
-    return enrichment.Star.from_lines(*(read_table(spark, data_dir, name) for name in _INPUTS), LOAD_TIME)
+    return enrichment.Star(*(read_table(spark, data_dir, name) for name in _INPUTS), LOAD_TIME)
 
 
 def _input_paths(data_dir: str) -> list[str]:
@@ -33,7 +32,7 @@ def insurance_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insurance_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age KPIs that a run of the whole curation job appends to the session's database."""
-    database = session_database_table(spark, "insurance_kpis")
+    database = database_table(spark, "insurance_kpis")
     return run_kpis(spark, *_input_paths(data_dir), scratch_publication(spark), database, load_time=LOAD_TIME)
 
 
@@ -52,6 +51,11 @@ def enrich_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.repeated_master_keys(_star(spark, data_dir))
 
 
+def enrich_row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business date, the records that enter enrichment, are lost, are multiplied and come out."""
+    return enrichment.reconcile_enrichment(_star(spark, data_dir))
+
+
 def kpi_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age KPIs, numbered within each protocol by falling count."""
     return kpis.number_within_protocol(kpis.age_kpis(_star(spark, data_dir)))

@@ -43,6 +43,18 @@ master_keys AS (
     FROM customers WHERE custnum IS NOT NULL GROUP BY custnum)
 SELECT *, n_facts * (n_lines - 1) AS surplus_rows FROM master_keys WHERE n_lines > 1"""
 
+ENRICHMENT_BALANCE = f"""
+WITH {ENRICHED_FACTS},
+entering AS (
+    SELECT businessdate, EXISTS (FROM states WHERE stated = stcd) AS has_state,
+        EXISTS (FROM customers WHERE customers.custnum = facts.custnum) AS has_customer
+    FROM facts),
+leaving AS (SELECT businessdate, count(*) AS n FROM enriched GROUP BY ALL)
+SELECT businessdate, count(*) AS n_facts, count(*) FILTER (NOT has_state) AS n_no_state,
+    count(*) FILTER (has_state AND NOT has_customer) AS n_no_customer,
+    coalesce(n, 0) - count(*) FILTER (has_state AND has_customer) AS n_surplus, coalesce(n, 0) AS n_enriched
+FROM entering LEFT JOIN leaving USING (businessdate) GROUP BY businessdate, n"""
+
 AGE_KPIS = f"WITH {_KPIS} SELECT * FROM kpis"
 
 NUMBERED_KPIS = f"WITH {_KPIS} SELECT {_SEQNO} AS seqno, * FROM kpis"

@@ -1,16 +1,39 @@
 """The arguments that the ready-made queries pass to their jobs."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from sievehouse.runtime.scratch import scratch_database, scratch_folder
+from sievehouse.runtime.session import runs_on_one_machine
+from sievehouse.sinks.database import CatalogTable, DatabaseTable, JdbcTable, embedded_table
 from sievehouse.sinks.publication import Publication
 
 # Fixed, so that a query gives the same rows on every run.
 LOAD_TIME = datetime(2019, 11, 5, 6, 0, 0)
 
+_JDBC_SETTINGS = "spark.sievehouse.jdbc"
+
+log = logging.getLogger(__name__)
+
 
 def scratch_publication(spark: SparkSession) -> Publication:
     database = scratch_database(spark)
     return Publication(scratch_folder(spark, "published"), f"{database}.managed", f"{database}.external")
+
+
+def database_table(spark: SparkSession, name: str) -> DatabaseTable:
+    """A table in the database that the settings ``spark.sievehouse.jdbc.{url,user,password}`` name.
+
+    Without them it is embedded on a single machine, and a catalog table in scratch space on a cluster.
+    """
+    given = {key: spark.conf.get(f"{_JDBC_SETTINGS}.{key}", None) for key in ("url", "user", "password")}
+    properties = {key: value for key, value in given.items() if value is not None}
+    if "url" in properties:
+        return JdbcTable(name, properties.pop("url"), properties)
+    if runs_on_one_machine(spark):
+        return embedded_table(spark, name)
+    table = CatalogTable(f"{scratch_database(spark)}.{name}")
+    log.warning("%s.url is not set, so the rows go to the catalog table %s.", _JDBC_SETTINGS, table.name)
+    return table

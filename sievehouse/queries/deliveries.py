@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sievehouse.jobs import cleanse, typed_intake
 from sievehouse.operators.duplicates import repeated_lines, resent_files
 from sievehouse.operators.envelope import check_control_totals, check_envelopes
-from sievehouse.operators.line_classes import line_ledger
+from sievehouse.operators.line_classes import count_lines, line_ledger
 from sievehouse.plans import deliveries
 from sievehouse.runtime.scratch import scratch_folder
 from sievehouse.sources.tables import read_table, table_path
@@ -32,7 +32,8 @@ def insurance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insurance_line_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many lines each cleansing stage removed and how many were accepted."""
-    return line_ledger(deliveries.classify_by_position(_lines(spark, data_dir)), _listing(spark, data_dir))
+    counts = count_lines(deliveries.classify_by_position(_lines(spark, data_dir)))
+    return line_ledger(counts, _listing(spark, data_dir))
 
 
 def insurance_trailer_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +106,9 @@ def insurance_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender and landing day, how long after their business date the records came."""
     records = deliveries.insurance_records(_lines(spark, data_dir))
     return deliveries.delivery_delays(records, _listing(spark, data_dir))
+
+
+def insurance_sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender, the files delivered and the share of their records that cleansing rejects."""
+    ledger = line_ledger(count_lines(deliveries.classify_by_position(_lines(spark, data_dir))))
+    return deliveries.score_senders(ledger, _listing(spark, data_dir))

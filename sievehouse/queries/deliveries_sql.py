@@ -158,3 +158,14 @@ delays AS (
 SELECT sender, landed_date, count(*) AS n_records, count(*) FILTER (delay < 0) AS n_early,
     count(*) FILTER (delay > 1) AS n_late, max(delay)::INT AS max_delay, avg(delay) AS avg_delay
 FROM delays GROUP BY ALL"""
+
+SENDER_SCORES = f"""
+WITH {CLASSIFIED_LINES}
+SELECT sender, count(DISTINCT file_path) AS n_files,
+    n_files - count(DISTINCT file_path) FILTER (line_class = 'accepted') AS n_files_without_records,
+    count(line_no) AS n_raw,
+    count(*) FILTER (line_class = 'ragged') AS n_ragged,
+    count(*) FILTER (line_class = 'empty_key') AS n_empty_key,
+    count(*) FILTER (line_class = 'accepted') AS n_accepted,
+    (n_ragged + n_empty_key) / nullif(n_ragged + n_empty_key + n_accepted, 0) AS reject_share
+FROM insurance_files LEFT JOIN classified USING (file_path) GROUP BY sender"""

@@ -104,12 +104,13 @@ documents AS (
         regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf') THEN payload END AS document
     FROM chat_records),
 judged AS (
-    SELECT *, coalesce(json_type(document) = 'OBJECT'
-        AND (coalesce(json_type(document, '$.id'), 'NULL') = 'NULL'
+    SELECT *,
+        coalesce(json_type(document, '$.id'), 'NULL') = 'NULL'
             OR json_type(document, '$.id') IN ('BIGINT', 'UBIGINT')
-                AND TRY_CAST(json_extract_string(document, '$.id') AS BIGINT) IS NOT NULL)
-        AND coalesce(json_type(document, '$.chattext'), 'NULL') IN ('NULL', 'VARCHAR')
-        AND coalesce(json_type(document, '$.agentcustind'), 'NULL') IN ('NULL', 'VARCHAR'), false) AS well_formed
+                AND TRY_CAST(json_extract_string(document, '$.id') AS BIGINT) IS NOT NULL AS id_ok,
+        coalesce(json_type(document, '$.chattext'), 'NULL') IN ('NULL', 'VARCHAR') AS text_ok,
+        coalesce(json_type(document, '$.agentcustind'), 'NULL') IN ('NULL', 'VARCHAR') AS marker_ok,
+        coalesce(json_type(document) = 'OBJECT' AND id_ok AND text_ok AND marker_ok, false) AS well_formed
     FROM documents),
 messages AS MATERIALIZED (
     SELECT partition_no, offset_no, sent_at, payload, well_formed,

@@ -82,7 +82,7 @@ def insurance_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     # A table's files come in no particular order, so the listing must not be cut between them.
     listing = stream_table(spark, data_dir, "insurance_files", limit_batches=False)
     loader = FileLoader(spark, scratch_folder(spark, "loaded"))
-    return loader.run(listing, lambda: read_table(spark, data_dir, "insurance_lines"), BACKLOG)
+    return loader.run(listing, lambda _files: read_table(spark, data_dir, "insurance_lines"), BACKLOG)
 
 
 def insurance_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,26 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that a glob pattern matches."""
-    filesystem, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
+    """The ascending numbers N for which ``parent`` has a subfolder ``name=N``."""
+    filesystem, location = locate(spark, parent)
+    children = filesystem.listStatus(location) if filesystem.exists(location) else []
+    parts = (child.getPath().getName().partition("=") for child in children)
+    return sorted(int(number) for label, _, number in parts if label == name)

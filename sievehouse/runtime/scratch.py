@@ -5,10 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sievehouse.runtime.filesystem import locate
 from sievehouse.runtime.session import runs_on_one_machine
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
@@ -21,7 +22,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder under ``spark.checkpoint.dir`` that nothing has used yet."""
-    return f"{_scratch_root(spark)}/sievehouse-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/sievehouse-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -34,10 +35,12 @@ def scratch_database(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into scratch space, and continue from the written table.
 
-    This cuts the lineage in a way that survives the loss of executors. It also tells the planner the
-    true size: a join broadcasts the table only if it is under the session's broadcast threshold, and
-    otherwise shuffles both sides, where adaptive execution splits hot keys.
+    This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size.
+    The table is a new folder, which is removed again when the application exits.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.mode("errorifexists").parquet(path)
+    filesystem, location = locate(spark, path)
+    filesystem.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -5,21 +5,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+MAX_BROADCAST_SETTING = "spark.sievehouse.maxBroadcastBytes"
+
+_DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide hot keys from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
-    app_name: str = "sievehouse",
-    *,
-    master: str | None = None,
-    shuffle_partitions: int | None = None,
-    settings: Mapping[str, str] | None = None,
+    app_name: str = "sievehouse", *, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. What is not given is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    """Start a session, or return the running one. Sizing is left to ``settings`` or to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    if shuffle_partitions is not None:
-        builder = builder.config("spark.sql.shuffle.partitions", shuffle_partitions)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -27,6 +33,17 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest measured size at which a table is broadcast; -1 in a session that has turned broadcasts off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the caller's afterwards."""

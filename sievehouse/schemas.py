@@ -10,6 +10,7 @@ def _layout(**columns: DataType) -> StructType:
 
 
 LINES = _layout(file_path=_TEXT, line_no=_INTEGER, line_text=_TEXT)
+LINE_KEY = ("file_path", "line_no")
 
 FILE_LISTING = _layout(file_path=_TEXT, sender=_TEXT, landed_at=_CLOCK_TIME)
 

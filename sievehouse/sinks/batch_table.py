@@ -1,13 +1,11 @@
 """A growing Parquet table to which a batch can safely be appended twice."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sievehouse.operators.migration import conform
-from sievehouse.runtime.filesystem import matching_paths
+from sievehouse.runtime.filesystem import exists, numbered_folders
 
 
 class BatchTable:
@@ -25,13 +23,12 @@ class BatchTable:
         return f"{self.path}/batch_id={batch_id}"
 
     def has_batch(self, batch_id: int) -> bool:
-        return bool(matching_paths(self.spark, f"{self.folder_of(batch_id)}/_SUCCESS"))
+        return exists(self.spark, f"{self.folder_of(batch_id)}/_SUCCESS")
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in ascending order, optionally only those below ``before``."""
-        markers = matching_paths(self.spark, f"{self.path}/batch_id=*/_SUCCESS")
-        found = sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return [batch_id for batch_id in found if before is None or batch_id < before]
+        begun = numbered_folders(self.spark, self.path, "batch_id")
+        return [batch_id for batch_id in begun if (before is None or batch_id < before) and self.has_batch(batch_id)]
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch and return them as read back."""
@@ -41,13 +38,10 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The stored rows with their ``batch_id``. A batch that builds on earlier ones passes its id as ``before``."""
-        return self._read_batches(self.batch_ids(before))
-
-    def read_newest(self, before: int | None = None) -> DataFrame:
-        """Only the last of the batches that :meth:`read` would give."""
-        return self._read_batches(self.batch_ids(before)[-1:])
+        return self.read_batches(self.batch_ids(before))
 
-    def _read_batches(self, batch_ids: list[int]) -> DataFrame:
+    def read_batches(self, batch_ids: list[int]) -> DataFrame:
+        """The rows of the given complete batches, with their ``batch_id``."""
         schema = StructType(list(self.schema)).add("batch_id", "long")
         if not batch_ids:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -1,33 +1,24 @@
-"""Tables in a relational database, reached through JDBC."""
+"""Database tables to which every run of a job adds its rows."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievehouse.runtime.session import runs_on_one_machine
-
-_SETTINGS_PREFIX = "spark.sievehouse.jdbc"
-
 
 @dataclass(frozen=True)
-class DatabaseTable:
-    """``properties`` go to the JDBC connection; ``user`` and ``password`` belong there."""
-
-    url: str = field(repr=False)
-    table: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
-    rows_per_insert: int = 10_000
+class DatabaseTable(ABC):
+    name: str
 
+    @abstractmethod
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent. Each task inserts its rows in one transaction."""
-        writer = rows.write.options(numPartitions=self.max_connections, batchsize=self.rows_per_insert)
-        writer.jdbc(self.url, self.table, mode="append", properties=dict(self.properties))
+        """Add rows, creating the table if it is absent."""
 
+    @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
+        """The rows of all runs."""
 
     def append_run(self, rows: DataFrame, run_id: int) -> DataFrame:
         """Add distinct rows under a ``run_id`` column, and return that run's rows as read back.
@@ -39,18 +30,35 @@ class DatabaseTable:
         return self.read(rows.sparkSession).where(F.col("run_id") == run_id).select(*rows.columns).distinct()
 
 
-def session_database_table(spark: SparkSession, table: str) -> DatabaseTable:
-    """A table in the database named by the ``spark.sievehouse.jdbc.{url,user,password}`` settings.
+@dataclass(frozen=True)
+class JdbcTable(DatabaseTable):
+    """A table of a relational database. ``user`` and ``password`` belong in the connection's ``properties``."""
+
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_connections: int = 8
+    rows_per_insert: int = 10_000
+
+    def append(self, rows: DataFrame) -> None:
+        writer = rows.repartition(self.max_connections, *rows.columns).write.option("batchsize", self.rows_per_insert)
+        writer.jdbc(self.url, self.name, mode="append", properties=dict(self.properties))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
+
+
+class CatalogTable(DatabaseTable):
+    """A Parquet table in a database of Spark's own catalog."""
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.format("parquet").mode("append").saveAsTable(self.name)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self.name)
+
 
-    On a single machine they may be unset; the table then lives in an in-memory Derby database inside
-    Spark's own process, which no other process can see.
-    """
-    given = {key: spark.conf.get(f"{_SETTINGS_PREFIX}.{key}", None) for key in ("url", "user", "password")}
-    properties = {key: value for key, value in given.items() if value is not None}
-    if "url" in properties:
-        return DatabaseTable(properties.pop("url"), table, properties)
-    if not runs_on_one_machine(spark):
-        raise RuntimeError(f"Set {_SETTINGS_PREFIX}.url to a database that all executors can reach.")
+def embedded_table(spark: SparkSession, name: str) -> JdbcTable:
+    """A table in an in-memory Derby database inside Spark's own process. Only local mode can reach it."""
     # Derby would otherwise leave a log file in the working directory.
     spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return DatabaseTable("jdbc:derby:memory:sievehouse;create=true", table)
+    return JdbcTable(name, "jdbc:derby:memory:sievehouse;create=true")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sievehouse.errors import StaleVersionError
 from sievehouse.operators.migration import conform
-from sievehouse.runtime.filesystem import matching_paths
+from sievehouse.operators.ranking import top_per_group
+from sievehouse.runtime.filesystem import numbered_folders, stored_bytes
 from sievehouse.sinks.batch_table import BatchTable
 
 DELETED = "deleted"
@@ -18,9 +19,10 @@ NO_BATCH = -1
 class KeyedTable:
     """An upsert appends only the changed rows, and readers take the newest row of each key.
 
-    Every ``compact_every`` batches, the current rows start a new folder ``generation=N``, which keeps
-    reads short. Generations before the last two are no longer needed and may be expired. Null is a key
-    value like any other. There must be only one writer at a time.
+    Every ``compact_every`` batches, if the changes have outgrown the rows that they change, the current rows
+    start a new folder ``generation=N``. Rewriting thus costs no more than the upserts did. Generations before
+    the last two are no longer needed and may be expired. Null is a key value like any other. There must be
+    only one writer at a time.
     """
 
     def __init__(
@@ -46,7 +48,7 @@ class KeyedTable:
         columns. ``where`` must be a condition that stays true for a key once it has become true.
         """
         generation, batch_ids = self._newest_generation(before)
-        changes = self._generation(generation).read(before)
+        changes = self._generation(generation).read_batches(batch_ids)
         if where is not None:
             changes = changes.where(where)
         if matching is not None:
@@ -59,16 +61,18 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, at most one per key. Rows with a true ``deleted`` column remove their key.
 
-        The newest batch may be written again, with the same effect as once.
+        A replay of the newest batch changes nothing, and doesn't evaluate ``rows``.
         """
-        if batch_id < self.last_batch_id():
+        generation, batch_ids = self._newest_generation()
+        if batch_id < max(batch_ids, default=NO_BATCH):
             raise StaleVersionError(f"{self.path} already holds batches after {batch_id}.")
+        if batch_id in batch_ids:
+            return
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        generation, batch_ids = self._newest_generation(batch_id)
-        if len(batch_ids) >= self.compact_every:
+        if self._is_due_for_compaction(self._generation(generation), batch_ids):
             newest = conform(rows, self._change_schema).withColumn("batch_id", F.lit(batch_id))
-            changes = newest.unionByName(self._generation(generation).read(batch_id))
+            changes = newest.unionByName(self._generation(generation).read_batches(batch_ids))
             rows = self._newest_per_key(changes).where(~F.col(DELETED))
             generation += 1
         self._generation(generation).append(rows, batch_id)
@@ -95,12 +99,16 @@ class KeyedTable:
         return BatchTable(self.spark, f"{self.path}/generation={number}", self._change_schema)
 
     def _newest_generation(self, before: int | None = None) -> tuple[int, list[int]]:
-        folders = matching_paths(self.spark, f"{self.path}/generation=*")
-        for number in sorted((int(folder.rpartition("=")[2]) for folder in folders), reverse=True):
+        for number in reversed(numbered_folders(self.spark, self.path, "generation")):
             if batch_ids := self._generation(number).batch_ids(before):
                 return number, batch_ids
         return 0, []
 
+    def _is_due_for_compaction(self, generation: BatchTable, batch_ids: list[int]) -> bool:
+        if not batch_ids or len(batch_ids) % self.compact_every:
+            return False
+        first_batch = stored_bytes(self.spark, generation.folder_of(batch_ids[0]))
+        return stored_bytes(self.spark, generation.path) >= 2 * first_batch
+
     def _newest_per_key(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-        return changes.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1")
+        return top_per_group(changes, self.keys, [F.desc("batch_id")], 1)

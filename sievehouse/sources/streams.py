@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sievehouse.functions.times import utc_clock_time
+
+MAX_FILES_PER_BATCH = 10_000
+
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _BATCH_RECORDS_PER_CORE = 1_000_000
 
@@ -32,6 +36,16 @@ def stream_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.options(**_batch_size_limit(spark)).text(_as_pattern(path)).toDF("line_text")
 
 
+def stream_file_listing(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """``file_path`` and ``landed_at`` of the non-empty files that land anywhere below a folder, oldest first.
+
+    Senders must move a file there only when it is complete. Its content is not read.
+    """
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp")
+    files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
+    return files.select(F.col("path").alias("file_path"), utc_clock_time(F.col("modificationTime")).alias("landed_at"))
+
+
 def replay(rows: DataFrame, folder: str, n_batches: int) -> DataFrame:
     """Copy stored rows to a new folder and stream all of them from there, in about ``n_batches`` batches."""
     spark = rows.sparkSession
@@ -56,11 +70,10 @@ def stream_topic(
         "maxOffsetsPerTrigger": _BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism,
         **(options or {}),
     }
-    since_epoch = F.make_dt_interval(secs=F.lit("0.000001").cast("decimal(18,6)")) * F.unix_micros("timestamp")
     records = spark.readStream.format(connector).options(**settings).load()
     return records.select(
         F.col("partition").cast("bigint").alias("partition_no"),
         F.col("offset").alias("offset_no"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("sent_at"),
+        utc_clock_time(F.col("timestamp")).alias("sent_at"),
         F.col("value").cast("string").alias("payload"),
     )

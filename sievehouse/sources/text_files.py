@@ -1,5 +1,6 @@
 """Raw text files as line tables and word lists."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -7,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sievehouse import schemas
+from sievehouse.operators.joins import Lookup
 from sievehouse.runtime.scratch import materialize
+from sievehouse.sources.streams import MAX_FILES_PER_BATCH
 
 
 def is_parquet(path: str) -> bool:
@@ -18,49 +21,50 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], *, numbered: boo
     """``file_path``, ``line_no`` and ``line_text`` of files, folders or glob patterns.
 
     Paths that end in ``.parquet`` are line tables already; all others are read as raw text. Jobs that don't
-    care where a line stands pass ``numbered=False``, get only the text and save a pass over raw files.
+    care where exactly a line stands pass ``numbered=False`` and save a pass over raw files: ``line_no`` is
+    then the byte at which the line's split of the file starts.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     parts = []
     if tables := [path for path in paths if is_parquet(path)]:
-        lines = spark.read.schema(schemas.LINES).parquet(*tables)
-        parts.append(lines if numbered else lines.select("line_text"))
+        parts.append(spark.read.schema(schemas.LINES).parquet(*tables))
     if texts := [path for path in paths if not is_parquet(path)]:
-        parts.append(_numbered_text_lines(spark, texts) if numbered else spark.read.text(texts).toDF("line_text"))
+        splits = spark.read.text(texts).select(
+            _decode_uri(F.col("_metadata.file_path")).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line_text"),
+        )
+        parts.append(_number_lines(splits) if numbered else splits.toDF(*schemas.LINES.names))
     if not parts:
         raise ValueError("No input paths were given.")
     return reduce(DataFrame.unionByName, parts)
 
 
-def _numbered_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_listed_files(listing: DataFrame) -> DataFrame:
+    """The lines of the raw files in one batch of ``streams.stream_file_listing``."""
+    paths = [row.file_path for row in listing.take(MAX_FILES_PER_BATCH + 1)]
+    if len(paths) > MAX_FILES_PER_BATCH:
+        raise ValueError(f"A batch may name at most {MAX_FILES_PER_BATCH} files.")
+    return read_lines(listing.sparkSession, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+
+
+def _number_lines(scan: DataFrame) -> DataFrame:
     """Number the lines of each text file from 1, without sorting them or gathering a file in one task.
 
     A large file is read as many splits. Row ids are consecutive within a split, so a line's number is
     its distance from the split's first id plus the lengths of the splits before. Row ids depend on how
     a scan was scheduled; the lines are stored once so that every later pass sees the same ones.
     """
-    scanned = materialize(
-        spark.read.text(paths).select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
-    splits = materialize(
-        scanned.groupBy("file_uri", "split_start")
+    split_key = ["file_path", "split_start"]
+    lines = materialize(scan.withColumn("row_id", F.monotonically_increasing_id()))
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    splits = (
+        lines.groupBy(*split_key)
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"))
-        .select(
-            "file_uri",
-            "split_start",
-            _decode_uri(F.col("file_uri")).alias("file_path"),
-            (lines_so_far - F.col("last_row_id")).alias("shift"),
-        )
-    )
-    return scanned.join(splits, ["file_uri", "split_start"]).select(
-        "file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+        .select(*split_key, "n_lines", (lines_so_far - F.col("last_row_id")).alias("shift"))
     )
+    shifted = Lookup(splits, split_key, weight="n_lines").join_to(lines, spread_by=["row_id"])
+    return shifted.select("file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def _decode_uri(uri: Column) -> Column:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from sievehouse.functions.times import hour_start
 from sievehouse.operators.sessions import session_changes, session_fragments
-from sievehouse.plans.chat_messages import AGENT, CUSTOMER, is_from, malformed_records, parse_messages
+from sievehouse.plans.chat_messages import AGENT, CUSTOMER, is_from, parse_messages
 from sievehouse.runtime.actions import persisted, run_together
-from sievehouse.schemas import CHAT_RECORD
 from sievehouse.sinks.batch_table import BatchTable
 from sievehouse.sinks.keyed_table import KeyedTable
 from sievehouse.streaming.first_arrivals import first_arrivals
 from sievehouse.streaming.runner import LIVE, Schedule, run_batches, run_in_step
 
 _MESSAGE_SCHEMA = "sent_at timestamp_ntz, id bigint, chattext string, agentcustind string"
+_QUARANTINE_SCHEMA = "partition_no bigint, offset_no bigint, sent_at timestamp_ntz, payload string, fault string"
 _HOUR_SCHEMA = (
     "hour_start timestamp_ntz, n_customer bigint, n_agent bigint, n_other bigint, n_malformed bigint, n_users bigint"
 )
@@ -43,7 +43,7 @@ def monitor_feed(records: DataFrame, output: str, schedule: Schedule = LIVE) ->
     """
     spark = records.sparkSession
     hours = KeyedTable(spark, f"{output}/hours", _HOUR_SCHEMA, ["hour_start"])
-    quarantine = BatchTable(spark, f"{output}/quarantine", CHAT_RECORD)
+    quarantine = BatchTable(spark, f"{output}/quarantine", _QUARANTINE_SCHEMA)
     well_formed = F.col("well_formed")
     messages = parse_messages(records).withColumns(
         {"hour_start": hour_start(F.col("sent_at")), "payload": F.when(~well_formed, F.col("payload"))}
@@ -60,7 +60,7 @@ def monitor_feed(records: DataFrame, output: str, schedule: Schedule = LIVE) ->
         run_together(
             spark,
             lambda: hours.add(kinds.unionByName(users, allowMissingColumns=True).fillna(0), batch_id),
-            lambda: quarantine.append(malformed_records(batch), batch_id),
+            lambda: quarantine.append(batch.where(~well_formed), batch_id),
         )
 
     users_by_hour = messages.where(F.col("id").isNotNull()).select("hour_start", "id")

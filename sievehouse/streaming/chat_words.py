@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.operators.frequent_items import summarize_counts
 from sievehouse.operators.ranking import most_frequent
-from sievehouse.plans.chat_messages import customer_words, parse_messages, word_table_rows
+from sievehouse.plans.chat_messages import customer_messages, message_words, word_table_rows
 from sievehouse.runtime.actions import persisted
 from sievehouse.sinks.batch_table import BatchTable
 from sievehouse.sinks.keyed_table import KeyedTable
@@ -18,8 +18,9 @@ def load_words_by_day(records: DataFrame, stopwords: DataFrame, output: str, sch
     Spark's file sink logs the files of each batch, which makes the appends exactly-once.
     """
     spark, path = records.sparkSession, f"{output}/words"
-    words = word_table_rows(parse_messages(records), stopwords)
-    run_writer(spark, words.writeStream.format("parquet").partitionBy("sent_date").option("path", path), output, schedule)
+    words = word_table_rows(customer_messages(records), stopwords)
+    writer = words.writeStream.format("parquet").partitionBy("sent_date").option("path", path)
+    run_writer(spark, writer, output, schedule)
     return spark.read.schema(words.schema).parquet(path).select(*words.columns)
 
 
@@ -30,7 +31,7 @@ def serve_top_words(records: DataFrame, stopwords: DataFrame, output: str, sched
     """
     schema = "id bigint, chat_splits string, cnt bigint, n_words bigint"
     store = KeyedTable(records.sparkSession, f"{output}/top_words", schema, ["id"])
-    words = customer_words(parse_messages(records).where(F.col("id").isNotNull()), stopwords)
+    words = message_words(customer_messages(records).where(F.col("id").isNotNull()), stopwords)
     # Each occurrence also counts under the null word, so that the same state holds the user's total.
     counted_twice = words.select("id", F.explode(F.array("word", F.lit(None))).alias("chat_splits"))
     is_total, count = F.col("chat_splits").isNull(), F.col("count")
@@ -64,8 +65,8 @@ def track_frequent_words(
     summaries = BatchTable(records.sparkSession, f"{output}/summaries", "word string, est_cnt bigint, n_total bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        words = customer_words(parse_messages(batch), stopwords)
-        previous = summaries.read_newest(before=batch_id)
+        words = message_words(customer_messages(batch), stopwords)
+        previous = summaries.read_batches([batch_id - 1] if batch_id else [])
         with persisted(words.groupBy("word").agg(F.count("*").alias("est_cnt"))) as counts:
             totals = counts.select("est_cnt").union(previous.where(F.col("word").isNull()).select("n_total"))
             n_total = totals.select(F.zeroifnull(F.sum("est_cnt"))).first()[0]
@@ -76,5 +77,5 @@ def track_frequent_words(
             summaries.append(summary.union(total_row).withColumn("n_total", F.lit(n_total)), batch_id)
 
     run_batches(records, write, output, schedule)
-    newest = summaries.read_newest().dropna(subset="word")
+    newest = summaries.read_batches(summaries.batch_ids()[-1:]).dropna(subset="word")
     return newest.where(F.col("est_cnt") * one_in >= F.col("n_total")).drop("batch_id")

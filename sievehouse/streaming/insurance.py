@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.functions.means import MEAN_PARTS_SCHEMA, mean_of_parts
-from sievehouse.operators.line_classes import ACCEPTED, RAGGED, lines_of_class
+from sievehouse.operators.envelope import with_file_columns
+from sievehouse.operators.joins import Lookup
+from sievehouse.operators.line_classes import ACCEPTED, RAGGED, count_lines, lines_of_class
 from sievehouse.plans import master
 from sievehouse.plans.curation import derive_facts
 from sievehouse.plans.deliveries import classify_by_position, insurance_records
 from sievehouse.plans.kpis import joined_age_sums, state_names, sum_ages
-from sievehouse.runtime.actions import persisted, run_together
+from sievehouse.runtime.actions import run_together
 from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import LINES
 from sievehouse.sinks.batch_table import BatchTable
@@ -38,28 +40,37 @@ class FileLoader:
             spark, f"{output}/load_log", "file_path string, landed_at timestamp_ntz, n_accepted bigint, n_new bigint"
         )
 
-    def run(self, listing: DataFrame, read_lines: Callable[[], DataFrame], schedule: Schedule = LIVE) -> DataFrame:
+    def run(
+        self, listing: DataFrame, read_lines: Callable[[DataFrame], DataFrame], schedule: Schedule = LIVE
+    ) -> DataFrame:
         """Load the files that a stream announces, and return the load log.
 
         ``listing`` names each complete file once, no earlier than those that landed before it. ``read_lines``
-        is called for every batch, so that it sees the lines of files that have landed since.
+        gets each batch of it and returns the lines of these files; lines of other files are ignored.
         """
-        run_batches(listing, lambda files, batch_id: self._load(files, read_lines(), batch_id), self.output, schedule)
+
+        def write(files: DataFrame, batch_id: int) -> None:
+            landed = Lookup(files.select("file_path", "landed_at"), ["file_path"])
+            self._load(landed, read_lines(landed.rows), batch_id)
+
+        run_batches(listing, write, self.output, schedule)
         return self.load_log.read().drop("batch_id")
 
-    def _load(self, files: DataFrame, all_lines: DataFrame, batch_id: int) -> None:
-        files = files.select("file_path", "landed_at")
-        with persisted(classify_by_position(all_lines.join(files, "file_path"))) as classified:
-            accepted = lines_of_class(classified, ACCEPTED)
-            stored, _ = run_together(
-                self.spark,
-                lambda: self.records.append(self._never_seen(accepted, batch_id), batch_id),
-                lambda: self.quarantine.append(lines_of_class(classified, RAGGED), batch_id),
-            )
-            entries = files
-            for name, rows in {"n_accepted": accepted, "n_new": stored}.items():
-                entries = entries.join(rows.groupBy("file_path").agg(F.count("*").alias(name)), "file_path", "left")
-            self.load_log.append(entries.fillna(0), batch_id)
+    def _load(self, files: Lookup, lines: DataFrame, batch_id: int) -> None:
+        classified = classify_by_position(with_file_columns(lines, files))
+        stored, counts = run_together(
+            self.spark,
+            lambda: self.records.append(self._never_seen(lines_of_class(classified, ACCEPTED), batch_id), batch_id),
+            lambda: materialize(count_lines(classified, itemize=RAGGED)),
+        )
+        accepted = lines_of_class(counts, ACCEPTED).select("file_path", F.col("n_lines").alias("n_accepted"))
+        new = stored.groupBy("file_path").agg(F.count("*").alias("n_new"))
+        entries = files.rows.join(accepted, "file_path", "left").join(new, "file_path", "left").fillna(0)
+        run_together(
+            self.spark,
+            lambda: self.quarantine.append(lines_of_class(counts, RAGGED), batch_id),
+            lambda: self.load_log.append(entries, batch_id),
+        )
 
     def _never_seen(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """The table is first narrowed to the batch's lines, so that a small batch scans it without shuffling it."""

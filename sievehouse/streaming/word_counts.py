@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.errors import ReconciliationError
-from sievehouse.plans.chat_messages import RECORD_KEY, count_words, parse_messages, word_table_rows
+from sievehouse.plans.chat_messages import RECORD_KEY, count_words, customer_messages, word_table_rows
 from sievehouse.runtime.actions import run_together
 from sievehouse.schemas import CHAT_WORD
 from sievehouse.sinks.batch_table import BatchTable
@@ -49,12 +49,12 @@ class WordCountJob:
         """
         self._open_word_table(history)
         earlier_words = stream_parquet(self.spark, self.words.folder_of(_HISTORY_BATCH), CHAT_WORD)
-        new_words = word_table_rows(parse_messages(records), stopwords).select(*CHAT_WORD.names)
+        new_words = word_table_rows(customer_messages(records), stopwords).select(*CHAT_WORD.names)
 
         def write(batch: DataFrame, changed_counts: DataFrame, batch_id: int) -> None:
             run_together(
                 self.spark,
-                lambda: self._append_words(word_table_rows(parse_messages(batch), stopwords), batch_id),
+                lambda: self._append_words(word_table_rows(customer_messages(batch), stopwords), batch_id),
                 lambda: self._serve(changed_counts, batch_id),
                 lambda: self.consumed.append(_offset_ranges(batch), batch_id),
             )

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sievehouse.runtime.session import build_session
+from sievehouse.runtime.session import build_session, temporary_settings
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -13,7 +13,7 @@ from tests.awkward_tables import awkward_tables, write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.ui.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
@@ -21,11 +21,18 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("sievehouse-tests", master="local[*]", shuffle_partitions=8, settings=settings)
+    session = build_session("sievehouse-tests", master="local[*]", settings=settings)
     yield session
     session.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark) -> Iterator[None]:
+    """Makes joins behave as they do when every table is too large to broadcast."""
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

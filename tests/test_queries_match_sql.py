@@ -35,12 +35,14 @@ STATEMENTS = {
     deliveries.insurance_header_mapped_read: deliveries_sql.RECORDS_BY_HEADER,
     deliveries.cleanse_curate_reconcile: deliveries_sql.OUTCOME_PAIRS,
     deliveries.insurance_late_arrivals: deliveries_sql.DELIVERY_DELAYS,
+    deliveries.insurance_sender_scorecard: deliveries_sql.SENDER_SCORES,
     curation.insurance_curate_job: curation_sql.CURATED_RECORDS,
     curation.insurance_enrich_job: curation_sql.TRANSFORMED_FACTS,
     curation.insurance_kpi_job: curation_sql.AGE_KPIS,
     curation.insurance_enrich_wide: curation_sql.WIDE_FACTS,
     curation.enrich_orphan_keys: curation_sql.ORPHAN_KEYS,
     curation.enrich_fanout_audit: curation_sql.REPEATED_MASTER_KEYS,
+    curation.enrich_row_reconcile: curation_sql.ENRICHMENT_BALANCE,
     curation.kpi_sequence: curation_sql.NUMBERED_KPIS,
     curation.kpi_second_highest_age: curation_sql.SECOND_OLDEST_PROFESSIONS,
     curation.kpi_subtotals: curation_sql.AGE_SUBTOTALS,
@@ -65,6 +67,7 @@ STATEMENTS = {
     archive.network_url_history: archive_sql.ADDRESS_HISTORY,
     archive.network_identity_clusters: archive_sql.NETWORK_CLUSTERS,
     chat.chat_message_parse: chat_sql.PARSED_MESSAGES,
+    chat.chat_payload_faults: chat_sql.PAYLOAD_FAULTS,
     chat.chat_offset_audit: chat_sql.OFFSET_AUDIT,
     chat.chat_reply_times: chat_sql.REPLY_TIMES,
     chat.chat_dashboard_metrics: chat_sql.DAILY_METRICS,
@@ -90,7 +93,25 @@ STATEMENTS = {
     streams.insurance_kpi_stream: streams_sql.DAILY_AGES,
 }
 
+WITH_LOOKUPS = [
+    deliveries.insurance_cleanse_job,
+    deliveries.insurance_trailer_check,
+    deliveries.insurance_envelope_check,
+    deliveries.insurance_resent_files,
+    deliveries.insurance_header_mapped_read,
+    curation.insurance_enrich_job,
+    curation.insurance_enrich_wide,
+    chat.chat_word_rank,
+    streams.insurance_file_stream,
+]
+
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("query", WITH_LOOKUPS, ids=lambda query: query.__name__)
+def test_salted_joins_give_the_same_result(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
