@@ -1,6 +1,7 @@
 """Catalog tables. Every writer replaces the table's rows and returns them as read back."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
 from sievehouse.operators.migration import conform
 from sievehouse.sinks.files import lossless_csv_options
@@ -17,6 +18,8 @@ def write_external_table(rows: DataFrame, table: str, location: str, *, delimite
     catalog = rows.sparkSession.catalog
     if not catalog.tableExists(table):
         options = lossless_csv_options(delimiter, header=False)
+        # Readers drop a byte order mark at the very start of a file, so no text may stand there unquoted.
+        options["quoteAll"] = str(isinstance(rows.schema[0].dataType, StringType)).lower()
         catalog.createTable(table, path=location, source="csv", schema=rows.schema, **options)
     return overwrite_table(rows, table)
 

@@ -13,6 +13,7 @@ MAX_FILES_PER_BATCH = 10_000
 
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _BATCH_RECORDS_PER_CORE = 1_000_000
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _batch_size_limit(spark: SparkSession) -> dict[str, int]:
@@ -41,7 +42,7 @@ def stream_file_listing(spark: SparkSession, folder: str, files_per_batch: int =
 
     Senders must move a file there only when it is complete. Its content is not read.
     """
-    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
     return files.select(F.col("path").alias("file_path"), utc_clock_time(F.col("modificationTime")).alias("landed_at"))
 

@@ -52,12 +52,13 @@ class WordCountJob:
         new_words = word_table_rows(customer_messages(records), stopwords).select(*CHAT_WORD.names)
 
         def write(batch: DataFrame, changed_counts: DataFrame, batch_id: int) -> None:
-            run_together(
-                self.spark,
-                lambda: self._append_words(word_table_rows(customer_messages(batch), stopwords), batch_id),
-                lambda: self._serve(changed_counts, batch_id),
-                lambda: self.consumed.append(_offset_ranges(batch), batch_id),
-            )
+            writes = [lambda: self.consumed.append(_offset_ranges(batch), batch_id)]
+            if not changed_counts.isEmpty():
+                writes += [
+                    lambda: self._append_words(word_table_rows(customer_messages(batch), stopwords), batch_id),
+                    lambda: self._serve(changed_counts, batch_id),
+                ]
+            run_together(self.spark, *writes)
 
         run_in_step([records, count_words(new_words.unionByName(earlier_words))], write, self.output, schedule)
         return self.counts.read()

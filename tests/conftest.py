@@ -2,12 +2,19 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from sievehouse.runtime.session import build_session, temporary_settings
 from tests.awkward_tables import awkward_tables, write_tables
 
+# Every example is a whole table and costs a Spark job, so a few large ones are drawn.
+hypothesis.settings.register_profile(
+    "tables", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("tables")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -33,6 +40,13 @@ def no_broadcasts(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def fixed_partitions(spark) -> Iterator[None]:
+    """Keeps Spark from merging small partitions, so that a test can see how rows are spread over tasks."""
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
