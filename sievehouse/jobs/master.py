@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievehouse.operators.joins import Lookup
 from sievehouse.plans import master
-from sievehouse.runtime.actions import persisted, run_together
+from sievehouse.runtime.actions import run_together
+from sievehouse.runtime.scratch import materialize
 from sievehouse.sinks.batch_table import BatchTable
 from sievehouse.sinks.files import write_parquet
 from sievehouse.sinks.keyed_table import KeyedTable
@@ -49,17 +51,17 @@ class CustomerMaster:
         batch id and overwrites what was left.
         """
         batch_id = self.customers.last_batch_id() + 1
-        new_lines = lines.join(self.applied_files.read(before=batch_id), "file_path", "left_anti")
-        rows = master.customers(master.split_by_filled_fields(new_lines))
-        with persisted(master.current_customers(rows)) as incoming:
-            run_together(
-                self.spark,
-                lambda: self.applied_files.append(new_lines.select("file_path").distinct(), batch_id),
-                lambda: self.quarantine.append(rows.where(F.col("custnum").isNull()), batch_id),
-                incoming.count,
-            )
-            known = self.customers.read(matching=incoming.select("custnum"))
-            self.customers.upsert(master.latest_versions(incoming.unionByName(known)), batch_id)
+        if batch_id > 0:
+            applied = Lookup(self.applied_files.read(before=batch_id), ["file_path"])
+            lines = applied.join_to(lines, ["line_no"], "left_anti")
+        rows = materialize(master.customers(master.split_by_filled_fields(lines)))
+        run_together(
+            self.spark,
+            lambda: self.applied_files.append(rows.select("file_path").distinct(), batch_id),
+            lambda: self.quarantine.append(rows.where(F.col("custnum").isNull()), batch_id),
+        )
+        known = self.customers.read(matching=rows.select("custnum").distinct())
+        self.customers.upsert(master.current_customers(rows, known), batch_id)
 
 
 def load_then_correct(lines: DataFrame, path: str) -> DataFrame:

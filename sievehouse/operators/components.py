@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sievehouse.operators.joins import Lookup
 from sievehouse.runtime.scratch import materialize
 
 LINKS_PER_CHUNK = 1_000_000
@@ -32,14 +33,16 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     remaining = _distinct_links(links.dropna(how="all"))
     steps = []
     while not remaining.isEmpty():
-        steps.append(materialize(_choose_leaders(remaining, len(steps), links_per_chunk)))
-        ends = remaining.join(steps[-1].toDF("a", "leader_a"), "a").join(steps[-1].toDF("b", "leader_b"), "b")
-        remaining = _distinct_links(ends.select("leader_a", "leader_b").where("leader_a != leader_b"))
+        leaders = Lookup(_choose_leaders(remaining, len(steps), links_per_chunk), ["node"])
+        steps.append(leaders.rows)
+        for _end in range(2):
+            remaining = leaders.join_to(remaining.toDF("node", "other"), ["other"]).select("other", "leader")
+        remaining = _distinct_links(remaining.where("other != leader"))
 
     components = (steps.pop() if steps else remaining).toDF("node", "component")
-    for leaders in reversed(steps):
-        followed = leaders.join(components.toDF("leader", "component"), "leader", "left")
-        components = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
+    for followers in reversed(steps):
+        followed = Lookup(components.toDF("leader", "component"), ["leader"]).join_to(followers, ["node"], "left")
+        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 

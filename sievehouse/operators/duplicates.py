@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sievehouse.functions.checksums import digest_checksum, quick_checksum
 from sievehouse.operators.columns import evaluate_once
-from sievehouse.operators.envelope import file_lookup, with_file_columns
-from sievehouse.operators.joins import join_summary
+from sievehouse.operators.envelope import with_file_columns
+from sievehouse.operators.joins import Lookup, with_group_figures
 from sievehouse.operators.running import block_of, with_row_number
 from sievehouse.runtime.scratch import materialize
 
@@ -38,14 +38,11 @@ def resent_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     Files that ``listing`` doesn't know count as landing last. A cheap checksum rules out most files in one
     pass; only the rest have their lines numbered and digested. Files are never compared in pairs.
     """
-    files = materialize(_fingerprints(with_file_columns(lines, file_lookup(_lookalike_files(lines)))))
+    files = materialize(_fingerprints(with_file_columns(lines, _lookalike_files(lines))))
+    landings = files.join(listing.select("file_path", "landed_at"), "file_path", "left")
     landing_order = F.struct(F.col("landed_at").isNull().alias("unlisted"), "landed_at", "file_path", "sequence")
-    originals = (
-        files.join(listing.select("file_path", "landed_at"), "file_path", "left")
-        .groupBy("content")
-        .agg(F.min(landing_order).alias("original"))
-    )
-    copies = join_summary(files, originals, "content").where(F.col("file_path") != F.col("original.file_path"))
+    alike = with_group_figures(landings, ["content"], ["file_path"], F.min(landing_order).alias("original"))
+    copies = alike.where(F.col("file_path") != F.col("original.file_path"))
     return copies.select(
         "file_path",
         F.col("original.file_path").alias("original_path"),
@@ -54,10 +51,10 @@ def resent_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def _lookalike_files(lines: DataFrame) -> DataFrame:
-    files = lines.groupBy("file_path").agg(quick_checksum(F.col("line_text")).alias("checksum"))
-    shared = files.groupBy("checksum").count().where("count > 1")
-    return join_summary(files, shared, "checksum").select("file_path", F.col("checksum.n_rows").alias("n_lines"))
+def _lookalike_files(lines: DataFrame) -> Lookup:
+    files = materialize(lines.groupBy("file_path").agg(quick_checksum(F.col("line_text")).alias("checksum")))
+    lookalikes = with_group_figures(files, ["checksum"], ["file_path"]).where("group_size > 1")
+    return Lookup(lookalikes.select("file_path"), ["file_path"])
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def summarize_files(lines: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def file_lookup(files: DataFrame) -> Lookup:
-    """Rows of :func:`summarize_files`, ready for :func:`with_file_columns`."""
+    """A row of :func:`summarize_files` for every file, ready for :func:`with_file_columns`."""
     return Lookup(files, ["file_path"], weight="n_lines")
 
 
@@ -61,7 +61,7 @@ def file_envelopes(lines: DataFrame) -> Lookup:
     if not ends.totals()["n_unsettled"]:
         return envelopes
 
-    unsettled = file_lookup(envelopes.rows.where(is_unsettled).drop("last_no", "last_text"))
+    unsettled = Lookup(envelopes.rows.where(is_unsettled).drop("last_no", "last_text"), ["file_path"])
     other_lines = with_file_columns(lines, unsettled).where(F.col("line_text") != F.col("first_text"))
     settled = unsettled.rows.join(other_lines.groupBy("file_path").agg(*last_line), "file_path", "left")
     return file_lookup(envelopes.rows.where(~is_unsettled).unionByName(settled))

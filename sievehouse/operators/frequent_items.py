@@ -8,10 +8,18 @@ data was cut into batches.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sievehouse.runtime.scratch import materialize
+
 
 def summarize_counts(counts: DataFrame, item: str, count: str, capacity: int) -> DataFrame:
-    """Reduce counts to at most ``capacity`` rows. To extend a summary, pass it in together with new counts."""
-    totals = counts.groupBy(item).agg(F.sum(count).alias(count))
-    leaders = totals.orderBy(F.desc(count), item).limit(capacity + 1)
-    first_left_out = leaders.select(F.when(F.count("*") > capacity, F.min(count)).otherwise(0)).scalar()
-    return leaders.withColumn(count, F.col(count) - first_left_out).where(F.col(count) > 0)
+    """Reduce counts to at most ``capacity`` items and a null item, which holds the rest so that the sum is kept.
+
+    To extend a summary, pass it in together with new counts.
+    """
+    totals = materialize(counts.groupBy(item).agg(F.sum(count).alias(count)))
+    leaders = totals.dropna().select(count).orderBy(F.desc(count)).take(capacity + 1)
+    first_left_out = leaders[capacity][0] if len(leaders) > capacity else 0
+
+    kept = F.when(F.col(item).isNotNull() & (F.col(count) > first_left_out), F.col(count) - first_left_out)
+    rest = F.zeroifnull(F.sum(F.col(count) - F.zeroifnull(kept)))
+    return totals.select(item, kept.alias(count)).dropna().union(totals.select(F.lit(None), rest))

@@ -21,7 +21,7 @@ class Lookup:
     """The smaller side of a join by the columns ``on``: computed once, stored, and measured on the way.
 
     It is broadcast only if that measure allows. Otherwise both sides are shuffled and hot keys are salted.
-    ``weight`` may name a column that tells how many rows of the other side have each key.
+    ``weight`` may name a column that counts the other side's rows of each key, if no heavy key is missing here.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], weight: str | None = None):
@@ -44,7 +44,7 @@ class Lookup:
         how: str = "inner",
         sample: Callable[[float], DataFrame] | None = None,
     ) -> DataFrame:
-        """An inner or left join of ``rows`` with the lookup.
+        """An inner, left, semi or anti join of ``rows`` with the lookup.
 
         ``spread_by`` names columns in which the rows of one key differ. Without a ``weight``, hot keys are
         looked for in ``rows.sample``, or in ``sample`` if the caller has a cheaper way to draw one.
@@ -58,6 +58,15 @@ class Lookup:
         return salted_join(rows, self.rows, self.on, spread_by, hot_keys(weights), how)
 
 
+def with_group_figures(rows: DataFrame, group_by: Sequence[str], spread_by: Sequence[str], *figures: Column) -> DataFrame:
+    """Add its group's ``group_size`` and further aggregates to each row. Rows with a null key are dropped.
+
+    A window would do the same, but in one task per group. ``rows`` is read twice, so materialize it if it is costly.
+    """
+    groups = rows.groupBy(*group_by).agg(F.count("*").alias("group_size"), *figures)
+    return Lookup(groups, group_by, weight="group_size").join_to(rows, spread_by)
+
+
 def row_bytes(schema: StructType) -> Column:
     """About how much memory a row takes in a join's hash table."""
     varying = [F.col(column.name).cast("string") for column in schema if not isinstance(column.dataType, _FIXED_WIDTH)]
@@ -97,13 +106,3 @@ def salted_join(
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied.hint("merge"), ["salt", *on], how).drop("salt")
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that are aggregates already with a ``summary`` of them by the join keys.
-
-    Spark would feed such a summary straight into the join, and adaptive execution can't split a hot
-    partition unless both sides come directly from a shuffle. Rebalancing the summary, which is the small
-    side, gives the join shuffles of its own. A window over the keys would put a hot key into one task.
-    """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.operators.joins import join_summary
+from sievehouse.operators.joins import Lookup
 from sievehouse.runtime.scratch import materialize
 
 ROWS_PER_TILE = 256
@@ -20,17 +20,17 @@ def pairs_within_one_edit(
     spellings. The rows of a spelling are cut into tiles only when the matches are expanded, so that the
     pairs of a very common spelling come from many tasks.
     """
-    entries = rows.select(F.col(id_column).alias("id"), F.struct(*equal_in).alias("scope"), text.alias("text"))
+    named = rows.select(F.col(id_column).alias("id"), F.struct(*equal_in).alias("scope"), text.alias("text"))
+    entries = _sharing_a_half(materialize(named.where(F.col("text").isNotNull())))
     spellings = materialize(
-        entries.where(F.col("text").isNotNull())
-        .groupBy("scope", "text")
+        entries.groupBy("scope", "text")
         .agg(F.min("id").alias("spelling"), F.count("*").alias("n_rows"))
         .withColumn("n_tiles", F.ceil(F.col("n_rows") / rows_per_tile))
     )
     shared = spellings.where("n_rows > 1").select(
         "spelling", F.col("spelling").alias("other"), "n_tiles", F.lit(0).alias("distance")
     )
-    matches = _neighbouring_spellings(_sharing_a_half(spellings)).unionByName(shared)
+    matches = _neighbouring_spellings(spellings).unionByName(shared)
 
     members = entries.join(spellings, ["scope", "text"]).select(
         "spelling", F.pmod(F.xxhash64("id"), F.col("n_tiles")).alias("tile"), "id"
@@ -44,8 +44,8 @@ def pairs_within_one_edit(
     )
 
 
-def _sharing_a_half(spellings: DataFrame) -> DataFrame:
-    """The spellings that can have a neighbour at all, found with four keys each.
+def _sharing_a_half(entries: DataFrame) -> DataFrame:
+    """The entries that can have a match at all, found with four keys each.
 
     One edit leaves either the first or the second half of the shorter text untouched. Keys are only counted
     here, never paired, so it does no harm that a common first name is shared by millions.
@@ -56,9 +56,9 @@ def _sharing_a_half(spellings: DataFrame) -> DataFrame:
         for shorter in (length, length - 1)
         for side, end in enumerate((F.left, F.right))
     ]
-    keys = spellings.select("spelling", F.explode(F.array(*halves)).alias("half"))
-    shared = join_summary(keys, keys.groupBy("half").count().where("count > 1"), "half", "left_semi")
-    return materialize(spellings.join(shared, "spelling", "left_semi"))
+    keys = entries.select("id", F.explode(F.array(*halves)).alias("half"))
+    shared = Lookup(keys.groupBy("half").count().where("count > 1"), ["half"], weight="count")
+    return materialize(entries.join(shared.join_to(keys, ["id"], "left_semi"), "id", "left_semi"))
 
 
 def _neighbouring_spellings(spellings: DataFrame) -> DataFrame:

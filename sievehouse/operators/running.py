@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-POSITIONS_PER_BLOCK = 65_536
+POSITIONS_PER_BLOCK = 16_384
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.functions.times import MICROS_PER_SECOND, epoch_micros
-from sievehouse.operators.joins import join_summary
+from sievehouse.operators.joins import Lookup
 from sievehouse.operators.running import block_of, running_max, running_min, running_sum, with_preceding
 from sievehouse.plans.chat_messages import AGENT, CUSTOMER, RECORD_KEY, is_from
 from sievehouse.runtime.scratch import materialize
@@ -61,7 +61,8 @@ def reply_times(messages: DataFrame, max_wait_seconds: int = 3600) -> DataFrame:
     is_middle = (2 * n_shorter <= n_answered) & (2 * (n_shorter + count) >= n_answered)
     all_waits = F.sum(wait.cast("decimal(19,0)") * count).cast("double")
     return (
-        join_summary(ranked, days, "sent_date")
+        Lookup(days, ["sent_date"], weight="n_answered")
+        .join_to(ranked, spread_by=["wait"])
         .groupBy("sent_date")
         .agg(
             F.sum(count).alias("n_messages"),

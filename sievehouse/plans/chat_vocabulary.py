@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.functions.text import match_key
 from sievehouse.operators.columns import evaluate_once
-from sievehouse.operators.joins import join_summary
+from sievehouse.operators.joins import Lookup, with_group_figures
 from sievehouse.operators.pagerank import pagerank
 from sievehouse.operators.ranking import top_per_group
 from sievehouse.operators.words import neighbours, neighbours_across_stopwords, remove_stopwords, tokens
@@ -64,11 +64,11 @@ def distinctive_words(messages: DataFrame, stopwords: DataFrame, n: int = 3) ->
     """Each user's ``n`` words with the highest TF-IDF score, taking all that a user wrote as one document."""
     words = message_words(messages.where(F.col("id").isNotNull()), stopwords)
     counts = materialize(words.groupBy("id", "word").agg(F.count("*").alias("cnt")))
-    spread = counts.groupBy("word").agg(F.count("*").alias("n_users"))
+    shared = with_group_figures(counts, ["word"], spread_by=["id"]).withColumnRenamed("group_size", "n_users")
     all_users = counts.select(F.count_distinct("id")).scalar()
 
     score = F.col("cnt") * F.log(all_users / F.col("n_users"))
-    scored = join_summary(counts, spread, "word").withColumn("score", score)
+    scored = shared.withColumn("score", score)
     leaders = top_per_group(scored, ["id"], [F.round("score", _SCORE_DECIMALS).desc(), "word"], n)
     return leaders.select("id", "rank_no", "word", "cnt", "n_users", "score")
 
@@ -83,7 +83,7 @@ def common_phrases(messages: DataFrame, stopwords: DataFrame, min_count: int = 5
     phrases = counts.where(F.col("cnt") >= min_count)
     for side in pairs.columns:
         totals = counts.groupBy(side).agg(F.sum("cnt").cast("double").alias(f"{side}_total"))
-        phrases = join_summary(phrases, totals, side)
+        phrases = Lookup(totals, [side]).join_to(phrases, spread_by=pairs.columns)
     all_pairs = counts.select(F.sum("cnt").cast("double")).scalar()
     lift = F.col("cnt") * all_pairs / (F.col("first_word_total") * F.col("second_word_total"))
     return phrases.select(*counts.columns, lift.alias("lift"))
@@ -104,7 +104,7 @@ def trending_words(messages: DataFrame, stopwords: DataFrame, min_count: int = 5
     frequent = counts.withColumn("previous_cnt", F.coalesce(F.sum("cnt").over(day_before), F.lit(0))).where(
         F.col("cnt") >= min_count
     )
-    compared = join_summary(frequent, totals.join(previous_totals, "sent_date"), "sent_date")
+    compared = Lookup(totals.join(previous_totals, "sent_date"), ["sent_date"]).join_to(frequent, spread_by=["word"])
     return compared.select(*frequent.columns, growth.alias("growth")).where(F.col("growth") >= min_growth)
 
 

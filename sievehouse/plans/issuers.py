@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.operators.components import connected_components
-from sievehouse.operators.joins import join_summary
+from sievehouse.operators.joins import with_group_figures
 from sievehouse.operators.migration import composite_key
 
 _ISSUER_IDS = ["issuerid", "issuerid2"]
@@ -27,5 +27,5 @@ def colliding_issuer_pairs(records: DataFrame) -> DataFrame:
 def group_into_families(records: DataFrame) -> DataFrame:
     """Each issuer with the least id and the size of its family: all that records link it with, to any depth."""
     members = connected_components(records.select(*_ISSUER_IDS)).toDF("issuerid", "family")
-    families = members.groupBy("family").agg(F.min("issuerid").alias("family_id"), F.count("*").alias("family_size"))
-    return join_summary(members, families, "family").drop("family")
+    families = with_group_figures(members, ["family"], ["issuerid"], F.min("issuerid").alias("family_id"))
+    return families.select("issuerid", "family_id", F.col("group_size").alias("family_size"))

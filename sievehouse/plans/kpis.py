@@ -29,12 +29,17 @@ def _times(rows: DataFrame, factor: str) -> DataFrame:
     return rows.withColumns({name: F.col(name) * F.col(factor) for name in AGE_SUMS}).drop(factor)
 
 
+def _age_parts() -> list[Column]:
+    return [F.lit(1).alias("count_age"), *mean_parts(F.col("age"))]
+
+
 def sum_ages(rows: DataFrame, *keys: str) -> DataFrame:
     """``AGE_SUMS`` per ``keys`` of rows that have an ``age``."""
-    return rows.select(*keys, F.lit(1).alias("count_age"), *mean_parts(F.col("age"))).groupBy(*keys).agg(*_summed())
+    return rows.select(*keys, *_age_parts()).groupBy(*keys).agg(*_summed())
 
 
 def state_names(states: DataFrame) -> DataFrame:
+    """Each state code with each of its names, and the number of master lines that say so."""
     return states.groupBy(F.col("stated").alias("stcd"), "statedesc").agg(F.count("*").alias("n_state_lines"))
 
 
@@ -47,18 +52,14 @@ def joined_age_sums(facts: DataFrame, ages: DataFrame, names: DataFrame, keys: S
     return _times(per_code.join(names, "stcd"), "n_state_lines").groupBy(*keys).agg(*_summed())
 
 
-def _profession_sums(star: Star, keys: Sequence[str]) -> DataFrame:
-    ages = sum_ages(star.customers, "custnum", "profession")
-    return joined_age_sums(star.facts, ages, state_names(star.states), keys)
-
-
 def _as_kpis(sums: DataFrame) -> DataFrame:
     return sums.select(mean_of_parts().alias("avg_age"), "count_age", *KPI_KEYS)
 
 
 def age_kpis(star: Star) -> DataFrame:
     """Per state, protocol and profession, the mean of the numeric ages and the number of all rows."""
-    return _as_kpis(_profession_sums(star, KPI_KEYS))
+    ages = sum_ages(star.customers, "custnum", "profession")
+    return _as_kpis(joined_age_sums(star.facts, ages, state_names(star.states), KPI_KEYS))
 
 
 def age_kpis_of_rows(enriched: DataFrame) -> DataFrame:
@@ -82,7 +83,9 @@ def age_subtotals(star: Star) -> DataFrame:
     """Rows, distinct customers and mean age, grouped by the first ``level_no`` of the three KPI keys."""
     level_no = sum(1 - F.grouping(key) for key in KPI_KEYS)
     return (
-        _profession_sums(star, [*KPI_KEYS, "custnum"])
+        star.enrich("profession", *_age_parts())
+        .groupBy(*KPI_KEYS, "custnum")
+        .agg(*_summed())
         .rollup(*KPI_KEYS)
         .agg(level_no.alias("level_no"), F.count_distinct("custnum").alias("n_customers"), *_summed())
         .select("level_no", *KPI_KEYS, "count_age", "n_customers", mean_of_parts().alias("avg_age"))

@@ -76,8 +76,14 @@ def states(master: DataFrame) -> DataFrame:
     return master.where(F.col("kind") == STATE).select(*STATE_FIELDS)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per ``custnum``: its last line in the last file, and the sum of ``n_lines`` over its versions."""
+def current_customers(customer_rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per valid ``custnum``: its last line in the last file, and ``n_lines``, the number of all its lines.
+
+    ``known`` is an earlier result, from other lines, to be brought up to date.
+    """
+    versions = customer_rows.where(F.col("custnum").isNotNull()).drop("custid").withColumn("n_lines", F.lit(1))
+    if known is not None:
+        versions = versions.unionByName(known)
     latest = F.max(F.struct("file_path", "line_no", *CUSTOMER_DETAILS))
     return versions.groupBy("custnum").agg(
         *(latest[name].alias(name) for name in (*CUSTOMER_DETAILS, "file_path", "line_no")),
@@ -85,11 +91,6 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def current_customers(customer_rows: DataFrame) -> DataFrame:
-    """Every customer with a valid number as the latest correction left it."""
-    return latest_versions(customer_rows.where(F.col("custnum").isNotNull()).withColumn("n_lines", F.lit(1)))
-
-
 def likely_same_people(current: DataFrame) -> DataFrame:
     """Pairs of customers of equal age and profession whose names, case aside, are at most one edit apart."""
     name = F.lower(F.concat_ws(" ", "fname", "lname"))

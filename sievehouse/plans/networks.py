@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sievehouse.functions.text import NO_PROTOCOL, NON_SECURED, SECURED, match_key, sanitize, url_protocol
 from sievehouse.operators.columns import evaluate_once
 from sievehouse.operators.components import connected_components
-from sievehouse.operators.joins import join_summary
+from sievehouse.operators.joins import with_group_figures
 from sievehouse.operators.ranking import most_frequent, top_per_group
 from sievehouse.runtime.scratch import materialize
 
@@ -52,12 +52,14 @@ def spelling_variants(records: DataFrame) -> DataFrame:
         .groupBy("issuerid", "networkname")
         .agg(F.count("*").alias("n_records"))
     )
-    spellings = evaluate_once(counted, match_key=match_key(F.col("networkname"))).where("match_key != ''")
-    groups = spellings.groupBy("issuerid", "match_key").agg(
-        most_frequent("networkname", "n_records").alias("canonical_name"), F.count("*").alias("n_spellings")
+    spellings = materialize(evaluate_once(counted, match_key=match_key(F.col("networkname"))).where("match_key != ''"))
+    canonical_name = most_frequent("networkname", "n_records").alias("canonical_name")
+    return (
+        with_group_figures(spellings, ["issuerid", "match_key"], ["networkname"], canonical_name)
+        .withColumnRenamed("group_size", "n_spellings")
+        .where("n_spellings > 1")
+        .select("issuerid", "networkname", "match_key", "canonical_name", "n_records", "n_spellings")
     )
-    variants = join_summary(spellings, groups.where("n_spellings > 1"), ["issuerid", "match_key"])
-    return variants.select("issuerid", "networkname", "match_key", "canonical_name", "n_records", "n_spellings")
 
 
 def address_history(records: DataFrame) -> DataFrame:
@@ -95,14 +97,13 @@ def cluster_by_shared_address(records: DataFrame) -> DataFrame:
     )
     name_node = F.concat("issuerid", F.lit(" name "), "cleannetworkname").alias("node")
     address_node = F.concat("issuerid", F.lit(" address "), "address").alias("address_node")
-    names = (
+    names = materialize(
         sightings.groupBy("issuerid", "cleannetworkname")
         .agg(F.sum("n_records").alias("n_records"))
         .select("*", name_node)
         .join(connected_components(sightings.select(name_node, address_node)), "node")
+        .drop("node")
     )
-    clusters = names.groupBy("component").agg(
-        most_frequent("cleannetworkname", "n_records").alias("cluster_name"), F.count("*").alias("cluster_size")
-    )
-    clustered = join_summary(names, clusters, "component")
-    return clustered.select("issuerid", "cleannetworkname", "cluster_name", "cluster_size")
+    cluster_name = most_frequent("cleannetworkname", "n_records").alias("cluster_name")
+    clustered = with_group_figures(names, ["component"], ["cleannetworkname"], cluster_name)
+    return clustered.select("issuerid", "cleannetworkname", "cluster_name", F.col("group_size").alias("cluster_size"))

@@ -62,20 +62,14 @@ def track_frequent_words(
     No returned word is rarer than one in ``one_in``, and every word that is one and a half times as frequent
     is returned. ``est_cnt`` is too low by at most half of ``n_total`` / ``one_in``.
     """
-    summaries = BatchTable(records.sparkSession, f"{output}/summaries", "word string, est_cnt bigint, n_total bigint")
+    summaries = BatchTable(records.sparkSession, f"{output}/summaries", "word string, est_cnt bigint")
+    words = message_words(customer_messages(records), stopwords).select("word", F.lit(1).alias("est_cnt"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        words = message_words(customer_messages(batch), stopwords)
-        previous = summaries.read_batches([batch_id - 1] if batch_id else [])
-        with persisted(words.groupBy("word").agg(F.count("*").alias("est_cnt"))) as counts:
-            totals = counts.select("est_cnt").union(previous.where(F.col("word").isNull()).select("n_total"))
-            n_total = totals.select(F.zeroifnull(F.sum("est_cnt"))).first()[0]
-            known = previous.dropna(subset="word").select(*counts.columns)
-            summary = summarize_counts(counts.union(known), "word", "est_cnt", 2 * one_in)
-            # A row without a word carries the total even when no word has kept its counter.
-            total_row = batch.sparkSession.range(1).select(F.lit(None).alias("word"), F.lit(0).alias("est_cnt"))
-            summaries.append(summary.union(total_row).withColumn("n_total", F.lit(n_total)), batch_id)
-
-    run_batches(records, write, output, schedule)
-    newest = summaries.read_batches(summaries.batch_ids()[-1:]).dropna(subset="word")
-    return newest.where(F.col("est_cnt") * one_in >= F.col("n_total")).drop("batch_id")
+        previous = summaries.read_batches([batch_id - 1] if batch_id else []).drop("batch_id")
+        summaries.append(summarize_counts(batch.unionByName(previous), "word", "est_cnt", 2 * one_in), batch_id)
+
+    run_batches(words, write, output, schedule)
+    newest = summaries.read_batches(summaries.batch_ids()[-1:])
+    counted = newest.select("word", "est_cnt", newest.select(F.sum("est_cnt")).scalar().alias("n_total"))
+    return counted.where(F.col("word").isNotNull() & (F.col("est_cnt") * one_in >= F.col("n_total")))

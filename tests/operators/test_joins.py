@@ -22,7 +22,7 @@ def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("key_type", ["bigint", "int"])
 def test_a_salted_join_equals_a_plain_one(spark, how, key_type):
     rows = _skewed_rows(spark, 3_000)

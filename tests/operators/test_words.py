@@ -38,6 +38,7 @@ def test_a_summary_keeps_its_size_and_its_error_bound_over_many_batches(spark):
         exact += batch
         counts = frame(spark, [*summary, *batch.items()], "item string, n bigint")
         summary = summarize_counts(counts, "item", "n", capacity).collect()
-        assert len(summary) <= capacity
+        assert sum(item is not None for item, _ in summary) <= capacity
+        assert sum(n for _, n in summary) == exact.total()
     estimates = dict(summary)
     assert all(0 <= n - estimates.get(item, 0) <= exact.total() / (capacity + 1) for item, n in exact.items())

@@ -101,6 +101,16 @@ WITH_LOOKUPS = [
     deliveries.insurance_header_mapped_read,
     curation.insurance_enrich_job,
     curation.insurance_enrich_wide,
+    curation.kpi_subtotals,
+    master.customer_master_upsert,
+    master.customer_near_duplicates,
+    archive.issuer_families,
+    archive.network_name_variants,
+    archive.network_identity_clusters,
+    chat.chat_reply_times,
+    chat.chat_distinctive_words,
+    chat.chat_word_pairs,
+    chat.chat_trending_words,
     chat.chat_word_rank,
     streams.insurance_file_stream,
 ]
