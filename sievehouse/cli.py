@@ -21,9 +21,10 @@ from sievehouse.sinks.database import JdbcTable
 from sievehouse.sinks.files import write_parquet
 from sievehouse.sinks.publication import Publication
 from sievehouse.sinks.search_index import SearchIndex
-from sievehouse.sources.streams import stream_file_listing, stream_parquet, stream_topic
+from sievehouse.sources.streams import stream_file_listing, stream_parquet, stream_text_lines, stream_topic
 from sievehouse.sources.text_files import read_lines, read_listed_files, read_stopwords
-from sievehouse.streaming.insurance import FileLoader
+from sievehouse.streaming.chat_feed import drop_retries, monitor_feed, track_sessions
+from sievehouse.streaming.insurance import FileLoader, track_daily_ages
 from sievehouse.streaming.runner import BACKLOG, LIVE, Schedule
 from sievehouse.streaming.word_counts import WordCountJob
 
@@ -34,6 +35,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_FEED_JOBS = {"hours": monitor_feed, "messages": drop_retries, "sessions": track_sessions}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
@@ -83,16 +86,24 @@ def load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     FileLoader(spark, args.output).run(stream_file_listing(spark, args.landing), read_listed_files, _schedule(args))
 
 
+def daily_ages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the age figures per day, state and protocol current while insurance files land, and show the newest."""
+    master_lines = read_lines(spark, args.master_files, numbered=False)
+    figures = track_daily_ages(stream_text_lines(spark, args.landing), master_lines, args.output, _schedule(args))
+    figures.orderBy("businessdate", "count_age", ascending=False).show(truncate=False)
+
+
 def chat_words(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the words that customers write in the chat and serve cumulative counts per user and word."""
-    if args.servers is None:
-        records = stream_parquet(spark, args.records, schemas.CHAT_RECORD)
-    else:
-        records = stream_topic(spark, args.servers, args.records, dict(args.kafka_option))
     history = args.history and spark.read.schema(schemas.CHAT_WORD).parquet(args.history)
     index = args.index and SearchIndex(args.index, dict(args.index_option))
     job = WordCountJob(spark, args.output, args.word_table, index)
-    job.run(records, read_stopwords(spark, args.stopwords), _schedule(args), history)
+    job.run(_chat_stream(spark, args), read_stopwords(spark, args.stopwords), _schedule(args), history)
+
+
+def chat_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table on the chat feed current: its hourly health, its messages without retries, or its sessions."""
+    _FEED_JOBS[args.table](_chat_stream(spark, args), args.output, _schedule(args))
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +121,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         write_parquet(rows, args.save)
 
 
+def _chat_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.servers is None:
+        return stream_parquet(spark, args.records, schemas.CHAT_RECORD)
+    return stream_topic(spark, args.servers, args.records, dict(args.kafka_option))
+
+
 def _publication(args: argparse.Namespace) -> Publication:
     return Publication(args.output, args.managed_table, args.external_table)
 
@@ -156,6 +173,7 @@ _OPTIONS = {
     "--limit-seconds": dict(type=float, default=LIVE.limit_seconds, help="0 for no limit; default: %(default)s"),
     "--backlog": dict(action="store_true", help="work off the input that is there, then stop"),
     "--day": dict(type=date.fromisoformat, help="refresh only this day"),
+    "table": dict(choices=_FEED_JOBS, help="each needs an output folder of its own"),
     "name": dict(choices=QUERIES, metavar="NAME", help="one of: %(choices)s"),
     "--data-dir": dict(required=True, help="folder with one NAME.parquet per input table"),
     "--save": dict(help="Parquet folder to replace with the result"),
@@ -173,7 +191,9 @@ _COMMANDS = {
     customers: ("--master-files", "--output"),
     migrate: ("--archive", "--managed-table", "--load-time"),
     load_files: ("--landing", "--output", *_PACING),
+    daily_ages: ("--landing", "--master-files", "--output", *_PACING),
     chat_words: (*_CHAT, "--servers", "--kafka-option", *_SERVING, *_PACING),
+    chat_feed: ("table", "--records", "--output", "--servers", "--kafka-option", *_PACING),
     dashboard: (*_CHAT, "--day"),
     query: ("name", "--data-dir", "--save"),
 }

@@ -62,12 +62,14 @@ def run_cleanse(
     if the merged records, read back, are not as many as the ledger accepted.
     """
     classified = classify_by_position(read_lines(spark, inputs))
-    merged, (ledger, line_counts) = run_together(
-        spark,
-        lambda: write_lines(lines_of_class(classified, ACCEPTED).select("line_text"), f"{output}/merged"),
-        lambda: _write_audit(classified, output),
+
+    def write_records() -> tuple[DataFrame, DataFrame, dict[str, int]]:
+        written = write_lines(lines_of_class(classified, ACCEPTED).select("line_text"), f"{output}/merged")
+        return written, *_write_split_dates(written, f"{output}/by_date", split_dates)
+
+    (merged, by_date, counts), (ledger, line_counts) = run_together(
+        spark, write_records, lambda: _write_audit(classified, output)
     )
-    by_date, counts = _write_split_dates(merged, f"{output}/by_date", split_dates)
     if counts["n_merged"] != line_counts["n_accepted"]:
         raise ReconciliationError(f"{line_counts['n_accepted']} records were accepted, {counts['n_merged']} merged.")
     rows_per_date = {day.isoformat(): counts[day.isoformat()] for day in split_dates}

@@ -67,7 +67,8 @@ def learn_speakers(messages: DataFrame, cutoff: date, model_path: str) -> Predic
 
     is_training = _is_training(speaker("agentcustind"), F.col("sent_at").cast("date"), cutoff)
     model = NaiveBayes.train(texts.where(is_training), "agentcustind", _lower_case_words(F.col("chattext")), model_path)
-    return _measure(materialize(predict_speakers(texts.where(~is_training), model)), speaker("given_label"), "predicted")
+    scored = materialize(predict_speakers(texts.where(~is_training), model))
+    return _measure(scored, speaker("given_label"), "predicted")
 
 
 def _coverage_terms() -> Column:

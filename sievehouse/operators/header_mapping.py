@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sievehouse.functions.fields import split_fields
+from sievehouse.functions.fields import is_blank, split_fields
 from sievehouse.operators.columns import evaluate_once
 from sievehouse.operators.envelope import file_lookup, summarize_files, with_file_columns
 from sievehouse.operators.joins import Lookup
@@ -43,8 +43,8 @@ def file_layouts(lines: DataFrame, schema: StructType, aliases: Mapping[str, str
 
 
 def parse_by_layout(lines: DataFrame, layouts: Lookup, schema: StructType, delimiter: str = ",") -> DataFrame:
-    """Like ``typed_lines.parse_lines``, with each file read by its own layout and header lines left out."""
-    body = with_file_columns(lines, layouts).where("NOT line_text <=> header")
+    """Like ``typed_lines.parse_lines``, with each file read by its own layout and header and blank lines left out."""
+    body = with_file_columns(lines.where(~is_blank(F.col("line_text"))), layouts).where("NOT line_text <=> header")
     in_schema_order = F.array(*(F.get("as_written", F.get("positions", index)) for index in range(len(schema))))
     fields = F.when(F.size("as_written") == F.col("width"), in_schema_order).otherwise(F.array())
     parsed = parse_fields(evaluate_once(body, as_written=split_fields(F.col("line_text"), delimiter)), fields, schema)

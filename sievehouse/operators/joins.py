@@ -58,7 +58,9 @@ class Lookup:
         return salted_join(rows, self.rows, self.on, spread_by, hot_keys(weights), how)
 
 
-def with_group_figures(rows: DataFrame, group_by: Sequence[str], spread_by: Sequence[str], *figures: Column) -> DataFrame:
+def with_group_figures(
+    rows: DataFrame, group_by: Sequence[str], spread_by: Sequence[str], *figures: Column
+) -> DataFrame:
     """Add its group's ``group_size`` and further aggregates to each row. Rows with a null key are dropped.
 
     A window would do the same, but in one task per group. ``rows`` is read twice, so materialize it if it is costly.

@@ -46,7 +46,8 @@ def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame
         path = f'$[0]["{declared.name}"]'
         found_type = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
         fault = fault.when(~found_type.isin(_VARIANT_TYPES[declared.dataType], _JSON_NULL), f"bad_{declared.name}")
-        members[declared.name] = F.when(well_formed, F.try_variant_get(document, path, declared.dataType.simpleString()))
+        value = F.try_variant_get(document, path, declared.dataType.simpleString())
+        members[declared.name] = F.when(well_formed, value)
 
     judged = evaluate_once(evaluate_once(rows, document=F.try_parse_json(sealed)), fault=fault)
     return evaluate_once(judged, **members).select(*rows.columns, well_formed.alias("well_formed"), "fault", *members)

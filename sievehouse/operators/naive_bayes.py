@@ -38,7 +38,8 @@ class NaiveBayes:
     ) -> "NaiveBayes":
         """Learn the text column ``label`` from the array ``terms``, and save the model in ``path``.
 
-        If equal examples have been merged, ``copies`` names the column that counts them.
+        If equal examples have been merged, ``copies`` names the column that counts them. The model chooses among
+        the ``MAX_LABELS`` commonest labels, so stray values in a dirty column can't blow it up.
         """
         spark = examples.sparkSession
         # Each example also contributes one null term, which counts the examples in the same pass.
@@ -57,9 +58,7 @@ class NaiveBayes:
         )
         vocabulary = counts.select(F.count_distinct("term")).scalar()
         commonest_first = totals.withColumn("vocabulary", vocabulary).orderBy(F.desc("n_examples"), "label")
-        classes = commonest_first.take(MAX_LABELS + 1)
-        if len(classes) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values, too many to be classes.")
+        classes = commonest_first.take(MAX_LABELS)
 
         def log_likelihood(of_class) -> Column:
             seen = F.sum(F.when(F.col("label") == of_class.label, count).otherwise(0)) + _SMOOTHING

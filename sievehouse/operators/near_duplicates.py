@@ -1,4 +1,7 @@
-"""Finding texts that are at most one edit apart, without comparing every text with every other."""
+"""Finding texts that are at most one edit apart, without comparing every text with every other.
+
+A text of n characters has 2n + 1 *places* where an edit can lie: its gaps and its characters in turn.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +13,8 @@ from sievehouse.runtime.scratch import materialize
 
 ROWS_PER_TILE = 256
 
+_SECTIONS = 3
+
 
 def pairs_within_one_edit(
     rows: DataFrame, id_column: str, text: Column, equal_in: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
@@ -21,19 +26,20 @@ def pairs_within_one_edit(
     pairs of a very common spelling come from many tasks.
     """
     named = rows.select(F.col(id_column).alias("id"), F.struct(*equal_in).alias("scope"), text.alias("text"))
-    entries = _sharing_a_half(materialize(named.where(F.col("text").isNotNull())))
+    entries = materialize(_suspects(materialize(named.where(F.col("text").isNotNull()))))
     spellings = materialize(
-        entries.groupBy("scope", "text")
+        entries.groupBy("scope", "text", "first_place", "last_place")
         .agg(F.min("id").alias("spelling"), F.count("*").alias("n_rows"))
         .withColumn("n_tiles", F.ceil(F.col("n_rows") / rows_per_tile))
     )
-    shared = spellings.where("n_rows > 1").select(
-        "spelling", F.col("spelling").alias("other"), "n_tiles", F.lit(0).alias("distance")
+    shared = spellings.where("n_rows > 1")
+    matches = _neighbouring_spellings(spellings).unionByName(
+        shared.select("spelling", F.col("spelling").alias("other"), "n_tiles", F.lit(0).alias("distance"))
     )
-    matches = _neighbouring_spellings(spellings).unionByName(shared)
 
-    members = entries.join(spellings, ["scope", "text"]).select(
-        "spelling", F.pmod(F.xxhash64("id"), F.col("n_tiles")).alias("tile"), "id"
+    sole_members = spellings.where("n_rows = 1").selectExpr("spelling", "0 AS tile", "spelling AS id")
+    members = sole_members.union(
+        entries.join(shared, ["scope", "text"]).select("spelling", F.pmod(F.xxhash64("id"), F.col("n_tiles")), "id")
     )
     probes = matches.join(members.drop("tile"), "spelling").select(
         "id", "distance", "other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
@@ -44,34 +50,44 @@ def pairs_within_one_edit(
     )
 
 
-def _sharing_a_half(entries: DataFrame) -> DataFrame:
-    """The entries that can have a match at all, found with four keys each.
+def _suspects(entries: DataFrame) -> DataFrame:
+    """The entries that can have a match at all, with the ``first_place`` and ``last_place`` for its edit.
 
-    One edit leaves either the first or the second half of the shorter text untouched. Keys are only counted
-    here, never paired, so it does no harm that a common first name is shared by millions.
+    Cut the shorter of two matching texts into sections: both are equal outside one of them. These keys are
+    only counted, never paired, so it does no harm that a common surname is shared by millions.
     """
-    text, length = F.col("text"), F.length("text")
-    halves = [
-        F.xxhash64("scope", shorter, F.lit(side), end(text, F.shiftright(shorter + side, 1)))
-        for shorter in (length, length - 1)
-        for side, end in enumerate((F.left, F.right))
-    ]
-    keys = entries.select("id", F.explode(F.array(*halves)).alias("half"))
-    shared = Lookup(keys.groupBy("half").count().where("count > 1"), ["half"], weight="count")
-    return materialize(entries.join(shared.join_to(keys, ["id"], "left_semi"), "id", "left_semi"))
+    text, length = F.col("text"), F.col("length")
+
+    def section(shorter: Column, number: int) -> Column:
+        before, through = ((shorter * edge / _SECTIONS).cast("int") for edge in (number, number + 1))
+        after = shorter - through
+        return F.struct(
+            F.xxhash64("scope", shorter, before, F.left(text, before), F.right(text, after)).alias("outside"),
+            (2 * before).alias("first_place"),
+            (2 * (length - after)).alias("last_place"),
+        )
+
+    sections = [section(shorter, number) for shorter in (length, length - 1) for number in range(_SECTIONS)]
+    keys = entries.withColumn("length", F.length(text)).select("id", F.inline(F.array(*sections)))
+    shared = Lookup(keys.groupBy("outside").count().where("count > 1"), ["outside"], weight="count")
+    return (
+        shared.join_to(keys, ["id"], "left_semi")
+        .groupBy("id")
+        .agg(F.min("first_place").alias("first_place"), F.max("last_place").alias("last_place"))
+        .join(entries, "id")
+    )
 
 
 def _neighbouring_spellings(spellings: DataFrame) -> DataFrame:
     """Pairs of spellings that are exactly one edit apart, with the ``n_tiles`` of the ``other``.
 
-    A spelling is filed under what stands left and right of each of its characters and of each gap between
-    them. Two spellings share such a key only if that one place is all they differ in, so every pair that
-    meets is a match. The last check only guards against a collision of the hashed keys.
+    A spelling is filed under what stands left and right of each of its suspect places. Two spellings share
+    such a key only if that one place is all they differ in, so every pair that meets is a match. The last
+    check only guards against a collision of the hashed keys.
     """
-    text, length = F.col("text"), F.length("text")
-    place = F.col("place")
-    left, right = F.left(text, F.shiftright(place, 1)), F.right(text, length - F.shiftright(place + 1, 1))
-    keys = spellings.select("*", F.explode(F.sequence(F.lit(0), length * 2)).alias("place")).select(
+    text, place = F.col("text"), F.col("place")
+    left, right = F.left(text, F.shiftright(place, 1)), F.right(text, F.length(text) - F.shiftright(place + 1, 1))
+    keys = spellings.withColumn("place", F.explode(F.sequence("first_place", "last_place"))).select(
         F.xxhash64("scope", left, right).alias("key"), "spelling"
     )
     met = keys.join(keys.toDF("key", "other").hint("merge"), "key").where("spelling < other")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.operators.columns import evaluate_once
+from sievehouse.runtime.actions import values_if_few
 
 MAX_INLINE_STOPWORDS = 2_000
 
@@ -27,7 +28,7 @@ def remove_stopwords(
 
     A list of up to ``max_inline`` words becomes a filter. A longer one is joined.
     """
-    word, listed = F.col(column), _short_list(stopwords, max_inline)
+    word, listed = F.col(column), values_if_few(stopwords.dropna(), max_inline)
     if listed is not None:
         return rows.where(word.isNull() | ~word.isin(listed))
     return rows.join(stopwords.toDF("listed_word"), word == F.col("listed_word"), "left_anti")
@@ -47,15 +48,9 @@ def neighbours_across_stopwords(
     A list of up to ``max_inline`` words is applied within each row. A longer one is joined, and the words
     are then brought together again by ``keys``, which identify a row.
     """
-    listed = _short_list(stopwords, max_inline)
+    listed = values_if_few(stopwords.dropna(), max_inline)
     if listed is not None:
         return neighbours(rows, F.filter(words, lambda word: ~word.isin(listed)))
     placed = rows.select(*keys, F.posexplode(words).alias("place", "first_word"))
     following = F.lead("first_word").over(Window.partitionBy(*keys).orderBy("place")).alias("second_word")
     return remove_stopwords(placed, "first_word", stopwords, max_inline).select("first_word", following).dropna()
-
-
-def _short_list(stopwords: DataFrame, max_words: int) -> list[str] | None:
-    """The whole list, or None if it has more than ``max_words`` entries."""
-    listed = [word for (word,) in stopwords.dropna().take(max_words + 1)]
-    return listed if len(listed) <= max_words else None

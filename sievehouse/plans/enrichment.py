@@ -27,7 +27,7 @@ TRANSFORMED_COLUMNS = (
 
 
 class Star:
-    """The ``facts`` of insurance lines, and their two dimensions from the master lines: ``customers`` and ``states``."""
+    """The ``facts`` of insurance lines, and their dimensions from the master lines: ``customers`` and ``states``."""
 
     def __init__(self, lines: DataFrame, master_lines: DataFrame, load_time: datetime | None = None):
         split = master.split_by_filled_fields(master_lines)

@@ -12,7 +12,7 @@ from sievehouse.queries.shared_sql import (
 from sievehouse.schemas import INSURANCE_RECORD
 
 _TYPES = {column.name: column.dataType.simpleString() for column in INSURANCE_RECORD}
-_HAS_KEY_AND_DATE = "issuerid IS NOT NULL AND statecode IS NOT NULL AND custnum IS NOT NULL AND businessdate IS NOT NULL"
+_HAS_KEY_AND_DATE = " AND ".join(f"{name} IS NOT NULL" for name in ("issuerid", "statecode", "custnum", "businessdate"))
 
 MIGRATED_RECORDS = f"""
 SELECT businessdate, statecode AS stcd, sourcename AS srcnm, networkname, networkurl, custnum, marketcoverage,
@@ -151,7 +151,8 @@ WITH RECURSIVE sightings AS (
     WHERE issuerid IS NOT NULL AND name <> ''),
 sizes AS (SELECT issuerid, name, count(*) AS n FROM sightings GROUP BY ALL),
 addresses AS (SELECT DISTINCT * FROM sightings WHERE starts_with(networkurl, 'http')),
-links AS (SELECT DISTINCT issuerid, x.name AS a, y.name AS b FROM addresses x JOIN addresses y USING (issuerid, networkurl)),
+links AS (
+    SELECT DISTINCT issuerid, x.name AS a, y.name AS b FROM addresses x JOIN addresses y USING (issuerid, networkurl)),
 reachable AS (
     SELECT issuerid, name, name AS relative FROM sizes
     UNION

@@ -7,7 +7,9 @@ WITH {CHAT_WORDS}
 SELECT id, chat_splits, count(chat_splits) AS cnt
 FROM (SELECT id, chat_splits FROM chat_word_history UNION ALL SELECT id, word FROM kept_pieces) GROUP BY ALL"""
 
-STREAMED_WORD_COUNTS = f"WITH {CHAT_WORDS} SELECT id, word AS chat_splits, count(*) AS cnt FROM kept_pieces GROUP BY ALL"
+STREAMED_WORD_COUNTS = f"""
+WITH {CHAT_WORDS}
+SELECT id, word AS chat_splits, count(*) AS cnt FROM kept_pieces GROUP BY ALL"""
 
 PROGRESS_BY_PARTITION = f"""
 WITH {CHAT_WORDS}

@@ -1,8 +1,9 @@
-"""Getting several results out of the same rows without reading them again and again."""
+"""Running Spark actions: side by side, on cached rows, with a bound on the result, or with figures on the way."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. A failure is raised only when all of them have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 
@@ -29,6 +30,12 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def values_if_few(column: DataFrame, limit: int) -> list | None:
+    """All values of a one-column table, or None if there are more than ``limit``."""
+    values = [value for (value,) in column.take(limit + 1)]
+    return values if len(values) <= limit else None
+
+
 class Tally:
     """Sums numbers and counts conditions while ``rows`` are written, at the cost of no further pass.
 

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.runtime.filesystem import locate
 from sievehouse.runtime.session import runs_on_one_machine
 
+_tables_of_block: ContextVar[list[str] | None] = ContextVar("tables_of_block", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,11 +41,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into scratch space, and continue from the written table.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size.
-    The table is a new folder, which is removed again when the application exits.
+    The table is a new folder, which is removed when the application or a :func:`short_lived_tables` block ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.mode("errorifexists").parquet(path)
-    filesystem, location = locate(spark, path)
-    filesystem.deleteOnExit(location)
+    if (made_in_block := _tables_of_block.get()) is not None:
+        made_in_block.append(path)
+    else:
+        filesystem, location = locate(spark, path)
+        filesystem.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a ``with`` block materializes as soon as it ends, so that a stream can run for ever."""
+    made_in_block = []
+    token = _tables_of_block.set(made_in_block)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(token)
+        for path in made_in_block:
+            filesystem, location = locate(spark, path)
+            filesystem.delete(location, True)

@@ -32,9 +32,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, *, limit_
     return spark.readStream.schema(schema).options(**options).parquet(_as_pattern(path))
 
 
-def stream_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of the text files that land in a folder."""
-    return spark.readStream.options(**_batch_size_limit(spark)).text(_as_pattern(path)).toDF("line_text")
+def stream_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``line_text`` of the text files that land anywhere below a folder."""
+    reader = spark.readStream.options(recursiveFileLookup=True, **_batch_size_limit(spark))
+    return reader.text(folder).toDF("line_text")
 
 
 def stream_file_listing(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:

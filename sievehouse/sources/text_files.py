@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from sievehouse import schemas
 from sievehouse.operators.joins import Lookup
+from sievehouse.runtime.actions import values_if_few
 from sievehouse.runtime.scratch import materialize
 from sievehouse.sources.streams import MAX_FILES_PER_BATCH
 
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+
 
 def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -42,10 +45,10 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], *, numbered: boo
 
 def read_listed_files(listing: DataFrame) -> DataFrame:
     """The lines of the raw files in one batch of ``streams.stream_file_listing``."""
-    paths = [row.file_path for row in listing.take(MAX_FILES_PER_BATCH + 1)]
-    if len(paths) > MAX_FILES_PER_BATCH:
+    paths = values_if_few(listing.select("file_path"), MAX_FILES_PER_BATCH)
+    if paths is None:
         raise ValueError(f"A batch may name at most {MAX_FILES_PER_BATCH} files.")
-    return read_lines(listing.sparkSession, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+    return read_lines(listing.sparkSession, [_GLOB_SIGNS.sub(r"\\\g<0>", path) for path in paths])
 
 
 def _number_lines(scan: DataFrame) -> DataFrame:

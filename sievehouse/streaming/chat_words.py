@@ -62,14 +62,17 @@ def track_frequent_words(
     No returned word is rarer than one in ``one_in``, and every word that is one and a half times as frequent
     is returned. ``est_cnt`` is too low by at most half of ``n_total`` / ``one_in``.
     """
-    summaries = BatchTable(records.sparkSession, f"{output}/summaries", "word string, est_cnt bigint")
+    summaries = BatchTable(records.sparkSession, f"{output}/summaries", "word string, est_cnt bigint, as_of bigint")
     words = message_words(customer_messages(records), stopwords).select("word", F.lit(1).alias("est_cnt"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = summaries.read_batches([batch_id - 1] if batch_id else []).drop("batch_id")
-        summaries.append(summarize_counts(batch.unionByName(previous), "word", "est_cnt", 2 * one_in), batch_id)
+        # Two folders take turns, so a replayed batch still finds the summary that it started from.
+        previous = summaries.read_batches([(batch_id - 1) % 2] if batch_id else []).select(*batch.columns)
+        summary = summarize_counts(batch.union(previous), "word", "est_cnt", 2 * one_in)
+        summaries.append(summary.withColumn("as_of", F.lit(batch_id)), batch_id % 2)
 
     run_batches(words, write, output, schedule)
-    newest = summaries.read_batches(summaries.batch_ids()[-1:])
+    both = summaries.read()
+    newest = both.where(F.col("as_of") == both.select(F.max("as_of")).scalar())
     counted = newest.select("word", "est_cnt", newest.select(F.sum("est_cnt")).scalar().alias("n_total"))
     return counted.where(F.col("word").isNotNull() & (F.col("est_cnt") * one_in >= F.col("n_total")))

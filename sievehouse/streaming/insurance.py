@@ -11,15 +11,19 @@ from sievehouse.operators.joins import Lookup
 from sievehouse.operators.line_classes import ACCEPTED, RAGGED, count_lines, lines_of_class
 from sievehouse.plans import master
 from sievehouse.plans.curation import derive_facts
-from sievehouse.plans.deliveries import classify_by_position, insurance_records
+from sievehouse.plans.deliveries import classify_by_position, insurance_records, text_field
 from sievehouse.plans.kpis import joined_age_sums, state_names, sum_ages
-from sievehouse.runtime.actions import run_together
+from sievehouse.runtime.actions import run_together, values_if_few
 from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import LINES
 from sievehouse.sinks.batch_table import BatchTable
 from sievehouse.sinks.keyed_table import KeyedTable
 from sievehouse.streaming.runner import LIVE, Schedule, run_batches
 
+_RECORD_SCHEMA = "businessdate string, line_text string, file_path string"
+_LOAD_LOG_SCHEMA = "file_path string, landed_at timestamp_ntz, n_accepted bigint, n_new bigint"
+_MAX_DATES_IN_FILTER = 500
+
 _DAILY_KEYS = ("businessdate", "statedesc", "protocol")
 _DAILY_SCHEMA = f"businessdate date, statedesc string, protocol string, count_age bigint, {MEAN_PARTS_SCHEMA}"
 
@@ -34,11 +38,9 @@ class FileLoader:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
-        self.records = BatchTable(spark, f"{output}/records", "line_text string, file_path string")
+        self.records = BatchTable(spark, f"{output}/records", _RECORD_SCHEMA)
         self.quarantine = BatchTable(spark, f"{output}/quarantine", LINES)
-        self.load_log = BatchTable(
-            spark, f"{output}/load_log", "file_path string, landed_at timestamp_ntz, n_accepted bigint, n_new bigint"
-        )
+        self.load_log = BatchTable(spark, f"{output}/load_log", _LOAD_LOG_SCHEMA)
 
     def run(
         self, listing: DataFrame, read_lines: Callable[[DataFrame], DataFrame], schedule: Schedule = LIVE
@@ -73,11 +75,20 @@ class FileLoader:
         )
 
     def _never_seen(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """The table is first narrowed to the batch's lines, so that a small batch scans it without shuffling it."""
+        """The batch's distinct lines that the table lacks, in date order.
+
+        That order lets later batches skip the stored records of other dates. The rest is narrowed to the batch's
+        lines before the anti join, so that a small batch never shuffles the table.
+        """
         first_file = F.min(F.struct("landed_at", "file_path"))["file_path"].alias("file_path")
-        arrivals = accepted.groupBy("line_text").agg(first_file)
-        seen = self.records.read(before=batch_id).join(arrivals, "line_text", "left_semi")
-        return arrivals.join(seen, "line_text", "left_anti")
+        arrivals = accepted.groupBy(text_field("businessdate").alias("businessdate"), "line_text").agg(first_file)
+        if batch_id > 0:
+            arrivals, stored = materialize(arrivals), self.records.read(before=batch_id)
+            dates = values_if_few(arrivals.select("businessdate").distinct(), _MAX_DATES_IN_FILTER)
+            if dates is not None:
+                stored = stored.where(F.col("businessdate").isin(dates))
+            arrivals = arrivals.join(stored.join(arrivals, "line_text", "left_semi"), "line_text", "left_anti")
+        return arrivals.sortWithinPartitions("businessdate")
 
 
 def track_daily_ages(lines: DataFrame, master_lines: DataFrame, output: str, schedule: Schedule = LIVE) -> DataFrame:

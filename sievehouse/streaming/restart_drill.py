@@ -14,7 +14,9 @@ class PlannedCrash(Exception):
     """Stops the job at the worst moment: a batch is written but not yet recorded as done."""
 
 
-def crash_and_restart(job: WordCountJob, records: DataFrame, stopwords: DataFrame, crash_in_batch: int = 1) -> DataFrame:
+def crash_and_restart(
+    job: WordCountJob, records: DataFrame, stopwords: DataFrame, crash_in_batch: int = 1
+) -> DataFrame:
     """Crash a new job in one batch, restart it, run it to the end and return its progress by partition.
 
     Raises unless that batch, and no other, is written twice, and the served counts match the stored words.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sievehouse.runtime.actions import persisted
+from sievehouse.runtime.scratch import short_lived_tables
 from sievehouse.runtime.session import temporary_settings
 
 # State lives on disk rather than on the heap, and a batch saves only the entries that it changed.
@@ -67,7 +68,8 @@ def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], outp
     """Call ``write(batch, batch_id)`` for each batch. Of an aggregation, a batch holds the changed groups."""
 
     def write_and_notify(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
+        with short_lived_tables(batch.sparkSession):
+            write(batch, batch_id)
         if schedule.after_batch is not None:
             schedule.after_batch(batch_id)
 

@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sievehouse.sources.tables import TABLE_SCHEMAS, table_path
 
-HEADER = "IssuerId,IssuerId2,BusinessDate,StateCode,SourceName,NetworkName,NetworkURL,custnum,MarketCoverage,DentalOnlyPlan"
+HEADER = (
+    "IssuerId,IssuerId2,BusinessDate,StateCode,SourceName,NetworkName,NetworkURL,custnum,MarketCoverage,DentalOnlyPlan"
+)
 
 _OTHER_HEADERS = [
     "custnum,IssuerId2,BusinessDate,STCD, srcnm ,NetworkName,NetworkURL,ISSUERID,MarketCoverage,Tier",
@@ -24,7 +26,8 @@ _OTHER_HEADERS = [
     "İssuerId,\tcustnum",
 ]
 _NAMES = ["Net 1", "net-2", "NET", "Nét", "NÉT", "Other", "[7]", "a@b\\c", "😀", "～", " Net ", 'The "Net"', "x~y"]
-_URLS = ["https://a.example", "https://b.example", "http://a.example", "httpsx", "HTTP://a.example", " http://x", "ftp://x"]
+_ODD_URLS = ["httpsx", "HTTP://a.example", " http://x", "ftp://x"]
+_URLS = ["https://a.example", "https://b.example", "http://a.example", *_ODD_URLS]
 _CLEAN_FIELDS = [
     ["1", "12", "+1", "007"],
     ["23", "3"],
@@ -38,7 +41,8 @@ _CLEAN_FIELDS = [
     ["Yes", ""],
 ]
 _BAD_FIELDS = ["", "", " ", " 1", "1.0", "1e2", "１", "9223372036854775808", "2019-02-29", "2019-1-1", "0000-01-01", "-"]
-_WORDS = ["bill", "bill", "bill", "late", "late", "fee", "Bill", "bill,", "the", "The", "", "é", "É", "😀", "～", "a\nb", "42"]
+_ODD_WORDS = ["", "é", "É", "😀", "～", "a\nb", "42"]
+_WORDS = ["bill", "bill", "bill", "late", "late", "fee", "Bill", "bill,", "the", "The", *_ODD_WORDS]
 _BAD_PAYLOADS = [
     None,
     "",
@@ -84,7 +88,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     tables = {
         "insurance_lines": _numbered(rng, files),
         "insurance_files": [
-            (path, rng.choice(["north", "North", None]), datetime(2019, 10, rng.randint(1, 4), 23, 59)) for path in listed
+            (path, rng.choice(["north", "North", None]), datetime(2019, 10, rng.randint(1, 4), 23, 59))
+            for path in listed
         ],
         "insurance_archive": _archive(rng),
         "cust_state_lines": _numbered(rng, _master_files(rng)),
@@ -137,11 +142,11 @@ def _insurance_files(rng: random.Random) -> dict[str, list[str]]:
 
 
 def _archive(rng: random.Random) -> list[tuple]:
-    days = [date(2018, 12, 31), date(2019, 1, 1), date(2019, 1, 9), date(2019, 3, 1), date(2019, 10, 2), date(2021, 1, 1)]
+    days = ["2018-12-31", "2019-01-01", "2019-01-09", "2019-03-01", "2019-10-02", "2021-01-01"]
     pools = [
         [1, 1, 12, 7, -1, 100],
         [23, 3, 1],
-        days,
+        list(map(date.fromisoformat, days)),
         ["AA", "AA", "BB", "aa", ""],
         ["S", "NULL", "\\N", " padded ", "#1"],
         [*_NAMES, "", "a,b", "line\nbreak", "cr\r\nlf\r", "tab\t", "back\\"],
@@ -157,8 +162,9 @@ def _archive(rng: random.Random) -> list[tuple]:
 
 
 def _master_files(rng: random.Random) -> dict[str, list[str]]:
+    further_ids = ["1", "2", "+2", "003", "4", "5", "6", "07", "-8", "x9", " 1", str(2**63 - 1), str(2**63)]
     pools = [
-        [*map(str, range(1, 60)), "1", "2", "+2", "003", "4", "5", "6", "07", "-8", "x9", " 1", str(2**63 - 1), str(2**63)],
+        [*map(str, range(1, 60)), *further_ids],
         ["Ann", "ANN", "Anne", "Änn", "An", "😀nn"],
         ["Lee", "Lee", "Le", "Eel"],
         ["40", "40", "41.5", "unknown", "-3", "40."],

@@ -24,8 +24,8 @@ def landing(tmp_path) -> Path:
 
 @pytest.fixture
 def master_file(tmp_path) -> str:
-    lines = ["14,Ada,Ash,40,Cook", "015,Bo,Bay,unknown,Cook", "16,Cy,,50,Cook", "x7,Di,Day,30,Pilot", "AA,Alpha", "BB,Beta"]
-    return write_file(tmp_path / "master" / "extract_1.csv", lines)
+    customers = ["14,Ada,Ash,40,Cook", "015,Bo,Bay,unknown,Cook", "16,Cy,,50,Cook", "x7,Di,Day,30,Pilot"]
+    return write_file(tmp_path / "master" / "extract_1.csv", [*customers, "AA,Alpha", "BB,Beta"])
 
 
 @pytest.fixture

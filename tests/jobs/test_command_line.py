@@ -83,6 +83,17 @@ def test_load_files_takes_only_the_files_that_landed_since_its_last_run(spark, r
     assert_rows(entries, [("second.csv", 2, 2), ("first.csv", 3, 1), ("[3] é+%.csv", 2, 1)])
 
 
+def test_daily_ages(run, landing, master_file, output, capsys):
+    run("daily-ages", "--backlog", landing=landing, master_files=master_file, output=output)
+    assert "|2019-10-02|Beta|nonsecured|2|40.0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_chat_feed(spark, run, awkward_dir, chat_inputs, output):
+    run("chat-feed", "messages", "--backlog", records=chat_inputs["records"], output=output)
+    messages = spark.read.parquet(f"{output}/messages").drop("batch_id")
+    assert_matches_sql(messages, streams_sql.MESSAGES_WITHOUT_RETRIES, awkward_dir)
+
+
 def test_chat_words(spark, run, awkward_dir, chat_inputs, output):
     run("chat-words", "--backlog", history=table_path(awkward_dir, "chat_word_history"), output=output, **chat_inputs)
     assert_matches_sql(WordCountJob(spark, str(output)).counts.read(), streams_sql.CUMULATIVE_WORD_COUNTS, awkward_dir)

@@ -26,7 +26,8 @@ def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark):
 @pytest.mark.parametrize("key_type", ["bigint", "int"])
 def test_a_salted_join_equals_a_plain_one(spark, how, key_type):
     rows = _skewed_rows(spark, 3_000)
-    names = frame(spark, [(0, "hot"), (0, "again"), (2, "cold"), (-1, "unused"), (None, "")], f"key {key_type}, a string")
+    entries = [(0, "hot"), (0, "hot again"), (2, "cold"), (-1, "unused"), (None, "keyless")]
+    names = frame(spark, entries, f"key {key_type}, name string")
     assert_rows(Lookup(names, ["key"]).join_to(rows, ["id"], how), rows.join(names, "key", how).collect())
 
 

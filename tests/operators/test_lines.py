@@ -105,6 +105,12 @@ def test_each_file_is_read_by_its_own_header(spark):
     assert_rows(layout_report(layouts, schema), [(files["mapped"][0], 4, ["tier"], ["day"], 1), (None, 3, [], [], 1)])
 
 
+def test_a_blank_line_is_no_record_even_in_a_file_with_one_column(spark):
+    schema, lines = StructType.fromDDL(_SCHEMA), line_table(spark, {"f": ["note", "", " ", "a"]})
+    records = typed_records(parse_by_layout(lines, file_layouts(lines, schema, {}), schema))
+    assert_rows(records.select("note"), [("a",)])
+
+
 def test_the_first_reading_that_fits_repairs_a_line(spark):
     lines = line_table(spark, {"f": ['"a,b",c', "a,b,,", "a~b", "a,b,c", "a~b,,"]})
     expected = [

@@ -6,7 +6,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sievehouse.operators.ranking import most_frequent, nth_highest, top_per_group
-from sievehouse.operators.running import block_of, running_max, running_min, running_sum, with_preceding, with_row_number
+from sievehouse.operators.running import (
+    block_of,
+    running_max,
+    running_min,
+    running_sum,
+    with_preceding,
+    with_row_number,
+)
 from tests.builders import evaluate, frame, largest_partition_share, physical_plan
 from tests.comparison import assert_rows
 

@@ -50,7 +50,8 @@ def test_speakers_are_mostly_told_apart(spark, sample_dir):
 
 def test_a_saved_speaker_model_scores_without_training_and_never_saw_the_later_markers(spark, tmp_path):
     early, late = datetime(2019, 10, 10, 23, 59), datetime(2019, 10, 11)
-    turns = [(early, "c", "my bill"), (early, "a", "one moment"), *[(late, "a", "My BILL!")] * 3, (None, "bot", "moment")]
+    turns = [(early, "c", "my bill"), (early, "a", "one moment")]
+    turns += [(late, "a", "My BILL!")] * 3 + [(None, "bot", "moment")]
     messages = frame(spark, [(0, offset, *turn) for offset, turn in enumerate(turns)], _MESSAGE_SCHEMA)
     learnt = learn_speakers(messages, late.date(), str(tmp_path))
 
@@ -69,7 +70,8 @@ def test_every_other_record_gets_a_coverage_that_was_seen_in_training(spark, dat
 
 
 def test_coverage_is_predicted_far_better_than_by_the_commonest_label(spark, sample_dir):
-    [(commonest,)] = sql_rows(f"SELECT mode(marketcoverage) FROM insurance_archive WHERE {_IS_TRAINING_RECORD}", sample_dir)
+    training_records = f"FROM insurance_archive WHERE {_IS_TRAINING_RECORD}"
+    [(commonest,)] = sql_rows(f"SELECT mode(marketcoverage) {training_records}", sample_dir)
     labelled = archive.market_coverage_imputation(spark, sample_dir).where("marketcoverage != ''").collect()
     assert len(labelled) >= 1_000
     baseline = fmean(row.marketcoverage == commonest for row in labelled)

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sievehouse.runtime.actions import Tally, run_together
-from sievehouse.runtime.scratch import materialize
+from sievehouse.runtime.filesystem import exists
+from sievehouse.runtime.scratch import materialize, short_lived_tables
 from sievehouse.runtime.session import temporary_settings
 from tests.builders import physical_plan
 
@@ -14,6 +15,14 @@ def test_lineage_is_cut_by_a_table_in_the_checkpoint_folder(spark):
     assert "Range" not in physical_plan(stored)
 
 
+def test_only_the_tables_of_a_block_are_removed_when_it_ends(spark):
+    before = materialize(spark.range(1))
+    with short_lived_tables(spark):
+        inside = [materialize(before), *run_together(spark, lambda: materialize(before))]
+    after = materialize(before)
+    assert [exists(spark, table.inputFiles()[0]) for table in (before, *inside, after)] == [True, False, False, True]
+
+
 @pytest.mark.parametrize(("n_rows", "expected"), [(5, {"total": 10, "n_odd": 2}), (0, {"total": 0, "n_odd": 0})])
 def test_a_tally_counts_while_rows_are_written(spark, n_rows, expected):
     tally = Tally(spark.range(n_rows), total=F.col("id"), n_odd=F.col("id") % 2 == 1)

@@ -15,11 +15,12 @@ from sievehouse.sinks.search_index import SearchIndex
 from tests.builders import frame, subfolders
 from tests.comparison import assert_rows
 
-_AWKWARD_TEXTS = [None, "", " ", " a ", "NULL", "\\N", '"', '""', 'a"b', "\\", '\\"', ",", "~", "#", "\n", "\r", "a\r\nb"]
+_NULL_LOOKALIKES = [None, "", " ", "NULL", "\\N"]
+_SYNTAX_LOOKALIKES = [" a ", '"', '""', 'a"b', "\\", '\\"', ",", "~", "#", "\n", "\r", "a\r\nb"]
 
 
 def test_awkward_values_survive_every_published_target(spark):
-    texts = [*_AWKWARD_TEXTS, "\x00", "\ufeffa", "😀", "x" * 100_000]
+    texts = [*_NULL_LOOKALIKES, *_SYNTAX_LOOKALIKES, "\x00", "\ufeffa", "😀", "x" * 100_000]
     rows = [(text, date(1, 1, 1), datetime(2019, 3, 10, 2, 30, 0, 1), text) for text in texts] + [(None,) * 4]
     table = frame(spark, rows, "first string, day date, time timestamp_ntz, last string").repartition(len(rows) * 2)
     publication = scratch_publication(spark)

@@ -25,7 +25,8 @@ def _batches(stream, output, schedule=BACKLOG) -> list[list]:
 
 @pytest.mark.parametrize("split_bytes", [97, 1_000, 1_000_000])
 def test_lines_are_numbered_however_the_files_are_split(spark, tmp_path, split_bytes):
-    files = {"long.csv": ["x" * (number % 23) for number in range(700)], "día 1+%20.csv": ["é", "", "é"], "empty.csv": []}
+    many_lines = ["x" * (number % 23) for number in range(700)]
+    files = {"long.csv": many_lines, "día 1+%20.csv": ["é", "", "é"], "empty.csv": []}
     for name, lines in files.items():
         write_file(tmp_path / name, lines)
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
