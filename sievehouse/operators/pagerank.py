@@ -1,5 +1,6 @@
 """PageRank on an undirected, weighted graph."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from sievehouse.runtime.actions import persisted
 from sievehouse.runtime.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 4
+_EDGES_PER_TASK = 250_000
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -23,7 +25,8 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     edges = stored.toDF("sender", "node", "weight").unionByName(stored.toDF("node", "sender", "weight"))
     strength = F.sum("weight").alias("strength")
     nodes = Lookup(edges.groupBy("node").agg(strength, F.count("*").alias("n_links")), ["node"])
-    even_share = 1 / max(nodes.rows.count(), 1)
+    n_nodes, n_edges = nodes.rows.agg(F.count("*"), F.sum("n_links")).first()
+    even_share = 1 / max(n_nodes, 1)
 
     def iterate(send: Callable[[DataFrame], DataFrame]) -> DataFrame:
         offer = (F.col("score") / F.col("strength")).alias("offer")
@@ -36,7 +39,8 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return scores
 
     if nodes.fits_in_memory:
-        with persisted(edges.repartition("node")) as by_receiver:
+        n_tasks = math.ceil((n_edges or 1) / _EDGES_PER_TASK)
+        with persisted(edges.repartition(n_tasks, "node")) as by_receiver:
             return iterate(lambda offers: by_receiver.join(F.broadcast(offers), "sender"))
     hubs = hot_keys(nodes.rows.select("node", "n_links"))
     return iterate(lambda offers: salted_join(edges, offers, ["sender"], ["node"], hubs))

@@ -21,7 +21,7 @@ def is_parquet(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], *, numbered: bool = True) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text`` of files, folders or glob patterns.
+    """``file_path``, ``line_no`` and ``line_text`` of files, glob patterns, or folders with their subfolders.
 
     Paths that end in ``.parquet`` are line tables already; all others are read as raw text. Jobs that don't
     care where exactly a line stands pass ``numbered=False`` and save a pass over raw files: ``line_no`` is
@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], *, numbered: boo
     if tables := [path for path in paths if is_parquet(path)]:
         parts.append(spark.read.schema(schemas.LINES).parquet(*tables))
     if texts := [path for path in paths if not is_parquet(path)]:
-        splits = spark.read.text(texts).select(
+        splits = spark.read.text(texts, recursiveFileLookup=True).select(
             _decode_uri(F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line_text"),

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sievehouse.runtime.actions import persisted
 from sievehouse.runtime.scratch import short_lived_tables
-from sievehouse.runtime.session import temporary_settings
+from sievehouse.runtime.session import runs_on_one_machine, temporary_settings
 
 # State lives on disk rather than on the heap, and a batch saves only the entries that it changed.
 _STATE_SETTINGS = {
@@ -55,8 +55,7 @@ def run_writer(spark: SparkSession, writer: DataStreamWriter, output: str, sched
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(schedule.batch_seconds * 1000)} milliseconds")
-    defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    with temporary_settings(spark, defaults):
+    with temporary_settings(spark, _state_defaults(spark)):
         query = writer.option("checkpointLocation", f"{output}/progress").start()
     try:
         _await_end(query, schedule)
@@ -95,6 +94,15 @@ def run_in_step(streams: Sequence[DataFrame], write: Callable[..., None], output
     run_batches(combined, write_parts, output, schedule)
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings for streaming state that the session leaves open."""
+    settings = dict(_STATE_SETTINGS)
+    if runs_on_one_machine(spark):
+        # Each partition has a store that every batch must commit, and one machine can't commit 200 in time.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 def _await_end(query: StreamingQuery, schedule: Schedule) -> None:
     """Wait until the query ends, is idle or has used up its time. A batch that is under way is finished first."""
     deadline = time.monotonic() + (math.inf if schedule.limit_seconds is None else schedule.limit_seconds)

@@ -50,6 +50,13 @@ def test_compressed_files_windows_line_ends_and_line_tables_can_be_mixed(spark,
     assert_rows(_by_file_name(lines), expected)
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_a_folder_is_read_with_its_subfolders(spark, tmp_path, numbered):
+    write_file(tmp_path / "2019-10-01" / "feed.csv", ["a"])
+    write_file(tmp_path / "day=2" / "late" / "feed.csv", ["b"])
+    assert_rows(read_lines(spark, str(tmp_path), numbered=numbered).select("line_text"), [("a",), ("b",)])
+
+
 def test_reading_needs_a_path(spark):
     with pytest.raises(ValueError, match="No input"):
         read_lines(spark, [])
