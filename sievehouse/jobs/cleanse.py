@@ -13,7 +13,14 @@ from sievehouse.functions.casts import to_day
 from sievehouse.functions.fields import named_fields
 from sievehouse.operators.duplicates import count_copies
 from sievehouse.operators.envelope import EnvelopePatterns, mark_by_position
-from sievehouse.operators.line_classes import ACCEPTED, RAGGED, count_lines, line_ledger, lines_of_class, ragged_rejects
+from sievehouse.operators.line_classes import (
+    ACCEPTED,
+    RAGGED,
+    count_lines,
+    describe_rejects,
+    line_ledger,
+    lines_of_class,
+)
 from sievehouse.operators.repair import repair_lines
 from sievehouse.operators.running import block_of
 from sievehouse.plans.deliveries import (
@@ -21,6 +28,7 @@ from sievehouse.plans.deliveries import (
     accepted_lines,
     classify_by_content,
     classify_by_position,
+    ragged_lines,
     text_field,
     text_fields,
 )
@@ -84,7 +92,7 @@ def _write_audit(classified: DataFrame, output: str) -> tuple[DataFrame, dict[st
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in per_file.drop("file_path").columns]
     _, ledger, totals = run_together(
         classified.sparkSession,
-        lambda: write_rejects(ragged_rejects(counts), f"{output}/rejects"),
+        lambda: write_rejects(describe_rejects(lines_of_class(counts, RAGGED)), f"{output}/rejects"),
         lambda: write_parquet(per_file, f"{output}/ledger"),
         per_file.agg(*sums).first,
     )
@@ -115,7 +123,7 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 def capture_rejects(lines: DataFrame, output: str) -> DataFrame:
     """Write the ragged lines for their senders, and return them with their places in the files."""
-    rejects = materialize(ragged_rejects(classify_by_position(lines)))
+    rejects = materialize(describe_rejects(ragged_lines(lines)))
     write_rejects(rejects, output)
     return rejects
 
@@ -137,7 +145,7 @@ def cleanse_by_content(lines: DataFrame, rejects_path: str, patterns: EnvelopePa
 
 def repair_rejects(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Return the ragged lines that a second reading repairs, and write the others to a quarantine."""
-    attempts = materialize(repair_lines(lines_of_class(classify_by_position(lines), RAGGED), len(INSURANCE_FIELDS)))
+    attempts = materialize(repair_lines(ragged_lines(lines), len(INSURANCE_FIELDS)))
     write_parquet(attempts.where(F.col("repair").isNull()).select(*lines.columns), quarantine_path)
     repaired = attempts.where(F.col("repair").isNotNull())
     return repaired.select("file_path", "line_no", "repair", *named_fields(F.col("fields"), INSURANCE_FIELDS))

@@ -1,9 +1,13 @@
 """Reading JSON objects strictly against a declared schema.
 
 ``from_json`` is lenient: it reads the number 5 as the string "5" and ignores whatever follows the first
-value. A variant keeps each member's JSON type, so the types can be checked.
+value. A variant keeps each member's JSON type, so the types can be checked. Most texts of a feed are *plain*:
+just the declared members in their order, without escapes. Those are cut at their quotes, for a third of the cost.
 """
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
@@ -13,6 +17,11 @@ from sievehouse.operators.columns import evaluate_once
 EMPTY, INVALID_JSON, NOT_AN_OBJECT = "empty", "invalid_json", "not_an_object"
 
 _VARIANT_TYPES = {LongType(): "BIGINT", StringType(): "STRING", BooleanType(): "BOOLEAN"}
+_PLAIN_VALUES = {
+    LongType(): r"-?(?:0|[1-9][0-9]{0,17})",
+    StringType(): r'"[^"\\\x00-\x1f]*+"',
+    BooleanType(): r"(?:true|false)",
+}
 _JSON_NULL = "VOID"
 _JSON_WHITESPACE = " \t\r\n"
 
@@ -29,25 +38,55 @@ def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame
     type, is null or is absent. Other members are ignored. Any other text has null members and a ``fault``:
     ``empty``, ``invalid_json``, ``not_an_object``, or ``bad_`` and the first member of a wrong type.
     """
-    text, document = F.col(column), F.col("document")
-    content = F.ltrim(text, F.lit(_JSON_WHITESPACE))
-    # The parser stops after the first value. Parsing ``[text, seal]`` and finding the seal in second place
-    # proves that nothing followed; the seal is the text's own hash, so the text can't have supplied it.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    text, is_plain, well_formed = F.col(column), F.col("pieces").isNotNull(), F.col("fault").isNull()
+    members = {
+        member.name: F.when(is_plain, plain).when(well_formed, _member(member.name, member.dataType.simpleString()))
+        for member, plain in zip(schema, _plain_values(schema))
+    }
+    parsed = evaluate_once(rows, pieces=F.when(text.rlike(_plain_pattern(schema)), F.split(text, '"')))
+    parsed = evaluate_once(parsed, document=F.when(~is_plain, _sealed_document(text)))
+    parsed = evaluate_once(parsed, fault=F.when(~is_plain, _fault(text, schema)))
+    return evaluate_once(parsed, **members).select(*rows.columns, well_formed.alias("well_formed"), "fault", *members)
+
+
+def _plain_pattern(schema: StructType) -> str:
+    members = (f'"{re.escape(member.name)}": ?{_PLAIN_VALUES[member.dataType]}' for member in schema)
+    return r"^\{" + ", ?".join(members) + r"\}\z"
+
+
+def _plain_values(schema: StructType) -> Iterator[Column]:
+    """The members' values, from the ``pieces`` between the quotes of a plain text."""
+    after_name = 2
+    for member in schema:
+        if isinstance(member.dataType, StringType):
+            yield F.get("pieces", after_name + 1)
+            after_name += 4
+        else:
+            yield F.btrim(F.get("pieces", after_name), F.lit(": ,}")).cast(member.dataType)
+            after_name += 2
+
 
+def _sealed_document(text: Column) -> Column:
+    """The variant of ``[text, seal]``.
+
+    The parser stops after the first value, so finding the seal in second place proves that nothing followed
+    the text. The seal is the text's own hash, so the text can't have supplied it.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _member(name: str, type_name: str) -> Column:
+    return F.try_variant_get("document", f'$[0]["{name}"]', type_name)
+
+
+def _fault(text: Column, schema: StructType) -> Column:
+    content = F.ltrim(text, F.lit(_JSON_WHITESPACE))
     fault = (
         F.when(text.isNull() | (content == ""), EMPTY)
-        .when(~F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(seal), INVALID_JSON)
+        .when(~F.try_variant_get("document", "$[1]", "bigint").eqNullSafe(F.xxhash64(text)), INVALID_JSON)
         .when(~content.startswith("{"), NOT_AN_OBJECT)
     )
-    well_formed, members = F.col("fault").isNull(), {}
-    for declared in schema:
-        path = f'$[0]["{declared.name}"]'
-        found_type = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-        fault = fault.when(~found_type.isin(_VARIANT_TYPES[declared.dataType], _JSON_NULL), f"bad_{declared.name}")
-        value = F.try_variant_get(document, path, declared.dataType.simpleString())
-        members[declared.name] = F.when(well_formed, value)
-
-    judged = evaluate_once(evaluate_once(rows, document=F.try_parse_json(sealed)), fault=fault)
-    return evaluate_once(judged, **members).select(*rows.columns, well_formed.alias("well_formed"), "fault", *members)
+    for member in schema:
+        found_type = F.schema_of_variant(_member(member.name, "variant"))
+        fault = fault.when(~found_type.isin(_VARIANT_TYPES[member.dataType], _JSON_NULL), f"bad_{member.name}")
+    return fault

@@ -46,10 +46,10 @@ def count_lines(classified: DataFrame, itemize: str | None = None) -> DataFrame:
     return classified.groupBy("file_path", "line_class", *kept).agg(F.count("*").alias("n_lines"))
 
 
-def ragged_rejects(classified: DataFrame, delimiter: str = ",") -> DataFrame:
+def describe_rejects(ragged: DataFrame, delimiter: str = ",") -> DataFrame:
     """What a sender needs to find each ragged line: where it stands, its field count and its first field."""
     line = F.col("line_text")
-    return lines_of_class(classified, RAGGED).select(
+    return ragged.select(
         "file_path",
         "line_no",
         source_name(F.col("file_path")).alias("source_name"),

@@ -56,19 +56,20 @@ def _suspects(entries: DataFrame) -> DataFrame:
     Cut the shorter of two matching texts into sections: both are equal outside one of them. These keys are
     only counted, never paired, so it does no harm that a common surname is shared by millions.
     """
-    text, length = F.col("text"), F.col("length")
-
-    def section(shorter: Column, number: int) -> Column:
-        before, through = ((shorter * edge / _SECTIONS).cast("int") for edge in (number, number + 1))
-        after = shorter - through
-        return F.struct(
+    text, length, shorter = F.col("text"), F.col("length"), F.col("shorter")
+    before, through = ((shorter * (F.col("section") + edge) / _SECTIONS).cast("int") for edge in (0, 1))
+    after = shorter - through
+    keys = (
+        entries.withColumn("length", F.length(text))
+        .withColumn("shorter", F.explode(F.array(length, length - 1)))
+        .withColumn("section", F.explode(F.lit(list(range(_SECTIONS)))))
+        .select(
+            "id",
             F.xxhash64("scope", shorter, before, F.left(text, before), F.right(text, after)).alias("outside"),
             (2 * before).alias("first_place"),
             (2 * (length - after)).alias("last_place"),
         )
-
-    sections = [section(shorter, number) for shorter in (length, length - 1) for number in range(_SECTIONS)]
-    keys = entries.withColumn("length", F.length(text)).select("id", F.inline(F.array(*sections)))
+    )
     shared = Lookup(keys.groupBy("outside").count().where("count > 1"), ["outside"], weight="count")
     return (
         shared.join_to(keys, ["id"], "left_semi")
@@ -90,10 +91,10 @@ def _neighbouring_spellings(spellings: DataFrame) -> DataFrame:
     keys = spellings.withColumn("place", F.explode(F.sequence("first_place", "last_place"))).select(
         F.xxhash64("scope", left, right).alias("key"), "spelling"
     )
-    met = keys.join(keys.toDF("key", "other").hint("merge"), "key").where("spelling < other")
+    met = keys.alias("a").join(keys.alias("b").hint("merge"), "key").where("a.spelling < b.spelling")
     others = spellings.select(F.col("spelling").alias("other"), F.struct("scope", "text").alias("its"), "n_tiles")
     return (
-        met.select("spelling", "other")
+        met.selectExpr("a.spelling", "b.spelling AS other")
         .distinct()
         .join(spellings.select("spelling", "scope", "text"), "spelling")
         .join(others, "other")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.functions.fields import field_at, is_blank, named_fields, split_fields
-from sievehouse.operators.envelope import EnvelopePatterns, mark_by_content, mark_by_position
-from sievehouse.operators.line_classes import ACCEPTED, classify_lines, lines_of_class
+from sievehouse.functions.fields import count_fields, field_at, is_blank, named_fields, split_fields
+from sievehouse.operators.envelope import EnvelopePatterns, file_envelopes, mark_by_content, mark_by_position
+from sievehouse.operators.line_classes import ACCEPTED, RAGGED, classify_lines, lines_of_class
 from sievehouse.operators.typed_lines import parse_lines, typed_records
 from sievehouse.plans.curation import is_complete
 from sievehouse.schemas import INSURANCE_FIELDS, INSURANCE_RECORD
@@ -19,9 +19,13 @@ ENVELOPE = EnvelopePatterns(
 _KEY_POSITIONS = [INSURANCE_FIELDS.index("issuerid"), INSURANCE_FIELDS.index("issuerid2")]
 
 
-def classify_by_position(lines: DataFrame) -> DataFrame:
-    """Add each line's ``line_class``, taking the first and last line of a file as its header and footer."""
-    return classify_lines(mark_by_position(lines), len(INSURANCE_FIELDS), _KEY_POSITIONS)
+def classify_by_position(lines: DataFrame, only: Column | None = None) -> DataFrame:
+    """Add each line's ``line_class``, taking the first and last line of a file as its header and footer.
+
+    With the condition ``only``, other lines still count as first or last but are never joined or returned.
+    """
+    marked = mark_by_position(lines if only is None else lines.where(only), file_envelopes(lines))
+    return classify_lines(marked, len(INSURANCE_FIELDS), _KEY_POSITIONS)
 
 
 def classify_by_content(lines: DataFrame, patterns: EnvelopePatterns = ENVELOPE) -> DataFrame:
@@ -30,9 +34,16 @@ def classify_by_content(lines: DataFrame, patterns: EnvelopePatterns = ENVELOPE)
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The lines between header and footer that have ten fields and both issuer ids."""
     return lines_of_class(classify_by_position(lines), ACCEPTED)
 
 
+def ragged_lines(lines: DataFrame) -> DataFrame:
+    """The lines between header and footer that are not blank and haven't ten fields."""
+    wrong_width = count_fields(F.col("line_text")) != len(INSURANCE_FIELDS)
+    return lines_of_class(classify_by_position(lines, only=wrong_width), RAGGED)
+
+
 def text_fields() -> list[Column]:
     """The ten fields of ``line_text``, exactly as written."""
     return named_fields(split_fields(F.col("line_text")), INSURANCE_FIELDS)

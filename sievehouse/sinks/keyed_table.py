@@ -61,13 +61,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, at most one per key. Rows with a true ``deleted`` column remove their key.
 
-        A replay of the newest batch changes nothing, and doesn't evaluate ``rows``.
+        The newest batch may be written again, with the same effect as once.
         """
         generation, batch_ids = self._newest_generation()
         if batch_id < max(batch_ids, default=NO_BATCH):
             raise StaleVersionError(f"{self.path} already holds batches after {batch_id}.")
         if batch_id in batch_ids:
-            return
+            generation, batch_ids = self._newest_generation(before=batch_id)
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if self._is_due_for_compaction(self._generation(generation), batch_ids):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sievehouse.errors import ReconciliationError
 from sievehouse.plans.chat_messages import RECORD_KEY, count_words, customer_messages, word_table_rows
 from sievehouse.runtime.actions import run_together
+from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import CHAT_WORD
 from sievehouse.sinks.batch_table import BatchTable
 from sievehouse.sinks.keyed_table import KeyedTable
@@ -47,15 +48,16 @@ class WordCountJob:
         On the first run, the word table starts as ``history``. The running counts are Spark's streaming state,
         so the cost of a batch depends on its own words and not on the length of the history.
         """
-        self._open_word_table(history)
+        # The list is copied, so that words and counts agree even if it is edited during the run.
+        listed, _ = run_together(self.spark, lambda: materialize(stopwords), lambda: self._open_word_table(history))
         earlier_words = stream_parquet(self.spark, self.words.folder_of(_HISTORY_BATCH), CHAT_WORD)
-        new_words = word_table_rows(customer_messages(records), stopwords).select(*CHAT_WORD.names)
+        new_words = word_table_rows(customer_messages(records), listed).select(*CHAT_WORD.names)
 
         def write(batch: DataFrame, changed_counts: DataFrame, batch_id: int) -> None:
             writes = [lambda: self.consumed.append(_offset_ranges(batch), batch_id)]
             if not changed_counts.isEmpty():
                 writes += [
-                    lambda: self._append_words(word_table_rows(customer_messages(batch), stopwords), batch_id),
+                    lambda: self._append_words(word_table_rows(customer_messages(batch), listed), batch_id),
                     lambda: self._serve(changed_counts, batch_id),
                 ]
             run_together(self.spark, *writes)

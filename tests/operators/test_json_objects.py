@@ -1,6 +1,7 @@
 """Strict JSON reading, on texts that are made up and deliberately corrupted for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -20,9 +21,9 @@ _FAULTS = {
 }
 
 
-def _parse(spark, texts: list) -> list[tuple]:
+def _parse(spark, texts: list, schema: str = "n bigint, s string") -> list[tuple]:
     rows = frame(spark, enumerate(texts), "place int, text string")
-    parsed = parse_objects(rows, "text", StructType.fromDDL("n bigint, s string"))
+    parsed = parse_objects(rows, "text", StructType.fromDDL(schema))
     return [tuple(row[2:]) for row in sorted(parsed.collect())]
 
 
@@ -43,6 +44,19 @@ def test_objects_are_read_back_exactly_if_their_members_have_the_declared_types(
     assert _parse(spark, texts) == list(map(expected, objects))
 
 
+def test_nearly_plain_texts_are_read_as_they_are_with_a_leading_space(spark):
+    numbers = ["0", "-0", "01", "-", "9" * 18, str(2**63 - 1), str(2**63), "1.5", "null"]
+    strings = ['""', '" :, é😀}"', '"a\\"b"', '"a"b"', '"a\\"', '"\t"', '"\x7f\u2028"']
+    texts = [
+        f'{{"n":{number}, "s": {string},"ok":{flag}}}{rest}'
+        for number, string, flag, rest in product(numbers, strings, ["true", "false", "1"], ["", "\n", "}"])
+    ]
+    schema = "n bigint, s string, ok boolean"
+    parsed = _parse(spark, texts, schema)
+    assert parsed == _parse(spark, [f" {text}" for text in texts], schema)
+    assert (True, None, int("9" * 18), " :, é😀}", False) in parsed
+
+
 def test_the_quick_test_never_skips_an_escaped_string(spark):
     texts = ['{"s": "c"}', '{"s": "\\u0063"}', '{"s": "cc"}']
     assert evaluate(spark, lambda text: may_hold_string(text, "c"), texts) == [True, True, False]
