@@ -40,6 +40,10 @@ _FEED_JOBS = {"hours": monitor_feed, "messages": drop_retries, "sessions": track
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    if args.command == "list":
+        for name, function in QUERIES.items():
+            print(f"{name:32}{function.__doc__.splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sievehouse").setLevel(logging.INFO)
     args.run(build_session(f"sievehouse-{args.command}", master=args.master, settings=dict(args.conf)), args)
@@ -174,7 +178,7 @@ _OPTIONS = {
     "--backlog": dict(action="store_true", help="work off the input that is there, then stop"),
     "--day": dict(type=date.fromisoformat, help="refresh only this day"),
     "table": dict(choices=_FEED_JOBS, help="each needs an output folder of its own"),
-    "name": dict(choices=QUERIES, metavar="NAME", help="one of: %(choices)s"),
+    "name": dict(choices=QUERIES, metavar="NAME", help="one of those that 'sievehouse list' shows"),
     "--data-dir": dict(required=True, help="folder with one NAME.parquet per input table"),
     "--save": dict(help="Parquet folder to replace with the result"),
 }
@@ -207,4 +211,5 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in (*options, "--master", "--conf"):
             command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("list", help="Show the ready-made queries and what each returns.")
     return parser

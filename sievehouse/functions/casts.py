@@ -25,12 +25,15 @@ def strict_cast(text: Column, data_type: DataType) -> Column:
 
 
 def to_integer(text: Column) -> Column:
+    """An optional sign and ASCII digits, within 64 bits."""
     return strict_cast(text, LongType())
 
 
 def to_number(text: Column) -> Column:
+    """An optional sign, ASCII digits, and optionally a point with more digits."""
     return strict_cast(text, DoubleType())
 
 
 def to_day(text: Column) -> Column:
+    """A real calendar day written yyyy-MM-dd."""
     return strict_cast(text, DateType())

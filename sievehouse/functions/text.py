@@ -28,7 +28,7 @@ def register_sanitize(spark: SparkSession, name: str = "sanitize") -> None:
 
 
 def url_protocol(url: Column) -> Column:
-    """Whether an address is secured, judged by how it starts. A missing address has no protocol."""
+    """Whether an address is secured, going by how it starts. A missing address has no protocol."""
     return F.when(url.startswith("https"), SECURED).when(url.startswith("http"), NON_SECURED).otherwise(NO_PROTOCOL)
 
 

@@ -15,6 +15,7 @@ def _epoch() -> Column:
 
 
 def epoch_micros(clock_time: Column) -> Column:
+    """The microseconds since the same clock showed the start of 1970."""
     return ((clock_time - _epoch()).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
 
 

@@ -44,8 +44,8 @@ def migrate_archive(
 def quarantine_incomplete(records: DataFrame, output: str) -> DataFrame:
     """Write the folders ``status=complete`` and ``status=quarantined`` in one pass, and return the latter."""
     status = F.when(is_complete(), "complete").otherwise("quarantined")
-    judged = with_missing_columns(records, REQUIRED_FIELDS).withColumn("status", status)
-    counted = Tally(judged, n_before=F.lit(1), n_after=is_complete())
+    checked = with_missing_columns(records, REQUIRED_FIELDS).withColumn("status", status)
+    counted = Tally(checked, n_before=F.lit(1), n_after=is_complete())
     written = write_parquet(counted.rows, output, partition_by=["status"])
     log.info("Rows before and after dropping the incomplete ones: %s.", counted.totals())
     return written.where(F.col("status") == "quarantined").drop("status")

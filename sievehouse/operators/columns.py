@@ -20,6 +20,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def select_by_type(rows: DataFrame, data_type: type[DataType]) -> DataFrame:
+    """Only the columns of a type or of a family of types, such as ``IntegralType``."""
     return rows.select(*(column.name for column in rows.schema if isinstance(column.dataType, data_type)))
 
 

@@ -21,6 +21,7 @@ class Migration:
     key_separator: str = ""
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows in the new layout. Raises if a column to rename or to build a key from is missing."""
         _require_columns(rows, [*self.renames, *(part for parts in self.composite_keys.values() for part in parts)])
         keys = {name: composite_key(parts, self.key_separator) for name, parts in self.composite_keys.items()}
         return rows.withColumns(keys).drop(*self.drops).withColumnsRenamed(dict(self.renames))

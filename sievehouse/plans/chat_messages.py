@@ -19,6 +19,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
 
 
 def is_from(speaker: str) -> Column:
+    """Whether a message has exactly that marker; false, not null, if it has none."""
     return F.col("agentcustind").eqNullSafe(speaker)
 
 

@@ -1,4 +1,4 @@
-"""What customers talk about, judged by their words. ``messages`` are ``chat_messages.customer_messages``."""
+"""What customers talk about, as their words show. ``messages`` are ``chat_messages.customer_messages``."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -13,7 +13,7 @@ SELECT sent_at::DATE AS sent_date,
         WHEN NOT id_ok THEN 'bad_id' WHEN NOT text_ok THEN 'bad_chattext' ELSE 'bad_agentcustind' END AS fault,
     count(*) AS n_records, min(partition_no) AS first_partition_no,
     first(offset_no ORDER BY partition_no, offset_no) AS first_offset_no
-FROM judged WHERE NOT well_formed GROUP BY 1, 2"""
+FROM checked WHERE NOT well_formed GROUP BY 1, 2"""
 
 OFFSET_AUDIT = """
 WITH steps AS (

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def scratch_publication(spark: SparkSession) -> Publication:
+    """Folders and tables that no earlier run has used."""
     database = scratch_database(spark)
     return Publication(scratch_folder(spark, "published"), f"{database}.managed", f"{database}.external")
 

@@ -103,7 +103,7 @@ documents AS (
     SELECT *, CASE WHEN json_valid(payload) AND NOT regexp_matches(
         regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf') THEN payload END AS document
     FROM chat_records),
-judged AS (
+checked AS (
     SELECT *,
         coalesce(json_type(document, '$.id'), 'NULL') = 'NULL'
             OR json_type(document, '$.id') IN ('BIGINT', 'UBIGINT')
@@ -117,7 +117,7 @@ messages AS MATERIALIZED (
         CASE WHEN well_formed THEN TRY_CAST(json_extract_string(document, '$.id') AS BIGINT) END AS id,
         CASE WHEN well_formed THEN json_extract_string(document, '$.chattext') END AS chattext,
         CASE WHEN well_formed THEN json_extract_string(document, '$.agentcustind') END AS agentcustind
-    FROM judged),
+    FROM checked),
 customer_messages AS (SELECT *, sent_at::DATE AS sent_date FROM messages WHERE agentcustind = 'c')"""
 
 CHAT_WORDS = f"""{CHAT_MESSAGES},

@@ -16,6 +16,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
     filesystem, location = locate(spark, folder)
     return filesystem.getContentSummary(location).getLength()
 

@@ -23,6 +23,7 @@ class BatchTable:
         return f"{self.path}/batch_id={batch_id}"
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch is completely written."""
         return exists(self.spark, f"{self.folder_of(batch_id)}/_SUCCESS")
 
     def batch_ids(self, before: int | None = None) -> list[int]:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class DatabaseTable(ABC):
+    """A table that only grows, and in which the rows of each run can be told apart."""
+
     name: str
 
     @abstractmethod

@@ -54,6 +54,7 @@ def write_split(rows: DataFrame, path: str, column: str) -> DataFrame:
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
+    """One JSON object per line, with times to the microsecond."""
     _replacing(rows).options(**_EXACT_TIMES).json(path)
     return _reader_for(rows).options(**_EXACT_TIMES).json(path)
 

@@ -49,11 +49,15 @@ def stream_file_listing(spark: SparkSession, folder: str, files_per_batch: int =
 
 
 def replay(rows: DataFrame, folder: str, n_batches: int) -> DataFrame:
-    """Copy stored rows to a new folder and stream all of them from there, in about ``n_batches`` batches."""
+    """Copy stored rows to a new folder and stream all of them from there in ``n_batches`` batches.
+
+    Only a table with very few rows gives fewer.
+    """
     spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
+    rows_per_file = math.ceil(rows.count() / (n_batches * max(n_batches, spark.sparkContext.defaultParallelism)))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(n_files // n_batches, 1))
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
     return reader.parquet(folder)
 
 

@@ -22,10 +22,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         # The tests run thousands of tiny jobs, for which starting quickly matters more than peak speed.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.buffer.pageSize": "1m",
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         # A zone with daylight saving, to show that no result depends on the session's zone.

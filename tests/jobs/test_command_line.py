@@ -111,5 +111,7 @@ def test_query(spark, run, awkward_dir, output, capsys):
     assert_matches_sql(spark.read.parquet(str(output)), deliveries_sql.CONTROL_TOTALS, awkward_dir)
 
 
-def test_every_query_says_what_it_returns():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_list_says_what_each_query_returns(capsys):
+    main(["list"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert list(purposes) == list(QUERIES)

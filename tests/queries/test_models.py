@@ -1,4 +1,4 @@
-"""The learning queries, judged on rows that they weren't trained on. The chats here are made up for the tests."""
+"""The learning queries, measured on rows that they weren't trained on. The chats are made up for the tests."""
 
 import random
 from datetime import date, datetime

@@ -69,7 +69,7 @@ def test_stopwords_are_read_exactly_as_written(spark, tmp_path):
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
     batches = _batches(replay(spark.range(100), f"{tmp_path}/copy", n_batches=3), tmp_path)
-    assert len(batches) >= 3
+    assert len(batches) == 3
     assert sorted(row.id for batch in batches for row in batch) == list(range(100))
 
 
