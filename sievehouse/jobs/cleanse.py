@@ -35,7 +35,7 @@ from sievehouse.plans.deliveries import (
 from sievehouse.runtime.actions import Tally, run_together
 from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import INSURANCE_FIELDS
-from sievehouse.sinks.files import write_lines, write_parquet, write_split, write_text
+from sievehouse.sinks.files import write_lines, write_parquet, write_text
 from sievehouse.sources.text_files import read_lines
 
 DEFAULT_SPLIT_DATES = (date(2019, 10, 1), date(2019, 10, 2))
@@ -156,17 +156,19 @@ def split_by_date(lines: DataFrame, output: str) -> DataFrame:
 
     Records whose date is not a real day go to ``undated``. Each keeps the ``n_copies`` that were delivered.
     """
-    records = count_copies(accepted_lines(lines).select("line_text")).select(*text_fields(), "n_copies")
-    businessdate = F.col("businessdate")
+    businessdate = text_field("businessdate")
     folder = F.when(to_day(businessdate).isNotNull(), businessdate).otherwise("undated")
-    written = write_split(records.withColumn("date_folder", folder), output, "date_folder")
+    distinct = count_copies(accepted_lines(lines).select("line_text")).withColumn("date_folder", folder)
+    # Lines are split only after they have been gathered by folder, because a line is smaller than its fields.
+    records = distinct.hint("rebalance", "date_folder").select(*text_fields(), "n_copies", "date_folder")
+    written = write_parquet(records, output, partition_by=["date_folder"])
     return written.groupBy("date_folder").agg(
         F.count("*").alias("n_records"), F.sum(F.col("n_copies") - 1).alias("n_duplicates")
     )
 
 
 def export_shards(lines: DataFrame, output: str, n_shards: int = 8) -> DataFrame:
-    """Spread the distinct accepted records evenly over ``n_shards`` folders, and return them as read back.
+    """Spread the distinct accepted records evenly over ``n_shards`` Parquet folders; return them as read back.
 
     A record's hash picks its shard, so no file, date or customer can tilt the sizes. A shard is a folder
     that many tasks write to, so their number doesn't limit the parallelism.
@@ -176,6 +178,6 @@ def export_shards(lines: DataFrame, output: str, n_shards: int = 8) -> DataFrame
         distinct.withColumn("shard_no", F.pmod(F.hash("line_text"), F.lit(n_shards))),
         **{f"shard_{number}": F.col("shard_no") == number for number in range(n_shards)},
     )
-    written = write_lines(sharded.rows, output, partition_by=["shard_no"])
+    written = write_parquet(sharded.rows, output, partition_by=["shard_no"])
     log.info("Records per shard: %s.", sharded.totals())
     return written

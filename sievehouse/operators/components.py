@@ -35,7 +35,8 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     while not remaining.isEmpty():
         leaders = Lookup(_choose_leaders(remaining, len(steps), links_per_chunk), ["node"])
         steps.append(leaders.rows)
-        for _end in range(2):
+        # Replacing one end and swapping the two, done twice, replaces both.
+        for _ in range(2):
             remaining = leaders.join_to(remaining.toDF("node", "other"), ["other"]).select("other", "leader")
         remaining = _distinct_links(remaining.where("other != leader"))
 

@@ -8,7 +8,7 @@ are the same however the data is partitioned.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.operators.joins import Lookup
@@ -42,37 +42,12 @@ class NaiveBayes:
         the ``MAX_LABELS`` commonest labels, so stray values in a dirty column can't blow it up.
         """
         spark = examples.sparkSession
-        # Each example also contributes one null term, which counts the examples in the same pass.
-        with_marker = F.array_append(F.coalesce(F.array_compact(terms), F.array()), F.lit(None))
-        counts = materialize(
-            examples.dropna(subset=label)
-            .withColumn("term", F.explode(with_marker))
-            .groupBy("term", F.col(label).alias("label"))
-            .agg(F.sum(copies or F.lit(1)).alias("count"))
-        )
-
-        is_term, count = F.col("term").isNotNull(), F.col("count")
-        totals = counts.groupBy("label").agg(
-            F.sum(F.when(~is_term, count)).alias("n_examples"),
-            F.sum(F.when(is_term, count).otherwise(0)).alias("n_terms"),
-        )
-        vocabulary = counts.select(F.count_distinct("term")).scalar()
-        commonest_first = totals.withColumn("vocabulary", vocabulary).orderBy(F.desc("n_examples"), "label")
-        classes = commonest_first.take(MAX_LABELS)
-
-        def log_likelihood(of_class) -> Column:
-            seen = F.sum(F.when(F.col("label") == of_class.label, count).otherwise(0)) + _SMOOTHING
-            return (F.log(seen / (of_class.n_terms + _SMOOTHING * of_class.vocabulary)) * _MILLION).cast("bigint")
-
-        per_label = F.array(*map(log_likelihood, classes)).cast("array<bigint>").alias("log_likelihoods")
-        weights = counts.where(is_term).groupBy("term").agg(per_label)
-        priors = [
-            F.struct(F.lit(number), F.lit(row.label), F.lit(int(math.log(row.n_examples) * _MILLION)))
-            for number, row in enumerate(classes)
-        ]
-        labels = spark.tvf.inline(F.array(*priors).cast(f"array<struct<{_LABELS_SCHEMA}>>"))
+        counts = materialize(_count_terms(examples, label, terms, copies))
+        classes = _commonest_classes(counts)
         run_together(
-            spark, lambda: write_parquet(weights, f"{path}/weights"), lambda: write_parquet(labels, f"{path}/labels")
+            spark,
+            lambda: write_parquet(_term_weights(counts, classes), f"{path}/weights"),
+            lambda: write_parquet(_label_table(spark, classes), f"{path}/labels"),
         )
         return cls(spark, path)
 
@@ -98,3 +73,43 @@ class NaiveBayes:
             F.element_at(labels, F.array_position("scores", best).cast("int")).alias("best_label"),
             F.map_from_arrays(labels, F.array(*(one / F.col("all_odds") for one in odds))).alias("probabilities"),
         )
+
+
+def _count_terms(examples: DataFrame, label: str, terms: Column, copies: str | None) -> DataFrame:
+    """The ``count`` per ``term`` and ``label``. That of the null term is the label's number of examples."""
+    with_marker = F.array_prepend(F.coalesce(terms, F.array()), F.lit(None))
+    return (
+        examples.dropna(subset=label)
+        .select("*", F.posexplode(with_marker).alias("place", "term"))
+        .where("place = 0 OR term IS NOT NULL")
+        .groupBy("term", F.col(label).alias("label"))
+        .agg(F.sum(copies or F.lit(1)).alias("count"))
+    )
+
+
+def _commonest_classes(counts: DataFrame) -> list[Row]:
+    """Each ``label`` with its ``n_examples`` and its smoothed ``n_terms``, the commonest first."""
+    is_term, count = F.col("term").isNotNull(), F.col("count")
+    totals = counts.groupBy("label").agg(
+        F.sum(F.when(~is_term, count)).alias("n_examples"),
+        F.sum(F.when(is_term, count).otherwise(0)).alias("n_terms"),
+    )
+    smoothed = F.col("n_terms") + _SMOOTHING * counts.select(F.count_distinct("term")).scalar()
+    return totals.withColumn("n_terms", smoothed).orderBy(F.desc("n_examples"), "label").take(MAX_LABELS)
+
+
+def _term_weights(counts: DataFrame, classes: list[Row]) -> DataFrame:
+    def log_likelihood(of_class: Row) -> Column:
+        seen = F.sum(F.when(F.col("label") == of_class.label, F.col("count")).otherwise(0)) + _SMOOTHING
+        return F.log(seen / of_class.n_terms) * _MILLION
+
+    per_label = F.array(*map(log_likelihood, classes)).cast("array<bigint>")
+    return counts.dropna(subset="term").groupBy("term").agg(per_label.alias("log_likelihoods"))
+
+
+def _label_table(spark: SparkSession, classes: list[Row]) -> DataFrame:
+    entries = [
+        F.struct(F.lit(number), F.lit(row.label), F.lit(int(math.log(row.n_examples) * _MILLION)))
+        for number, row in enumerate(classes)
+    ]
+    return spark.tvf.inline(F.array(*entries).cast(f"array<struct<{_LABELS_SCHEMA}>>"))

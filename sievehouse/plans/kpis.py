@@ -1,7 +1,7 @@
 """Age figures of the enriched facts.
 
-Facts, customers and states are each counted before they are joined, and the counts are multiplied. The
-figures equal those of the row-by-row join, but a customer with a third of all facts is only a few rows.
+For counts and means, facts, customers and states are each counted before they are joined, and the counts are
+multiplied. The figures equal those of the row-by-row join, but a customer with a third of all facts is a few rows.
 """
 
 from collections.abc import Sequence

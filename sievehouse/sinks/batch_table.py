@@ -11,7 +11,7 @@ from sievehouse.runtime.filesystem import exists, numbered_folders
 class BatchTable:
     """Keeps each batch in a folder ``batch_id=N``, which a replay of that batch overwrites.
 
-    Readers see a batch only once it is completely written.
+    Batches are written one after the other, and readers see the newest only once it is complete.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -29,7 +29,8 @@ class BatchTable:
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in ascending order, optionally only those below ``before``."""
         begun = numbered_folders(self.spark, self.path, "batch_id")
-        return [batch_id for batch_id in begun if (before is None or batch_id < before) and self.has_batch(batch_id)]
+        complete = begun[:-1] if begun and not self.has_batch(begun[-1]) else begun
+        return [batch_id for batch_id in complete if before is None or batch_id < before]
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch and return them as read back."""

@@ -4,8 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
-from sievehouse.operators.migration import conform
-
 # Readers of delimited text need a null marker that no value can equal, or they take "" for null too.
 # U+FFFF is reserved by Unicode for markers of this kind.
 NULL_MARKER = "\\N\uffff"
@@ -72,8 +70,8 @@ def write_text(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ())
 
 
 def write_lines(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
-    """:func:`write_text`, and the rows as read back."""
+    """:func:`write_text` for rows whose columns are all strings, and the rows as read back."""
     write_text(rows, path, partition_by=partition_by)
-    found = rows.sparkSession.read.schema(", ".join(f"`{name}` string" for name in rows.columns)).text(path)
+    written = _reader_for(rows).text(path).select(*rows.columns)
     # Without a subfolder to find them in, Spark would take the partition columns for further text columns.
-    return conform(found if not partition_by or found.inputFiles() else found.limit(0), rows.schema)
+    return written if not partition_by or written.inputFiles() else written.limit(0)
