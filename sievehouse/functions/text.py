@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The special characters: U+0020 to U+003F (space, digits, most punctuation), underscore, square brackets.
 SPECIAL_CHARACTERS = r"[\x20-\x3F_\[\]]+"
 
+# The values of the protocol column.
 SECURED, NON_SECURED, NO_PROTOCOL = "secured", "non secured", "no protocol"
 
 

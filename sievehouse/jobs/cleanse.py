@@ -38,6 +38,7 @@ from sievehouse.schemas import INSURANCE_FIELDS
 from sievehouse.sinks.files import write_lines, write_parquet, write_text
 from sievehouse.sources.text_files import read_lines
 
+# The business dates of the two daily extracts.
 DEFAULT_SPLIT_DATES = (date(2019, 10, 1), date(2019, 10, 2))
 
 log = logging.getLogger(__name__)

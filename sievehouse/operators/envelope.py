@@ -68,8 +68,29 @@ def file_envelopes(lines: DataFrame) -> Lookup:
 
 
 def mark_by_position(lines: DataFrame, envelopes: Lookup | None = None) -> DataFrame:
-    """Every copy of a file's first line is a header; the last other line is its footer, whatever it holds."""
-    return with_file_columns(lines, envelopes or file_envelopes(lines)).select(
+    """Every copy of a file's first line is a header; the last other line is its footer, whatever it holds.
+
+    Files that are too many to broadcast still tend to start and end with few distinct texts. Then only the
+    lines with one of those texts are shuffled to meet their file.
+    """
+    envelopes = envelopes or file_envelopes(lines)
+    end_texts = None if envelopes.fits_in_memory else _end_texts(envelopes)
+    if end_texts is None or not end_texts.fits_in_memory:
+        return _compare_with_envelopes(lines, envelopes)
+
+    hashed = lines.withColumn("text_hash", F.xxhash64("line_text"))
+    suspects, others = (end_texts.join_to(hashed, ["line_no"], how).drop("text_hash") for how in ("semi", "anti"))
+    unmarked = others.withColumns({"is_header": F.lit(False), "is_footer": F.lit(False)})
+    return _compare_with_envelopes(suspects, envelopes).unionByName(unmarked)
+
+
+def _end_texts(envelopes: Lookup) -> Lookup:
+    both_ends = F.array(F.xxhash64("first_text"), F.xxhash64("last_text"))
+    return Lookup(envelopes.rows.select(F.explode(both_ends).alias("text_hash")).distinct(), ["text_hash"])
+
+
+def _compare_with_envelopes(lines: DataFrame, envelopes: Lookup) -> DataFrame:
+    return with_file_columns(lines, envelopes).select(
         *lines.columns,
         (F.col("line_text") == F.col("first_text")).alias("is_header"),
         F.col("line_no").eqNullSafe(F.col("last_no")).alias("is_footer"),
@@ -113,12 +134,12 @@ def check_control_totals(lines: DataFrame, patterns: EnvelopePatterns) -> DataFr
         .otherwise("over")
     )
     return (
-        with_file_columns(lines, file_lookup(summarize_files(lines)))
+        mark_by_position(lines)
         .groupBy("file_path")
         .agg(
             F.count_if(is_footer).alias("n_footers"),
             F.sum(control_total).alias("declared_lines"),
-            F.count_if(~is_footer & (line != F.col("first_text"))).alias("data_lines"),
+            F.count_if(~is_footer & ~F.col("is_header")).alias("data_lines"),
         )
         .withColumn("verdict", verdict)
     )

@@ -13,6 +13,8 @@ from sievehouse.operators.envelope import file_lookup, summarize_files, with_fil
 from sievehouse.operators.joins import Lookup
 from sievehouse.operators.typed_lines import parse_fields
 
+_LAYOUT = ("header", "width", "positions")
+
 
 def file_layouts(lines: DataFrame, schema: StructType, aliases: Mapping[str, str], delimiter: str = ",") -> Lookup:
     """Per file its ``header``, ``width``, the ``positions`` of the schema's columns and its ``unknown_columns``.
@@ -44,13 +46,24 @@ def file_layouts(lines: DataFrame, schema: StructType, aliases: Mapping[str, str
 
 def parse_by_layout(lines: DataFrame, layouts: Lookup, schema: StructType, delimiter: str = ",") -> DataFrame:
     """Like ``typed_lines.parse_lines``, with each file read by its own layout and header and blank lines left out."""
-    body = with_file_columns(lines.where(~is_blank(F.col("line_text"))), layouts).where("NOT line_text <=> header")
+    body = _with_layouts(lines.where(~is_blank(F.col("line_text"))), layouts).where("NOT line_text <=> header")
     in_schema_order = F.array(*(F.get("as_written", F.get("positions", index)) for index in range(len(schema))))
     fields = F.when(F.size("as_written") == F.col("width"), in_schema_order).otherwise(F.array())
     parsed = parse_fields(evaluate_once(body, as_written=split_fields(F.col("line_text"), delimiter)), fields, schema)
     return parsed.select(*lines.columns, *schema.names, "reason", "bad_columns")
 
 
+def _with_layouts(lines: DataFrame, layouts: Lookup) -> DataFrame:
+    """Add each line's layout. Of files that are too many to broadcast, only those with an unusual one are joined."""
+    by_frequency = layouts.rows.groupBy(*_LAYOUT).count().orderBy(F.desc("count"))
+    usual = None if layouts.fits_in_memory else by_frequency.first()
+    if usual is None:
+        return with_file_columns(lines, layouts)
+    unusual = layouts.rows.where(~F.col("header").eqNullSafe(usual.header)).select("file_path", *_LAYOUT)
+    joined, is_usual = Lookup(unusual, ["file_path"]).join_to(lines, ["line_no"], "left"), F.col("width").isNull()
+    return joined.withColumns({name: F.when(is_usual, F.lit(usual[name])).otherwise(F.col(name)) for name in _LAYOUT})
+
+
 def layout_report(layouts: Lookup, schema: StructType) -> DataFrame:
     """Each distinct header with its unknown and missing columns and the number of files that use it."""
     missing = F.filter(F.lit(schema.names), lambda _, index: F.get("positions", index) < 0)

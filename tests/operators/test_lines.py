@@ -11,7 +11,8 @@ from sievehouse.operators.header_mapping import file_layouts, layout_report, par
 from sievehouse.operators.line_classes import classify_lines, count_lines, line_ledger
 from sievehouse.operators.repair import repair_lines
 from sievehouse.operators.typed_lines import parse_lines, refused_lines, typed_records
-from tests.builders import frame, line_table
+from sievehouse.runtime.session import MAX_BROADCAST_SETTING, temporary_settings
+from tests.builders import frame, line_table, physical_plan
 from tests.comparison import assert_rows
 
 _PATTERNS = EnvelopePatterns(header="^key", footer=r"^total (\d+)$")
@@ -43,6 +44,16 @@ def test_classes_match_reading_each_file_from_top_to_bottom(spark, contents):
     assert_rows(classified.drop("line_text"), expected)
 
 
+def test_with_too_many_files_to_broadcast_only_lines_that_resemble_an_end_are_joined(spark):
+    shapes = [["key", "1", "total 1"], ["1", "key", "1", "2"], ["key", "2", "3", "total 1", "key"], ["3"]]
+    lines = line_table(spark, {str(number): shapes[number % 4] for number in range(100)})
+    expected = mark_by_position(lines).collect()
+    with temporary_settings(spark, {MAX_BROADCAST_SETTING: "1000"}):
+        marked = mark_by_position(lines)
+    assert "LeftSemi" in physical_plan(marked)
+    assert_rows(marked, expected)
+
+
 def test_the_ledger_accounts_for_every_line_and_every_listed_file(spark):
     lines = line_table(spark, {"a": ["key,value", "1,a", "key,value", "", "3", ",b", "1,a", "total 6"]})
     listing = frame(spark, [("a",), ("empty",)], "file_path string")
