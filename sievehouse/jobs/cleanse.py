@@ -28,6 +28,7 @@ from sievehouse.plans.deliveries import (
     accepted_lines,
     classify_by_content,
     classify_by_position,
+    has_wrong_width,
     ragged_lines,
     text_field,
     text_fields,
@@ -134,10 +135,9 @@ def cleanse_by_content(lines: DataFrame, rejects_path: str, patterns: EnvelopePa
 
     ``rescued`` marks the records that removal by position would have taken for a header or a footer.
     """
+    rejects = lines_of_class(classify_by_content(lines.where(has_wrong_width()), patterns), RAGGED)
     _, positioned = run_together(
-        lines.sparkSession,
-        lambda: write_parquet(lines_of_class(classify_by_content(lines, patterns), RAGGED), rejects_path),
-        lambda: mark_by_position(lines),
+        lines.sparkSession, lambda: write_parquet(rejects, rejects_path), lambda: mark_by_position(lines)
     )
     flagged = positioned.withColumn("rescued", F.col("is_header") | F.col("is_footer"))
     accepted = lines_of_class(classify_by_content(flagged, patterns), ACCEPTED)

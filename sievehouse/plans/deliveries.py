@@ -40,8 +40,12 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
 
 def ragged_lines(lines: DataFrame) -> DataFrame:
     """The lines between header and footer that are not blank and haven't ten fields."""
-    wrong_width = count_fields(F.col("line_text")) != len(INSURANCE_FIELDS)
-    return lines_of_class(classify_by_position(lines, only=wrong_width), RAGGED)
+    return lines_of_class(classify_by_position(lines, only=has_wrong_width()), RAGGED)
+
+
+def has_wrong_width() -> Column:
+    """Whether a line hasn't ten fields, which is cheap to test and rules out most lines as rejects."""
+    return count_fields(F.col("line_text")) != len(INSURANCE_FIELDS)
 
 
 def text_fields() -> list[Column]:

@@ -32,12 +32,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], *, numbered: boo
     if tables := [path for path in paths if is_parquet(path)]:
         parts.append(spark.read.schema(schemas.LINES).parquet(*tables))
     if texts := [path for path in paths if not is_parquet(path)]:
-        splits = spark.read.text(texts, recursiveFileLookup=True).select(
-            _decode_uri(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
+        scan = spark.read.text(texts, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_uri", "_metadata.file_block_start AS split_start", "value AS line_text"
         )
-        parts.append(_number_lines(splits) if numbered else splits.toDF(*schemas.LINES.names))
+        unnumbered = scan.select(_file_path(), F.col("split_start").alias("line_no"), "line_text")
+        parts.append(_number_lines(scan) if numbered else unnumbered)
     if not parts:
         raise ValueError("No input paths were given.")
     return reduce(DataFrame.unionByName, parts)
@@ -58,20 +57,21 @@ def _number_lines(scan: DataFrame) -> DataFrame:
     its distance from the split's first id plus the lengths of the splits before. Row ids depend on how
     a scan was scheduled; the lines are stored once so that every later pass sees the same ones.
     """
-    split_key = ["file_path", "split_start"]
+    split_key = ["file_uri", "split_start"]
     lines = materialize(scan.withColumn("row_id", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
     splits = (
         lines.groupBy(*split_key)
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"))
-        .select(*split_key, "n_lines", (lines_so_far - F.col("last_row_id")).alias("shift"))
+        .select(*split_key, "n_lines", _file_path(), (lines_so_far - F.col("last_row_id")).alias("shift"))
     )
     shifted = Lookup(splits, split_key, weight="n_lines").join_to(lines, spread_by=["row_id"])
     return shifted.select("file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text")
 
 
-def _decode_uri(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _file_path() -> Column:
+    """``file_uri`` without its escapes. A plus sign in a path is no space."""
+    return F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B"))).alias("file_path")
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
