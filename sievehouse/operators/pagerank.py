@@ -1,6 +1,5 @@
 """PageRank on an undirected, weighted graph."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -25,7 +24,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     edges = stored.toDF("sender", "node", "weight").unionByName(stored.toDF("node", "sender", "weight"))
     strength = F.sum("weight").alias("strength")
     nodes = Lookup(edges.groupBy("node").agg(strength, F.count("*").alias("n_links")), ["node"])
-    n_nodes, n_edges = nodes.rows.agg(F.count("*"), F.sum("n_links")).first()
+    n_nodes, n_edges = nodes.rows.agg(F.count("*"), F.zeroifnull(F.sum("n_links"))).first()
     even_share = 1 / max(n_nodes, 1)
 
     def iterate(send: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -39,7 +38,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return scores
 
     if nodes.fits_in_memory:
-        n_tasks = math.ceil((n_edges or 1) / _EDGES_PER_TASK)
+        n_tasks = max(n_edges // _EDGES_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
         with persisted(edges.repartition(n_tasks, "node")) as by_receiver:
             return iterate(lambda offers: by_receiver.join(F.broadcast(offers), "sender"))
     hubs = hot_keys(nodes.rows.select("node", "n_links"))

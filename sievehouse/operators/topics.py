@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.operators.joins import Lookup
 from sievehouse.runtime.scratch import materialize
+from sievehouse.runtime.session import shuffle_partitions
 
 _ITERATIONS = 20
 _MIN_DOCUMENTS_PER_ITERATION = 3_000
@@ -45,7 +46,9 @@ def find_topics(
     spread = counts.groupBy("term").agg(F.count("*").alias("n_documents"))
     common = spread.where(F.col("n_documents") >= _MIN_DOCUMENTS_PER_TERM)
     vocabulary = Lookup(common.orderBy(F.desc("n_documents"), "term").limit(vocabulary_size), ["term"])
-    bags = materialize(_bags_of_terms(counts, keys, vocabulary))
+    # A bag is small but costly to weigh, so Spark must not merge partitions by their size.
+    n_tasks = shuffle_partitions(counts.sparkSession)
+    bags = materialize(_bags_of_terms(counts, keys, vocabulary).repartition(n_tasks, F.xxhash64(*keys)))
     terms = sorted(row.term for row in vocabulary.rows.take(vocabulary_size))
     if not terms:
         return Topics([], bags.select(*keys, F.array().cast("array<double>").alias("weights")), None)
