@@ -16,6 +16,7 @@ _PHONE = _DIGITS | set(" ().-")
 _URL = _ALPHANUMERIC | set("-._~:/?#@!$&*+,;=%")
 _SECRET = _ALPHANUMERIC | set("-_+/=.!@#$%^&*~")
 _AFTER_CUE = frozenset(" \t:=#.\"'")
+_LONGEST_CODE = 44
 
 _PRIVATE_PARAMETERS = frozenset(
     ["access_token", "api_key", "apikey", "auth", "email", "password", "phone", "session", "sessionid", "token"]
@@ -62,7 +63,7 @@ def international_phone(text: str, start: int, end: int, floor: int) -> Candidat
 def local_phone(text: str, start: int, end: int, floor: int) -> Candidate | None:
     """From a cue or the scheme ``tel:``: a number without a country code."""
     first = _value_after_cue(text, start, end)
-    return None if first is None else _phone_digits(text, first, first)
+    return _phone_digits(text, first, first) if first is not None and text[first : first + 1] in _PHONE else None
 
 
 def private_url(text: str, start: int, end: int, floor: int) -> Candidate:
@@ -76,8 +77,9 @@ def private_url(text: str, start: int, end: int, floor: int) -> Candidate:
 
 def iban(text: str, start: int, end: int, floor: int) -> Candidate | None:
     """From a cue: groups of letters and digits, as far as they form 15 to 34 characters that pass the check mod 97."""
-    first = _value_after_cue(text, start, end)
-    groups = [] if first is None else _separated_runs(text[first : first + 44], 0, _ALPHANUMERIC, " ")[0]
+    if (first := _value_after_cue(text, start, end)) is None:
+        return None
+    groups, _ = _separated_runs(text[first : first + _LONGEST_CODE], 0, _ALPHANUMERIC, " ")
     for n_groups in range(1, len(groups) + 1):
         code = "".join(groups[:n_groups])
         if 15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit():
@@ -91,16 +93,16 @@ def account_number(text: str, start: int, end: int, floor: int) -> Candidate | N
     if (first := _value_after_cue(text, start, end)) is None:
         return None
     groups, last = _separated_runs(text, first, _DIGITS, " -")
-    return Candidate(first, last, 6 <= sum(map(len, groups)) <= 17)
+    return Candidate(first, last, 6 <= sum(map(len, groups)) <= 17) if groups else None
 
 
 def identity_number(text: str, start: int, end: int, floor: int) -> Candidate | None:
-    """From a cue: a hyphenated code, valid with at most 16 letters and digits, of which six or more are digits."""
+    """From a cue: a hyphenated code of at most 16 letters and digits, of which six or more are digits."""
     if (first := _value_after_cue(text, start, end)) is None:
         return None
-    groups, last = _separated_runs(text, first, _ALPHANUMERIC, "-")
+    groups, length = _separated_runs(text[first : first + _LONGEST_CODE], 0, _ALPHANUMERIC, "-")
     code = "".join(groups)
-    return Candidate(first, last, len(code) <= 16 and _count_digits(code) >= 6)
+    return Candidate(first, first + length, True) if len(code) <= 16 and _count_digits(code) >= 6 else None
 
 
 def secret(text: str, start: int, end: int, floor: int) -> Candidate | None:
@@ -109,7 +111,8 @@ def secret(text: str, start: int, end: int, floor: int) -> Candidate | None:
     if first is None or not {"=", ":"} & set(text[end:first]):
         return None
     value = text[first : _run_end(text, first, _SECRET)].rstrip(".")
-    return Candidate(first, first + len(value), len(value) >= 8 and all(set(value) & kind for kind in (_DIGITS, _LETTERS)))
+    is_mixed = not (_DIGITS.isdisjoint(value) or _LETTERS.isdisjoint(value))
+    return Candidate(first, first + len(value), len(value) >= 8 and is_mixed)
 
 
 def _run_end(text: str, at: int, allowed: frozenset[str]) -> int:

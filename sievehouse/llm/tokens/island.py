@@ -48,7 +48,7 @@ class Island:
         """Inject well-filled bins of ``donor`` into ``host``, and best-fit the items that this displaces.
 
         The host's bins that hold an injected item are dissolved, so that no item occurs twice. As a mutation,
-        so are a few of its emptiest bins.
+        so are a few of its emptiest bins, and the displaced items return in only roughly decreasing order.
         """
         donor_loads = np.bincount(donor, self._lengths)
         well_filled = np.flatnonzero(donor_loads >= np.median(donor_loads))
@@ -57,13 +57,12 @@ class Island:
         emptiest = by_load[: self._draws.integers(1, _MAX_DISSOLVED_BINS + 1)]
         child = np.where(np.isin(host, np.r_[host[injected], emptiest]), _UNPLACED, host)
         child[injected] = donor[injected] + len(by_load)
-        return self._best_fit(child, np.flatnonzero(child == _UNPLACED))
+        return self._best_fit(child, disturbance=self._draws.random())
 
     def _settle(self) -> None:
         """Start from best-fit decreasing, and from best fits in more and more disturbed orders."""
-        for disturbance in np.linspace(0, 0.3, self._size):
-            weights = self._lengths * (1 + disturbance * self._draws.random(len(self._lengths)))
-            self._admit(self._best_fit(np.full(len(weights), _UNPLACED), np.argsort(-weights, kind="stable")))
+        for disturbance in np.linspace(0, 1, self._size):
+            self._admit(self._best_fit(np.full(len(self._lengths), _UNPLACED), disturbance))
             if self.best_cost[0] == self._fewest_bins:
                 return
 
@@ -74,9 +73,14 @@ class Island:
         if len(self._by_cost) > self._size:
             del self._by_cost[max(self._by_cost)]
 
-    def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Put ``items``, in their order, each into the fullest bin with room for it. Bins are then renumbered."""
-        placed = packing != _UNPLACED
+    def _best_fit(self, packing: np.ndarray, disturbance: float) -> np.ndarray:
+        """Put each unplaced item into the fullest bin with room for it, and renumber the bins.
+
+        The longest go first, after each length is raised by a random share of up to ``disturbance``.
+        """
+        placed, items = packing != _UNPLACED, np.flatnonzero(packing == _UNPLACED)
+        weights = self._lengths[items] * (1 + disturbance * self._draws.random(len(items)))
+        items = items[np.argsort(-weights, kind="stable")]
         free = self._capacity - np.bincount(packing[placed], self._lengths[placed]).astype(np.int64)
         usable = np.flatnonzero((free >= self._lengths[items].min()) & (free < self._capacity))
         rooms, new_bins, chosen = sorted(zip(free[usable].tolist(), usable.tolist())), count(len(free)), []
