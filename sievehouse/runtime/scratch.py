@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,11 @@ from sievehouse.runtime.filesystem import locate
 from sievehouse.runtime.session import runs_on_one_machine
 
 _tables_of_block: ContextVar[list[str] | None] = ContextVar("tables_of_block", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors and all sessions can reach. Only local mode makes one up if none is set."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
@@ -27,7 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder under ``spark.checkpoint.dir`` that nothing has used yet."""
-    return f"{_shared_folder(spark)}/sievehouse-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/sievehouse-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -51,7 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     else:
         filesystem, location = locate(spark, path)
         filesystem.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        filesystem, location = locate(table.sparkSession, _folders.pop(table))
+        filesystem.delete(location, True)
 
 
 @contextmanager

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.runtime.actions import Tally, run_together
 from sievehouse.runtime.filesystem import exists
-from sievehouse.runtime.scratch import materialize, short_lived_tables
+from sievehouse.runtime.scratch import discard, materialize, short_lived_tables
 from sievehouse.runtime.session import temporary_settings
 from tests.builders import physical_plan
 
@@ -23,6 +23,16 @@ def test_only_the_tables_of_a_block_are_removed_when_it_ends(spark):
     assert [exists(spark, table.inputFiles()[0]) for table in (before, *inside, after)] == [True, False, False, True]
 
 
+def test_only_a_materialized_table_can_be_discarded(spark, tmp_path):
+    table = materialize(spark.range(1))
+    table.write.parquet(f"{tmp_path}/own")
+    first_file = table.inputFiles()[0]
+    discard(table)
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(f"{tmp_path}/own"))
+    assert not exists(spark, first_file) and exists(spark, f"{tmp_path}/own")
+
+
 @pytest.mark.parametrize(("n_rows", "expected"), [(5, {"total": 10, "n_odd": 2}), (0, {"total": 0, "n_odd": 0})])
 def test_a_tally_counts_while_rows_are_written(spark, n_rows, expected):
     tally = Tally(spark.range(n_rows), total=F.col("id"), n_odd=F.col("id") % 2 == 1)
