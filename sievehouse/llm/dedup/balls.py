@@ -77,7 +77,8 @@ def in_tree_order(balls: DataFrame, trees: range) -> DataFrame:
                     yield part.append_column("space", pa.array(spaces)).append_column("path", pa.array(paths))
 
     order = ["space", "path", "node"]
-    placed = balls.select("node", "center", "radius", "weight").mapInArrow(with_paths, f"{BALLS}, space long, path long")
+    plain = balls.select("node", "center", "radius", "weight")
+    placed = plain.mapInArrow(with_paths, f"{BALLS}, space long, path long")
     return placed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

@@ -85,7 +85,7 @@ def _verify(pairs: DataFrame, placed: DataFrame, min_cosine: float) -> DataFrame
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, *tiles in zip(*batch.columns):
+            for a, b, *tiles in zip(*batch.select(["a", "b", "tile_a", "tile_b"]).columns):
                 left, right = (matrix(tile.values.field("embedding")) for tile in tiles)
                 norms = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
                 linked = left @ right.T / norms >= min_cosine
@@ -97,5 +97,5 @@ def _verify(pairs: DataFrame, placed: DataFrame, min_cosine: float) -> DataFrame
     involved = Lookup(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), ["node"])
     members = involved.join_to(placed, ["vec_id"], "left_semi")
     tiles = members.groupBy("node", "tile").agg(F.collect_list(F.struct("vec_id", "embedding"))).drop("tile")
-    met = pairs.join(tiles.toDF("a", "tile_a"), "a").join(tiles.toDF("b", "tile_b"), "b")
-    return met.select("a", "b", "tile_a", "tile_b").mapInArrow(compare_tiles, "a long, b long, vec_id long, n_links long")
+    met = pairs.join(tiles.toDF("b", "tile_b"), "b").join(tiles.toDF("a", "tile_a"), "a")
+    return met.mapInArrow(compare_tiles, "a long, b long, vec_id long, n_links long")

@@ -66,9 +66,8 @@ def _best_lists(candidates: DataFrame, max_gap: float, list_size: int) -> DataFr
     by_node = Window.partitionBy("node")
     n_links = F.count_if(F.col("gap") <= max_gap).over(by_node)
     doublings = F.greatest(F.ceil(F.log2((n_links + 1) / list_size)), F.lit(0))
-    ranked = distinct.withColumns(
-        {"rank": F.row_number().over(by_node.orderBy("gap", "neighbour")), "capacity": list_size * F.pow(2.0, doublings)}
-    )
+    rank = F.row_number().over(by_node.orderBy("gap", "neighbour"))
+    ranked = distinct.withColumns({"rank": rank, "capacity": list_size * F.pow(2.0, doublings)})
     kept = ranked.where("rank <= capacity").withColumn("is_bound", F.col("rank") == F.col("capacity"))
     return store(kept.drop("capacity"))
 

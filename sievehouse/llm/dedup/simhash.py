@@ -48,7 +48,8 @@ def near_duplicate_groups(
     Null and empty texts have fingerprint zero and link like any other. Rows without a ``doc_id`` are left out,
     rows that share one count once, with their greatest text, and other columns are ignored.
     """
-    signed = store(document_bytes(documents).select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    signed = store(document_bytes(documents).select("doc_id", fingerprint))
     distinct = store(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")))
     linked = connected_components(close_pairs(distinct, max_distance, max_subtrie_leaves))
 

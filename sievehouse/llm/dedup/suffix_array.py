@@ -152,7 +152,8 @@ def _suffix_records(stretches: pa.RecordBatch, window: int, crowded: np.ndarray)
         runs = runs._replace(starts=starts, lengths=np.where(alone, 1, runs.lengths))
         keys[alone] = substring_keys(chunk.data, starts[alone], window)
         leads = np.where(alone, 0, runs.anchors - starts).astype(np.int32)
-        texts = [joined[start:end] for start, end in zip(starts.tolist(), (starts + runs.lengths + window - 1).tolist())]
+        ends = starts + runs.lengths + window - 1
+        texts = [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
         located = chunk.places_of(runs).append_column("lead", [leads]).append_column("key", [keys])
         yield located.append_column("text", pa.array(texts, pa.binary()))
 

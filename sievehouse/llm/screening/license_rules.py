@@ -25,6 +25,7 @@ def _tier(confidence: float, *rules: tuple[str | None, str, str], pinned: bool =
 _LICENSE = "licen[sc]e"
 _V = "(?:version |ver |v ?)?"
 _GRANTED = "(?:licen[sc]ed|released|distributed|published|available)"
+_FREE_OF_CHARGE = "permission is hereby granted free of charge to any person obtaining a copy"
 _BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
 _OR_LATER = "(?:of the licen[sc]e )?or (?:at your option )?(?:any )?later(?: version)?"
 _GPL = f"(?:gnu )?general public {_LICENSE}"
@@ -47,7 +48,7 @@ _DENIALS_AND_NAMESAKES = _tier(
 
 _WORDINGS = _tier(
     1.0,
-    ("mit", "hereby obtaining", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "hereby obtaining", _FREE_OF_CHARGE),
     ("mit", "substantial portions", "notice shall be included in all copies or substantial portions of the software"),
     ("x11", "consortium advertising", "the name of the x consortium shall not be used in advertising"),
     ("isc", "hereby fee", "for any purpose with or without fee is hereby granted provided that the above copyright"),
@@ -67,12 +68,12 @@ _WORDINGS = _tier(
     ("bsl-1", "organization obtaining", "granted free of charge to any person or organization obtaining a copy"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("cc0-1", "waived", "has waived all copyright and related or neighbou?ring rights"),
-    ("ofl-1.1", "font obtaining", "permission is hereby granted free of charge to any person obtaining a copy of the font"),
+    ("ofl-1.1", "font obtaining", f"{_FREE_OF_CHARGE} of the font"),
     ("beerware", "beer return", "you can buy me a beer in return"),
     ("json", "good evil", "the software shall be used for good not evil"),
     ("postgresql", "fee agreement", "without fee and without a written agreement is hereby granted"),
     ("ncsa", "deal restriction", "to deal with the software without restriction"),
-    ("hpnd", "supporting documentation", "copyright notice and this permission notice appear in supporting documentation"),
+    ("hpnd", "supporting notice", "copyright notice and this permission notice appear in supporting documentation"),
     ("fsfap", "royalty medium", "permitted in any medium without royalty provided the copyright notice"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
     ("fair", "instrument retained", "usage of the works is permitted provided that this instrument is retained"),

@@ -33,7 +33,8 @@ def test_whole_edited_and_partial_items_equal_brute_force(spark, threshold):
 
     expected = brute_force.contained_items(texts, items, threshold)
     assert sum(row[4] < 0.9 for row in expected) > 20
-    assert_rows(contained_items(untidy(documents(spark, texts)), _benchmark(spark, items), threshold=threshold), expected)
+    found = contained_items(untidy(documents(spark, texts)), _benchmark(spark, items), threshold=threshold)
+    assert_rows(found, expected)
 
 
 def test_clean_documents_stay_with_their_columns(spark):

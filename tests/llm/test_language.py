@@ -11,6 +11,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpora import sql_rows, untidy
 
 _ENGLISH, _GERMAN, _EITHER = "the thing with that", "und nicht auch sich", "hotel"
+_EVIDENCE = "text string, host string, declared string"
 _DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 
@@ -40,14 +41,14 @@ def test_context_decides_what_the_text_leaves_open_and_no_more(spark, model):
         "null": (None, None, None, None),
     }
     rows = [*background, *((name, *probe[:3]) for name, probe in probes.items())]
-    verdicts = identify_languages(frame(spark, rows, "name string, text string, host string, declared string"), model, ["name"])
+    verdicts = identify_languages(frame(spark, rows, f"name string, {_EVIDENCE}"), model, ["name"])
     accepted = verdicts.where("name IS NOT NULL").select("name", F.when(F.col("accepted"), F.col("language")))
     assert_rows(accepted, [(name, probe[3]) for name, probe in probes.items()])
 
 
 def test_a_tag_that_the_corpus_shows_to_be_wrong_is_not_believed(spark, model):
     rows = [*[(0, _GERMAN, None, "en"), (0, _ENGLISH, None, None)] * 100, (1, _EITHER, None, "en")]
-    verdicts = identify_languages(frame(spark, rows, "id int, text string, host string, declared string"), model, ["id"])
+    verdicts = identify_languages(frame(spark, rows, f"id int, {_EVIDENCE}"), model, ["id"])
     assert verdicts.where("id = 1").first().language == "de"
 
 

@@ -51,5 +51,6 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):
-    expected = brute_force.simhash_groups(stored_texts(sample_dir))
-    assert_rows(queries.simhash_groups(spark, sample_dir), [(key, f"{bits:016x}", first) for key, bits, first in expected])
+    groups = brute_force.simhash_groups(stored_texts(sample_dir))
+    expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in groups]
+    assert_rows(queries.simhash_groups(spark, sample_dir), expected)

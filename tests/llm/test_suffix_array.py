@@ -1,5 +1,6 @@
 import random
 from hashlib import sha256
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -39,7 +40,7 @@ def test_each_window_has_one_anchor_that_only_its_content_decides():
     runs = anchored_runs(np.frombuffer(joined, np.uint8), offsets, window=20, anchor=6)
 
     windows = [(start + step, anchor) for _, start, length, anchor in zip(*runs) for step in range(length)]
-    assert [at for at, _ in windows] == [at for first, end in zip(offsets, offsets[1:]) for at in range(first, end - 19)]
+    assert [at for at, _ in windows] == [at for first, end in pairwise(offsets) for at in range(first, end - 19)]
     leads = {(joined[at : at + 20], anchor - at) for at, anchor in windows}
     assert len(leads) == len(dict(leads)) and all(0 <= lead <= 14 for _, lead in leads)
 
@@ -75,5 +76,5 @@ def test_corpora_without_windows(spark, texts):
 
 def test_the_query_equals_brute_force(spark, sample_dir):
     cleaned = brute_force.without_repeated_bytes(stored_texts(sample_dir), 100)
-    expected = [(key, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for key, size, spans, kept in cleaned]
+    expected = [(key, n, n - len(kept), len(spans), sha256(kept).hexdigest()) for key, n, spans, kept in cleaned]
     assert_rows(queries.repeated_byte_strings(spark, sample_dir), expected)
