@@ -15,7 +15,7 @@ def discover_subjects(messages: DataFrame, stopwords: DataFrame, output: str, n_
     """Replace ``subjects``, ``users`` and ``model`` under ``output``; return the users with their subjects' words.
 
     A chat is what one user wrote on one day. A user's main subject is the one that explains the largest
-    ``subject_share`` of the user's words; it is null if all of those words are too rare to have a subject.
+    ``subject_share`` of the user's words. Every user who wrote a word has one.
     """
     spark = messages.sparkSession
     terms = clean_terms(messages.where(F.col("id").isNotNull()), stopwords)
@@ -27,7 +27,7 @@ def discover_subjects(messages: DataFrame, stopwords: DataFrame, output: str, n_
         spark,
         lambda: write_parquet(_main_subjects(topics, n_subjects), f"{output}/users"),
         lambda: write_parquet(subjects, f"{output}/subjects"),
-        lambda: topics.model and topics.model.write().overwrite().save(f"{output}/model"),
+        lambda: write_parquet(topics.terms, f"{output}/model"),
     )
     return users.withColumn("typical_words", F.get(descriptions, F.col("subject_no") - 1))
 
@@ -35,8 +35,8 @@ def discover_subjects(messages: DataFrame, stopwords: DataFrame, output: str, n_
 def _main_subjects(topics: Topics, n_subjects: int) -> DataFrame:
     per_subject = [F.sum(F.get("weights", index)) for index in range(n_subjects)]
     weights, total = F.array(*per_subject), sum(per_subject)
-    heaviest = F.when(total > 0, F.array_max(weights))
+    heaviest = F.array_max(weights)
     return topics.documents.groupBy("id").agg(
         F.array_position(weights, heaviest).cast("int").alias("subject_no"),
-        F.try_divide(heaviest, total).alias("subject_share"),
+        (heaviest / total).alias("subject_share"),
     )

@@ -1,36 +1,33 @@
-"""A multinomial naive Bayes classifier whose model is a pair of Parquet tables.
+"""A multinomial naive Bayes classifier whose model is a Parquet table of features, labels and weights.
 
-Training is one aggregation and scoring is one join, so neither the examples nor the vocabulary have to fit
-on a machine. Log-probabilities are stored as whole millionths: their sums, and with them the predictions,
+Training is a few aggregations and scoring is one join, so neither the examples, the vocabulary nor the labels have
+to fit on a machine. Log-probabilities are stored as whole millionths: their sums, and with them the predictions,
 are the same however the data is partitioned.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievehouse.operators.joins import Lookup
-from sievehouse.runtime.actions import run_together
+from sievehouse.operators.joins import Lookup, with_group_figures
 from sievehouse.runtime.scratch import materialize
 from sievehouse.sinks.files import write_parquet
 
-MAX_LABELS = 100
 _MILLION = 1_000_000
 _SMOOTHING = 1.0
-_LABELS_SCHEMA = "label_no int, label string, log_prior bigint"
-_WEIGHTS_SCHEMA = "term string, log_likelihoods array<bigint>"
+
+# Every row has this feature once. Its weight is a label's log prior, and its ``log_unseen`` the log-probability of a
+# term that the label never had. A term's weight is what it adds to that; ``is_first`` marks one row of each term.
+_PRIOR = "prior"
+_MODEL_SCHEMA = "feature string, label string, weight bigint, log_unseen bigint, is_first boolean"
 
 
 class NaiveBayes:
     """A model saved by :meth:`train`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        labels = sorted(spark.read.schema(_LABELS_SCHEMA).parquet(f"{path}/labels").take(MAX_LABELS))
-        self.labels = [row.label for row in labels]
-        self._log_priors = [row.log_prior for row in labels]
-        self._weights = Lookup(spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{path}/weights"), ["term"])
+        self._weights = Lookup(spark.read.schema(_MODEL_SCHEMA).parquet(f"{path}/weights"), ["feature"])
 
     @classmethod
     def train(
@@ -38,18 +35,14 @@ class NaiveBayes:
     ) -> "NaiveBayes":
         """Learn the text column ``label`` from the array ``terms``, and save the model in ``path``.
 
-        If equal examples have been merged, ``copies`` names the column that counts them. The model chooses among
-        the ``MAX_LABELS`` commonest labels, so stray values in a dirty column can't blow it up.
+        If equal examples have been merged, ``copies`` names the column that counts them.
         """
-        spark = examples.sparkSession
-        counts = materialize(_count_terms(examples, label, terms, copies))
-        classes = _commonest_classes(counts)
-        run_together(
-            spark,
-            lambda: write_parquet(_term_weights(counts, classes), f"{path}/weights"),
-            lambda: write_parquet(_label_table(spark, classes), f"{path}/labels"),
-        )
-        return cls(spark, path)
+        features = examples.dropna(subset=label).withColumn("feature", _features(terms))
+        by_label = features.groupBy("feature", F.col(label).alias("label"))
+        counts = materialize(by_label.agg(F.sum(copies or F.lit(1)).alias("count")))
+        model = _priors(counts).unionByName(_term_weights(counts), allowMissingColumns=True)
+        write_parquet(model, f"{path}/weights")
+        return cls(examples.sparkSession, path)
 
     def score(self, rows: DataFrame, keys: Sequence[str], terms: Column) -> DataFrame:
         """``keys``, which must identify a row, with ``best_label`` and a map of ``probabilities`` by label.
@@ -57,59 +50,62 @@ class NaiveBayes:
         Unknown terms are ignored, and ties go to the more common label. A model that saw no examples gives
         a null label and an empty map.
         """
-        if not self.labels:
-            nothing = F.create_map().cast("map<string,double>")
-            return rows.select(*keys, F.lit(None).cast("string").alias("best_label"), nothing.alias("probabilities"))
-        evidence = self._weights.join_to(rows.select(*keys, F.explode_outer(terms).alias("term")), keys, "left")
-        per_label = [
-            F.zeroifnull(F.sum(F.get("log_likelihoods", number))) + log_prior
-            for number, log_prior in enumerate(self._log_priors)
-        ]
-        labels, best = F.lit(self.labels), F.array_max("scores")
-        odds = [F.exp((F.get("scores", number) - best) / _MILLION) for number in range(len(self.labels))]
-        scored = evidence.groupBy(*keys).agg(F.array(*per_label).alias("scores")).withColumn("all_odds", sum(odds))
-        return scored.select(
-            *keys,
-            F.element_at(labels, F.array_position("scores", best).cast("int")).alias("best_label"),
-            F.map_from_arrays(labels, F.array(*(one / F.col("all_odds") for one in odds))).alias("probabilities"),
+        evidence = self._weights.join_to(rows.select(*keys, _features(terms).alias("feature")), keys, "left")
+        per_label = evidence.groupBy(*keys, "label").agg(
+            F.sum("weight").alias("weight"),
+            F.max(F.when(F.col("feature") == _PRIOR, F.col("weight"))).alias("prior"),
+            F.max("log_unseen").alias("log_unseen"),
+            F.count_if("is_first").alias("n_known"),
+        )
+        option = F.when(F.col("label").isNotNull(), F.struct("label", "weight", "prior", "log_unseen"))
+        gathered = per_label.groupBy(*keys).agg(
+            F.collect_list(option).alias("options"), F.sum("n_known").alias("n_known")
         )
 
+        def ranking(option: Column) -> Column:
+            cost = -option.weight - F.col("n_known") * option.log_unseen
+            return F.struct(cost.alias("cost"), (-option.prior).alias("rarity"), option.label.alias("label"))
 
-def _count_terms(examples: DataFrame, label: str, terms: Column, copies: str | None) -> DataFrame:
-    """The ``count`` per ``term`` and ``label``. That of the null term is the label's number of examples."""
-    with_marker = F.array_prepend(F.coalesce(terms, F.array()), F.lit(None))
-    return (
-        examples.dropna(subset=label)
-        .select("*", F.posexplode(with_marker).alias("place", "term"))
-        .where("place = 0 OR term IS NOT NULL")
-        .groupBy("term", F.col(label).alias("label"))
-        .agg(F.sum(copies or F.lit(1)).alias("count"))
-    )
+        def shares_of(total: Column) -> Column:
+            return F.transform("odds", lambda one: one / total)
 
+        best = F.get("ranked", 0)
+        odds = F.transform("ranked", lambda option: F.exp((best.cost - option.cost) / _MILLION))
+        shares = F.aggregate("odds", F.lit(0.0), lambda total, one: total + one, shares_of)
+        ranked = gathered.withColumn("ranked", F.sort_array(F.transform("options", ranking))).withColumn("odds", odds)
+        return ranked.select(
+            *keys, best.label.alias("best_label"), F.map_from_arrays("ranked.label", shares).alias("probabilities")
+        )
 
-def _commonest_classes(counts: DataFrame) -> list[Row]:
-    """Each ``label`` with its ``n_examples`` and its smoothed ``n_terms``, the commonest first."""
-    is_term, count = F.col("term").isNotNull(), F.col("count")
-    totals = counts.groupBy("label").agg(
-        F.sum(F.when(~is_term, count)).alias("n_examples"),
-        F.sum(F.when(is_term, count).otherwise(0)).alias("n_terms"),
-    )
-    smoothed = F.col("n_terms") + _SMOOTHING * counts.select(F.count_distinct("term")).scalar()
-    return totals.withColumn("n_terms", smoothed).orderBy(F.desc("n_examples"), "label").take(MAX_LABELS)
 
+def _features(terms: Column) -> Column:
+    marked = F.transform(F.array_compact(F.coalesce(terms, F.array())), lambda term: F.concat(F.lit("term "), term))
+    return F.explode(F.array_prepend(marked, _PRIOR))
 
-def _term_weights(counts: DataFrame, classes: list[Row]) -> DataFrame:
-    def log_likelihood(of_class: Row) -> Column:
-        seen = F.sum(F.when(F.col("label") == of_class.label, F.col("count")).otherwise(0)) + _SMOOTHING
-        return F.log(seen / of_class.n_terms) * _MILLION
 
-    per_label = F.array(*map(log_likelihood, classes)).cast("array<bigint>")
-    return counts.dropna(subset="term").groupBy("term").agg(per_label.alias("log_likelihoods"))
+def _log_millionths(value: Column) -> Column:
+    return (F.log(value) * _MILLION).cast("bigint")
 
 
-def _label_table(spark: SparkSession, classes: list[Row]) -> DataFrame:
-    entries = [
-        F.struct(F.lit(number), F.lit(row.label), F.lit(int(math.log(row.n_examples) * _MILLION)))
-        for number, row in enumerate(classes)
-    ]
-    return spark.tvf.inline(F.array(*entries).cast(f"array<struct<{_LABELS_SCHEMA}>>"))
+def _priors(counts: DataFrame) -> DataFrame:
+    is_prior, count = F.col("feature") == _PRIOR, F.col("count")
+    totals = counts.groupBy("label").agg(
+        F.sum(F.when(is_prior, count)).alias("n_examples"), F.sum(F.when(is_prior, 0).otherwise(count)).alias("n_terms")
+    )
+    vocabulary_size = F.greatest(counts.where(~is_prior).select(F.count_distinct("feature")).scalar(), F.lit(1))
+    return totals.select(
+        F.lit(_PRIOR).alias("feature"),
+        "label",
+        _log_millionths(F.col("n_examples")).alias("weight"),
+        _log_millionths(_SMOOTHING / (F.col("n_terms") + _SMOOTHING * vocabulary_size)).alias("log_unseen"),
+    )
+
+
+def _term_weights(counts: DataFrame) -> DataFrame:
+    terms = counts.where(F.col("feature") != _PRIOR)
+    return with_group_figures(terms, ["feature"], ["label"], F.min("label").alias("first_label")).select(
+        "feature",
+        "label",
+        _log_millionths(F.col("count") / _SMOOTHING + 1).alias("weight"),
+        (F.col("label") == F.col("first_label")).alias("is_first"),
+    )

@@ -1,81 +1,98 @@
-"""Topics of documents, by Spark's online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010).
+"""Topics of documents, as a mixture of word distributions fitted by expectation maximisation (Nigam et al., 2000).
 
-Documents come as term counts: one row per document and ``term`` with its ``count``.
+Documents come as term counts: one row per document and ``term`` with its ``count``. The model is a table, and each
+half of a step is a join and an aggregate, so every term, count and document takes part at any size. Only whole
+ten-thousandths are summed, which makes the result the same however the data is partitioned.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.operators.joins import Lookup
+from sievehouse.operators.ranking import top_per_group
+from sievehouse.runtime.actions import Tally
 from sievehouse.runtime.scratch import materialize
-from sievehouse.runtime.session import shuffle_partitions
 
-_ITERATIONS = 20
-_MIN_DOCUMENTS_PER_ITERATION = 3_000
-_MIN_DOCUMENTS_PER_TERM = 3
+_UNIT = 10_000
+_SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
 class Topics:
-    """``documents`` has the keys and ``weights``, which shares a document's terms out among the topics.
-
-    Where no term is common enough to learn from, there are no topics and ``model`` is None.
-    """
+    """``documents`` has the keys and ``weights``, ``terms`` the ``occurrences``: their words shared out by topic."""
 
     typical_terms: list[list[str]]
     documents: DataFrame
-    model: PipelineModel | None
+    terms: DataFrame
 
 
 def find_topics(
-    counts: DataFrame, keys: Sequence[str], n_topics: int, *, vocabulary_size: int = 5_000, n_typical: int = 8
+    counts: DataFrame, keys: Sequence[str], n_topics: int, *, iterations: int = 10, n_typical: int = 8
 ) -> Topics:
-    """Learn topics over the terms that most documents use, and weigh every document by them.
-
-    The model has ``vocabulary_size`` times ``n_topics`` numbers, whatever the amount of data.
-    """
-    counts = materialize(counts)
-    spread = counts.groupBy("term").agg(F.count("*").alias("n_documents"))
-    common = spread.where(F.col("n_documents") >= _MIN_DOCUMENTS_PER_TERM)
-    vocabulary = Lookup(common.orderBy(F.desc("n_documents"), "term").limit(vocabulary_size), ["term"])
-    # A bag is small but costly to weigh, so Spark must not merge partitions by their size.
-    n_tasks = shuffle_partitions(counts.sparkSession)
-    bags = materialize(_bags_of_terms(counts, keys, vocabulary).repartition(n_tasks, F.xxhash64(*keys)))
-    terms = sorted(row.term for row in vocabulary.rows.take(vocabulary_size))
-    if not terms:
-        return Topics([], bags.select(*keys, F.array().cast("array<double>").alias("weights")), None)
-
-    # The iterations together see as many documents as there are; a small collection is seen several times.
-    batch_share = min(max(1 / _ITERATIONS, _MIN_DOCUMENTS_PER_ITERATION / bags.count()), 1.0)
-    learner = LDA(k=n_topics, maxIter=_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=1)
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-    allocation = learner.fit(vectorizer.transform(bags))
-
-    model = PipelineModel([vectorizer, allocation])
-    weights = F.transform(vector_to_array("topicDistribution"), lambda share: share * F.size("terms"))
-    typical = _typical_terms(allocation.topicsMatrix().toArray(), terms, n_typical)
-    return Topics(typical, model.transform(bags).select(*keys, weights.alias("weights")), model)
-
-
-def _bags_of_terms(counts: DataFrame, keys: Sequence[str], vocabulary: Lookup) -> DataFrame:
-    """Each document's known ``terms``, repeated by the logarithm of their counts.
-
-    That keeps one long document from owning a topic, and bounds a bag by the vocabulary.
-    """
-    repeats = (F.log2("count") + 1).cast("int")
-    known = F.when(F.col("n_documents").isNotNull(), F.array_repeat("term", repeats))
-    return vocabulary.join_to(counts, keys, "left").groupBy(*keys).agg(F.flatten(F.collect_list(known)).alias("terms"))
-
-
-def _typical_terms(occurrences: np.ndarray, terms: list[str], n: int) -> list[list[str]]:
-    """Per column of a term-by-topic matrix, the terms that are both frequent in the topic and rare outside it."""
-    typicality = occurrences * occurrences / occurrences.sum(axis=1, keepdims=True)
-    return [[terms[index] for index in np.argsort(-topic, kind="stable")[:n]] for topic in typicality.T]
+    """Learn ``n_topics`` topics and weigh every document by them."""
+    counts = materialize(counts.select(F.struct(*keys).alias("document"), "term", "count"))
+    documents = _first_guess(counts, n_topics)
+    for _ in range(iterations):
+        terms, totals = _share_out_terms(counts, documents, n_topics)
+        documents = _weigh_documents(counts, terms, totals, n_topics)
+
+    weights = F.transform("shares", lambda share: share * F.col("n_words")).alias("weights")
+    model = terms.rows.select("term", F.transform("occurrences", lambda units: units / _UNIT).alias("occurrences"))
+    return Topics(_typical_terms(model, n_topics, n_typical), documents.rows.select("document.*", weights), model)
+
+
+def _document_sizes() -> list[Column]:
+    return [F.count("*").alias("n_terms"), F.sum("count").alias("n_words")]
+
+
+def _first_guess(counts: DataFrame, n_topics: int) -> Lookup:
+    """A document starts in the topic of one of its words. Words draw the same lots everywhere, so like start alike."""
+    lot = -F.log((F.shiftrightunsigned(F.xxhash64("term"), 11) + 1) / 2**53) / F.col("count")
+    topic = F.min(F.struct(lot, F.pmod(F.hash("term"), F.lit(n_topics)).alias("topic")))["topic"]
+    shares = F.array(*((topic == number).cast("long") * _UNIT for number in range(n_topics))).alias("shares")
+    return Lookup(counts.groupBy("document").agg(*_document_sizes(), shares), ["document"], weight="n_terms")
+
+
+def _share_out_terms(counts: DataFrame, documents: Lookup, n_topics: int) -> tuple[Lookup, list[float]]:
+    """Each term's ``occurrences`` by topic, and the smoothed totals of the topics."""
+    occurrences = F.array(*(F.sum(F.col("count") * F.get("shares", number)) for number in range(n_topics)))
+    by_term = documents.join_to(counts, ["term"]).groupBy("term")
+    summed = Tally(
+        by_term.agg(F.count("*").alias("n_documents"), occurrences.alias("occurrences")),
+        n_terms=F.lit(1),
+        **{str(number): F.get("occurrences", number) for number in range(n_topics)},
+    )
+    terms, totals = Lookup(summed.rows, ["term"], weight="n_documents"), summed.totals()
+    return terms, [totals[str(number)] + _SMOOTHING * _UNIT * max(totals["n_terms"], 1) for number in range(n_topics)]
+
+
+def _weigh_documents(counts: DataFrame, terms: Lookup, totals: list[float], n_topics: int) -> Lookup:
+    log_totals = F.lit([math.log(total) for total in totals])
+
+    def log_likelihood(number: int) -> Column:
+        return F.sum(F.col("count") * F.floor(F.log(F.get("occurrences", number) + _SMOOTHING * _UNIT) * _UNIT))
+
+    evidence = F.array(*map(log_likelihood, range(n_topics))).alias("evidence")
+    summed = terms.join_to(counts, ["document"]).groupBy("document").agg(*_document_sizes(), evidence)
+    scores = F.zip_with("evidence", log_totals, lambda units, log_total: units / _UNIT - F.col("n_words") * log_total)
+    weighed = (
+        summed.withColumn("scores", scores)
+        .withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
+        .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds))
+        .withColumn("shares", F.transform("odds", lambda odds: F.floor(odds / F.col("all_odds") * _UNIT + 0.5)))
+    )
+    return Lookup(weighed.select("document", "n_terms", "n_words", "shares"), ["document"], weight="n_terms")
+
+
+def _typical_terms(model: DataFrame, n_topics: int, n: int) -> list[list[str]]:
+    """Per topic, the terms that are both frequent in it and rare outside it."""
+    total = F.aggregate("occurrences", F.lit(0.0), lambda so_far, more: so_far + more).alias("total")
+    cells = model.select("*", total).select("term", "total", F.posexplode("occurrences").alias("topic", "within"))
+    typicality = F.col("within") ** 2 / F.col("total")
+    leaders = top_per_group(cells.where("within > 0"), ["topic"], [typicality.desc(), "term"], n)
+    ranked = sorted(leaders.select("rank_no", "topic", "term").take(n_topics * n))
+    return [[row.term for row in ranked if row.topic == number] for number in range(n_topics)]

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from sievehouse.jobs.predict import learn_coverage, learn_speakers, predict_coverage, predict_speakers
 from sievehouse.jobs.subjects import discover_subjects
 from sievehouse.operators.naive_bayes import NaiveBayes
+from sievehouse.operators.topics import find_topics
+from sievehouse.plans.chat_messages import customer_messages
+from sievehouse.plans.chat_vocabulary import clean_terms
 from sievehouse.queries import archive, chat, chat_sql
 from sievehouse.sources.tables import read_table
 from tests.builders import frame
@@ -33,6 +36,14 @@ def test_naive_bayes_gives_the_textbook_probabilities(spark, tmp_path):
     assert (mixed.best_label, mostly_b.best_label, empty.best_label) == ("x", "y", "x")
 
 
+def test_no_label_is_too_rare_to_be_learnt(spark, tmp_path):
+    labelled = spark.range(130).selectExpr("id", "string(id) AS label", "id + 1 AS n")
+    examples = labelled.withColumn("terms", F.array_repeat("label", 20))
+    model = NaiveBayes.train(examples, "label", F.col("terms"), str(tmp_path), copies="n")
+    predicted = model.score(examples, ["id"], F.col("terms")).select("id", "best_label")
+    assert_rows(predicted, [(number, str(number)) for number in range(130)])
+
+
 def test_every_other_message_gets_a_speaker(spark, data_dir):
     scored = chat.chat_speaker_classifier(spark, data_dir)
     others = f"FROM ({chat_sql.PARSED_MESSAGES}) WHERE chattext IS NOT NULL AND NOT {_IS_TRAINING_MESSAGE}"
@@ -104,7 +115,7 @@ def test_planted_subjects_are_found_despite_filler_words_and_a_shared_login(spar
     users = discover_subjects(messages, frame(spark, [("the",)], "stopword string"), str(tmp_path), n_subjects=6)
 
     words = {row.id: row.typical_words for row in users.collect()}
-    assert set(words) == set(range(-2, 240)) and words[-2] is None
+    assert set(words) == set(range(-2, 240)) and None not in words.values()
     assert fmean(set(words[user].split()[:5]) <= set(planted[user % 3]) for user in range(240)) >= 0.95
     assert spark.read.parquet(f"{tmp_path}/subjects").count() == 6
 
@@ -112,5 +123,17 @@ def test_planted_subjects_are_found_despite_filler_words_and_a_shared_login(spar
 def test_each_user_has_one_main_subject(spark, data_dir):
     users = chat.chat_topics(spark, data_dir)
     assert users.columns == ["id", "subject_no", "subject_share", "typical_words"]
-    assert users.count() == users.select("id").dropna().distinct().count()
-    assert users.where("NOT (subject_no BETWEEN 1 AND 16 AND subject_share BETWEEN 1 / 16 AND 1)").isEmpty()
+    messages = customer_messages(read_table(spark, data_dir, "chat_records"))
+    writers = clean_terms(messages, read_table(spark, data_dir, "stopwords")).select("id").dropna().distinct()
+    sound = users.where("subject_no BETWEEN 1 AND 16 AND subject_share BETWEEN 1 / 16 AND 1 AND typical_words != ''")
+    assert_rows(sound.select("id"), writers.collect())
+    assert sound.count() == users.count()
+
+
+def test_every_term_takes_part_and_topics_do_not_depend_on_the_partitioning(spark):
+    words = spark.range(30_000).selectExpr("id % 600 AS chat", "concat(id % 3, '/', pmod(hash(id), 2500)) AS term")
+    counts = words.groupBy("chat", "term").count()
+    first, second = (find_topics(counts.repartition(n), ["chat"], 4, iterations=3) for n in (1, 7))
+    assert first.terms.count() == counts.select("term").distinct().count() > 5_000
+    assert first.typical_terms == second.typical_terms
+    assert_rows(first.documents, second.documents.collect())
