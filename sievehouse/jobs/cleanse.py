@@ -35,7 +35,7 @@ from sievehouse.plans.deliveries import (
 )
 from sievehouse.runtime.actions import Tally, run_together
 from sievehouse.runtime.scratch import materialize
-from sievehouse.schemas import INSURANCE_FIELDS
+from sievehouse.schemas import INSURANCE_FIELDS, LINE_KEY
 from sievehouse.sinks.files import write_lines, write_parquet, write_text
 from sievehouse.sources.text_files import read_lines
 
@@ -71,17 +71,23 @@ def run_cleanse(
     ``rejects`` the ragged lines per source and ``ledger`` the line counts per file and stage. The job fails
     if the merged records, read back, are not as many as the ledger accepted.
     """
-    classified = classify_by_position(read_lines(spark, inputs))
-
-    def write_records() -> tuple[DataFrame, DataFrame, dict[str, int]]:
-        written = write_lines(lines_of_class(classified, ACCEPTED).select("line_text"), f"{output}/merged")
-        return written, *_write_split_dates(written, f"{output}/by_date", split_dates)
-
-    (merged, by_date, counts), (ledger, line_counts) = run_together(
-        spark, write_records, lambda: _write_audit(classified, output)
+    # Lines are classified once. Accepted and ragged texts get a column each, so an output reads only those it needs.
+    texts = [F.when(F.col("line_class") == name, F.col("line_text")).alias(name) for name in (ACCEPTED, RAGGED)]
+    classified = materialize(classify_by_position(read_lines(spark, inputs)).select(*LINE_KEY, "line_class", *texts))
+    accepted = classified.select(F.col(ACCEPTED).alias("line_text")).dropna()
+
+    def write_merged() -> tuple[DataFrame, int]:
+        written = write_lines(accepted, f"{output}/merged")
+        return written, written.count()
+
+    (merged, n_merged), (by_date, counts), (ledger, line_counts) = run_together(
+        spark,
+        write_merged,
+        lambda: _write_split_dates(accepted, f"{output}/by_date", split_dates),
+        lambda: _write_audit(classified.withColumnRenamed(RAGGED, "line_text"), output),
     )
-    if counts["n_merged"] != line_counts["n_accepted"]:
-        raise ReconciliationError(f"{line_counts['n_accepted']} records were accepted, {counts['n_merged']} merged.")
+    if n_merged != line_counts["n_accepted"]:
+        raise ReconciliationError(f"{line_counts['n_accepted']} records were accepted, {n_merged} merged.")
     rows_per_date = {day.isoformat(): counts[day.isoformat()] for day in split_dates}
     log.info("Lines: %s. Duplicates: %d. Rows per date: %s.", line_counts, counts["n_duplicates"], rows_per_date)
     return CleanseResult(merged, by_date, ledger, line_counts, counts["n_duplicates"], rows_per_date)
@@ -101,12 +107,11 @@ def _write_audit(classified: DataFrame, output: str) -> tuple[DataFrame, dict[st
     return ledger, totals.asDict()
 
 
-def _write_split_dates(merged: DataFrame, path: str, split_dates: Sequence[date]) -> tuple[DataFrame, dict[str, int]]:
-    """Write the distinct records of the dates. Returns them and the counts of all, repeated and each date's records."""
+def _write_split_dates(lines: DataFrame, path: str, split_dates: Sequence[date]) -> tuple[DataFrame, dict[str, int]]:
+    """Write the distinct records of the dates. Returns them and the counts of repeated and of each date's records."""
     days, businessdate = [day.isoformat() for day in split_dates], F.col("businessdate")
     distinct = Tally(
-        count_copies(merged).withColumn("businessdate", text_field("businessdate")),
-        n_merged=F.col("n_copies"),
+        count_copies(lines).withColumn("businessdate", text_field("businessdate")),
         n_duplicates=F.col("n_copies") - 1,
         **{day: businessdate == day for day in days},
     )

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Window
+from pyspark.sql import functions as F
+
+from sievehouse.runtime.actions import Tally
+from sievehouse.runtime.session import shuffle_partitions
 
 # Readers of delimited text need a null marker that no value can equal, or they take "" for null too.
 # U+FFFF is reserved by Unicode for markers of this kind.
 NULL_MARKER = "\\N\uffff"
 
+_BYTE_ORDER_MARK = "\ufeff"
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -70,8 +75,22 @@ def write_text(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ())
 
 
 def write_lines(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
-    """:func:`write_text` for rows whose columns are all strings, and the rows as read back."""
-    write_text(rows, path, partition_by=partition_by)
+    """:func:`write_text` for rows whose columns are all strings, and exactly those rows as read back.
+
+    Readers drop a byte order mark at the start of a file. So the rare lines that begin with that character go to
+    files of their own, which start with one more.
+    """
+    (line,) = (name for name in rows.columns if name not in partition_by)
+    is_marked = F.col(line).startswith(_BYTE_ORDER_MARK)
+    counted = Tally(rows, n_lines=F.lit(1), n_marked=is_marked)
+    write_text(counted.rows.where(~is_marked), path, partition_by=partition_by)
+    if counted.totals()["n_marked"]:
+        n_writers = shuffle_partitions(rows.sparkSession)
+        dealt = rows.where(is_marked).withColumn("writer", F.pmod(F.hash(line), F.lit(n_writers)))
+        opens_file = F.row_number().over(Window.partitionBy(*partition_by, "writer").orderBy(line)) == 1
+        shielded = F.concat(F.when(opens_file, _BYTE_ORDER_MARK).otherwise(""), F.col(line)).alias(line)
+        writer = dealt.repartitionById(n_writers, "writer").select(shielded, *partition_by).write
+        writer.mode("append").option("maxRecordsPerFile", 0).partitionBy(*partition_by).text(path)
     written = _reader_for(rows).text(path).select(*rows.columns)
     # Without a subfolder to find them in, Spark would take the partition columns for further text columns.
-    return written if not partition_by or written.inputFiles() else written.limit(0)
+    return written if counted.totals()["n_lines"] else written.limit(0)

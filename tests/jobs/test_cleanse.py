@@ -5,6 +5,7 @@ import pytest
 from sievehouse.errors import ReconciliationError
 from sievehouse.jobs import cleanse, typed_intake
 from sievehouse.operators.envelope import EnvelopePatterns
+from sievehouse.runtime.session import temporary_settings
 from sievehouse.sinks.files import write_lines
 from tests.awkward_tables import HEADER
 from tests.builders import line_table, subfolders, written_lines
@@ -40,6 +41,18 @@ def test_duplicates_are_counted_without_any_split_date(spark, landing, output):
     assert (result.n_duplicates, result.rows_per_date, result.by_date.count()) == (2, {}, 0)
 
 
+@pytest.mark.parametrize("records_per_file", [0, 1])
+def test_a_byte_order_mark_at_the_start_of_a_record_is_kept(spark, tmp_path, output, records_per_file):
+    marked = [f"\ufeff{SECOND_DAY}", f"\ufeff{SECOND_DAY}", f"\ufeff\ufeff{INCOMPLETE}"]
+    line_table(spark, {"f": [HEADER, *marked, SECOND_DAY, "end"]}).write.parquet(f"{tmp_path}/lines.parquet")
+    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(records_per_file)}):
+        result = cleanse.run_cleanse(spark, f"{tmp_path}/lines.parquet", str(output))
+
+    assert_rows(result.merged, [(line,) for line in (*marked, SECOND_DAY)])
+    assert_rows(result.by_date, [("20191002", marked[0]), ("20191002", SECOND_DAY), ("20191001", marked[2])])
+    assert result.n_duplicates == 1
+
+
 def test_the_job_fails_if_merged_records_go_missing(spark, landing, output, monkeypatch):
     monkeypatch.setattr(cleanse, "write_lines", lambda rows, path, **how: write_lines(rows.distinct(), path, **how))
     with pytest.raises(ReconciliationError, match="5 records were accepted, 3 merged"):
