@@ -38,10 +38,10 @@ def pairs_within_one_edit(
     )
 
     sole_members = spellings.where("n_rows = 1").selectExpr("spelling", "0 AS tile", "spelling AS id")
-    members = sole_members.union(
-        entries.join(shared, ["scope", "text"]).select("spelling", F.pmod(F.xxhash64("id"), F.col("n_tiles")), "id")
-    )
-    probes = matches.join(members.drop("tile"), "spelling").select(
+    tiled = Lookup(shared.select("scope", "text", "spelling", "n_rows", "n_tiles"), ["scope", "text"], weight="n_rows")
+    tile = F.pmod(F.xxhash64("id"), F.col("n_tiles"))
+    members = materialize(sole_members.union(tiled.join_to(entries, ["id"]).select("spelling", tile, "id")))
+    probes = Lookup(matches, ["spelling"]).join_to(members.drop("tile"), ["id"]).select(
         "id", "distance", "other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
     )
     pairs = probes.hint("rebalance").join(members.toDF("other", "tile", "other_id"), ["other", "tile"])

@@ -17,14 +17,15 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     """``node``, ``strength`` (the sum of its link weights) and ``score`` after exactly ``iterations`` steps.
 
     ``links`` has three columns: both ends and a positive weight. Scores start equal and always sum to 1.
-    If the measured size of the nodes allows, their scores are broadcast and a step shuffles nothing. Otherwise
+    If the measured size of the nodes allows, their scores are broadcast and a step shuffles no links. Otherwise
     a step is a join in which the nodes with very many links are salted.
     """
     stored = materialize(links)
     edges = stored.toDF("sender", "node", "weight").unionByName(stored.toDF("node", "sender", "weight"))
     strength = F.sum("weight").alias("strength")
     nodes = Lookup(edges.groupBy("node").agg(strength, F.count("*").alias("n_links")), ["node"])
-    n_nodes, n_edges = nodes.rows.agg(F.count("*"), F.zeroifnull(F.sum("n_links"))).first()
+    figures = F.count("*"), F.zeroifnull(F.sum("n_links")), F.zeroifnull(F.max("n_links"))
+    n_nodes, n_edges, most_links = nodes.rows.agg(*figures).first()
     even_share = 1 / max(n_nodes, 1)
 
     def iterate(send: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -39,7 +40,9 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     if nodes.fits_in_memory:
         n_tasks = max(n_edges // _EDGES_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
-        with persisted(edges.repartition(n_tasks, "node")) as by_receiver:
+        # A node's links stay in one task, which spares each step its shuffle, unless some node has too many.
+        spread_by = ["node"] if most_links <= _EDGES_PER_TASK else ["node", "sender"]
+        with persisted(edges.repartition(n_tasks, *spread_by)) as by_receiver:
             return iterate(lambda offers: by_receiver.join(F.broadcast(offers), "sender"))
     hubs = hot_keys(nodes.rows.select("node", "n_links"))
     return iterate(lambda offers: salted_join(edges, offers, ["sender"], ["node"], hubs))

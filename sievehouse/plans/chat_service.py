@@ -9,7 +9,7 @@ from sievehouse.operators.running import block_of, running_max, running_min, run
 from sievehouse.plans.chat_messages import AGENT, CUSTOMER, RECORD_KEY, is_from
 from sievehouse.runtime.scratch import materialize
 
-_MICROS_PER_CLOCK_BLOCK = 60 * MICROS_PER_SECOND
+_MICROS_PER_CLOCK_BLOCK = 3600 * MICROS_PER_SECOND
 _MICROS_PER_WAIT_BLOCK = MICROS_PER_SECOND
 
 

@@ -6,7 +6,7 @@ multiplied. The figures equal those of the row-by-row join, but a customer with
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.functions.casts import to_number
@@ -67,16 +67,24 @@ def age_kpis_of_rows(enriched: DataFrame) -> DataFrame:
     return _as_kpis(sum_ages(enriched, *KPI_KEYS))
 
 
+def _sequence_order() -> list[Column]:
+    return [F.desc("count_age"), F.col("statedesc"), F.col("profession")]
+
+
 def number_within_protocol(kpis: DataFrame) -> DataFrame:
     """Add ``seqno``, which numbers each protocol's rows by falling count, then state and profession."""
-    blocks = [-F.col("count_age"), F.col("statedesc")]
-    numbered = with_row_number(materialize(kpis), "seqno", ["protocol"], blocks, ["profession"])
+    # Large counts are rare and share a block. The three smallest are common, and each is split by state.
+    count = F.col("count_age")
+    blocks = [-F.floor(4 * F.log2(count)), F.when(count <= 3, F.col("statedesc"))]
+    numbered = with_row_number(materialize(kpis), "seqno", ["protocol"], blocks, _sequence_order())
     return numbered.select(F.col("seqno").cast("int"), *kpis.columns)
 
 
 def nth_oldest_professions(kpis: DataFrame, n: int) -> DataFrame:
     """Per state and protocol, the professions with the ``n``-th highest mean age, numbered within the protocol."""
-    return number_within_protocol(nth_highest(kpis, ["statedesc", "protocol"], "avg_age", n))
+    # About one row per state is left of each protocol, so a plain window will do.
+    seqno = F.row_number().over(Window.partitionBy("protocol").orderBy(*_sequence_order()))
+    return nth_highest(kpis, ["statedesc", "protocol"], "avg_age", n).select(seqno.alias("seqno"), *kpis.columns)
 
 
 def age_subtotals(star: Star) -> DataFrame:
