@@ -16,7 +16,7 @@ from sievehouse.operators.profiling import profile_columns
 from sievehouse.plans.curation import REQUIRED_FIELDS, TO_CURATED, derive_facts, is_complete
 from sievehouse.runtime.actions import Tally, run_together
 from sievehouse.schemas import CURATED_RECORD
-from sievehouse.sinks.catalog import overwrite_table
+from sievehouse.sinks.catalog import create_table_if_absent, overwrite_table
 from sievehouse.sinks.files import write_parquet
 from sievehouse.sinks.publication import Publication
 
@@ -31,8 +31,7 @@ def migrate_archive(
     An absent table is created in the curated layout. Nothing is written if one of its columns has no source.
     """
     spark = archive.sparkSession
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, source="parquet", schema=CURATED_RECORD)
+    create_table_if_absent(spark, table, CURATED_RECORD)
     migrated = overwrite_table(with_load_stamp(migration.apply(archive), load_time), table)
     n_source, n_target = run_together(spark, archive.count, migrated.count)
     if n_source != n_target:

@@ -13,10 +13,11 @@ from sievehouse.functions.fields import is_blank
 from sievehouse.functions.text import register_sanitize
 from sievehouse.operators.typed_lines import parse_lines, typed_records
 from sievehouse.plans.curation import curate, is_complete
-from sievehouse.plans.enrichment import Star, transformed_facts
+from sievehouse.plans.enrichment import CUSTOMER_COLUMNS, Dimensions, Star, transformed_curated, transformed_facts
 from sievehouse.plans.kpis import age_kpis_of_rows
 from sievehouse.runtime.actions import Tally, run_together
 from sievehouse.schemas import INSURANCE_RECORD
+from sievehouse.sinks.catalog import write_managed_table
 from sievehouse.sinks.database import DatabaseTable
 from sievehouse.sinks.files import write_parquet
 from sievehouse.sinks.publication import Publication
@@ -42,18 +43,21 @@ def run_curate(
 
     ``load_time`` defaults to the start of the run and is the same in all outputs.
     """
-    load_time = load_time or datetime.now(timezone.utc)
+    curated, counts = _write_curated(read_lines(spark, inputs, numbered=False), publication.managed_table, load_time)
+    return CurateResult(publication.copy_out(curated), **counts)
+
+
+def _write_curated(lines: DataFrame, table: str, load_time: datetime | None) -> tuple[DataFrame, dict[str, int]]:
     is_typed = F.col("reason").isNull()
     parsed = Tally(
-        parse_lines(read_lines(spark, inputs, numbered=False), INSURANCE_RECORD),
+        parse_lines(lines, INSURANCE_RECORD),
         n_malformed=~is_typed & ~is_blank(F.col("line_text")),
         n_typed=is_typed,
         n_complete=is_typed & is_complete(),
     )
-    curated = curate(typed_records(parsed.rows), load_time)
-    outputs = publication.replace_with(curated)
-    log.info("Published %s. Lines: %s.", curated.schema.simpleString(), parsed.totals())
-    return CurateResult(outputs, **parsed.totals())
+    curated = write_managed_table(curate(typed_records(parsed.rows), load_time), table)
+    log.info("Curated %s. Lines: %s.", curated.schema.simpleString(), parsed.totals())
+    return curated, parsed.totals()
 
 
 def run_enrich(
@@ -73,13 +77,16 @@ def run_enrich(
     lines, master_lines = (read_lines(spark, paths, numbered=False) for paths in (inputs, master_inputs))
     star = Star(lines, master_lines, load_time)
     transformed = write_parquet(transformed_facts(star), output, n_files=n_files)
+    _offer_to_sql(star, transformed)
+    return transformed
+
 
+def _offer_to_sql(star: Star, transformed: DataFrame) -> None:
     star.facts.createOrReplaceTempView("insurance_facts")
     star.customers.createOrReplaceTempView("master_customers")
     star.states.createOrReplaceTempView("master_states")
     transformed.createOrReplaceTempView("transformed_facts")
-    register_sanitize(spark)
-    return transformed
+    register_sanitize(transformed.sparkSession)
 
 
 def run_kpis(
@@ -94,18 +101,28 @@ def run_kpis(
 ) -> DataFrame:
     """Run all three stages and return the KPI rows that this run appended, as read back from the database.
 
-    The enriched rows go to ``transformed`` in the publication's folder. The database is written last, so a
-    run that fails earlier leaves nothing there. Its rows carry the run's start in microseconds as ``run_id``.
+    The lines are read and parsed once: the enriched rows are made from the curated table, and go to ``transformed``
+    in the publication's folder. The database is written last, so a run that fails earlier leaves nothing there.
+    Its rows carry the run's start in microseconds as ``run_id``.
     """
     run_id = time.time_ns() // 1000
     load_time = load_time or datetime.now(timezone.utc)
-    _, transformed = run_together(
+    lines, master_lines = (read_lines(spark, paths, numbered=False) for paths in (inputs, master_inputs))
+
+    def read_master() -> tuple[Star, Dimensions]:
+        star = Star(lines, master_lines, load_time)
+        return star, star.dimensions(*CUSTOMER_COLUMNS)
+
+    (curated, _), (star, dimensions) = run_together(
+        spark, lambda: _write_curated(lines, publication.managed_table, load_time), read_master
+    )
+    folder = f"{publication.folder}/transformed"
+    transformed, _ = run_together(
         spark,
-        lambda: run_curate(spark, inputs, publication, load_time),
-        lambda: run_enrich(
-            spark, inputs, master_inputs, f"{publication.folder}/transformed", n_files=n_files, load_time=load_time
-        ),
+        lambda: write_parquet(transformed_curated(curated, dimensions), folder, n_files=n_files),
+        lambda: publication.copy_out(curated),
     )
+    _offer_to_sql(star, transformed)
     appended = database.append_run(age_kpis_of_rows(transformed), run_id)
     log.info("Appended run %d to %s.", run_id, database.name)
     return appended

@@ -60,10 +60,14 @@ def derive_facts(records: DataFrame, load_time: datetime | None = None, *, keep:
     The result has ``FACT_COLUMNS`` and those in ``keep``. ``mth`` is the day of the month: existing reports
     depend on that name and that value.
     """
+    return with_derived_columns(complete_records(records, load_time)).select(*FACT_COLUMNS, *keep)
+
+
+def with_derived_columns(migrated: DataFrame) -> DataFrame:
     derived = {
         "yr": F.year("businessdate"),
         "mth": F.dayofmonth("businessdate"),
         "cleannetworkname": sanitize(F.col("networkname")),
         "protocol": url_protocol(F.col("networkurl")),
     }
-    return complete_records(records, load_time).withColumns(derived).select(*FACT_COLUMNS, *keep)
+    return migrated.withColumns(derived)

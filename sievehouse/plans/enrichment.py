@@ -1,5 +1,7 @@
 """Joining insurance facts with their customers and states, and auditing what those joins lose or multiply."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 
 from sievehouse.operators.joins import Lookup
 from sievehouse.plans import master
-from sievehouse.plans.curation import FACT_COLUMNS, derive_facts
+from sievehouse.plans.curation import FACT_COLUMNS, derive_facts, with_derived_columns
 from sievehouse.plans.deliveries import insurance_records
 from sievehouse.runtime.actions import run_together
 from sievehouse.schemas import LINE_KEY
 
+CUSTOMER_COLUMNS = ("custid", "age", "profession")
 TRANSFORMED_COLUMNS = (
     "custid",
     "businessdate",
@@ -26,6 +29,23 @@ TRANSFORMED_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class Dimensions:
+    """The states and customers, stored and measured for joining."""
+
+    states: Lookup
+    customers: Lookup
+
+    def join_to(self, facts: DataFrame, sample: Callable[[float], DataFrame]) -> DataFrame:
+        """Every combination of a fact, its state and its customer. Repeated master keys multiply rows.
+
+        Facts are shuffled only for a dimension that is too large to broadcast, and are then salted by the line
+        that they came from, which spreads even exact copies.
+        """
+        with_states = self.states.narrowed_to(facts).join_to(facts, LINE_KEY, sample=sample)
+        return self.customers.join_to(with_states, LINE_KEY, sample=sample)
+
+
 class Star:
     """The ``facts`` of insurance lines, and their dimensions from the master lines: ``customers`` and ``states``."""
 
@@ -37,19 +57,17 @@ class Star:
         self._lines = lines
 
     def enrich(self, *customer_columns: Column | str) -> DataFrame:
-        """Every combination of a fact, its state and its customer. Repeated master keys multiply rows.
+        """The facts joined with their states and with those columns of their customers."""
+        return self.dimensions(*customer_columns).join_to(self.facts, self._sample_facts)
 
-        Facts are shuffled only for a dimension that is too large to broadcast, and are then salted by the line
-        that they came from, which spreads even exact copies.
-        """
+    def dimensions(self, *customer_columns: Column | str) -> Dimensions:
         customer_rows = self.customers.where(F.col("custnum").isNotNull()).select("custnum", *customer_columns)
-        states, customers = run_together(
+        lookups = run_together(
             self.facts.sparkSession,
-            lambda: Lookup(self.states.withColumn("stcd", F.col("stated")), ["stcd"]).narrowed_to(self.facts),
+            lambda: Lookup(self.states.withColumn("stcd", F.col("stated")), ["stcd"]),
             lambda: Lookup(customer_rows, ["custnum"]),
         )
-        with_states = states.join_to(self.facts, LINE_KEY, sample=self._sample_facts)
-        return customers.join_to(with_states, LINE_KEY, sample=self._sample_facts)
+        return Dimensions(*lookups)
 
     def _sample_facts(self, fraction: float) -> DataFrame:
         """Drawn before parsing, so that only the sampled lines are parsed."""
@@ -58,7 +76,13 @@ class Star:
 
 def transformed_facts(star: Star) -> DataFrame:
     """The enriched facts in the narrow layout that the KPIs are made from."""
-    return star.enrich("custid", "age", "profession").select(*TRANSFORMED_COLUMNS)
+    return star.enrich(*CUSTOMER_COLUMNS).select(*TRANSFORMED_COLUMNS)
+
+
+def transformed_curated(curated: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The :func:`transformed_facts` of a stored table of curated records, which spares parsing the lines again."""
+    located = curated.selectExpr("*", "_metadata.file_path", "_metadata.row_index AS line_no")
+    return dimensions.join_to(with_derived_columns(located), curated.sample).select(*TRANSFORMED_COLUMNS)
 
 
 def wide_facts(star: Star) -> DataFrame:

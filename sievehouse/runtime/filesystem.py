@@ -1,5 +1,8 @@
 """The few file system calls that DataFrames don't offer, for any storage that Spark can reach."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,25 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
 def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
     """The ascending numbers N for which ``parent`` has a subfolder ``name=N``."""
     filesystem, location = locate(spark, parent)
-    children = filesystem.listStatus(location) if filesystem.exists(location) else []
-    parts = (child.getPath().getName().partition("=") for child in children)
-    return sorted(int(number) for label, _, number in parts if label == name)
+    if not filesystem.exists(location):
+        return []
+    children = filesystem.listStatus(location)
+    # The listing comes over as one text, because a call into the JVM for each child is slow.
+    apache = spark.sparkContext._jvm.org.apache
+    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(children))
+    return sorted(map(int, re.findall(rf"/{name}=(-?[0-9]+)(?:,|}}$)", listing)))
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a file of a few lines, or None if it is absent."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(text.encode())

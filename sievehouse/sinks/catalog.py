@@ -1,18 +1,42 @@
 """Catalog tables. Every writer replaces the table's rows and returns them as read back."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from sievehouse.operators.migration import conform
+from sievehouse.runtime.filesystem import exists, write_small_file
 from sievehouse.sinks.files import lossless_csv_options
 
 
 def write_managed_table(rows: DataFrame, table: str) -> DataFrame:
-    """Replace a Parquet table, layout included, whose files the catalog owns."""
-    rows.write.format("parquet").mode("overwrite").saveAsTable(table)
+    """Replace a Parquet table, layout included, whose files lie in its database's folder."""
+    writer = rows.write.format("parquet").mode("overwrite")
+    writer.saveAsTable(table, **_claim_folder(rows.sparkSession, table))
     return rows.sparkSession.table(table)
 
 
+def create_table_if_absent(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Make sure that the catalog has a Parquet table of that name."""
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, source="parquet", schema=schema, **_claim_folder(spark, table))
+
+
+def _claim_folder(spark: SparkSession, table: str) -> dict[str, str]:
+    """The options under which a table can be created at its usual place.
+
+    Spark's default catalog forgets its tables with the session, and then refuses to create one over the files that
+    are left. So a marker beside the folder records that it is this library's, and only such a folder is adopted.
+    """
+    database, _, name = table.replace("`", "").lower().rpartition(".")
+    parent = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder, marker = f"{parent}/{name}", f"{parent}/_{name}.sievehouse"
+    is_managed = spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED"
+    if is_managed or not exists(spark, folder):
+        write_small_file(spark, marker, "")
+        return {}
+    return {"path": folder} if exists(spark, marker) else {}
+
+
 def write_external_table(rows: DataFrame, table: str, location: str, *, delimiter: str = ",") -> DataFrame:
     """Replace the rows of a delimited table, which is first created at ``location`` if it is absent."""
     catalog = rows.sparkSession.catalog

@@ -49,10 +49,16 @@ class JdbcTable(DatabaseTable):
         return spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
 
 
+@dataclass(frozen=True)
 class CatalogTable(DatabaseTable):
-    """A Parquet table in a database of Spark's own catalog."""
+    """A Parquet table of Spark's own catalog. Its rows stay at ``location`` even if the catalog forgets it."""
+
+    location: str
 
     def append(self, rows: DataFrame) -> None:
+        catalog = rows.sparkSession.catalog
+        if not catalog.tableExists(self.name):
+            catalog.createTable(self.name, path=self.location, source="parquet", schema=rows.schema)
         rows.write.format("parquet").mode("append").saveAsTable(self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:

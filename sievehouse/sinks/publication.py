@@ -22,9 +22,12 @@ class Publication:
 
         ``rows`` is computed once, into the managed table; the other three are copied from there.
         """
-        managed = write_managed_table(rows, self.managed_table)
+        return self.copy_out(write_managed_table(rows, self.managed_table))
+
+    def copy_out(self, managed: DataFrame) -> dict[str, DataFrame]:
+        """Overwrite the other three targets with the rows of the managed table, and return all four."""
         json, csv, external = run_together(
-            rows.sparkSession,
+            managed.sparkSession,
             lambda: write_json(managed, f"{self.folder}/json"),
             lambda: write_csv(managed, f"{self.folder}/csv", delimiter="~"),
             lambda: write_external_table(managed, self.external_table, f"{self.folder}/external"),

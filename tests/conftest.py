@@ -15,23 +15,23 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("tables")
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "2g",
+    # The tests run thousands of tiny jobs, for which starting quickly matters more than peak speed.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.buffer.pageSize": "1m",
+    "spark.log.level": "ERROR",
+    # A zone with daylight saving, to show that no result depends on the session's zone.
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    home = tmp_path_factory.mktemp("spark")
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "2g",
-        # The tests run thousands of tiny jobs, for which starting quickly matters more than peak speed.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.buffer.pageSize": "1m",
-        "spark.log.level": "ERROR",
-        "spark.sql.warehouse.dir": str(home / "warehouse"),
-        # A zone with daylight saving, to show that no result depends on the session's zone.
-        "spark.sql.session.timeZone": "America/New_York",
-    }
+    settings = {**SESSION_SETTINGS, "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
     session = build_session("sievehouse-tests", master="local[*]", settings=settings)
     yield session
     session.stop()
@@ -53,6 +53,8 @@ def fixed_partitions(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
