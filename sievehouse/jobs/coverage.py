@@ -1,11 +1,14 @@
 """The current-coverage table: the latest record for each issuer, state and customer."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sievehouse.plans.coverage import COVERAGE_KEY, is_mergeable, latest_coverage, merge_coverage
 from sievehouse.runtime.actions import run_together
+from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import INSURANCE_RECORD
 from sievehouse.sinks.batch_table import BatchTable
 from sievehouse.sinks.keyed_table import KeyedTable
@@ -16,27 +19,37 @@ class CurrentCoverage:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        schema = StructType(list(INSURANCE_RECORD)).add("outcome", "string")
+        schema = StructType(list(INSURANCE_RECORD)).add("outcome", "string").add("merge_no", "long")
         self.current = KeyedTable(spark, f"{path}/current", schema, COVERAGE_KEY)
         self.quarantine = BatchTable(spark, f"{path}/quarantine", INSURANCE_RECORD)
 
     def build_from(self, archive: DataFrame) -> None:
         """Start the table over from the archive."""
-        self._store(latest_coverage(archive).withColumn("outcome", F.lit("kept")), archive)
+        latest = latest_coverage(archive).withColumns({"outcome": F.lit(None), "merge_no": F.lit(None)})
+        self._store(lambda: self.current.replace(latest), archive)
 
     def merge(self, delivered: DataFrame) -> DataFrame:
         """Merge typed records, which have their ``file_path`` and ``line_no``, and return the whole table.
 
-        A record never replaces a newer one, so merging the same records again changes only ``outcome``.
+        Only the delivered keys are written. A record never replaces a newer one, so merging the same records
+        again changes only ``outcome``.
         """
-        incoming = latest_coverage(delivered, "file_path", "line_no")
-        self._store(merge_coverage(self.current.read(), incoming), delivered)
-        return self.current.read()
+        merge_no = self.current.last_batch_id() + 1
+
+        def upsert() -> None:
+            incoming = materialize(latest_coverage(delivered, "file_path", "line_no"))
+            merged = merge_coverage(self.current.read(matching=incoming.select(*COVERAGE_KEY)), incoming)
+            self.current.upsert(merged.withColumn("merge_no", F.lit(merge_no)), merge_no)
+
+        self._store(upsert, delivered)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The table, with the ``outcome`` of the last merge: 'kept' for the keys that it didn't touch."""
+        was_touched = F.col("merge_no") == self.current.last_batch_id()
+        outcome = F.when(was_touched, F.col("outcome")).otherwise("kept")
+        return self.current.read().withColumn("outcome", outcome).drop("merge_no")
 
-    def _store(self, table: DataFrame, source: DataFrame) -> None:
+    def _store(self, write_table: Callable[[], None], source: DataFrame) -> None:
         batch_id = len(self.quarantine.batch_ids())
-        run_together(
-            self.spark,
-            lambda: self.current.replace(table),
-            lambda: self.quarantine.append(source.where(~is_mergeable()), batch_id),
-        )
+        run_together(self.spark, write_table, lambda: self.quarantine.append(source.where(~is_mergeable()), batch_id))

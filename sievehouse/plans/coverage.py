@@ -32,21 +32,20 @@ def latest_coverage(records: DataFrame, *tie_breakers: str) -> DataFrame:
 
 
 def merge_coverage(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The winning record per key and the ``outcome``. An incoming record wins unless it is older."""
+    """The winning record per incoming key and the ``outcome``. An incoming record wins unless it is older."""
 
     def side(records: DataFrame, name: str) -> DataFrame:
         return records.select(*COVERAGE_KEY, F.struct("businessdate", *_COVERAGE_VALUES).alias(name))
 
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("incoming").isNull(), "kept")
         .when(F.col("incoming.businessdate") >= F.col("stored.businessdate"), "updated")
         .otherwise("stale")
     )
     winner = F.when(outcome.isin("inserted", "updated"), F.col("incoming")).otherwise(F.col("stored"))
     return (
         side(stored, "stored")
-        .join(side(incoming, "incoming"), list(COVERAGE_KEY), "full")
+        .join(side(incoming, "incoming"), list(COVERAGE_KEY), "right")
         .withColumns({"outcome": outcome, "winner": winner})
         .select(*(name if name in COVERAGE_KEY else f"winner.{name}" for name in INSURANCE_FIELDS), "outcome")
     )

@@ -1,6 +1,6 @@
 """A growing Parquet table to which a batch can safely be appended twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,12 +40,18 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The stored rows with their ``batch_id``. A batch that builds on earlier ones passes its id as ``before``."""
-        return self.read_batches(self.batch_ids(before))
+        batch_ids = self.batch_ids(before)
+        if len(batch_ids) < 2:
+            return self.read_batches(batch_ids)
+        return self._reader().parquet(self.path).where(F.col("batch_id") <= batch_ids[-1])
 
     def read_batches(self, batch_ids: list[int]) -> DataFrame:
         """The rows of the given complete batches, with their ``batch_id``."""
-        schema = StructType(list(self.schema)).add("batch_id", "long")
         if not batch_ids:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder_of, batch_ids))
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self.spark.range(1).select(*nulls, F.col("id").alias("batch_id")).limit(0)
+        return self._reader().parquet(*map(self.folder_of, batch_ids))
+
+    def _reader(self) -> DataFrameReader:
+        schema = StructType(list(self.schema)).add("batch_id", "long")
+        return self.spark.read.schema(schema).option("basePath", self.path)

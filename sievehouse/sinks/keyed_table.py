@@ -1,6 +1,12 @@
 """A Parquet table with one row per key that takes upserts and deletes."""
 
+import json
+import math
+import uuid
 from collections.abc import Sequence
+from contextlib import suppress
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,52 +15,78 @@ from pyspark.sql.types import StructType
 from sievehouse.errors import StaleVersionError
 from sievehouse.operators.migration import conform
 from sievehouse.operators.ranking import top_per_group
-from sievehouse.runtime.filesystem import numbered_folders, stored_bytes
-from sievehouse.sinks.batch_table import BatchTable
+from sievehouse.runtime.filesystem import locate, read_small_file, stored_bytes, write_small_file
 
 DELETED = "deleted"
 NO_BATCH = -1
+BUCKET_BYTES = 128 * 1024 * 1024
+
+
+class _Folder(NamedTuple):
+    name: str
+    n_bytes: int
+    n_buckets: int
+
+
+class _Manifest(NamedTuple):
+    """The folders of the table, oldest first, after and before its newest batch."""
+
+    version: int
+    batch_id: int
+    folders: list[_Folder]
+    folders_before: list[_Folder]
 
 
 class KeyedTable:
-    """An upsert appends only the changed rows, and readers take the newest row of each key.
+    """An upsert writes only the changed rows to a new folder, and readers take the newest row of each key.
+
+    A small manifest names the folders in use, so a batch never lists any. Beyond ``max_folders`` the newest are
+    merged, and an older one joins them only once they rival it in size. With ``bucket_bytes``, a folder larger
+    than that is split by a hash of the first key, so that looking up some keys reads only their buckets.
 
-    Every ``compact_every`` batches, if the changes have outgrown the rows that they change, the current rows
-    start a new folder ``generation=N``. Rewriting thus costs no more than the upserts did. Generations before
-    the last two are no longer needed and may be expired. Null is a key value like any other. There must be
-    only one writer at a time.
+    Folders that this object wrote are removed when no manifest names them; those of earlier runs are left for
+    housekeeping. Null is a key value like any other. There must be only one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        max_folders: int = 16,
+        bucket_bytes: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.compact_every = compact_every
-        self._change_schema = StructType(list(self.schema)).add(DELETED, "boolean")
+        self.max_folders = max_folders
+        self.bucket_bytes = bucket_bytes
+        self._change_schema = StructType(list(self.schema)).add(DELETED, "boolean").add("version", "long")
+        self._written: set[str] = set()
 
     def last_batch_id(self) -> int:
         """The id of the newest stored batch, or ``NO_BATCH``."""
-        return max(self._newest_generation()[1], default=NO_BATCH)
+        return self._manifest().batch_id
 
     def read(
         self, before: int | None = None, *, matching: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a batch.
+        """The current rows, or the rows as they were ``before`` the newest batch or a later one.
 
-        Two arguments narrow the scan before anything is shuffled. ``matching`` holds values of some key
-        columns. ``where`` must be a condition that stays true for a key once it has become true.
+        Two arguments narrow the scan before anything is shuffled. ``matching`` holds values of the first and any
+        further key columns. ``where`` must be a condition that stays true for a key once it has become true.
         """
-        generation, batch_ids = self._newest_generation(before)
-        changes = self._generation(generation).read_batches(batch_ids)
+        manifest = self._manifest()
+        folders = manifest.folders if before is None else self._folders_before(manifest, before)
+        changes = self._scan(folders, matching)
         if where is not None:
             changes = changes.where(where)
         if matching is not None:
             wanted = matching.select(F.struct(*matching.columns).alias("wanted_key"))
             changes = changes.join(wanted, F.struct(*matching.columns) == F.col("wanted_key"), "left_semi")
-        if len(batch_ids) > 1:
+        if len(folders) > 1:
             changes = self._newest_per_key(changes)
         return changes.where(~F.col(DELETED)).select(*self.schema.names)
 
@@ -63,19 +95,9 @@ class KeyedTable:
 
         The newest batch may be written again, with the same effect as once.
         """
-        generation, batch_ids = self._newest_generation()
-        if batch_id < max(batch_ids, default=NO_BATCH):
-            raise StaleVersionError(f"{self.path} already holds batches after {batch_id}.")
-        if batch_id in batch_ids:
-            generation, batch_ids = self._newest_generation(before=batch_id)
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        if self._is_due_for_compaction(self._generation(generation), batch_ids):
-            newest = conform(rows, self._change_schema).withColumn("batch_id", F.lit(batch_id))
-            changes = newest.unionByName(self._generation(generation).read_batches(batch_ids))
-            rows = self._newest_per_key(changes).where(~F.col(DELETED))
-            generation += 1
-        self._generation(generation).append(rows, batch_id)
+        manifest = self._manifest()
+        earlier = self._folders_before(manifest, batch_id)
+        self._commit(manifest, batch_id, self._with_changes(earlier, rows, manifest.version + 1), earlier)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add the sums of ``increments`` to the stored figures of their keys."""
@@ -91,24 +113,75 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
-        generation, batch_ids = self._newest_generation()
-        kept = rows.withColumn(DELETED, F.lit(False))
-        self._generation(generation + 1).append(kept, max(batch_ids, default=NO_BATCH))
-
-    def _generation(self, number: int) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/generation={number}", self._change_schema)
-
-    def _newest_generation(self, before: int | None = None) -> tuple[int, list[int]]:
-        for number in reversed(numbered_folders(self.spark, self.path, "generation")):
-            if batch_ids := self._generation(number).batch_ids(before):
-                return number, batch_ids
-        return 0, []
+        manifest = self._manifest()
+        folders = self._with_changes([], rows, manifest.version + 1)
+        self._commit(manifest, manifest.batch_id, folders, manifest.folders_before)
+
+    def _manifest(self) -> _Manifest:
+        """Two files take turns, so that one is whole even if a crash has cut off the other."""
+        found = [_Manifest(0, NO_BATCH, [], [])]
+        for slot in (0, 1):
+            with suppress(json.JSONDecodeError):
+                version, batch_id, *lists = json.loads(read_small_file(self.spark, self._manifest_path(slot)) or "")
+                found.append(_Manifest(version, batch_id, *([_Folder(*entry) for entry in part] for part in lists)))
+        return max(found)
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifest_{version % 2}.json"
+
+    def _commit(self, old: _Manifest, batch_id: int, folders: list[_Folder], folders_before: list[_Folder]) -> None:
+        new = _Manifest(old.version + 1, batch_id, folders, folders_before)
+        write_small_file(self.spark, self._manifest_path(new.version), json.dumps(new))
+        in_use = {folder.name for folder in (*folders, *old.folders, *old.folders_before)}
+        for name in self._written - in_use:
+            filesystem, location = locate(self.spark, f"{self.path}/{name}")
+            filesystem.delete(location, True)
+        self._written &= in_use
+
+    def _folders_before(self, manifest: _Manifest, batch_id: int) -> list[_Folder]:
+        if batch_id < manifest.batch_id:
+            raise StaleVersionError(f"{self.path} already holds batches after {batch_id}.")
+        return manifest.folders_before if batch_id == manifest.batch_id else manifest.folders
 
-    def _is_due_for_compaction(self, generation: BatchTable, batch_ids: list[int]) -> bool:
-        if not batch_ids or len(batch_ids) % self.compact_every:
-            return False
-        first_batch = stored_bytes(self.spark, generation.folder_of(batch_ids[0]))
-        return stored_bytes(self.spark, generation.path) >= 2 * first_batch
+    def _with_changes(self, folders: list[_Folder], rows: DataFrame, version: int) -> list[_Folder]:
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        kept, merging = list(folders), [self._write(rows.withColumn("version", F.lit(version)), n_buckets=1)]
+        if len(kept) >= self.max_folders:
+            merging.append(kept.pop())
+            while kept and kept[-1].n_bytes <= 2 * sum(folder.n_bytes for folder in merging):
+                merging.append(kept.pop())
+
+        n_filled = sum(folder.n_bytes for folder in merging) / (self.bucket_bytes or math.inf)
+        n_buckets = 2 ** math.ceil(math.log2(max(n_filled, 1)))
+        if len(merging) == n_buckets == 1:
+            return [*kept, *merging]
+        newest = self._newest_per_key(self._scan(merging))
+        return [*kept, self._write(newest if kept else newest.where(~F.col(DELETED)), n_buckets)]
+
+    def _write(self, changes: DataFrame, n_buckets: int) -> _Folder:
+        name, changes = f"changes-{uuid.uuid4().hex}", conform(changes, self._change_schema)
+        if n_buckets > 1:
+            changes = changes.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        changes.write.parquet(f"{self.path}/{name}", "errorifexists", ["bucket"] if n_buckets > 1 else None)
+        self._written.add(name)
+        return _Folder(name, stored_bytes(self.spark, f"{self.path}/{name}"), n_buckets)
+
+    def _scan(self, folders: list[_Folder], matching: DataFrame | None = None) -> DataFrame:
+        whole = [f"{self.path}/{folder.name}" for folder in folders if folder.n_buckets == 1]
+        parts = [self.spark.read.schema(self._change_schema).parquet(*whole)]
+        for name, _, n_buckets in (folder for folder in folders if folder.n_buckets > 1):
+            reader = self.spark.read.schema(StructType(list(self._change_schema)).add("bucket", "long"))
+            part = reader.parquet(f"{self.path}/{name}")
+            if matching is not None:
+                touched = matching.select(F.collect_set(self._bucket(n_buckets))).first()[0]
+                part = part.where(F.col("bucket").isin(touched))
+            parts.append(part.drop("bucket"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        first_key = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(first_key.name).cast(first_key.dataType)), F.lit(n_buckets))
 
     def _newest_per_key(self, changes: DataFrame) -> DataFrame:
-        return top_per_group(changes, self.keys, [F.desc("batch_id")], 1)
+        return top_per_group(changes, self.keys, [F.desc("version")], 1)

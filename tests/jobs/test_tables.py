@@ -15,6 +15,7 @@ from sievehouse.runtime.scratch import scratch_database
 from sievehouse.sources.tables import read_table
 from tests.builders import line_table, subfolders
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.jobs.conftest import THIRD_DAY
 
 
 @pytest.fixture
@@ -52,6 +53,16 @@ def test_merging_the_same_deliveries_again_changes_no_record(spark, awkward_dir,
     assert_rows(coverage.merge(delivered).drop("outcome"), once)
 
 
+def test_a_small_merge_writes_only_its_keys(spark, archive, output):
+    coverage = CurrentCoverage(spark, str(output))
+    coverage.build_from(archive)
+    (built,) = subfolders(output / "current")
+    merged = coverage.merge(insurance_records(line_table(spark, {"f": [f"987{THIRD_DAY}"]})))
+    (changes,) = set(subfolders(output / "current")) - {built}
+    assert spark.read.parquet(f"{output}/current/{changes}").count() == 1
+    assert_rows(merged.where("outcome != 'kept'").select("issuerid", "outcome"), [(98733, "inserted")])
+
+
 def test_a_migration_ignores_order_and_case_of_columns_and_replaces_the_rows(spark, awkward_dir, archive):
     table = f"{scratch_database(spark)}.curated"
     migrate_archive(archive, table)

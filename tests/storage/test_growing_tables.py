@@ -1,14 +1,22 @@
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrame
 
 from sievehouse.errors import StaleVersionError
+from sievehouse.runtime.filesystem import write_small_file
 from sievehouse.sinks.batch_table import BatchTable
 from sievehouse.sinks.keyed_table import KeyedTable
-from tests.builders import frame, subfolders
+from tests.builders import frame, physical_plan, subfolders
 from tests.comparison import assert_rows
 
 _SCHEMA = "key string, n bigint"
 
 
+def _folders_read(rows: DataFrame) -> set[str]:
+    return {Path(file).parent.name for file in rows.inputFiles()}
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: frame(spark, values, _SCHEMA).coalesce(1)
@@ -16,7 +24,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), _SCHEMA, ["key"], compact_every=3)
+    return KeyedTable(spark, str(tmp_path), _SCHEMA, ["key"], max_folders=3)
 
 
 def test_a_replayed_batch_is_stored_once_and_an_unfinished_one_is_not_read(spark, tmp_path, rows):
@@ -37,20 +45,47 @@ def test_upserts_insert_replace_and_delete_by_key(spark, table, rows):
     assert_rows(table.read(matching=frame(spark, [("b",), (None,), (None,)], "key string")), [(None, 2)])
 
 
-def test_replays_change_nothing_before_during_and_after_a_compaction(tmp_path, table, rows):
+def test_replays_change_nothing_before_during_and_after_a_merge(table, rows):
     for batch_id in range(5):
         for _ in range(2):
             table.add(rows(("all", 1), (f"only {batch_id}", 1)), batch_id)
-    assert subfolders(tmp_path) == ["generation=0", "generation=1"]
+    assert len(_folders_read(table.read())) <= 3
     assert_rows(table.read(), [("all", 5), *((f"only {batch_id}", 1) for batch_id in range(5))])
 
 
-def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, table, rows):
+def test_many_small_changes_neither_pile_up_folders_nor_rewrite_a_large_table(spark, tmp_path, table, rows):
     table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"), 0)
-    for batch_id in range(1, 5):
+    (large,) = subfolders(tmp_path)
+    for batch_id in range(1, 16):
         table.upsert(rows(("7", -batch_id)), batch_id)
-    assert subfolders(tmp_path) == ["generation=0"]
-    assert_rows(table.read().where("key IN ('7', '8')"), [("7", -4), ("8", 8)])
+        assert len(subfolders(tmp_path)) <= 6
+    assert large in _folders_read(table.read()) and len(_folders_read(table.read())) <= 3
+    assert_rows(table.read().where("key IN ('7', '8')"), [("7", -15), ("8", 8)])
+
+
+def test_a_deletion_survives_merges_that_leave_the_deleted_row_in_place(spark, table, rows):
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"), 0)
+    table.upsert(frame(spark, [("7", None, True)], f"{_SCHEMA}, deleted boolean"), 1)
+    for batch_id in range(2, 5):
+        table.upsert(rows(("8", -batch_id)), batch_id)
+    assert_rows(table.read().where("key IN ('7', '8')"), [("8", -4)])
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), _SCHEMA, ["key"], bucket_bytes=20_000)
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"), 0)
+    table.upsert(rows(("8", -8)), 1)
+    assert_rows(table.read(matching=rows(("7", 0), ("8", 0), (None, 0)).select("key")), [("7", 7), ("8", -8)])
+    assert len(_folders_read(table.read())) > 8
+    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(table.read(matching=rows(("7", 0)).select("key")))
+
+
+def test_a_cut_off_manifest_leaves_the_batch_before_it(tmp_path, table, rows):
+    for batch_id in range(4):
+        table.upsert(rows(("a", batch_id)), batch_id)
+    write_small_file(table.spark, f"{tmp_path}/_manifest_0.json", "[4, 3, [[")
+    assert table.last_batch_id() == 2
+    assert_rows(table.read(), [("a", 2)])
 
 
 def test_replacing_removes_the_keys_that_are_not_given(table, rows):
