@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.operators.joins import Lookup
+from sievehouse.operators.ranking import top_per_group
 from sievehouse.runtime.actions import Tally
 
 
@@ -84,6 +85,19 @@ def mark_by_position(lines: DataFrame, envelopes: Lookup | None = None) -> DataF
     return _compare_with_envelopes(suspects, envelopes).unionByName(unmarked)
 
 
+def mark_with_footer_length(lines: DataFrame, n_footer_lines: int) -> DataFrame:
+    """:func:`mark_by_position` for files whose footer has any number of lines, or none."""
+    if n_footer_lines == 1:
+        return mark_by_position(lines)
+    files, is_header = file_lookup(summarize_files(lines)), F.col("line_text") == F.col("first_text")
+    others = with_file_columns(lines, files).where(~is_header).select("file_path", "line_no")
+    last_lines = top_per_group(others, ["file_path"], [F.desc("line_no")], n_footer_lines)
+    footers = last_lines.groupBy("file_path").agg(F.min("line_no").alias("footer_start"))
+    is_footer = F.coalesce(~is_header & (F.col("line_no") >= F.col("footer_start")), F.lit(False))
+    marked = with_file_columns(lines, file_lookup(files.rows.join(footers, "file_path", "left")))
+    return marked.select(*lines.columns, is_header.alias("is_header"), is_footer.alias("is_footer"))
+
+
 def _end_texts(envelopes: Lookup) -> Lookup:
     both_ends = F.array(F.xxhash64("first_text"), F.xxhash64("last_text"))
     return Lookup(envelopes.rows.select(F.explode(both_ends).alias("text_hash")).distinct(), ["text_hash"])
@@ -124,22 +138,28 @@ def check_envelopes(lines: DataFrame, patterns: EnvelopePatterns) -> DataFrame:
 
 def check_control_totals(lines: DataFrame, patterns: EnvelopePatterns) -> DataFrame:
     """Per file, the number of lines that its footers declare against the number that arrived."""
-    line, declared, received = F.col("line_text"), F.col("declared_lines"), F.col("data_lines")
+    figures = mark_by_position(lines).groupBy("file_path").agg(*control_figures(patterns))
+    return figures.withColumn("verdict", control_verdict())
+
+
+def control_figures(patterns: EnvelopePatterns) -> list[Column]:
+    """Aggregates over a file's marked lines: ``n_footers``, ``declared_lines`` and ``data_lines``."""
+    line = F.col("line_text")
     is_footer = patterns.matches_footer(line)
     control_total = F.when(is_footer, F.regexp_extract(line, patterns.footer, 1).try_cast("bigint"))
-    verdict = (
+    return [
+        F.count_if(is_footer).alias("n_footers"),
+        F.sum(control_total).alias("declared_lines"),
+        F.count_if(~is_footer & ~F.col("is_header")).alias("data_lines"),
+    ]
+
+
+def control_verdict() -> Column:
+    """What a file's :func:`control_figures` say."""
+    declared, received = F.col("declared_lines"), F.col("data_lines")
+    return (
         F.when(declared.isNull(), "no_footer")
         .when(received == declared, "match")
         .when(received < declared, "short")
         .otherwise("over")
     )
-    return (
-        mark_by_position(lines)
-        .groupBy("file_path")
-        .agg(
-            F.count_if(is_footer).alias("n_footers"),
-            F.sum(control_total).alias("declared_lines"),
-            F.count_if(~is_footer & ~F.col("is_header")).alias("data_lines"),
-        )
-        .withColumn("verdict", verdict)
-    )

@@ -1,12 +1,15 @@
 """The master files, in which customer records and state records are mixed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.functions.casts import to_integer
 from sievehouse.functions.fields import empty_to_null, is_blank, split_up_to_last_value
 from sievehouse.operators.columns import evaluate_once
+from sievehouse.operators.components import connected_components
+from sievehouse.operators.joins import with_group_figures
 from sievehouse.operators.near_duplicates import pairs_within_one_edit
+from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import CUSTOMER_FIELDS, STATE_FIELDS
 
 CUSTOMER, STATE, NEITHER = "customer", "state", "neither"
@@ -91,8 +94,55 @@ def current_customers(customer_rows: DataFrame, known: DataFrame | None = None)
     )
 
 
+def current_states(master: DataFrame) -> DataFrame:
+    """Each state code of a split master, with the name on its last line in the last file."""
+    rows = master.where((F.col("kind") == STATE) & F.col("stated").isNotNull())
+    return rows.groupBy("stated").agg(F.max_by("statedesc", F.struct("file_path", "line_no")).alias("statedesc"))
+
+
+def correction_history(customer_rows: DataFrame) -> DataFrame:
+    """A row for each field in which a customer's last line in a file differs from that in the file before."""
+    last_line = F.max(F.struct("line_no", "file_path", *CUSTOMER_DETAILS)).alias("new")
+    versions = customer_rows.where(F.col("custnum").isNotNull()).groupBy("custnum", "file_path").agg(last_line)
+    # The window sees one row per file, however many lines a customer has.
+    compared = versions.withColumn("old", F.lag("new").over(Window.partitionBy("custnum").orderBy("file_path")))
+    fields = [value for name in CUSTOMER_DETAILS for value in (F.lit(name), F.col("old")[name], F.col("new")[name])]
+    changes = compared.where(F.col("old").isNotNull()).select(
+        "custnum",
+        "file_path",
+        "new.line_no",
+        F.stack(F.lit(len(CUSTOMER_DETAILS)), *fields).alias("field_name", "old_value", "new_value"),
+        F.col("old.file_path").alias("previous_file_path"),
+    )
+    return changes.where("old_value != new_value")
+
+
+def _comparable_name() -> Column:
+    return F.lower(F.concat_ws(" ", "fname", "lname"))
+
+
 def likely_same_people(current: DataFrame) -> DataFrame:
     """Pairs of customers of equal age and profession whose names, case aside, are at most one edit apart."""
-    name = F.lower(F.concat_ws(" ", "fname", "lname"))
-    pairs = pairs_within_one_edit(current, "custnum", name, equal_in=["age", "profession"])
+    pairs = pairs_within_one_edit(current, "custnum", _comparable_name(), equal_in=["age", "profession"])
     return pairs.toDF("custnum_a", "custnum_b", "name_distance")
+
+
+def with_survivors(current: DataFrame) -> DataFrame:
+    """Each customer with the number and details of the survivor among the person's ``n_ids`` customers.
+
+    A person is all that chains of :func:`likely_same_people` join, and the one on the latest line survives.
+    Customers that are spelt alike are matched through one of them, so their pairs are never listed.
+    """
+    spelt = current.withColumn("spelling", F.struct(_comparable_name().alias("name"), "age", "profession"))
+    alike = materialize(with_group_figures(spelt, ["spelling"], ["custnum"], F.min("custnum").alias("first_alike")))
+    links = likely_same_people(alike.where("custnum = first_alike")).drop("name_distance")
+    people = connected_components(links.union(alike.select("first_alike", "custnum").where("custnum != first_alike")))
+    labelled = current.join(people.toDF("custnum", "person"), "custnum", "left")
+    members = materialize(labelled.withColumn("person", F.coalesce("person", "custnum")))
+    survivor = F.max(F.struct("file_path", "line_no", "custnum", *CUSTOMER_DETAILS)).alias("survivor")
+    return with_group_figures(members, ["person"], ["custnum"], survivor).select(
+        "custnum",
+        F.col("survivor.custnum").alias("survivor_custnum"),
+        *(f"survivor.{name}" for name in CUSTOMER_DETAILS),
+        F.col("group_size").alias("n_ids"),
+    )

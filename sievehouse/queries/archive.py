@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from sievehouse.jobs.archive import export_everywhere, migrate_archive, offer_derived_view, quarantine_incomplete
 from sievehouse.jobs.coverage import CurrentCoverage
 from sievehouse.jobs.predict import learn_coverage
+from sievehouse.jobs.warehouse import Warehouse
 from sievehouse.operators.columns import sanitize_text_columns
+from sievehouse.operators.drift import column_drift
 from sievehouse.operators.profiling import heaviest_values, partition_sizes_by_key, profile_columns
 from sievehouse.plans import issuers, networks
 from sievehouse.plans.coverage import estimate_customers_per_state
 from sievehouse.plans.deliveries import insurance_records
 from sievehouse.queries.defaults import LOAD_TIME, scratch_publication
 from sievehouse.runtime.scratch import scratch_database, scratch_folder
-from sievehouse.sources.tables import read_table
+from sievehouse.sources.tables import read_table, table_path
 
 _JOIN_AND_SPLIT_KEYS = ("issuerid", "businessdate", "statecode", "custnum")
 
@@ -70,6 +72,21 @@ def insurance_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.merge(insurance_records(read_table(spark, data_dir, "insurance_lines")))
 
 
+def insurance_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct records of archive and deliveries, loaded into a star schema and read back through its keys."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    deliveries, master_files = (table_path(data_dir, name) for name in ("insurance_lines", "cust_state_lines"))
+    warehouse.load(_archive(spark, data_dir), deliveries, master_files)
+    return warehouse.records()
+
+
+def insurance_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how far the values of the deliveries have shifted from those of the archive."""
+    archive, feed = _archive(spark, data_dir), insurance_records(read_table(spark, data_dir, "insurance_lines"))
+    drift = column_drift(archive, feed, archive.drop("businessdate").columns)
+    return drift.withColumnsRenamed({"old_null_share": "archive_null_share", "new_null_share": "feed_null_share"})
+
+
 def approx_customers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per state and year, per state and overall."""
     return estimate_customers_per_state(_archive(spark, data_dir))

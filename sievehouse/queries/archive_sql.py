@@ -1,6 +1,7 @@
 """What the queries on the archive return, stated in DuckDB's SQL."""
 
 from sievehouse.queries.shared_sql import (
+    CURRENT_MASTER,
     FIELDS,
     IS_COMPLETE,
     KEY_AND_STAMP,
@@ -160,3 +161,31 @@ reachable AS (
 SELECT r.issuerid, r.name AS cleannetworkname, first(relative ORDER BY n DESC, relative) AS cluster_name,
     count(*) AS cluster_size
 FROM reachable r JOIN sizes ON sizes.issuerid = r.issuerid AND sizes.name = relative GROUP BY r.issuerid, r.name"""
+
+COLUMN_DRIFT = f"""
+WITH {TYPED_LINES},
+sides AS (SELECT false AS in_feed, {FIELDS} FROM insurance_archive UNION ALL SELECT true, {FIELDS} FROM typed),
+texts AS (SELECT in_feed, coalesce(COLUMNS(* EXCLUDE (in_feed, businessdate))::VARCHAR, '') FROM sides),
+cells AS (UNPIVOT texts ON COLUMNS(* EXCLUDE in_feed) INTO NAME column_name VALUE cell),
+shares AS (
+    SELECT column_name, cell, count(*) FILTER (NOT in_feed) / (SELECT count(*) FROM insurance_archive) AS archived,
+        count(*) FILTER (in_feed) / (SELECT count(*) FROM typed) AS fed
+    FROM cells WHERE EXISTS (FROM typed) AND EXISTS (FROM insurance_archive) GROUP BY column_name, cell)
+SELECT column_name, sum(if(cell = '', archived, 0)) AS archive_null_share,
+    sum(if(cell = '', fed, 0)) AS feed_null_share,
+    count(*) FILTER (cell <> '' AND archived = 0) AS n_new_values,
+    count(*) FILTER (cell <> '' AND fed = 0) AS n_gone_values,
+    sum(if(cell <> '' AND archived = 0, fed, 0)) AS new_share, sum(abs(archived - fed)) / 2 AS distance
+FROM shares GROUP BY column_name"""
+
+# The warehouse's records without the keys, whose values are open.
+WAREHOUSE_RECORDS = f"""
+WITH {TYPED_LINES}, {CURRENT_MASTER},
+distinct_facts AS (
+    SELECT {FIELDS}, min(origin) AS origin
+    FROM (SELECT {FIELDS}, 'archive' AS origin FROM insurance_archive UNION ALL SELECT {FIELDS}, 'delivery' FROM typed)
+    GROUP BY ALL),
+current_states AS (
+    FROM states QUALIFY row_number() OVER (PARTITION BY stated ORDER BY file_path DESC, line_no DESC) = 1)
+SELECT distinct_facts.*, age, profession, statedesc
+FROM distinct_facts LEFT JOIN current_customers USING (custnum) LEFT JOIN current_states ON statecode = stated"""

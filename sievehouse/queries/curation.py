@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sievehouse.jobs.curate import run_curate, run_enrich, run_kpis
+from sievehouse.jobs.deidentify import run_deidentify
 from sievehouse.plans import enrichment, kpis
 from sievehouse.queries.defaults import LOAD_TIME, database_table, scratch_publication
 from sievehouse.runtime.scratch import scratch_folder
@@ -74,3 +75,8 @@ def kpi_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated age distribution per state and protocol."""
     return kpis.estimate_age_quantiles(_star(spark, data_dir))
+
+
+def insurance_deidentify_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched rows as released for sharing: without ids, and coarsened until five people fit each."""
+    return run_deidentify(spark, *_input_paths(data_dir), scratch_folder(spark, "released")).rows

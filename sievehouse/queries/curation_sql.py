@@ -76,3 +76,16 @@ FROM enriched GROUP BY ROLLUP (statedesc, protocol, profession) HAVING count(*)
 SORTED_AGES = f"""
 WITH {ENRICHED_FACTS}
 SELECT statedesc, protocol, list(years ORDER BY years) AS ages FROM enriched WHERE years IS NOT NULL GROUP BY ALL"""
+
+RELEASED_ROWS = f"""
+WITH {ENRICHED_FACTS},
+banded AS (SELECT *, CASE WHEN years >= 0 THEN (floor(least(years, 90) / 10) * 10)::INT END AS age_band FROM enriched),
+third AS (SELECT *, count(DISTINCT custnum) OVER (PARTITION BY age_band, stated, profession) >= 5 AS at_3 FROM banded),
+second AS (
+    SELECT *, count(DISTINCT custnum) OVER (PARTITION BY age_band, stated) >= 5 AS at_2 FROM third WHERE NOT at_3)
+SELECT 3 AS level_no, age_band, stated, profession, yr, protocol FROM third WHERE at_3
+UNION ALL
+SELECT 2, age_band, stated, NULL, yr, protocol FROM second WHERE at_2
+UNION ALL
+SELECT 1, age_band, NULL, NULL, yr, protocol FROM second WHERE NOT at_2
+QUALIFY count(DISTINCT custnum) OVER (PARTITION BY age_band) >= 5"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sievehouse.jobs import cleanse, typed_intake
+from sievehouse.jobs import cleanse, gate, typed_intake
 from sievehouse.operators.duplicates import repeated_lines, resent_files
 from sievehouse.operators.envelope import check_control_totals, check_envelopes
 from sievehouse.operators.line_classes import count_lines, line_ledger
@@ -112,3 +112,9 @@ def insurance_sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender, the files delivered and the share of their records that cleansing rejects."""
     ledger = line_ledger(count_lines(deliveries.classify_by_position(_lines(spark, data_dir))))
     return deliveries.score_senders(ledger, _listing(spark, data_dir))
+
+
+def insurance_delivery_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, whether the gate published its records or why it held the file back."""
+    inputs = table_path(data_dir, "insurance_lines")
+    return gate.run_gate(spark, inputs, scratch_folder(spark, "gate"), _listing(spark, data_dir))

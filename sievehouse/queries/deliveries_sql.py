@@ -169,3 +169,22 @@ SELECT sender, count(DISTINCT file_path) AS n_files,
     count(*) FILTER (line_class = 'accepted') AS n_accepted,
     (n_ragged + n_empty_key) / nullif(n_ragged + n_empty_key + n_accepted, 0) AS reject_share
 FROM insurance_files LEFT JOIN classified USING (file_path) GROUP BY sender"""
+
+GATE_OUTCOMES = f"""
+WITH {CLASSIFIED_LINES}, {TYPED_LINES},
+figures AS (
+    SELECT file_path, min(first_text) AS first_text,
+        count(*) FILTER (line_class NOT IN ('header', 'footer', 'blank')) AS n_lines,
+        count(*) FILTER (line_class = 'accepted' AND issuerid IS NOT NULL AND issuerid2 IS NOT NULL) AS n_good
+    FROM classified LEFT JOIN typed USING (file_path, line_no) FULL JOIN insurance_files USING (file_path)
+    GROUP BY ALL)
+SELECT file_path, CASE
+        WHEN n_lines = 0 THEN 'empty'
+        WHEN original_path IS NOT NULL THEN 'resent'
+        WHEN translate(first_text, {_ASCII_LOWER}) <> replace('{FIELDS}', ' ', '') THEN 'bad_header'
+        WHEN verdict <> 'match' THEN 'bad_total'
+        WHEN 10 * n_good < 9 * n_lines THEN 'too_dirty'
+        ELSE 'published' END AS outcome,
+    n_lines, n_good, if(outcome = 'published', n_good, 0) AS n_published
+FROM figures LEFT JOIN ({CONTROL_TOTALS}) USING (file_path)
+LEFT JOIN (SELECT file_path, original_path FROM ({RESENT_FILES})) USING (file_path)"""

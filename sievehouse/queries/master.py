@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sievehouse.jobs.customer_merge import merge_customers
 from sievehouse.jobs.master import load_then_correct, separate_by_field_count, separate_by_filled_fields
 from sievehouse.plans import master
 from sievehouse.plans.coverage import summarize_coverage
 from sievehouse.runtime.scratch import scratch_folder
-from sievehouse.sources.tables import read_table
+from sievehouse.sources.tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +41,14 @@ def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's archived coverage, including customers who have none."""
     return summarize_coverage(_current_customers(spark, data_dir), read_table(spark, data_dir, "insurance_archive"))
+
+
+def customer_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each correction file changed about each customer, field by field."""
+    return master.correction_history(master.customers(master.split_by_filled_fields(_lines(spark, data_dir))))
+
+
+def customer_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's surviving record once people with several ids are merged, and where their archived rows went."""
+    archive = read_table(spark, data_dir, "insurance_archive")
+    return merge_customers(spark, table_path(data_dir, "cust_state_lines"), archive, scratch_folder(spark, "merged"))

@@ -90,6 +90,12 @@ states AS (
     SELECT file_path, line_no, nullif(f[1], '') AS stated, nullif(f[2], '') AS statedesc
     FROM master_kinds WHERE kind = 'state')"""
 
+CURRENT_MASTER = f"""{SPLIT_MASTER},
+current_customers AS (
+    SELECT custnum, fname, lname, age, profession, file_path, line_no, count(*) OVER (PARTITION BY custnum) AS n_lines
+    FROM customers WHERE custnum IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY custnum ORDER BY file_path DESC, line_no DESC) = 1)"""
+
 ENRICHED_FACTS = rf"""{TYPED_LINES}, {SPLIT_MASTER},
 facts AS ({derived_facts("typed")}),
 enriched AS (
