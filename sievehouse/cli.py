@@ -14,19 +14,23 @@ from sievehouse.jobs.archive import migrate_archive
 from sievehouse.jobs.chat import refresh_dashboard
 from sievehouse.jobs.cleanse import DEFAULT_SPLIT_DATES, run_cleanse
 from sievehouse.jobs.curate import run_curate, run_enrich, run_kpis
+from sievehouse.jobs.customer_merge import merge_customers
+from sievehouse.jobs.deidentify import MIN_GROUP_SIZE, run_deidentify
+from sievehouse.jobs.gate import MIN_GOOD_SHARE, run_gate
 from sievehouse.jobs.master import CustomerMaster
+from sievehouse.jobs.warehouse import Warehouse
 from sievehouse.queries import archive, chat, curation, deliveries, master, streams
 from sievehouse.runtime.session import build_session
 from sievehouse.sinks.database import JdbcTable
 from sievehouse.sinks.files import write_parquet
 from sievehouse.sinks.publication import Publication
 from sievehouse.sinks.search_index import SearchIndex
-from sievehouse.sources.streams import stream_file_listing, stream_parquet, stream_text_lines, stream_topic
-from sievehouse.sources.text_files import read_lines, read_listed_files, read_stopwords
+from sievehouse.sources.streams import stream_parquet, stream_text_lines, stream_topic
+from sievehouse.sources.text_files import read_lines, read_stopwords
 from sievehouse.streaming.chat_feed import drop_retries, monitor_feed, track_sessions
 from sievehouse.streaming.insurance import FileLoader, track_daily_ages
+from sievehouse.streaming.progress import FollowedWordCountJob
 from sievehouse.streaming.runner import BACKLOG, LIVE, Schedule
-from sievehouse.streaming.word_counts import WordCountJob
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -54,6 +58,13 @@ def cleanse(spark: SparkSession, args: argparse.Namespace) -> None:
     run_cleanse(spark, args.input, args.output, args.split_dates)
 
 
+def gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Audit each delivered file, publish the records of the sound ones and hold the others back whole."""
+    listing = args.listing and spark.read.schema(schemas.FILE_LISTING).parquet(args.listing)
+    outcomes = run_gate(spark, args.input, args.output, listing, args.footer_lines, args.min_good_share)
+    write_parquet(outcomes, f"{args.output}/outcomes").groupBy("outcome").count().show()
+
+
 def curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the complete insurance records in the curated layout to two folders and two tables."""
     run_curate(spark, args.input, _publication(args), args.load_time)
@@ -85,9 +96,24 @@ def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     migrate_archive(spark.read.parquet(args.archive), args.managed_table, load_time=args.load_time)
 
 
+def warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the archive and the deliveries into a fact table with network, customer and state dimensions."""
+    Warehouse(spark, args.output).load(spark.read.parquet(args.archive), args.input, args.master_files)
+
+
+def merge_people(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the people who have several customer ids, and copy the archive with their surviving ids."""
+    merge_customers(spark, args.master_files, spark.read.parquet(args.archive), args.output)
+
+
+def deidentify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release the enriched records for sharing, without ids and with no description that fits too few people."""
+    run_deidentify(spark, args.input, args.master_files, args.output, args.min_group_size)
+
+
 def load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cleanse insurance files as they land and keep each distinct record once."""
-    FileLoader(spark, args.output).run(stream_file_listing(spark, args.landing), read_listed_files, _schedule(args))
+    FileLoader(spark, args.output).watch(args.landing, _schedule(args))
 
 
 def daily_ages(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,8 +127,10 @@ def chat_words(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the words that customers write in the chat and serve cumulative counts per user and word."""
     history = args.history and spark.read.schema(schemas.CHAT_WORD).parquet(args.history)
     index = args.index and SearchIndex(args.index, dict(args.index_option))
-    job = WordCountJob(spark, args.output, args.word_table, index)
+    job = FollowedWordCountJob(spark, args.output, args.word_table, index)
     job.run(_chat_stream(spark, args), read_stopwords(spark, args.stopwords), _schedule(args), history)
+    if args.servers is None:
+        job.report_backlog(spark.read.schema(schemas.CHAT_RECORD).parquet(args.records, recursiveFileLookup=True))
 
 
 def chat_feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,6 +183,10 @@ _OPTIONS = {
     "--master-files": dict(_PATHS, help="files of customers and states, given like --input"),
     "--output": dict(required=True, help="the folder that the job owns"),
     "--split-dates": dict(nargs="+", type=date.fromisoformat, default=DEFAULT_SPLIT_DATES, metavar="DAY"),
+    "--listing": dict(help="Parquet table of the delivered files and their landing times"),
+    "--footer-lines": dict(type=int, default=1, help="lines at the end of each file; default: %(default)s"),
+    "--min-good-share": dict(type=float, default=MIN_GOOD_SHARE, help="of a file's lines; default: %(default)s"),
+    "--min-group-size": dict(type=int, default=MIN_GROUP_SIZE, help="people per description; default: %(default)s"),
     "--managed-table": dict(required=True, help="catalog table that gets the curated records"),
     "--external-table": dict(required=True, help="catalog table over the comma-delimited copy"),
     "--load-time": dict(type=datetime.fromisoformat, help="the stamp on all records; by default the run's start"),
@@ -189,11 +221,15 @@ _SERVING = ("--history", "--word-table", "--index", "--index-option")
 _PACING = ("--batch-seconds", "--limit-seconds", "--backlog")
 _COMMANDS = {
     cleanse: ("--input", "--output", "--split-dates"),
+    gate: ("--input", "--output", "--listing", "--footer-lines", "--min-good-share"),
     curate: ("--input", *_PUBLISHING),
     enrich: ("--input", "--master-files", "--output", "--n-files"),
     kpis: ("--input", "--master-files", *_PUBLISHING, "--n-files", *_DATABASE),
     customers: ("--master-files", "--output"),
     migrate: ("--archive", "--managed-table", "--load-time"),
+    warehouse: ("--archive", "--input", "--master-files", "--output"),
+    merge_people: ("--master-files", "--archive", "--output"),
+    deidentify: ("--input", "--master-files", "--output", "--min-group-size"),
     load_files: ("--landing", "--output", *_PACING),
     daily_ages: ("--landing", "--master-files", "--output", *_PACING),
     chat_words: (*_CHAT, "--servers", "--kafka-option", *_SERVING, *_PACING),

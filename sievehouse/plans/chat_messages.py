@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sievehouse.operators.columns import evaluate_once
 from sievehouse.operators.json_objects import may_hold_string, parse_objects
 from sievehouse.operators.words import pieces, remove_stopwords
 from sievehouse.schemas import CHAT_MESSAGE
@@ -37,6 +38,19 @@ def word_table_rows(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
     )
 
 
+def words_by_record(records: DataFrame) -> DataFrame:
+    """Every record's position, and for a customer's message its ``id`` and ``words``, empty pieces included."""
+    worth_parsing = F.when(may_hold_string(F.col("payload"), CUSTOMER), F.col("payload"))
+    parsed = parse_messages(evaluate_once(records, candidate=worth_parsing).withColumn("payload", F.col("candidate")))
+    return parsed.select(*RECORD_KEY, "id", F.when(is_from(CUSTOMER), pieces(F.col("chattext"))).alias("words"))
+
+
+def kept_words(split: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """From :func:`words_by_record`, a row with ``chat_splits`` for each word that is not a stopword."""
+    words = split.select(*RECORD_KEY, "id", F.explode("words").alias("chat_splits"))
+    return remove_stopwords(words, "chat_splits", stopwords)
+
+
 def message_words(messages: DataFrame, stopwords: DataFrame) -> DataFrame:
     """``sent_date``, ``id`` and ``word`` for each non-empty word that is not a stopword."""
     return _explode_words(messages, pieces(F.col("chattext")), stopwords)

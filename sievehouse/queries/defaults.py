@@ -3,18 +3,18 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from sievehouse.runtime.scratch import scratch_database, scratch_folder
+from sievehouse.runtime.scratch import scratch_database, scratch_folder, shared_folder
 from sievehouse.runtime.session import runs_on_one_machine
 from sievehouse.sinks.database import CatalogTable, DatabaseTable, JdbcTable, embedded_table
 from sievehouse.sinks.publication import Publication
+from sievehouse.sinks.search_index import SearchIndex
+from sievehouse.sources.streams import stream_topic
 
 # Fixed, so that a query gives the same rows on every run.
 LOAD_TIME = datetime(2019, 11, 5, 6, 0, 0)
 
-_JDBC_SETTINGS = "spark.sievehouse.jdbc"
-
 log = logging.getLogger(__name__)
 
 
@@ -27,14 +27,31 @@ def scratch_publication(spark: SparkSession) -> Publication:
 def database_table(spark: SparkSession, name: str) -> DatabaseTable:
     """A table in the database that the settings ``spark.sievehouse.jdbc.{url,user,password}`` name.
 
-    Without them it is embedded on a single machine, and a catalog table in scratch space on a cluster.
+    Without them it is embedded on a single machine. On a cluster it is then a catalog table in the shared folder,
+    the same one for every run and session.
     """
-    given = {key: spark.conf.get(f"{_JDBC_SETTINGS}.{key}", None) for key in ("url", "user", "password")}
-    properties = {key: value for key, value in given.items() if value is not None}
+    properties = _settings(spark, "jdbc")
     if "url" in properties:
         return JdbcTable(name, properties.pop("url"), properties)
     if runs_on_one_machine(spark):
         return embedded_table(spark, name)
-    table = CatalogTable(f"{scratch_database(spark)}.{name}")
-    log.warning("%s.url is not set, so the rows go to the catalog table %s.", _JDBC_SETTINGS, table.name)
+    table = CatalogTable(f"sievehouse_{name}", f"{shared_folder(spark)}/sievehouse-tables/{name}")
+    log.warning("spark.sievehouse.jdbc.url is not set, so the rows go to the catalog table %s.", table.name)
     return table
+
+
+def configured_topic(spark: SparkSession) -> DataFrame | None:
+    """The records of ``spark.sievehouse.chat.topic`` at ``.servers``, if set. Further such settings are options."""
+    options = _settings(spark, "chat")
+    return stream_topic(spark, options.pop("servers"), options.pop("topic"), options) if "topic" in options else None
+
+
+def configured_index(spark: SparkSession) -> SearchIndex | None:
+    """The search index ``spark.sievehouse.index.resource``, if set. Further such settings go to its connector."""
+    options = _settings(spark, "index")
+    return SearchIndex(options.pop("resource"), options) if "resource" in options else None
+
+
+def _settings(spark: SparkSession, group: str) -> dict[str, str]:
+    prefix = f"spark.sievehouse.{group}."
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}

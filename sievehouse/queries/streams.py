@@ -4,16 +4,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sievehouse.queries.defaults import configured_index, configured_topic
 from sievehouse.runtime.scratch import scratch_database, scratch_folder
-from sievehouse.sinks.search_index import SearchIndex
+from sievehouse.sinks.search_index import FolderIndex
 from sievehouse.sources.streams import replay
 from sievehouse.sources.tables import read_table, stream_table
 from sievehouse.streaming.chat_feed import drop_retries, monitor_feed, track_sessions
 from sievehouse.streaming.chat_words import load_words_by_day, serve_top_words, track_frequent_words
 from sievehouse.streaming.insurance import FileLoader, track_daily_ages
+from sievehouse.streaming.progress import FollowedWordCountJob
 from sievehouse.streaming.restart_drill import crash_and_restart
 from sievehouse.streaming.runner import BACKLOG, LIVE
-from sievehouse.streaming.word_counts import WordCountJob
+from sievehouse.streaming.word_counts import COUNT_SCHEMA, WordCountJob
 
 
 def _chat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,19 +34,39 @@ def chat_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records consumed and words stored per partition, after the chat job crashed mid-stream and was restarted."""
-    records = replay(read_table(spark, data_dir, "chat_records"), scratch_folder(spark, "replay"), n_batches=3)
+    records, n_records = replay(read_table(spark, data_dir, "chat_records"), scratch_folder(spark, "replay"), 3)
     job = WordCountJob(spark, scratch_folder(spark, "word-counts"))
-    return crash_and_restart(job, records, read_table(spark, data_dir, "stopwords"))
+    return crash_and_restart(job, records, read_table(spark, data_dir, "stopwords"), 1 if n_records > 1 else 0)
 
 
 def chat_live_timed_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts served by a rehearsal of the live job: 2-second batches, until idle or for 300 seconds.
+    """The counts that the chat job publishes to its search index in a run of 300 seconds in 2-second batches.
 
-    The stored records stand in for the broker's topic, and a folder of JSON documents for the search index.
+    The session's settings name the topic and the index. Without an index, a folder keeps the documents. Without a
+    topic the stored records are read; the run then ends once it has caught up, or warns how many are left.
     """
-    output = scratch_folder(spark, "word-counts")
-    job = WordCountJob(spark, output, index=SearchIndex(f"{output}/documents", connector="json"))
-    return job.run(*_chat_and_stopwords(spark, data_dir), replace(LIVE, stop_when_idle=True))
+    output, topic = scratch_folder(spark, "word-counts"), configured_topic(spark)
+    index = configured_index(spark) or FolderIndex(spark, f"{output}/documents", COUNT_SCHEMA)
+    job = WordCountJob(spark, output, index=index)
+    if topic is not None:
+        job.run(topic, read_table(spark, data_dir, "stopwords"), LIVE)
+    else:
+        job.run(*_chat_and_stopwords(spark, data_dir), replace(LIVE, stop_when_idle=True))
+        job.report_backlog(read_table(spark, data_dir, "chat_records"))
+    return index.documents(spark).select(*job.counts.schema.names)
+
+
+def chat_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat job batch by batch: the records consumed, the words stored and the five highest counts so far.
+
+    The stored records arrive in five batches, unless the session's settings name a topic to follow.
+    """
+    stopwords, history = (read_table(spark, data_dir, name) for name in ("stopwords", "chat_word_history"))
+    job = FollowedWordCountJob(spark, scratch_folder(spark, "word-counts"), index=configured_index(spark))
+    if (topic := configured_topic(spark)) is None:
+        return job.replay(read_table(spark, data_dir, "chat_records"), stopwords, 5, history)
+    job.run(topic, stopwords, LIVE, history)
+    return job.batch_log()
 
 
 def chat_word_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +101,8 @@ def chat_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insurance_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log: per listed file, its accepted records and how many of them were new."""
-    # A table's files come in no particular order, so the listing must not be cut between them.
-    listing = stream_table(spark, data_dir, "insurance_files", limit_batches=False)
-    loader = FileLoader(spark, scratch_folder(spark, "loaded"))
-    return loader.run(listing, lambda _files: read_table(spark, data_dir, "insurance_lines"), BACKLOG)
+    listing, lines = (read_table(spark, data_dir, name) for name in ("insurance_files", "insurance_lines"))
+    return FileLoader(spark, scratch_folder(spark, "loaded")).replay(listing, lines)
 
 
 def insurance_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,23 @@ FROM insurance_files LEFT JOIN arrivals USING (file_path) GROUP BY ALL"""
 DAILY_AGES = f"""
 WITH {ENRICHED_FACTS}
 SELECT businessdate, statedesc, protocol, count(*) AS count_age, avg(years) AS avg_age FROM enriched GROUP BY ALL"""
+
+PROGRESS_BY_BATCH = f"""
+WITH {CHAT_WORDS},
+arrivals AS (
+    SELECT partition_no, offset_no, (row_number() OVER (PARTITION BY partition_no ORDER BY offset_no) - 1) * 5
+        // count(*) OVER (PARTITION BY partition_no) AS batch_no
+    FROM chat_records),
+stored AS MATERIALIZED (
+    SELECT -1 AS stored_in, id, chat_splits FROM chat_word_history
+    UNION ALL
+    SELECT batch_no, id, word FROM kept_pieces JOIN arrivals USING (partition_no, offset_no)),
+batches AS (
+    SELECT batch_no, count(*) AS n_records, (SELECT count(*) FROM stored WHERE stored_in = batch_no) AS n_words
+    FROM arrivals GROUP BY batch_no),
+leaders AS (
+    SELECT batch_no, id, chat_splits, count(chat_splits) AS cnt,
+        row_number() OVER (PARTITION BY batch_no ORDER BY cnt DESC, id NULLS FIRST, chat_splits NULLS FIRST) AS rank_no
+    FROM batches JOIN stored ON stored_in <= batch_no GROUP BY batch_no, id, chat_splits QUALIFY rank_no <= 5)
+SELECT batch_no, coalesce(rank_no, 0)::INT AS rank_no, n_records, n_words, id, chat_splits, cnt
+FROM batches LEFT JOIN leaders USING (batch_no)"""

@@ -1,22 +1,53 @@
-"""Documents in a search index, written through its Spark connector."""
+"""Documents in a search index. A document's id follows from its key, so publishing it again overwrites it."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievehouse.sinks.keyed_table import KeyedTable
+
+
+class DocumentIndex(ABC):
+    def publish(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Index one document per row, in place of any with the same ``keys``."""
+        self._write(rows.withColumn("doc_id", F.sha2(F.to_json(F.struct(*keys)), 256)))
+
+    @abstractmethod
+    def documents(self, spark: SparkSession) -> DataFrame:
+        """What the index holds, with each document's ``doc_id``."""
+
+    @abstractmethod
+    def _write(self, documents: DataFrame) -> None:
+        """Insert or overwrite by ``doc_id``."""
+
 
 @dataclass(frozen=True)
-class SearchIndex:
-    """``options`` go to the connector, which must be on the class path; ``es.nodes`` belongs there."""
+class SearchIndex(DocumentIndex):
+    """An index on a server. ``options`` go to the connector, which must be on the class path, as ``es.nodes`` does."""
 
     resource: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "org.elasticsearch.spark.sql"
 
-    def publish(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Index one document per row. Its id follows from ``keys``, so publishing again overwrites it."""
-        documents = rows.withColumn("doc_id", F.sha2(F.to_json(F.struct(*keys)), 256))
+    def documents(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format(self.connector).options(**self.options).load(self.resource)
+
+    def _write(self, documents: DataFrame) -> None:
         options = {"es.mapping.id": "doc_id", "es.index.auto.create": "true", **self.options}
         documents.write.format(self.connector).options(**options).mode("append").save(self.resource)
+
+
+class FolderIndex(DocumentIndex):
+    """An index of documents with the columns ``fields`` that needs no server."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: str):
+        self._table = KeyedTable(spark, path, f"{fields}, doc_id string", ["doc_id"])
+
+    def documents(self, spark: SparkSession) -> DataFrame:
+        return self._table.read()
+
+    def _write(self, documents: DataFrame) -> None:
+        self._table.upsert(documents, self._table.last_batch_id() + 1)

@@ -1,23 +1,42 @@
-"""Streaming inputs. All start from the earliest record and bound the size of a batch."""
+"""Streaming inputs. All start from the earliest record, skip no file however old, and bound the size of a batch."""
 
+import json
 import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sievehouse.functions.times import utc_clock_time
+from sievehouse.runtime.filesystem import read_small_file, stored_bytes, write_small_file
 
-MAX_FILES_PER_BATCH = 10_000
+FILES_PER_BATCH = 10_000
 
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _BATCH_RECORDS_PER_CORE = 1_000_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _batch_size_limit(spark: SparkSession) -> dict[str, int]:
-    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+class Replay(NamedTuple):
+    stream: DataFrame
+    n_rows: int
+
+
+def records_per_batch(spark: SparkSession) -> int:
+    """How many small records one batch should hold at most on this cluster."""
+    return _BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _bytes_per_batch(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _file_reader(spark: SparkSession, **batch_limit: int) -> DataStreamReader:
+    """Left alone, Spark would skip any file a week older than the newest it has seen, and a move keeps that age."""
+    return spark.readStream.options(maxFileAge="365000d", recursiveFileLookup=True, **batch_limit)
 
 
 def _as_pattern(path: str) -> str:
@@ -26,39 +45,65 @@ def _as_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, *, limit_batches: bool = True) -> DataFrame:
-    """A Parquet file or folder as a stream. Without ``limit_batches`` a batch takes all new files."""
-    options = _batch_size_limit(spark) if limit_batches else {}
-    return spark.readStream.schema(schema).options(**options).parquet(_as_pattern(path))
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file, or the files anywhere below a folder, as a stream."""
+    return _file_reader(spark, maxBytesPerTrigger=_bytes_per_batch(spark)).schema(schema).parquet(_as_pattern(path))
 
 
 def stream_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``line_text`` of the text files that land anywhere below a folder."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **_batch_size_limit(spark))
-    return reader.text(folder).toDF("line_text")
+    return _file_reader(spark, maxBytesPerTrigger=_bytes_per_batch(spark)).text(folder).toDF("line_text")
 
 
-def stream_file_listing(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """``file_path`` and ``landed_at`` of the non-empty files that land anywhere below a folder, oldest first.
+def stream_file_listing(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """``file_path`` and ``landed_at`` of the files that land anywhere below a folder, oldest first.
 
-    Senders must move a file there only when it is complete. Its content is not read.
+    Senders must move a file there only when it is complete. Its content is not read. An empty file is part of
+    its batch but gives no row; :func:`files_of_batch` has it too.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
-    return files.select(F.col("path").alias("file_path"), utc_clock_time(F.col("modificationTime")).alias("landed_at"))
+    reader = _file_reader(spark, maxFilesPerTrigger=files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    landed_at = utc_clock_time(F.col("modificationTime"))
+    return reader.load(folder).select(F.col("path").alias("file_path"), landed_at.alias("landed_at"))
+
+
+def files_of_batch(spark: SparkSession, progress: str, batch_id: int) -> DataFrame:
+    """``file_path`` and ``landed_at`` of all files in a batch of a file stream, from its saved ``progress``."""
+
+    def last_entry(batch: int) -> int:
+        offsets = read_small_file(spark, f"{progress}/offsets/{batch}")
+        return -1 if offsets is None else json.loads(offsets.splitlines()[-1])["logOffset"]
+
+    entries = list(range(last_entry(batch_id - 1) + 1, last_entry(batch_id) + 1))
+    names = ",".join(f"{entry},{entry}.compact" for entry in entries)
+    logged = spark.read.json(f"{progress}/sources/0/{{{names}}}", "path string, timestamp bigint, batchId bigint")
+    columns = path_of_uri(F.col("path")), utc_clock_time(F.timestamp_millis("timestamp"))
+    return logged.where(F.col("batchId").isin(entries)).select(*columns).toDF("file_path", "landed_at")
+
+
+def path_of_uri(uri: Column) -> Column:
+    """A file's address without its escapes or an empty host. A plus sign in a path is no space."""
+    return F.url_decode(F.replace(F.replace(uri, F.lit(":///"), F.lit(":/")), F.lit("+"), F.lit("%2B")))
+
+
+def stream_ticks(spark: SparkSession, folder: str, n_batches: int) -> DataFrame:
+    """A stream of exactly ``n_batches`` batches, for a job that finds its stored input by the batch's id."""
+    for number in range(n_batches):
+        write_small_file(spark, f"{folder}/{number}", "tick")
+    return _file_reader(spark, maxFilesPerTrigger=1).text(_as_pattern(folder))
 
 
-def replay(rows: DataFrame, folder: str, n_batches: int) -> DataFrame:
-    """Copy stored rows to a new folder and stream all of them from there in ``n_batches`` batches.
+def replay(rows: DataFrame, folder: str, min_batches: int) -> Replay:
+    """Copy stored rows to a new folder and stream all of them from there, in batches of bounded size.
 
-    Only a table with very few rows gives fewer.
+    Only a table with very few rows gives fewer than ``min_batches``.
     """
-    spark = rows.sparkSession
-    rows_per_file = math.ceil(rows.count() / (n_batches * max(n_batches, spark.sparkContext.defaultParallelism)))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
-    return reader.parquet(folder)
+    spark, n_rows = rows.sparkSession, rows.count()
+    n_files = min_batches * max(min_batches, spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", math.ceil(n_rows / n_files)).parquet(folder)
+    # Whole files rarely fill a batch exactly, so its share is a little more than an even one.
+    share = math.ceil(stored_bytes(spark, folder) / (min_batches - 0.5))
+    reader = _file_reader(spark, maxBytesPerTrigger=min(share, _bytes_per_batch(spark)))
+    return Replay(reader.schema(rows.schema).parquet(folder), n_rows)
 
 
 def stream_topic(
@@ -73,7 +118,7 @@ def stream_topic(
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": _BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism,
+        "maxOffsetsPerTrigger": records_per_batch(spark),
         **(options or {}),
     }
     records = spark.readStream.format(connector).options(**settings).load()

@@ -25,6 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, limit_batches: bool = True) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its files, including those that are added later."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], limit_batches=limit_batches)
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])

@@ -3,15 +3,15 @@
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sievehouse import schemas
 from sievehouse.operators.joins import Lookup
-from sievehouse.runtime.actions import values_if_few
 from sievehouse.runtime.scratch import materialize
-from sievehouse.sources.streams import MAX_FILES_PER_BATCH
+from sievehouse.sources.streams import FILES_PER_BATCH, path_of_uri
 
 _GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
@@ -42,12 +42,10 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], *, numbered: boo
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_listed_files(listing: DataFrame) -> DataFrame:
-    """The lines of the raw files in one batch of ``streams.stream_file_listing``."""
-    paths = values_if_few(listing.select("file_path"), MAX_FILES_PER_BATCH)
-    if paths is None:
-        raise ValueError(f"A batch may name at most {MAX_FILES_PER_BATCH} files.")
-    return read_lines(listing.sparkSession, [_GLOB_SIGNS.sub(r"\\\g<0>", path) for path in paths])
+def read_listed_files(listing: DataFrame, files_per_scan: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of the one or more raw files that ``listing`` names in ``file_path``, however many they are."""
+    paths = (_GLOB_SIGNS.sub(r"\\\g<0>", row.file_path) for row in listing.select("file_path").toLocalIterator())
+    return reduce(DataFrame.union, (read_lines(listing.sparkSession, some) for some in batched(paths, files_per_scan)))
 
 
 def _number_lines(scan: DataFrame) -> DataFrame:
@@ -70,8 +68,7 @@ def _number_lines(scan: DataFrame) -> DataFrame:
 
 
 def _file_path() -> Column:
-    """``file_uri`` without its escapes. A plus sign in a path is no space."""
-    return F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B"))).alias("file_path")
+    return path_of_uri(F.col("file_uri")).alias("file_path")
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:

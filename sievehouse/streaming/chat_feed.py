@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.functions.times import hour_start
+from sievehouse.functions.times import epoch_micros, hour_start
 from sievehouse.operators.sessions import session_changes, session_fragments
 from sievehouse.plans.chat_messages import AGENT, CUSTOMER, is_from, parse_messages
 from sievehouse.runtime.actions import persisted, run_together
 from sievehouse.sinks.batch_table import BatchTable
-from sievehouse.sinks.keyed_table import KeyedTable
+from sievehouse.sinks.keyed_table import BUCKET_BYTES, KeyedTable
 from sievehouse.streaming.first_arrivals import first_arrivals
 from sievehouse.streaming.runner import LIVE, Schedule, run_batches, run_in_step
 
@@ -25,14 +25,18 @@ _SESSION_SCHEMA = (
 def drop_retries(records: DataFrame, output: str, schedule: Schedule = LIVE) -> DataFrame:
     """Append each well-formed message to ``messages`` once, and return that table.
 
-    A retry has the time and the exact payload of an earlier record, under another offset.
+    A retry has the time and the exact payload of an earlier record, under another offset. Of each message only a
+    SHA-256 of these two is remembered.
     """
     table = BatchTable(records.sparkSession, f"{output}/messages", _MESSAGE_SCHEMA)
+    sent = F.coalesce(epoch_micros(F.col("sent_at")).cast("string"), F.lit(""))
+    digest = F.unhex(F.sha2(F.concat_ws(" ", sent, "payload"), 256)).alias("digest")
+    messages = parse_messages(records).where("well_formed").select(digest, *table.schema.names)
 
-    def write(new_records: DataFrame, batch_id: int) -> None:
-        table.append(parse_messages(new_records).where("well_formed"), batch_id)
+    def write(batch: DataFrame, new_digests: DataFrame, batch_id: int) -> None:
+        table.append(batch.dropDuplicates(["digest"]).join(new_digests, "digest", "left_semi"), batch_id)
 
-    run_batches(first_arrivals(records.select("sent_at", "payload")), write, output, schedule)
+    run_in_step([messages, first_arrivals(messages.select("digest"))], write, output, schedule)
     return table.read().drop("batch_id")
 
 
@@ -71,10 +75,11 @@ def monitor_feed(records: DataFrame, output: str, schedule: Schedule = LIVE) ->
 def track_sessions(records: DataFrame, output: str, schedule: Schedule = LIVE, gap_seconds: int = 1800) -> DataFrame:
     """Keep ``sessions`` current with each user's conversations, and return it.
 
-    A late message may extend a session or join two. A batch reads only the stored sessions of its own users
-    that end late enough to touch one of its messages.
+    A late message may extend a session or join two. A batch reads only the buckets of its own users, and there
+    the sessions that end late enough to touch one of its messages.
     """
-    sessions = KeyedTable(records.sparkSession, f"{output}/sessions", _SESSION_SCHEMA, ["id", "started_at"])
+    spark, keys = records.sparkSession, ["id", "started_at"]
+    sessions = KeyedTable(spark, f"{output}/sessions", _SESSION_SCHEMA, keys, bucket_bytes=BUCKET_BYTES)
     counters = (
         F.count("*").alias("n_messages"),
         F.count_if(is_from(CUSTOMER)).alias("n_customer"),

@@ -8,7 +8,7 @@ from sievehouse.operators.ranking import most_frequent
 from sievehouse.plans.chat_messages import customer_messages, message_words, word_table_rows
 from sievehouse.runtime.actions import persisted
 from sievehouse.sinks.batch_table import BatchTable
-from sievehouse.sinks.keyed_table import KeyedTable
+from sievehouse.sinks.keyed_table import BUCKET_BYTES, KeyedTable
 from sievehouse.streaming.runner import LIVE, Schedule, run_batches, run_writer
 
 
@@ -30,7 +30,7 @@ def serve_top_words(records: DataFrame, stopwords: DataFrame, output: str, sched
     Counts only grow, so a user's top word is either the stored one or one whose count just changed.
     """
     schema = "id bigint, chat_splits string, cnt bigint, n_words bigint"
-    store = KeyedTable(records.sparkSession, f"{output}/top_words", schema, ["id"])
+    store = KeyedTable(records.sparkSession, f"{output}/top_words", schema, ["id"], bucket_bytes=BUCKET_BYTES)
     words = message_words(customer_messages(records).where(F.col("id").isNotNull()), stopwords)
     # Each occurrence also counts under the null word, so that the same state holds the user's total.
     counted_twice = words.select("id", F.explode(F.array("word", F.lit(None))).alias("chat_splits"))

@@ -1,24 +1,36 @@
 """Streaming jobs on insurance deliveries."""
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.functions.means import MEAN_PARTS_SCHEMA, mean_of_parts
+from sievehouse.functions.times import hour_start
 from sievehouse.operators.envelope import with_file_columns
 from sievehouse.operators.joins import Lookup
 from sievehouse.operators.line_classes import ACCEPTED, RAGGED, count_lines, lines_of_class
+from sievehouse.operators.running import running_sum, with_preceding
 from sievehouse.plans import master
 from sievehouse.plans.curation import derive_facts
 from sievehouse.plans.deliveries import classify_by_position, insurance_records, text_field
 from sievehouse.plans.kpis import joined_age_sums, state_names, sum_ages
-from sievehouse.runtime.actions import run_together, values_if_few
+from sievehouse.runtime.actions import Tally, run_together, values_if_few
+from sievehouse.runtime.filesystem import exists
 from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import LINES
 from sievehouse.sinks.batch_table import BatchTable
+from sievehouse.sinks.files import write_parquet
 from sievehouse.sinks.keyed_table import KeyedTable
-from sievehouse.streaming.runner import LIVE, Schedule, run_batches
+from sievehouse.sources.streams import (
+    FILES_PER_BATCH,
+    files_of_batch,
+    records_per_batch,
+    stream_file_listing,
+    stream_ticks,
+)
+from sievehouse.sources.text_files import read_listed_files
+from sievehouse.streaming.runner import BACKLOG, LIVE, Schedule, progress_folder, run_batches
 
 _RECORD_SCHEMA = "businessdate string, line_text string, file_path string"
 _LOAD_LOG_SCHEMA = "file_path string, landed_at timestamp_ntz, n_accepted bigint, n_new bigint"
@@ -42,20 +54,35 @@ class FileLoader:
         self.quarantine = BatchTable(spark, f"{output}/quarantine", LINES)
         self.load_log = BatchTable(spark, f"{output}/load_log", _LOAD_LOG_SCHEMA)
 
-    def run(
-        self, listing: DataFrame, read_lines: Callable[[DataFrame], DataFrame], schedule: Schedule = LIVE
+    def watch(self, folder: str, schedule: Schedule = LIVE, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Load the raw files that land below ``folder``, empty ones too, and return the load log.
+
+        Waiting files are taken oldest first. One that turns up after newer ones were loaded counts as later.
+        """
+
+        def write(_: DataFrame, batch_id: int) -> None:
+            files = Lookup(files_of_batch(self.spark, progress_folder(self.output), batch_id), ["file_path"])
+            self._load(files, read_listed_files(files.rows), batch_id)
+
+        run_batches(stream_file_listing(self.spark, folder, files_per_batch), write, self.output, schedule)
+        return self.load_log.read().drop("batch_id")
+
+    def replay(
+        self, listing: DataFrame, lines: DataFrame, schedule: Schedule = BACKLOG, min_batches: int = 3
     ) -> DataFrame:
-        """Load the files that a stream announces, and return the load log.
+        """Load the files of a stored ``listing`` from a line table, in the order they landed; return the load log.
 
-        ``listing`` names each complete file once, no earlier than those that landed before it. ``read_lines``
-        gets each batch of it and returns the lines of these files; lines of other files are ignored.
+        The files that no earlier run has taken are cut into batches with a bounded number of lines, and their
+        lines are staged by batch once, so that each batch reads only its own. Lines of other files are ignored.
         """
+        staged = _StagedFiles(self.spark, f"{self.output}/staged")
+        n_batches = staged.add(listing, lines, min_batches)
 
-        def write(files: DataFrame, batch_id: int) -> None:
-            landed = Lookup(files.select("file_path", "landed_at"), ["file_path"])
-            self._load(landed, read_lines(landed.rows), batch_id)
+        def write(_: DataFrame, batch_id: int) -> None:
+            self._load(*staged.batch(batch_id), batch_id)
 
-        run_batches(listing, write, self.output, schedule)
+        if n_batches:
+            run_batches(stream_ticks(self.spark, f"{staged.path}/ticks", n_batches), write, self.output, schedule)
         return self.load_log.read().drop("batch_id")
 
     def _load(self, files: Lookup, lines: DataFrame, batch_id: int) -> None:
@@ -91,6 +118,52 @@ class FileLoader:
         return arrivals.sortWithinPartitions("businessdate")
 
 
+class _StagedFiles:
+    """Which batch each file belongs to, and the files' lines in a folder per batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._plans = BatchTable(spark, f"{path}/files", "file_path string, landed_at timestamp_ntz, batch_no bigint")
+
+    def add(self, listing: DataFrame, lines: DataFrame, min_batches: int) -> int:
+        """Stage the files that aren't yet, and return the number of all batches."""
+        sizes = lines.groupBy("file_path").agg(F.count("*").alias("n_lines"))
+        new = listing.select("file_path", "landed_at").join(self._plans.read(), "file_path", "left_anti")
+        # A file weighs one more than its lines, so that empty files fill batches too.
+        weight = (F.zeroifnull("n_lines") + 1).alias("weight")
+        weighed = Tally(new.join(sizes, "file_path", "left").select(*new.columns, weight), total=F.col("weight"))
+        waiting = materialize(weighed.rows)
+        if total := weighed.totals()["total"]:
+            plan_no, per_batch = len(self._plans.batch_ids()), math.ceil(total / min_batches)
+            planned = materialize(self._cut(waiting, min(per_batch, records_per_batch(self.spark))))
+            batches = Lookup(planned.select("file_path", "weight", "batch_no"), ["file_path"], weight="weight")
+            by_batch = with_file_columns(lines, batches).drop("weight")
+            write_parquet(by_batch, f"{self.path}/lines/{plan_no}", partition_by=["batch_no"])
+            self._plans.append(planned, plan_no)
+        return self._n_batches()
+
+    def batch(self, batch_no: int) -> tuple[Lookup, DataFrame]:
+        """A batch's files and their lines."""
+        files = self._plans.read().where(F.col("batch_no") == batch_no).select("file_path", "landed_at")
+        folders = (f"{self.path}/lines/{plan_no}/batch_no={batch_no}" for plan_no in self._plans.batch_ids())
+        filled = [folder for folder in folders if exists(self.spark, folder)]
+        return Lookup(files, ["file_path"]), self.spark.read.schema(LINES).parquet(*filled)
+
+    def _cut(self, waiting: DataFrame, per_batch: int) -> DataFrame:
+        queued = with_preceding(
+            waiting.withColumn("queue", F.lit(0)),
+            group_by=["queue"],
+            block_by=[hour_start(F.col("landed_at"))],
+            order_by=["landed_at", "file_path"],
+            ahead=running_sum(F.col("weight")),
+        )
+        return queued.withColumn("batch_no", F.expr(f"ahead DIV {per_batch:d}") + self._n_batches())
+
+    def _n_batches(self) -> int:
+        return self._plans.read().select(F.zeroifnull(F.max("batch_no") + 1)).first()[0]
+
+
 def track_daily_ages(lines: DataFrame, master_lines: DataFrame, output: str, schedule: Schedule = LIVE) -> DataFrame:
     """Keep ``daily_ages`` current from a stream of insurance lines, and return count and mean age per group.
 

@@ -20,6 +20,7 @@ def crash_and_restart(
     """Crash a new job in one batch, restart it, run it to the end and return its progress by partition.
 
     Raises unless that batch, and no other, is written twice, and the served counts match the stored words.
+    Only a stream without any record passes without a crash.
     """
     written = []
 
@@ -35,7 +36,7 @@ def crash_and_restart(
         if PlannedCrash.__name__ not in str(failure):
             raise
         job.run(records, stopwords, schedule)
-        if written != [*range(crash_in_batch + 1), *range(crash_in_batch, written[-1] + 1)]:
-            raise ReconciliationError(f"Expected only batch {crash_in_batch} again, but got {written}.") from None
+    if job.n_consumed() and written != [*range(crash_in_batch + 1), *range(crash_in_batch, written[-1] + 1)]:
+        raise ReconciliationError(f"Expected batch {crash_in_batch}, and only it, twice, but got {written}.")
     job.reconcile()
     return job.progress_by_partition()

@@ -4,6 +4,8 @@ A job keeps its progress in ``OUTPUT/progress``, beside its tables, so that they
 together. Spark may hand a batch to a job twice; every job therefore writes under the batch's id.
 """
 
+import json
+import logging
 import math
 import time
 from collections.abc import Callable, Sequence
@@ -29,6 +31,8 @@ _STATE_SETTINGS = {
 }
 _POLL_SECONDS = 0.1
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -49,18 +53,26 @@ LIVE = Schedule()
 BACKLOG = Schedule(batch_seconds=None, limit_seconds=None)
 
 
+def progress_folder(output: str) -> str:
+    return f"{output}/progress"
+
+
 def run_writer(spark: SparkSession, writer: DataStreamWriter, output: str, schedule: Schedule) -> None:
-    """Start a stream from its saved progress and return when the schedule is over."""
+    """Start a stream from its saved progress and return when the schedule is over. Each batch is logged."""
     if schedule.batch_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(schedule.batch_seconds * 1000)} milliseconds")
     with temporary_settings(spark, _state_defaults(spark)):
-        query = writer.option("checkpointLocation", f"{output}/progress").start()
+        query = writer.option("checkpointLocation", progress_folder(output)).start()
+    reporter = _Reporter(query)
     try:
-        _await_end(query, schedule)
+        timed_out = _await_end(query, schedule, reporter.log_new_batches)
     finally:
         query.stop()
+        reporter.log_new_batches()
+    if timed_out:
+        reporter.log_time_limit()
 
 
 def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], output: str, schedule: Schedule) -> None:
@@ -103,16 +115,59 @@ def _state_defaults(spark: SparkSession) -> dict[str, str]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
-def _await_end(query: StreamingQuery, schedule: Schedule) -> None:
-    """Wait until the query ends, is idle or has used up its time. A batch that is under way is finished first."""
+class _Reporter:
+    """Logs from the progress that Spark records anyway, so it costs no action."""
+
+    def __init__(self, query: StreamingQuery):
+        self._query = query
+        self._last_logged = -1
+        self._last_look = None
+
+    def log_new_batches(self) -> None:
+        newest = self._query.lastProgress if log.isEnabledFor(logging.INFO) else None
+        if newest is None or newest.timestamp == self._last_look:
+            return
+        self._last_look = newest.timestamp
+        for batch in self._query.recentProgress:
+            if batch.batchId > self._last_logged and "addBatch" in batch.durationMs:
+                # A job that uses its source twice has it counted twice.
+                log.info("Batch %d read %d rows in %d ms.", batch.batchId, batch.numInputRows, batch.batchDuration)
+                self._last_logged = batch.batchId
+
+    def log_time_limit(self) -> None:
+        progress = self._query.lastProgress
+        n_left = records_behind(json.loads(progress.json)["sources"]) if progress else None
+        log.warning("Stopped at the time limit%s.", "" if n_left is None else f" with {n_left} records left to read")
+
+
+def records_behind(sources: Sequence[dict]) -> int | None:
+    """How many offsets the topics among a progress report's ``sources`` have beyond those read; None without any."""
+    lags = [
+        latest - source["endOffset"].get(topic, {}).get(partition, 0)
+        for source in sources
+        if isinstance(source.get("latestOffset"), dict)
+        for topic, partitions in source["latestOffset"].items()
+        if isinstance(partitions, dict)
+        for partition, latest in partitions.items()
+    ]
+    return sum(lags) if lags else None
+
+
+def _await_end(query: StreamingQuery, schedule: Schedule, on_poll: Callable[[], None]) -> bool:
+    """Wait until the query ends, is idle or has used up its time, and tell whether it was the time.
+
+    A batch that is under way is finished first.
+    """
     deadline = time.monotonic() + (math.inf if schedule.limit_seconds is None else schedule.limit_seconds)
     while time.monotonic() < deadline:
         if query.awaitTermination(_POLL_SECONDS) or (schedule.stop_when_idle and _is_idle(query)):
-            return
+            return False
+        on_poll()
     last_done = _last_batch_id(query)
     while query.status["isTriggerActive"] and _last_batch_id(query) == last_done:
         if query.awaitTermination(_POLL_SECONDS):
-            return
+            return False
+    return True
 
 
 def _last_batch_id(query: StreamingQuery) -> int | None:

@@ -1,16 +1,18 @@
 """The chat job: store every word that customers write and serve cumulative counts per user and word."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.errors import ReconciliationError
-from sievehouse.plans.chat_messages import RECORD_KEY, count_words, customer_messages, word_table_rows
+from sievehouse.plans.chat_messages import RECORD_KEY, count_words, kept_words, words_by_record
 from sievehouse.runtime.actions import run_together
 from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import CHAT_WORD
 from sievehouse.sinks.batch_table import BatchTable
 from sievehouse.sinks.keyed_table import KeyedTable
-from sievehouse.sinks.search_index import SearchIndex
+from sievehouse.sinks.search_index import DocumentIndex
 from sievehouse.sources.streams import stream_parquet
 from sievehouse.streaming.runner import LIVE, Schedule, run_in_step
 
@@ -21,6 +23,8 @@ _WORD_SCHEMA = "id bigint, chat_splits string, partition_no bigint, offset_no bi
 _CONSUMED_SCHEMA = "partition_no bigint, n_records bigint, first_offset bigint, last_offset bigint"
 _HISTORY_BATCH = -1
 
+log = logging.getLogger(__name__)
+
 
 class WordCountJob:
     """Keeps three tables under ``output``.
@@ -30,7 +34,7 @@ class WordCountJob:
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, word_table: str | None = None, index: SearchIndex | None = None
+        self, spark: SparkSession, output: str, word_table: str | None = None, index: DocumentIndex | None = None
     ):
         self.spark = spark
         self.output = output
@@ -51,20 +55,29 @@ class WordCountJob:
         # The list is copied, so that words and counts agree even if it is edited during the run.
         listed, _ = run_together(self.spark, lambda: materialize(stopwords), lambda: self._open_word_table(history))
         earlier_words = stream_parquet(self.spark, self.words.folder_of(_HISTORY_BATCH), CHAT_WORD)
-        new_words = word_table_rows(customer_messages(records), listed).select(*CHAT_WORD.names)
+        split = words_by_record(records)
+        new_words = kept_words(split, listed).select(*CHAT_WORD.names)
 
         def write(batch: DataFrame, changed_counts: DataFrame, batch_id: int) -> None:
-            writes = [lambda: self.consumed.append(_offset_ranges(batch), batch_id)]
+            words, writes = kept_words(batch, listed), [lambda: self.consumed.append(_offset_ranges(batch), batch_id)]
             if not changed_counts.isEmpty():
-                writes += [
-                    lambda: self._append_words(word_table_rows(customer_messages(batch), listed), batch_id),
-                    lambda: self._serve(changed_counts, batch_id),
-                ]
-            run_together(self.spark, *writes)
+                writes += [lambda: self._append_words(words, batch_id), lambda: self._serve(changed_counts, batch_id)]
+            consumed, *_ = run_together(self.spark, *writes)
+            self._after_writing(consumed, words, changed_counts, batch_id)
 
-        run_in_step([records, count_words(new_words.unionByName(earlier_words))], write, self.output, schedule)
+        run_in_step([split, count_words(new_words.unionByName(earlier_words))], write, self.output, schedule)
         return self.counts.read()
 
+    def n_consumed(self) -> int:
+        """The number of records that all runs so far have consumed."""
+        return self.consumed.read().select(F.zeroifnull(F.sum("n_records"))).first()[0]
+
+    def report_backlog(self, stored: DataFrame) -> int:
+        """How many records of the table that the job streams are still to come. Logs a warning if there are any."""
+        if n_left := stored.count() - self.n_consumed():
+            log.warning("%d records are not yet counted. A run with the output %s goes on there.", n_left, self.output)
+        return n_left
+
     def progress_by_partition(self) -> DataFrame:
         """Per topic partition, the records and offsets consumed so far and the words stored from them."""
         consumed = self.consumed.read().groupBy("partition_no")
@@ -86,6 +99,9 @@ class WordCountJob:
         if n_served != n_stored:
             raise ReconciliationError(f"{n_stored} words are stored but the served counts add up to {n_served}.")
 
+    def _after_writing(self, consumed: DataFrame, words: DataFrame, changed_counts: DataFrame, batch_id: int) -> None:
+        """Called with what a batch has written, for jobs that build on this one."""
+
     def _open_word_table(self, history: DataFrame | None) -> None:
         if not self.words.has_batch(_HISTORY_BATCH):
             no_words = self.words.read(before=_HISTORY_BATCH)

@@ -43,6 +43,27 @@ def test_cleanse(run, landing, output):
     assert written_lines(output / "by_date" / "day=20191003") == [THIRD_DAY]
 
 
+def test_gate(spark, run, landing, output):
+    run("gate", input=landing, output=output, min_good_share=0.6)
+    assert_rows(spark.read.parquet(f"{output}/outcomes").select("outcome"), [("published",), ("too_dirty",)])
+
+
+def test_warehouse(spark, run, awkward_dir, landing, master_file, output):
+    archive = table_path(awkward_dir, "insurance_archive")
+    run("warehouse", archive=archive, input=landing, master_files=master_file, output=output)
+    assert spark.read.parquet(f"{output}/facts").where("origin = 'delivery'").count() == 4
+
+
+def test_merge_people(run, awkward_dir, master_file, output):
+    run("merge-people", archive=table_path(awkward_dir, "insurance_archive"), master_files=master_file, output=output)
+    assert subfolders(output) == ["archive", "mapping", "master"]
+
+
+def test_deidentify(spark, run, landing, master_file, output):
+    run("deidentify", input=landing, master_files=master_file, output=output, min_group_size=1)
+    assert_rows(spark.read.parquet(str(output)).select("level_no", "age_band"), [(3, 40), (3, 40), (3, None)])
+
+
 def test_curate(spark, run, landing, output, tables):
     run("curate", input=landing, output=output, load_time="2020-01-02T03:04", **tables)
     assert spark.table(tables["external_table"]).where("sysdt = '2020-01-02'").count() == 3
@@ -77,10 +98,12 @@ def test_load_files_takes_only_the_files_that_landed_since_its_last_run(spark, r
     run("load-files", "--backlog", landing=landing, output=output)
     write_file(landing / "next day" / "[3] é+%.csv", [HEADER, THIRD_DAY, f"4{THIRD_DAY}", "footer count is 2"])
     run("load-files", "--backlog", landing=landing, output=output)
+    write_file(landing / "empty.csv", [])
+    run("load-files", "--backlog", landing=landing, output=output)
 
     load_log = FileLoader(spark, str(output)).load_log.read()
     entries = load_log.selectExpr("substring_index(file_path, '/', -1)", "n_accepted", "n_new")
-    assert_rows(entries, [("second.csv", 2, 2), ("first.csv", 3, 1), ("[3] é+%.csv", 2, 1)])
+    assert_rows(entries, [("second.csv", 2, 2), ("first.csv", 3, 1), ("[3] é+%.csv", 2, 1), ("empty.csv", 0, 0)])
 
 
 def test_daily_ages(run, landing, master_file, output, capsys):

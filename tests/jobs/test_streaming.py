@@ -18,15 +18,17 @@ from sievehouse import schemas
 from sievehouse.errors import ReconciliationError
 from sievehouse.queries import deliveries_sql, streams_sql
 from sievehouse.runtime.scratch import scratch_database
-from sievehouse.sinks.search_index import SearchIndex
+from sievehouse.sinks.search_index import FolderIndex
 from sievehouse.sources.streams import stream_parquet
 from sievehouse.sources.tables import TABLE_SCHEMAS, read_table, stream_table, table_path
+from sievehouse.streaming import insurance
 from sievehouse.streaming.chat_feed import drop_retries, monitor_feed, track_sessions
 from sievehouse.streaming.chat_words import load_words_by_day, serve_top_words, track_frequent_words
 from sievehouse.streaming.insurance import FileLoader, track_daily_ages
-from sievehouse.streaming.restart_drill import PlannedCrash
+from sievehouse.streaming.progress import FollowedWordCountJob
+from sievehouse.streaming.restart_drill import PlannedCrash, crash_and_restart
 from sievehouse.streaming.runner import BACKLOG, Schedule
-from sievehouse.streaming.word_counts import WordCountJob
+from sievehouse.streaming.word_counts import COUNT_SCHEMA, WordCountJob
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 
@@ -39,13 +41,13 @@ def _crash(_batch_id: int) -> None:
 def feed(spark, awkward_dir, tmp_path) -> Callable[..., DataFrame]:
     """Runs a job once for each file of a table. The second file is first written by a run that then crashes."""
 
-    def run_in_pieces(table: str, job: Callable, *, pieces: Path | None = None, crash: bool = True) -> DataFrame:
+    def run_in_pieces(table: str, job: Callable, *, pieces: Path | None = None) -> DataFrame:
         inbox = tmp_path / "inbox"
         inbox.mkdir()
         stream = stream_parquet(spark, str(inbox), TABLE_SCHEMAS[table])
         for number, piece in enumerate(sorted(Path(pieces or table_path(awkward_dir, table)).glob("*.parquet"))):
             shutil.copy(piece, inbox)
-            if crash and number == 1:
+            if number == 1:
                 with pytest.raises(StreamingQueryException, match=PlannedCrash.__name__):
                     job(stream, replace(BACKLOG, after_batch=_crash))
             result = job(stream, BACKLOG)
@@ -61,12 +63,12 @@ def stopwords(spark, awkward_dir) -> DataFrame:
 
 def test_word_counts(spark, awkward_dir, feed, stopwords, output):
     history = read_table(spark, awkward_dir, "chat_word_history")
-    index = SearchIndex(f"{output}/documents", connector="json")
+    index = FolderIndex(spark, f"{output}/documents", COUNT_SCHEMA)
     job = WordCountJob(spark, str(output), f"{scratch_database(spark)}.words", index)
     counts = feed("chat_records", lambda records, schedule: job.run(records, stopwords, schedule, history))
 
     recounted = spark.table(job.word_table).groupBy("id", "chat_splits").agg(F.count("chat_splits").alias("cnt"))
-    indexed = spark.read.json(index.resource).groupBy("id", "chat_splits").agg(F.max("cnt").alias("cnt"))
+    indexed = index.documents(spark).drop("doc_id")
     for result in (counts, recounted, indexed):
         assert_matches_sql(result, streams_sql.CUMULATIVE_WORD_COUNTS, awkward_dir)
 
@@ -78,9 +80,15 @@ def test_word_counts(spark, awkward_dir, feed, stopwords, output):
 
 def test_words_by_day(awkward_dir, feed, stopwords, output):
     def load(records, schedule):
-        return load_words_by_day(records, stopwords, str(output), schedule)
+        words = load_words_by_day(records, stopwords, str(output), schedule)
+        if schedule.after_batch is not None:
+            # Spark's file sink has no hook, so the state that a crash leaves is made by taking the last commit back.
+            for name in ("1", ".1.crc"):
+                (output / "progress" / "commits" / name).unlink()
+            raise StreamingQueryException(PlannedCrash.__name__)
+        return words
 
-    assert_matches_sql(feed("chat_records", load, crash=False), streams_sql.WORDS_BY_DAY, awkward_dir)
+    assert_matches_sql(feed("chat_records", load), streams_sql.WORDS_BY_DAY, awkward_dir)
 
 
 def test_top_words(awkward_dir, feed, stopwords, output):
@@ -112,9 +120,11 @@ def test_feed_health(spark, awkward_dir, feed, output):
     assert spark.read.parquet(f"{output}/quarantine").count() == hours.select(F.sum("n_malformed")).first()[0]
 
 
-def test_retries(awkward_dir, feed, output):
+def test_retries(spark, awkward_dir, feed, output):
     messages = feed("chat_records", lambda records, schedule: drop_retries(records, str(output), schedule))
     assert_matches_sql(messages, streams_sql.MESSAGES_WITHOUT_RETRIES, awkward_dir)
+    remembered = spark.read.format("statestore").load(f"{output}/progress").select("key.*").collect()
+    assert [list(map(len, key)) for key in remembered] == [[32]] * messages.count()
 
 
 def test_sessions(awkward_dir, feed, output):
@@ -128,16 +138,15 @@ def test_daily_ages(spark, awkward_dir, feed, output):
     assert_matches_sql(ages, streams_sql.DAILY_AGES, awkward_dir)
 
 
-def test_landing_files(spark, awkward_dir, feed, tmp_path, output):
+def test_stored_files_load_in_bounded_batches_from_a_shuffled_listing(spark, awkward_dir, output, monkeypatch):
+    monkeypatch.setattr(insurance, "_MAX_DATES_IN_FILTER", 1)
     listing, lines = (read_table(spark, awkward_dir, name) for name in ("insurance_files", "insurance_lines"))
-    in_order = listing.coalesce(1).sortWithinPartitions("landed_at", "file_path")
-    in_order.write.option("maxRecordsPerFile", 20).parquet(f"{tmp_path}/listing")
-    loader = FileLoader(spark, str(output))
+    loader, earliest = FileLoader(spark, str(output)), listing.orderBy("landed_at", "file_path").limit(20)
+    with pytest.raises(StreamingQueryException, match=PlannedCrash.__name__):
+        loader.replay(earliest, lines, replace(BACKLOG, after_batch=_crash), min_batches=2)
+    load_log = loader.replay(listing.orderBy(F.xxhash64("file_path")), lines, min_batches=2)
 
-    def load(files, schedule):
-        return loader.run(files, lambda _files: lines, schedule)
-
-    load_log = feed("insurance_files", load, pieces=tmp_path / "listing")
+    assert len(loader.load_log.batch_ids()) == 4
     assert_matches_sql(load_log, streams_sql.LOAD_LOG, awkward_dir)
     assert loader.records.read().count() == load_log.select(F.sum("n_new")).first()[0]
     listed = {row.file_path for row in listing.collect()}
@@ -145,6 +154,24 @@ def test_landing_files(spark, awkward_dir, feed, tmp_path, output):
     assert_rows(loader.quarantine.read().select(*schemas.LINE_KEY), rejects)
 
 
+def test_every_batch_is_shown_and_a_replayed_one_is_logged_once(spark, awkward_dir, stopwords, output, caplog):
+    caplog.set_level("INFO", "sievehouse")
+    records, history = (read_table(spark, awkward_dir, name) for name in ("chat_records", "chat_word_history"))
+    crash_in_third = replace(BACKLOG, after_batch=lambda batch_id: batch_id == 2 and _crash(batch_id))
+    with pytest.raises(StreamingQueryException, match=PlannedCrash.__name__):
+        FollowedWordCountJob(spark, str(output)).replay(records, stopwords, 5, history, crash_in_third)
+    batch_log = FollowedWordCountJob(spark, str(output)).replay(records, stopwords, 5, history)
+
+    assert_matches_sql(batch_log, streams_sql.PROGRESS_BY_BATCH, awkward_dir)
+    assert all(f"Batch {number} read" in caplog.text and f"Batch {number}: " in caplog.text for number in range(5))
+
+
+def test_the_drill_fails_if_the_job_never_crashed(spark, awkward_dir, stopwords, output):
+    in_one_batch = stream_table(spark, awkward_dir, "chat_records")
+    with pytest.raises(ReconciliationError, match="Expected batch 1"):
+        crash_and_restart(WordCountJob(spark, str(output)), in_one_batch, stopwords)
+
+
 def test_a_batch_without_words_writes_neither_words_nor_counts(spark, stopwords, tmp_path, output):
     frame(spark, [(0, 1, None, "not JSON")], schemas.CHAT_RECORD).write.parquet(f"{tmp_path}/records")
     job = WordCountJob(spark, str(output))
@@ -153,11 +180,14 @@ def test_a_batch_without_words_writes_neither_words_nor_counts(spark, stopwords,
     assert_rows(job.progress_by_partition(), [(0, 1, 1, 1, 0)])
 
 
-def test_a_run_finishes_its_batch_and_stops_at_the_time_limit(spark, awkward_dir, stopwords, output):
+def test_a_run_finishes_its_batch_and_stops_at_the_time_limit(spark, awkward_dir, stopwords, output, caplog):
     records, started = stream_table(spark, awkward_dir, "chat_records"), time.monotonic()
     outlast_the_limit = Schedule(batch_seconds=0.2, limit_seconds=3, after_batch=lambda _: time.sleep(3))
-    counts = WordCountJob(spark, str(output)).run(records, stopwords, outlast_the_limit)
+    job = WordCountJob(spark, str(output))
+    counts = job.run(records, stopwords, outlast_the_limit)
 
     assert time.monotonic() - started < 60 and not spark.streams.active
     assert (output / "progress" / "commits" / "0").exists()
     assert_matches_sql(counts, streams_sql.STREAMED_WORD_COUNTS, awkward_dir)
+    stored = read_table(spark, awkward_dir, "chat_records")
+    assert "time limit" in caplog.text and job.report_backlog(stored.union(stored.limit(7))) == 7

@@ -36,6 +36,7 @@ STATEMENTS = {
     deliveries.cleanse_curate_reconcile: deliveries_sql.OUTCOME_PAIRS,
     deliveries.insurance_late_arrivals: deliveries_sql.DELIVERY_DELAYS,
     deliveries.insurance_sender_scorecard: deliveries_sql.SENDER_SCORES,
+    deliveries.insurance_delivery_gate_job: deliveries_sql.GATE_OUTCOMES,
     curation.insurance_curate_job: curation_sql.CURATED_RECORDS,
     curation.insurance_enrich_job: curation_sql.TRANSFORMED_FACTS,
     curation.insurance_kpi_job: curation_sql.AGE_KPIS,
@@ -46,11 +47,14 @@ STATEMENTS = {
     curation.kpi_sequence: curation_sql.NUMBERED_KPIS,
     curation.kpi_second_highest_age: curation_sql.SECOND_OLDEST_PROFESSIONS,
     curation.kpi_subtotals: curation_sql.AGE_SUBTOTALS,
+    curation.insurance_deidentify_job: curation_sql.RELEASED_ROWS,
     master.cust_state_split: master_sql.LINES_BY_FILLED_FIELDS,
     master.cust_state_arity_routing: master_sql.LINES_BY_FIELD_COUNT,
     master.customer_master_upsert: master_sql.CURRENT_CUSTOMERS,
     master.customer_near_duplicates: master_sql.LIKELY_SAME_PEOPLE,
     master.customer_coverage_summary: master_sql.COVERAGE_SUMMARIES,
+    master.customer_correction_history: master_sql.FIELD_CORRECTIONS,
+    master.customer_merge_job: master_sql.SURVIVING_CUSTOMERS,
     archive.archive_schema_migration: archive_sql.MIGRATED_RECORDS,
     archive.archive_column_profile: archive_sql.COLUMN_PROFILE,
     archive.archive_null_quarantine: archive_sql.INCOMPLETE_RECORDS,
@@ -59,6 +63,7 @@ STATEMENTS = {
     archive.archive_export_formats: archive_sql.EXPORT_PROFILES,
     archive.archive_key_skew: archive_sql.HEAVIEST_KEYS,
     archive.insurance_archive_merge: archive_sql.MERGED_COVERAGE,
+    archive.insurance_feed_drift: archive_sql.COLUMN_DRIFT,
     archive.composite_key_collisions: archive_sql.COLLIDING_ISSUER_PAIRS,
     archive.issuer_families: archive_sql.ISSUER_FAMILIES,
     archive.protocol_monthly_trend: archive_sql.MONTHLY_PROTOCOL_SHARES,
@@ -84,6 +89,7 @@ STATEMENTS = {
     streams.chat_word_count_job: streams_sql.CUMULATIVE_WORD_COUNTS,
     streams.chat_job_restart: streams_sql.PROGRESS_BY_PARTITION,
     streams.chat_live_timed_run: streams_sql.STREAMED_WORD_COUNTS,
+    streams.chat_stream_progress: streams_sql.PROGRESS_BY_BATCH,
     streams.chat_word_table_stream: streams_sql.WORDS_BY_DAY,
     streams.chat_top_word_upsert_stream: streams_sql.TOP_WORD_PER_USER,
     streams.chat_feed_health_stream: streams_sql.HOURLY_FEED_HEALTH,
@@ -113,6 +119,10 @@ WITH_LOOKUPS = [
     chat.chat_trending_words,
     chat.chat_word_rank,
     streams.insurance_file_stream,
+    deliveries.insurance_delivery_gate_job,
+    curation.insurance_kpi_job,
+    curation.insurance_deidentify_job,
+    master.customer_merge_job,
 ]
 
 

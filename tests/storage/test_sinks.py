@@ -5,13 +5,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sievehouse.errors import SchemaMismatchError
-from sievehouse.queries.defaults import scratch_publication
+from sievehouse.queries.defaults import configured_index, scratch_publication
 from sievehouse.runtime.scratch import scratch_database, scratch_folder
 from sievehouse.runtime.session import temporary_settings
 from sievehouse.sinks.catalog import overwrite_table, write_managed_table
 from sievehouse.sinks.database import CatalogTable, JdbcTable, embedded_table
 from sievehouse.sinks.files import write_csv, write_parquet, write_split
-from sievehouse.sinks.search_index import SearchIndex
+from sievehouse.sinks.search_index import FolderIndex, SearchIndex
 from tests.builders import frame, subfolders
 from tests.comparison import assert_rows
 
@@ -56,8 +56,8 @@ def test_a_table_is_filled_by_column_name_or_not_at_all(spark):
 
 
 @pytest.mark.parametrize("kind", ["jdbc", "catalog"])
-def test_a_run_adds_its_rows_to_those_of_earlier_runs(spark, kind):
-    table = embedded_table(spark, "runs") if kind == "jdbc" else CatalogTable(f"{scratch_database(spark)}.runs")
+def test_a_run_adds_its_rows_to_those_of_earlier_runs(spark, tmp_path, kind):
+    table = embedded_table(spark, "runs") if kind == "jdbc" else CatalogTable("runs", str(tmp_path))
     rows = [(1 / 3, "Bêta 😀"), (None, None), (1.0, "a"), (1.0, "a ")]
     for run_id in (1, 2):
         assert_rows(table.append_run(frame(spark, rows, "mean double, name string"), run_id), rows)
@@ -76,3 +76,17 @@ def test_a_document_keeps_its_id_and_shares_it_with_no_other_key(spark, tmp_path
     for count in (1, 2):
         index.publish(frame(spark, [(*key, count) for key in keys], "id int, word string, n int"), ["id", "word"])
     assert_rows(spark.read.json(str(tmp_path)).groupBy("doc_id").sum("n").drop("doc_id"), [(3,)] * len(keys))
+
+
+def test_publishing_again_overwrites_the_document(spark, tmp_path):
+    index = FolderIndex(spark, str(tmp_path), "id int, n int")
+    for rows in ([(1, 5), (None, 5)], [(1, 2)]):
+        index.publish(frame(spark, rows, "id int, n int"), ["id"])
+    assert_rows(index.documents(spark).drop("doc_id"), [(1, 2), (None, 5)])
+
+
+def test_settings_select_a_search_index(spark):
+    settings = {"spark.sievehouse.index.resource": "words", "spark.sievehouse.index.es.nodes": "search.example"}
+    with temporary_settings(spark, settings):
+        assert configured_index(spark) == SearchIndex("words", {"es.nodes": "search.example"})
+    assert configured_index(spark) is None

@@ -1,15 +1,20 @@
 import gzip
+import os
+import time
 from datetime import datetime, timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from sievehouse.runtime.session import temporary_settings
-from sievehouse.sources.streams import replay, stream_topic
-from sievehouse.sources.text_files import read_lines, read_stopwords
-from sievehouse.streaming.runner import BACKLOG, Schedule, run_batches
-from tests.builders import line_table, write_file
+from sievehouse.schemas import STOPWORD
+from sievehouse.sources.streams import replay, stream_file_listing, stream_parquet, stream_text_lines, stream_topic
+from sievehouse.sources.text_files import read_lines, read_listed_files, read_stopwords
+from sievehouse.streaming.runner import BACKLOG, Schedule, records_behind, run_batches
+from tests.builders import frame, line_table, write_file
 from tests.comparison import assert_rows
 
 
@@ -67,8 +72,39 @@ def test_stopwords_are_read_exactly_as_written(spark, tmp_path):
     assert_rows(read_stopwords(spark, path), [("the",), (" ok",), ('a,"b',)])
 
 
+def test_a_listing_may_name_more_files_than_one_scan_takes(spark, tmp_path):
+    listing = frame(spark, [(write_file(tmp_path / name, [name]),) for name in "abc"], "file_path string")
+    assert_rows(_by_file_name(read_listed_files(listing, files_per_scan=2)), [(name, 1, name) for name in "abc"])
+
+
+@pytest.mark.parametrize("kind", ["parquet", "text", "listing"])
+def test_a_month_old_file_that_lands_after_a_stop_is_read_exactly_once(spark, tmp_path, kind):
+    inbox, seen = tmp_path / "inbox", []
+    inbox.mkdir()
+    sources = {
+        "parquet": lambda *place: stream_parquet(*place, STOPWORD),
+        "text": stream_text_lines,
+        "listing": stream_file_listing,
+    }
+    for name, age_days in (("first", 0), ("old", 30), ("last", 0)):
+        if kind == "parquet":
+            pq.write_table(pa.table({"stopword": [name]}), inbox / name)
+        else:
+            write_file(inbox / name, [name])
+        os.utime(inbox / name, (0, time.time() - age_days * 86_400))
+        batches = _batches(sources[kind](spark, str(inbox)), tmp_path)
+        seen += [row[0].rpartition("/")[2] for batch in batches for row in batch]
+    assert seen == ["first", "old", "last"]
+
+
+def test_the_backlog_of_a_topic_follows_from_its_offsets():
+    files = {"endOffset": {"logOffset": 3}, "latestOffset": None}
+    topic = {"endOffset": {"chat": {"0": 10, "1": 7}}, "latestOffset": {"chat": {"0": 25, "1": 7, "2": 2}}}
+    assert records_behind([files, topic]) == 17 and records_behind([files]) is None
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
-    batches = _batches(replay(spark.range(100), f"{tmp_path}/copy", n_batches=3), tmp_path)
+    batches = _batches(replay(spark.range(100), f"{tmp_path}/copy", min_batches=3).stream, tmp_path)
     assert len(batches) == 3
     assert sorted(row.id for batch in batches for row in batch) == list(range(100))
 
