@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_LONGEST_ORDINARY_WORD = 24
+
 
 def text_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of non-null ``texts``; each holds less than ``max_bytes`` before its last text."""
@@ -51,21 +53,22 @@ def per_worker[T](spark: SparkSession, build: Callable[[Any], T], definition: An
     return built
 
 
-class Memo(dict):
-    """A function's results by argument, at most ``capacity`` of them.
+class WordMemo(dict):
+    """A function's results by word, for at most ``capacity`` words of ordinary length.
 
-    When full it forgets its newer half: in running text, the words that come first are the frequent ones.
+    When full it forgets its newest quarter: in running text, the words that come first are the frequent ones.
     """
 
-    def __init__(self, function: Callable, capacity: int):
+    def __init__(self, function: Callable[[str], Any], capacity: int = 1_000_000):
         super().__init__()
         self._function = function
         self._capacity = capacity
 
-    def __missing__(self, argument):
-        result = self._function(argument)
+    def __missing__(self, word: str):
+        result = self._function(word)
         if len(self) >= self._capacity:
-            for _ in range(len(self) - self._capacity // 2):
+            for _ in range(1 + self._capacity // 4):
                 self.popitem()
-        self[argument] = result
+        if len(word) <= _LONGEST_ORDINARY_WORD:
+            self[word] = result
         return result

@@ -3,6 +3,7 @@
 import json
 import re
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,13 +11,11 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sievehouse.llm.common.tables import text_or_empty
-from sievehouse.llm.common.tasks import Memo, per_worker
+from sievehouse.llm.common.tasks import WordMemo, per_worker
 from sievehouse.llm.tokens.definitions import read_definition
 
-# No token reaches across the start of the last space or line break before a word.
-_WORD_START = re.compile(r"(?=[ \n]\S)")
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 64
+# A new token always starts at the last space or line break before a word, and at punctuation after a letter.
+_WORD_START = re.compile(r"(?=[ \n]\S|[!#$%&*,.:;?](?<=[A-Za-z].))")
 
 
 def with_token_counts(documents: DataFrame, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
@@ -85,18 +84,12 @@ class _TokenCounter:
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         self._special = re.compile("|".join(map(re.escape, sorted(special_tokens, key=len, reverse=True))) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._by_word = Memo(self._count_word, _REMEMBERED_WORDS)
+        self._by_word = WordMemo(self._count_word)
 
     def count(self, text: str) -> int:
         passages = self._special.split(text)
-        n_tokens = len(passages) - 1
-        for passage in passages:
-            words = _WORD_START.split(passage)
-            if max(map(len, words)) > _LONGEST_REMEMBERED_WORD:
-                n_tokens += sum(self._count_word(word) for word in words if len(word) > _LONGEST_REMEMBERED_WORD)
-                words = [word for word in words if len(word) <= _LONGEST_REMEMBERED_WORD]
-            n_tokens += sum(map(self._by_word.__getitem__, words))
-        return n_tokens
+        words = chain.from_iterable(map(_WORD_START.split, passages))
+        return len(passages) - 1 + sum(map(self._by_word.__getitem__, words))
 
     def _count_word(self, word: str) -> int:
         return sum(count_after_merging(symbols, self._ranks) for symbols, _ in self._splitter.pre_tokenize_str(word))

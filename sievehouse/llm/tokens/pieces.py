@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sievehouse.llm.common.tables import one_row_per_id, text_or_empty
-from sievehouse.llm.common.tasks import CHUNK_BYTES, Memo, per_worker, text_chunks
+from sievehouse.llm.common.tasks import CHUNK_BYTES, WordMemo, per_worker, text_chunks
 from sievehouse.llm.tokens.definitions import read_definition
 
 SEQUENCE_TOKENS = 4096
@@ -66,7 +66,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._by_stem = Memo(self._encode_stem, _REMEMBERED_WORDS)
+        self._by_stem = WordMemo(self._encode_stem, _REMEMBERED_WORDS)
         marks_word_ends = bool(getattr(self._model, "end_of_word_suffix", None))
         self._goes_by_word = marks_word_ends and self._encode_by_word(pa.array([_PROBE])) == [self._encode(_PROBE)]
 

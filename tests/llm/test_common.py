@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.llm.common.parcels import PARCELS, Post, unpack
 from sievehouse.llm.common.tables import one_row_per_id, text_or_empty
-from sievehouse.llm.common.tasks import Memo, text_slices
+from sievehouse.llm.common.tasks import WordMemo, text_slices
 from tests.builders import frame, physical_plan
 from tests.comparison import assert_rows
 
@@ -34,10 +34,10 @@ def test_slices_cover_all_texts_and_end_after_a_long_one():
     assert list(text_slices(texts[:0], 8)) == []
 
 
-def test_a_full_memo_keeps_its_oldest_entries():
-    squares = Memo(lambda number: number**2, capacity=4)
-    assert [squares[number] for number in range(100)] == [number**2 for number in range(100)]
-    assert len(squares) <= 4 and {0, 1} <= set(squares)
+def test_a_full_memo_keeps_its_oldest_entries_and_no_long_one():
+    lengths, words = WordMemo(len, capacity=4), ["x" * length for length in range(100)]
+    assert [lengths[word] for word in words] == list(range(100))
+    assert len(lengths) <= 4 and {"", "x"} <= set(lengths) and words[-1] not in lengths
 
 
 @pytest.mark.parametrize("max_routes", [3, 8, 1000])
