@@ -1,7 +1,8 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ BYTES_PER_ID = 4
 _PIECE = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 64
-_PROBE = " It's  two Words,\tthen\nmore... L'ÉTÉ, (3.14) été. unbelievable.\r\n"
+# The Latin-1 letters, whose words need no normalising or splitting beyond a fixed spelling of each letter.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PROBE = " It's  two Words,\tthen\nmore... L'ÉTÉ, (3.14) Été. unbelievable?!\r\n"
 
 
 def token_pieces(
@@ -66,9 +68,14 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._by_stem = WordMemo(self._encode_stem, _REMEMBERED_WORDS)
-        marks_word_ends = bool(getattr(self._model, "end_of_word_suffix", None))
-        self._goes_by_word = marks_word_ends and self._encode_by_word(pa.array([_PROBE])) == [self._encode(_PROBE)]
+        self._by_stem = WordMemo(self._encode_stem)
+        self._goes_by_word = False
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer and splitter and getattr(self._model, "end_of_word_suffix", None):
+            letters = filter(_PLAIN_WORD.match, map(chr, range(256)))
+            spelt = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(letter))[0][0] for letter in letters}
+            self._spelling = str.maketrans(spelt)
+            self._goes_by_word = self._encode_by_word(pa.array([_PROBE])) == [self._encode(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._goes_by_word:
@@ -84,19 +91,24 @@ class _Encoder:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-        coded = words.flatten().dictionary_encode()
-        ids = pa.array(map(self._encode_word, coded.dictionary.to_pylist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
-
-    def _encode_word(self, word: str) -> bytes:
-        if len(word) > _LONGEST_REMEMBERED_WORD:
-            return self._encode(word)
-        if word.endswith((".", ",")) and "a" <= word[-2:-1] <= "z":
-            return self._by_stem[word[:-1]] + self._by_stem[word[-1]]
-        return self._by_stem[word]
+        return _joined_by_word(pc.ascii_lower(texts), self._encode_words).to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Punctuation at the end of a word is encoded apart, which leaves far fewer distinct stems."""
+        apart = pc.replace_substring_regex(words, rf"^([{_LETTERS}]+)([!#$%&*,.:;?]+)$", r"\1 \2")
+        return _joined_by_word(apart, self._encode_stems)
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        return pa.array(map(self._by_stem.__getitem__, stems.to_numpy(zero_copy_only=False)), pa.binary())
 
     def _encode_stem(self, stem: str) -> bytes:
-        if stem.isascii() and stem.isalpha():
-            return _as_bytes([token.id for token in self._model.tokenize(stem)])
+        if _PLAIN_WORD.fullmatch(stem):
+            return _as_bytes([token.id for token in self._model.tokenize(stem.translate(self._spelling))])
         return self._encode(stem)
+
+
+def _joined_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Per text, what ``encode`` gives for its words, joined. It sees each distinct word once."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, encode(coded.dictionary).take(coded.indices)), b"")

@@ -19,6 +19,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, numbered, stored_texts, unti
 
 _FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85  .,'!-1́éΣİ中\U0001f600",
+    *"ÀÉ×ßÿµª?%",
     *["  ", " the", "The", "ing", "'s", "'LL", "2024", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|"],
 ]
 
@@ -128,7 +129,8 @@ def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
 
 
 def test_no_documents_give_no_counts_and_no_sequences(spark):
-    assert with_token_counts(documents(spark, {})).isEmpty() and queries.packing_plan(documents(spark, {})).isEmpty()
+    nothing = documents(spark, {})
+    assert with_token_counts(nothing).isEmpty() and pack_pieces(token_pieces(nothing)).isEmpty()
 
 
 def test_the_packing_query_is_exact_and_within_one_sequence_of_the_bound(spark, sample_dir):
