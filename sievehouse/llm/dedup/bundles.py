@@ -52,19 +52,22 @@ def _merge_in_blocks(balls: DataFrame, tree: int, max_radius: float, min_crowd:
 
 
 def _merge_block(block: pa.RecordBatch, max_radius: float, min_crowd: int) -> pa.RecordBatch:
-    """Greedily, the largest crowd first."""
+    """Greedily, the largest crowd first. A bundle's center is a ball's own, or the mean of the balls linked to one."""
     nodes, radii, weights = (block[name].to_numpy().copy() for name in ("node", "radius", "weight"))
     centers, parts = unit(matrix(block["center"])), [[node] for node in nodes.tolist()]
-    fits_around = angles(centers, centers) + radii <= max_radius
-    remains = np.ones(len(nodes), bool)
-    while (sizes := fits_around.sum(axis=1)).max() >= max(2, min_crowd):
-        crowd = np.flatnonzero(fits_around[sizes.argmax()])
-        choices = np.stack([centers[sizes.argmax()], unit(weights[crowd] @ centers[crowd])])
-        reaches = (angles(choices, centers[crowd]) + radii[crowd]).max(axis=1)
+    reaches = angles(centers, centers) + radii
+    linked = reaches <= 2 * max_radius
+    dense = linked.sum(axis=1) >= min_crowd
+    means = unit(linked[dense] * weights @ centers)
+    choices, reaches = np.r_[means, centers[dense]], np.r_[angles(means, centers) + radii, reaches[dense]]
+    fits_around, remains = reaches <= max_radius, np.ones(len(nodes), bool)
+    while (sizes := fits_around.sum(axis=1)).max(initial=0) >= max(2, min_crowd):
+        best = sizes.argmax()
+        crowd = np.flatnonzero(fits_around[best])
         head = crowd[nodes[crowd].argmin()]
-        centers[head], radii[head], weights[head] = choices[reaches.argmin()], reaches.min(), weights[crowd].sum()
+        centers[head], radii[head], weights[head] = choices[best], reaches[best, crowd].max(), weights[crowd].sum()
         parts[head] = nodes[crowd].tolist()
         remains[crowd] = crowd == head
-        fits_around[crowd] = fits_around[:, crowd] = False
+        fits_around[:, crowd] = False
     columns = {"node": nodes, "center": centers_column(centers), "radius": radii, "weight": weights, "parts": parts}
     return pa.record_batch(columns).filter(remains)

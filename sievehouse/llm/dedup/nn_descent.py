@@ -2,8 +2,8 @@
 
 Lists of neighbours start from the blocks of random projection trees. In each pass every node introduces its
 neighbours and reverse neighbours to each other, and each list keeps the closest it has met. A list that is
-*saturated*, with only links in it, doubles, so no node's number of links is capped. When a pass finds no new link,
-the recall is audited against brute force for a sample of nodes; if it falls short, further trees restart the descent.
+*saturated*, with only links in it, doubles, so no node's number of links is capped. When a pass finds next to no
+new links, the recall is audited by brute force for a sample of nodes; if it is too low, more trees restart the descent.
 """
 
 import logging
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from sievehouse.llm.common.tables import store
 from sievehouse.llm.dedup.balls import BLOCK_SIZE, angles, blocks, by_length, in_tree_order, matrix, unit
 from sievehouse.operators.joins import Lookup
+from sievehouse.runtime.scratch import discard
 
 _log = logging.getLogger(__name__)
 
 _PROPOSALS = "node long, neighbour long, gap double"
 _ROWS_AT_ONCE = 256
+_SETTLED_SHARE = 0.0001
 
 
 @dataclass(frozen=True)
@@ -42,15 +44,19 @@ def close_balls(balls: DataFrame, max_gap: float, descent: Descent) -> tuple[Dat
     """The pairs ``a`` < ``b`` of nodes found with a ``gap`` of at most ``max_gap``, and their audited recall."""
     audit, is_link = _Audit(balls, max_gap, descent.audit_nodes), F.col("gap") <= max_gap
     graph = _best_lists(_from_trees(balls, 0, max_gap, descent), max_gap, descent.list_size)
-    needs_trees = False
+    has_settled = False
     for number in range(1, descent.max_passes + 1):
+        details = _with_bounds(balls, graph)
         candidates = graph.select("node", "neighbour", "gap", F.lit(False).alias("fresh"))
-        candidates = candidates.unionByName(_introductions(graph, balls, descent.list_size))
-        if needs_trees:
+        candidates = candidates.unionByName(_introductions(graph, details, descent.list_size))
+        if has_settled:
             candidates = candidates.unionByName(_from_trees(balls, number * descent.trees, max_gap, descent))
-        graph = _best_lists(candidates, max_gap, descent.list_size)
-        needs_trees = graph.where(is_link & F.col("fresh")).isEmpty()
-        if needs_trees and (recall := audit.recall(graph.where(is_link))) >= descent.target_recall:
+        graph, earlier = _best_lists(candidates, max_gap, descent.list_size), graph
+        discard(earlier, details.rows)
+
+        n_links, n_new = graph.where(is_link).select(F.count("*"), F.count_if("fresh")).first()
+        has_settled = n_new <= _SETTLED_SHARE * n_links
+        if has_settled and (recall := audit.recall(graph.where(is_link))) >= descent.target_recall:
             break
     else:
         recall = audit.recall(graph.where(is_link))
@@ -88,7 +94,12 @@ def _from_trees(balls: DataFrame, first_tree: int, max_gap: float, descent: Desc
     return ordered.mapInArrow(nearest_in_blocks, _PROPOSALS).withColumn("fresh", F.lit(True))
 
 
-def _introductions(graph: DataFrame, balls: DataFrame, list_size: int) -> DataFrame:
+def _with_bounds(balls: DataFrame, graph: DataFrame) -> Lookup:
+    bounds = graph.where("is_bound").select("node", F.col("gap").alias("bound"))
+    return Lookup(balls.drop("weight").join(bounds, "node", "left").fillna({"bound": np.inf}), ["node"])
+
+
+def _introductions(graph: DataFrame, details: Lookup, list_size: int) -> DataFrame:
     """The join of neighbours with neighbours' neighbours.
 
     Around each ``host`` gather its list and its closest reverse neighbours. Only the ``near`` ones meet everyone,
@@ -100,8 +111,6 @@ def _introductions(graph: DataFrame, balls: DataFrame, list_size: int) -> DataFr
     reverse = graph.where(near).withColumn("rank", closeness).where(near)
     guests = forward.unionByName(reverse.select(F.col("neighbour").alias("host"), "node", near.alias("near"), "fresh"))
 
-    bounds = graph.where("is_bound").select("node", F.col("gap").alias("bound"))
-    details = Lookup(balls.drop("weight").join(bounds, "node", "left").fillna({"bound": np.inf}), ["node"])
     guest = F.struct("node", "near", "fresh", "center", "radius", "bound")
     parties = details.join_to(guests, ["host"]).groupBy("host", F.size("center").alias("n_dimensions"))
     lively = parties.agg(F.collect_list(guest).alias("guests"), F.some("fresh").alias("has_news")).where("has_news")

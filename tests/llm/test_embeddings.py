@@ -44,6 +44,7 @@ def test_crowds_chains_and_odd_vectors_equal_brute_force(spark):
         *_around(draws, _at_angle(0), 150, 0.05),
         *_around(draws, _at_angle(limit), 60, 0.05),
         *_around(draws, draws.standard_normal(_DIMENSIONS), 200, 0),
+        *_around(draws, draws.standard_normal(_DIMENSIONS), 120, 0.2),
         *_around(draws, draws.standard_normal(_DIMENSIONS), 50, 0.33),
         *(_at_angle(angle).tolist() for angle in (2, 2 + limit - 2e-6, 2 + 2 * limit, 2 + 2.5 * limit)),
         *odd,
