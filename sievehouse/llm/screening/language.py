@@ -65,7 +65,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def document_evidence(documents: DataFrame) -> DataFrame:
     """The same for each ``doc_id``. The ``source`` is its host; ``lang`` is a training label and is not looked at."""
-    return documents.select("doc_id", "text", F.col("source").alias("host"), F.lit("").alias("declared"))
+    return documents.selectExpr("doc_id", "string(text) AS text", "string(source) AS host", "'' AS declared")
 
 
 def identify_languages(

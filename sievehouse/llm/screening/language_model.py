@@ -51,10 +51,10 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TRAINING_T
     The sample is drawn by hash. Rows without a label or text teach nothing, and without any such row the model
     knows only ``UNDETERMINED``. Over ``MAX_LANGUAGES`` labels raise a ``ValueError``, which bounds the model's size.
     """
-    usable = labelled.select("lang", text_or_empty().alias("text")).where(F.col("lang") != UNDETERMINED)
+    texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     # The salt keeps the lots independent of any hash by which the caller has split the corpus.
     lot = F.shiftrightunsigned(F.xxhash64(F.lit("training sample"), "text"), 1) / 2.0**63
-    drawn = usable.where("text != ''").withColumn("lot", lot)
+    drawn = texts.where((F.col("lang") != UNDETERMINED) & (F.col("text") != "")).withColumn("lot", lot)
     n_texts = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("lot")).take(MAX_LANGUAGES + 1))
     if len(n_texts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")

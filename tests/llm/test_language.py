@@ -104,3 +104,13 @@ def test_the_query_covers_documents_and_pages(spark, sample_dir):
     assert len(found) == len(labelled)
     for column in ("language", "text_language"):
         assert len({(row.doc_id, row.page_id, row[column]) for row in found} & set(labelled)) > 0.98 * len(labelled)
+
+
+def test_columns_of_nothing_but_nulls_may_have_any_type(spark):
+    corpus = frame(spark, [(1, None, None, None)], "doc_id long, text int, lang int, source int")
+    assert keep_identified(corpus, fit_language_model(corpus)).isEmpty()
+
+
+def test_a_batch_of_only_wordless_texts(spark, model):
+    corpus = frame(spark, [(1, "", "en", "s"), (2, "?!", "en", "s")], _DOCUMENTS).coalesce(1)
+    assert keep_identified(corpus, model).isEmpty() and keep_identified(corpus, fit_language_model(corpus)).isEmpty()
