@@ -2,11 +2,16 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievehouse.errors import ReconciliationError
+
+_MAX_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class DatabaseTable(ABC):
@@ -23,13 +28,9 @@ class DatabaseTable(ABC):
         """The rows of all runs."""
 
     def append_run(self, rows: DataFrame, run_id: int) -> DataFrame:
-        """Add distinct rows under a ``run_id`` column, and return that run's rows as read back.
-
-        An executor that is lost just after its commit has its rows inserted again by the retry. Within
-        a run such rows are exact copies, so readers get the true rows by selecting distinct ones.
-        """
+        """Add distinct rows under a new ``run_id``, and return that run's rows as read back."""
         self.append(rows.withColumn("run_id", F.lit(run_id).cast("bigint")))
-        return self.read(rows.sparkSession).where(F.col("run_id") == run_id).select(*rows.columns).distinct()
+        return self.read(rows.sparkSession).where(F.col("run_id") == run_id).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,27 @@ class JdbcTable(DatabaseTable):
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
 
+    def append_run(self, rows: DataFrame, run_id: int) -> DataFrame:
+        """Add distinct rows under a new ``run_id``, each once, and return that run's rows as read back.
+
+        An executor that is lost just after its commit has its rows inserted again by the retry. A run in which
+        that has happened is taken out of the table and written anew.
+        """
+        for _ in range(_MAX_ATTEMPTS):
+            stored = super().append_run(rows, run_id)
+            if stored.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")).where("n_copies > 1").isEmpty():
+                return stored
+            self._delete_run(rows.sparkSession, run_id)
+        raise ReconciliationError(f"Run {run_id} had repeated rows in {self.name} after each of {_MAX_ATTEMPTS} tries.")
+
+    def _delete_run(self, spark: SparkSession, run_id: int) -> None:
+        jvm = spark.sparkContext._jvm
+        login = jvm.java.util.Properties()
+        login.putAll(dict(self.properties))
+        column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("run_id")
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.createStatement().executeUpdate(f"DELETE FROM {self.name} WHERE {column} = {run_id:d}")
+
 
 @dataclass(frozen=True)
 class CatalogTable(DatabaseTable):

@@ -1,6 +1,7 @@
 """Following the chat job while it runs: what each batch consumed and stored, and the highest counts after it."""
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ class FollowedWordCountJob(WordCountJob):
 
     def _after_writing(self, consumed: DataFrame, words: DataFrame, changed_counts: DataFrame, batch_id: int) -> None:
         # Counts only grow, so the leaders are among the last batch's and those that have just changed.
-        earlier = self.entries.read_batches(self.entries.batch_ids(before=batch_id)[-1:]).select(F.inline("leaders"))
+        last_logged = islice(filter(self.entries.has_batch, reversed(range(batch_id))), 1)
+        earlier = self.entries.read_batches(list(last_logged)).select(F.inline("leaders"))
         rivals = _highest(changed_counts).unionByName(earlier).groupBy(*COUNT_KEY).agg(F.max("cnt").alias("cnt"))
         entry = _highest(rivals).select(F.collect_list(F.struct(*COUNT_KEY, "cnt")).alias("leaders"))
         figures = {

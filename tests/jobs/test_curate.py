@@ -2,9 +2,12 @@ from datetime import date, datetime
 
 import pytest
 
+from sievehouse.jobs import curate
 from sievehouse.jobs.curate import run_curate, run_enrich, run_kpis
+from sievehouse.queries import defaults
 from sievehouse.runtime.scratch import scratch_database
 from sievehouse.schemas import CURATED_RECORD
+from sievehouse.sinks.catalog import write_managed_table
 from sievehouse.sinks.database import embedded_table
 from sievehouse.sinks.publication import Publication
 from tests.builders import subfolders, written_lines
@@ -49,3 +52,22 @@ def test_each_run_replaces_the_files_and_appends_to_the_database(spark, landing,
     assert table.read(spark).count() == 2
     assert subfolders(output) == ["csv", "external", "json", "transformed"]
     assert spark.table(publication.external_table).count() == spark.table(publication.managed_table).count() == 3
+
+
+def test_the_lines_are_not_read_again_once_they_are_curated(spark, landing, master_file, publication, monkeypatch):
+    def write_and_lose_the_input(rows, table):
+        written = write_managed_table(rows, table)
+        for file in landing.iterdir():
+            file.unlink()
+        return written
+
+    monkeypatch.setattr(curate, "write_managed_table", write_and_lose_the_input)
+    appended = run_kpis(spark, str(landing), master_file, publication, embedded_table(spark, "parsed_once"))
+    assert_rows(appended, [(40.0, 3, "Beta", "non secured", "Cook")])
+
+
+def test_runs_on_a_cluster_without_a_database_share_one_table(spark, monkeypatch):
+    monkeypatch.setattr(defaults, "runs_on_one_machine", lambda _: False)
+    for run_id in (1, 2):
+        defaults.database_table(spark, "shared_kpis").append_run(spark.range(1), run_id)
+    assert_rows(defaults.database_table(spark, "shared_kpis").read(spark), [(0, 1), (0, 2)])

@@ -64,6 +64,19 @@ def test_a_run_adds_its_rows_to_those_of_earlier_runs(spark, tmp_path, kind):
     assert table.read(spark).count() == 2 * len(rows)
 
 
+def test_rows_that_a_retried_task_inserted_twice_do_not_stay_in_the_database(spark, monkeypatch):
+    table, rows, append = embedded_table(spark, "retried"), frame(spark, [(1,), (2,)], "n int"), JdbcTable.append
+    table.append_run(rows, 1)
+
+    def append_with_a_retry(self, appended):
+        monkeypatch.undo()
+        append(self, appended.union(appended.limit(1)))
+
+    monkeypatch.setattr(JdbcTable, "append", append_with_a_retry)
+    table.append_run(rows, 2)
+    assert_rows(table.read(spark), [(1, 1), (2, 1), (1, 2), (2, 2)])
+
+
 def test_credentials_are_never_printed():
     # The address and the password are made up for the test.
     table = JdbcTable("kpis", "jdbc:mysql://db.example/reports?password=not-real", {"password": "not-real"})
