@@ -52,14 +52,19 @@ def substring_keys(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return keys
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` consecutive values."""
+    for step in _doubling_steps(width):
+        values = np.minimum(values[:-step], values[step:])
+    return values
+
+
 def _anchor_of_each_window(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
     hashes = data * np.uint32(0x9E3779B1)
     for step in _doubling_steps(anchor):
         hashes = (hashes[:-step] * np.uint32(0x85EBCA6B + 2 * step)) + hashes[step:]
-    lowest = hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
-    for step in _doubling_steps(window - anchor + 1):
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-    return lowest.astype(np.uint32)
+    with_positions = hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+    return sliding_minimum(with_positions, window - anchor + 1).astype(np.uint32)
 
 
 def _doubling_steps(width: int) -> Iterator[int]:

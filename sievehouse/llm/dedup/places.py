@@ -4,19 +4,29 @@ A *window* is a fixed number of consecutive words or bytes. A *place* is a run o
 ``doc_id``, the position ``start`` of the first window, and their number ``length``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sievehouse.llm.common.parcels import PARCELS, Post, unpack
+from sievehouse.llm.common.tables import store
 from sievehouse.llm.common.tasks import text_chunks
 
 PLACE = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32()})
 STRETCH = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "text": pa.binary()})
 STRETCHES = "doc_id long, start int, text binary"
 
+MAX_ANCHOR_RECORDS = 100_000
+
+_MAX_CROWDED_ANCHORS = 4_000_000
+_SAMPLES_PER_CROWDED_ANCHOR = 100
+
 
 def places(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
     return pa.table([doc_ids, starts.astype(np.int32), lengths.astype(np.int32)], schema=PLACE)
@@ -47,37 +57,76 @@ def ranges_by_document(parcels: DataFrame, post: Post, reach: int = 0) -> DataFr
     return post.deliver(parcels).applyInArrow(unite, "doc_id long, starts array<int>, ends array<int>")
 
 
-def later_occurrences(
-    stretches: DataFrame,
-    records_of: Callable[[pa.RecordBatch], Iterable[pa.Table]],
-    compare: Callable[[pa.Table], tuple[pa.Table, pa.Table]],
-    post: Post,
-    records_at_once: int,
-) -> DataFrame:
-    """Parcels, addressed to their documents, of the places that repeat an earlier one.
+class Matcher(ABC):
+    """How the windows in a chunk of ``STRETCHES`` are compared.
+
+    A *record* is a place with its ``text`` and a ``key`` that is equal wherever windows are. The key is normally
+    an anchor: a short part of the windows that their content selects, so that neighbours share it.
+    """
+
+    records_at_once: int
+
+    @abstractmethod
+    def anchors(self, stretches: pa.RecordBatch) -> np.ndarray:
+        """Just the keys of the :meth:`records`."""
+
+    @abstractmethod
+    def records(self, stretches: pa.RecordBatch) -> Iterator[pa.Table]:
+        """Records that hold each window once."""
+
+    @abstractmethod
+    def by_content(self, records: pa.Table) -> Iterator[pa.Table]:
+        """The same windows as single records, keyed by their whole text."""
 
-    ``records_of`` turns a chunk of the stored table ``stretches`` into places with their ``text`` and a ``key``
-    that is equal wherever windows are. ``compare`` splits records into the places beaten by an earlier record,
-    and the records that still hold a first occurrence.
+    @abstractmethod
+    def compare(self, records: pa.Table) -> tuple[pa.Table, pa.Table]:
+        """The places beaten by an earlier record, and the records that still hold a first occurrence."""
+
+
+def later_occurrences(stretches: DataFrame, matcher: Matcher, post: Post, max_anchor_records: int) -> DataFrame:
+    """Parcels, addressed to their documents, of the places in the stored ``stretches`` that repeat an earlier one.
 
     Records are compared within their chunk before they are shuffled, and a group compares them as they arrive and
-    keeps only the unbeaten. So however often a passage occurs, it takes the memory of one copy.
+    keeps only the unbeaten. So however often a passage occurs, it takes the memory of one copy. An anchor with over
+    about ``max_anchor_records`` could still bring too many different texts together; its windows go by content.
     """
+    crowded = _crowded_anchors(stretches, matcher, max_anchor_records)
+
+    def pack(beaten: pa.Table, unbeaten: pa.Table) -> pa.RecordBatch:
+        # Beaten places ride along without their text, spread by document instead of by key.
+        keys = np.concatenate([unbeaten["key"].to_numpy(), beaten["doc_id"].to_numpy().view(np.uint64)])
+        return post.pack(pa.concat_tables([unbeaten, beaten], promote_options="default"), keys)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            for records in records_of(chunk):
-                beaten, unbeaten = compare(records)
-                # Beaten places ride along without their text, spread by document instead of by content.
-                keys = np.concatenate([unbeaten["key"].to_numpy(), beaten["doc_id"].to_numpy().view(np.uint64)])
-                yield post.pack(pa.concat_tables([unbeaten, beaten], promote_options="default"), keys)
-
-    def judge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in chain.from_iterable(map(matcher.records, text_chunks(batches))):
+            beaten, unbeaten = matcher.compare(records)
+            is_crowded = np.isin(unbeaten["key"].to_numpy(), crowded.value)
+            yield pack(beaten, unbeaten.filter(~is_crowded))
+            if is_crowded.any():
+                yield from (pack(*matcher.compare(part)) for part in matcher.by_content(unbeaten.filter(is_crowded)))
+
+    def compare_group(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for records in unpack(parcels, records_at_once):
+        for records in unpack(parcels, matcher.records_at_once):
             settled = records.select(PLACE.names).filter(records["text"].is_null())
-            beaten, unbeaten = compare(pa.concat_tables([*held, records.filter(records["text"].is_valid())]))
+            beaten, unbeaten = matcher.compare(pa.concat_tables([*held, records.filter(records["text"].is_valid())]))
             held = [unbeaten]
             yield to_documents(post, pa.concat_tables([settled, beaten]))
 
-    return post.deliver(stretches.mapInArrow(send, PARCELS)).applyInArrow(judge, PARCELS)
+    return post.deliver(stretches.mapInArrow(send, PARCELS)).applyInArrow(compare_group, PARCELS)
+
+
+def _crowded_anchors(stretches: DataFrame, matcher: Matcher, max_records: int) -> Broadcast:
+    """An array of 32 MB at most, from a sample. It decides how evenly records are spread, never which repeat."""
+    stride = max(1, max_records // _SAMPLES_PER_CROWDED_ANCHOR)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draws = np.random.default_rng(0)
+        for keys in map(matcher.anchors, text_chunks(batches)):
+            yield pa.record_batch({"key": keys[draws.random(len(keys)) * stride < 1].view(np.int64)})
+
+    counts = stretches.mapInArrow(sample, "key long").groupBy("key").count()
+    crowded = store(counts.where(F.col("count") * stride > max_records))
+    # Fewer than N keys can each hold over an Nth of the total.
+    heaviest = crowded.where(F.col("count") * _MAX_CROWDED_ANCHORS > crowded.select(F.sum("count")).scalar())
+    return stretches.sparkSession.sparkContext.broadcast(heaviest.toArrow()["key"].to_numpy().view(np.uint64))

@@ -16,28 +16,36 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sievehouse.llm.common.parcels import Post
 from sievehouse.llm.common.tables import document_bytes, store, total_bytes
 from sievehouse.llm.common.tasks import CHUNK_BYTES, positions_in_runs, rows_of, text_chunks
-from sievehouse.llm.dedup.anchors import AnchoredRuns, anchored_runs, substring_keys
+from sievehouse.llm.dedup.anchors import anchored_runs, substring_keys
 from sievehouse.llm.dedup.count_min import suspected_repeats
-from sievehouse.llm.dedup.places import STRETCH, STRETCHES, later_occurrences, places, ranges_by_document
+from sievehouse.llm.dedup.places import (
+    MAX_ANCHOR_RECORDS,
+    PLACE,
+    STRETCH,
+    STRETCHES,
+    Matcher,
+    later_occurrences,
+    places,
+    ranges_by_document,
+)
 from sievehouse.llm.dedup.suffix_sort import sort_suffixes
+from sievehouse.runtime.scratch import discard
 from sievehouse.runtime.session import shuffle_partitions
 
 WINDOW_BYTES = 100
-MAX_BUCKET_SUFFIXES = 100_000
 
+# A window's length of text has about three anchors, and the prefilter gives each four counters.
+_COUNTERS_PER_WINDOW_LENGTH = 12
 _BYTES_PER_GROUP = 1_500_000
 _SYMBOLS_AT_ONCE = 6_000_000
-_MAX_CROWDED_ANCHORS = 4_000_000
-_SAMPLES_PER_CROWDED_ANCHOR = 100
 
 
 def remove_repeated_bytes(
-    documents: DataFrame, window_bytes: int = WINDOW_BYTES, max_bucket_suffixes: int = MAX_BUCKET_SUFFIXES
+    documents: DataFrame, window_bytes: int = WINDOW_BYTES, max_anchor_records: int = MAX_ANCHOR_RECORDS
 ) -> DataFrame:
     """Remove each byte covered by a string of ``window_bytes`` that also starts earlier in the corpus.
 
@@ -45,37 +53,27 @@ def remove_repeated_bytes(
     Strings are judged on the input and never cross documents. Returns ``doc_id``, ``n_bytes``, the maximal
     ``removed`` spans (``start`` and exclusive ``end``) and the ``kept`` bytes, in which a character may be cut.
 
-    The result is exact. Text whose anchors occur only once can't repeat and isn't shuffled. The windows of an
-    anchor with over about ``max_bucket_suffixes`` occurrences each become a suffix of their own, which spreads
+    The result is exact. Text whose anchors occur only once can't repeat and isn't sorted. The windows of an
+    anchor with over about ``max_anchor_records`` occurrences each become a suffix of their own, which spreads
     them over all tasks.
 
     A null text is empty, and a text shorter than a window stays whole. Rows without a ``doc_id`` are left out,
-    rows that share one count once, with their greatest text, and other columns are ignored.
+    rows that share one count once, with their greatest text, and other columns are ignored. No rows give no rows.
     """
-    spark, texts = documents.sparkSession, document_bytes(documents)
-    sketch_width = 12 * total_bytes(texts) // window_bytes
+    texts = document_bytes(documents)
+    sketch_width = _COUNTERS_PER_WINDOW_LENGTH * total_bytes(texts) // window_bytes
     suspects = store(suspected_repeats(texts, partial(_keyed_runs, window=window_bytes), sketch_width))
     stretches = store(texts.join(suspects, "doc_id").mapInArrow(partial(_cut_out, window=window_bytes), STRETCHES))
 
-    crowded = spark.sparkContext.broadcast(_crowded_anchors(stretches, window_bytes, max_bucket_suffixes))
-    post = Post(total_bytes(stretches) / _BYTES_PER_GROUP, shuffle_partitions(spark))
-    repeats = later_occurrences(
-        stretches,
-        lambda chunk: _suffix_records(chunk, window_bytes, crowded.value),
-        partial(_compare_suffixes, window=window_bytes),
-        post,
-        _SYMBOLS_AT_ONCE // window_bytes,
-    )
+    post = Post(total_bytes(stretches) / _BYTES_PER_GROUP, shuffle_partitions(documents.sparkSession))
+    repeats = later_occurrences(stretches, _SuffixMatcher(window_bytes), post, max_anchor_records)
     removals = store(ranges_by_document(repeats, post, reach=window_bytes - 1))
+    discard(suspects, stretches)
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return texts.join(removals, "doc_id", "left").mapInArrow(_remove_bytes, schema)
 
 
-def _anchor_bytes(window: int) -> int:
-    return max(1, (window - 1) // 3)
-
-
 def _joined(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each starts and the last ends."""
     offsets = np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)]
@@ -101,73 +99,70 @@ def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 
 class _AnchoredChunk:
-    """A chunk of stretches, cut into ``runs`` of windows, with the ``keys`` of their anchors."""
+    """A chunk of stretches cut into ``runs`` of windows, with their ``places`` and the ``keys`` of their anchors."""
 
     def __init__(self, stretches: pa.RecordBatch, window: int):
         self.data, offsets = _joined(stretches["text"])
-        self.runs = anchored_runs(self.data, offsets, window, _anchor_bytes(window))
-        self.keys = substring_keys(self.data, self.runs.anchors, _anchor_bytes(window))
-        self._doc_ids = stretches["doc_id"].to_numpy()
-        self._shifts = stretches["start"].to_numpy() - offsets[:-1]
-
-    def places_of(self, runs: AnchoredRuns) -> pa.Table:
-        return places(self._doc_ids[runs.text_numbers], runs.starts + self._shifts[runs.text_numbers], runs.lengths)
+        anchor_bytes = max(1, (window - 1) // 3)
+        self.runs = runs = anchored_runs(self.data, offsets, window, anchor_bytes)
+        self.keys = substring_keys(self.data, runs.anchors, anchor_bytes)
+        doc_ids, shifts = stretches["doc_id"].to_numpy(), stretches["start"].to_numpy() - offsets[:-1]
+        self.places = places(doc_ids[runs.text_numbers], runs.starts + shifts[runs.text_numbers], runs.lengths)
 
 
 def _keyed_runs(documents: pa.RecordBatch, window: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
     whole = ((doc_id, text, 0, len(text) - window + 1) for doc_id, text in rows_of(documents, "doc_id", "text"))
     for stretches in text_chunks(_stretches(whole, window), 2 * CHUNK_BYTES):
         chunk = _AnchoredChunk(stretches, window)
-        yield chunk.places_of(chunk.runs), chunk.keys
-
-
-def _crowded_anchors(stretches: DataFrame, window: int, max_bucket_suffixes: int) -> np.ndarray:
-    """The keys of the anchors that would overfill a bucket; 32 MB at most. They affect balance, not results."""
-    stride = max(1, max_bucket_suffixes // _SAMPLES_PER_CROWDED_ANCHOR)
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draws = np.random.default_rng(0)
-        for chunk in text_chunks(batches):
-            keys = _AnchoredChunk(chunk, window).keys
-            yield pa.record_batch({"key": keys[draws.random(len(keys)) * stride < 1].view(np.int64)})
-
-    counts = stretches.mapInArrow(sample, "key long").groupBy("key").count()
-    crowded = store(counts.where(F.col("count") * stride > max_bucket_suffixes))
-    # Fewer than N keys can each hold over an Nth of the total.
-    heaviest = crowded.where(F.col("count") * _MAX_CROWDED_ANCHORS > crowded.select(F.sum("count")).scalar())
-    return heaviest.toArrow()["key"].to_numpy().view(np.uint64)
-
-
-def _suffix_records(stretches: pa.RecordBatch, window: int, crowded: np.ndarray) -> Iterator[pa.Table]:
-    """Per suffix: the place of its windows, their ``text``, where in that it starts (``lead``), and its bucket."""
-    chunk = _AnchoredChunk(stretches, window)
-    is_crowded = np.isin(chunk.keys, crowded)
-    n_suffixes = np.where(is_crowded, chunk.runs.lengths, 1)
-    run_numbers, offsets = np.repeat(np.arange(len(n_suffixes)), n_suffixes), positions_in_runs(n_suffixes)
-    joined, at_once = chunk.data.tobytes(), _SYMBOLS_AT_ONCE // window
-    for first in range(0, len(run_numbers), at_once):
-        chosen = run_numbers[first : first + at_once]
-        runs, keys, alone = AnchoredRuns(*(part[chosen] for part in chunk.runs)), chunk.keys[chosen], is_crowded[chosen]
-        starts = runs.starts + offsets[first : first + at_once]
-        runs = runs._replace(starts=starts, lengths=np.where(alone, 1, runs.lengths))
-        keys[alone] = substring_keys(chunk.data, starts[alone], window)
-        leads = np.where(alone, 0, runs.anchors - starts).astype(np.int32)
-        ends = starts + runs.lengths + window - 1
-        texts = [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        located = chunk.places_of(runs).append_column("lead", [leads]).append_column("key", [keys])
-        yield located.append_column("text", pa.array(texts, pa.binary()))
-
-
-def _compare_suffixes(records: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
-    has_company = pd.Index(records["key"].to_numpy()).duplicated(keep=False)
-    rivals = records.filter(has_company).sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    is_later = _later_windows(rivals, window)
-
-    edges = np.diff(is_later.view(np.int8), prepend=np.int8(0), append=np.int8(0))
-    (rows, firsts), (_, ends) = np.nonzero(edges > 0), np.nonzero(edges < 0)
-    beaten = places(rivals["doc_id"].to_numpy()[rows], rivals["start"].to_numpy()[rows] + firsts, ends - firsts)
-    has_first = is_later.sum(axis=1) < rivals["length"].to_numpy()
-    return beaten, pa.concat_tables([records.filter(~has_company), rivals.filter(has_first)])
+        yield chunk.places, chunk.keys
+
+
+class _SuffixMatcher(Matcher):
+    """A record is one suffix: its bucket is the ``key``, and it starts ``lead`` bytes into its windows' ``text``."""
+
+    def __init__(self, window: int):
+        self._window = window
+        self.records_at_once = _SYMBOLS_AT_ONCE // window
+
+    def anchors(self, stretches: pa.RecordBatch) -> np.ndarray:
+        return _AnchoredChunk(stretches, self._window).keys
+
+    def records(self, stretches: pa.RecordBatch) -> Iterator[pa.Table]:
+        chunk = _AnchoredChunk(stretches, self._window)
+        for some in self._portions(len(chunk.keys)):
+            starts, anchors = chunk.runs.starts[some], chunk.runs.anchors[some]
+            yield self._spelled(chunk.places[some], chunk.data, starts, anchors - starts, chunk.keys[some])
+
+    def by_content(self, records: pa.Table) -> Iterator[pa.Table]:
+        data, offsets = _joined(records["text"])
+        doc_ids, firsts, lengths = (records[name].to_numpy() for name in PLACE.names)
+        all_rows, all_steps = np.repeat(np.arange(len(lengths)), lengths), positions_in_runs(lengths)
+        for some in self._portions(len(all_rows)):
+            rows, steps = all_rows[some], all_steps[some]
+            singles, starts = places(doc_ids[rows], firsts[rows] + steps, np.ones_like(rows)), offsets[rows] + steps
+            yield self._spelled(singles, data, starts, np.zeros_like(rows), substring_keys(data, starts, self._window))
+
+    def compare(self, records: pa.Table) -> tuple[pa.Table, pa.Table]:
+        has_company = pd.Index(records["key"].to_numpy()).duplicated(keep=False)
+        rivals = records.filter(has_company).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        doc_ids, starts, lengths = (rivals[name].to_numpy() for name in PLACE.names)
+        is_later = _later_windows(rivals, self._window)
+
+        edges = np.diff(is_later.view(np.int8), prepend=np.int8(0), append=np.int8(0))
+        (rows, firsts), (_, ends) = np.nonzero(edges > 0), np.nonzero(edges < 0)
+        unbeaten = pa.concat_tables([records.filter(~has_company), rivals.filter(is_later.sum(axis=1) < lengths)])
+        return places(doc_ids[rows], starts[rows] + firsts, ends - firsts), unbeaten
+
+    def _portions(self, n_records: int) -> Iterator[slice]:
+        return (slice(first, first + self.records_at_once) for first in range(0, n_records, self.records_at_once))
+
+    def _spelled(
+        self, located: pa.Table, data: np.ndarray, starts: np.ndarray, leads: np.ndarray, keys: np.ndarray
+    ) -> pa.Table:
+        joined, ends = data.tobytes(), starts + located["length"].to_numpy() + self._window - 1
+        texts = pa.array([joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        keyed = located.append_column("lead", [leads.astype(np.int32)]).append_column("key", [keys])
+        return keyed.append_column("text", texts)
 
 
 def _later_windows(records: pa.Table, window: int) -> np.ndarray:

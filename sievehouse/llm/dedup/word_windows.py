@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already has, judged by windows of words."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -11,8 +11,19 @@ from xxhash import xxh3_64_intdigest
 from sievehouse.llm.common.parcels import Post
 from sievehouse.llm.common.tables import document_bytes, store, total_bytes
 from sievehouse.llm.common.tasks import CHUNK_BYTES, positions_in_runs, rows_of, text_chunks
+from sievehouse.llm.dedup.anchors import sliding_minimum
 from sievehouse.llm.dedup.count_min import suspected_repeats
-from sievehouse.llm.dedup.places import PLACE, STRETCH, STRETCHES, later_occurrences, places, ranges_by_document
+from sievehouse.llm.dedup.places import (
+    MAX_ANCHOR_RECORDS,
+    PLACE,
+    STRETCH,
+    STRETCHES,
+    Matcher,
+    later_occurrences,
+    places,
+    ranges_by_document,
+)
+from sievehouse.runtime.scratch import discard
 from sievehouse.runtime.session import shuffle_partitions
 
 WINDOW_WORDS = 13
@@ -22,7 +33,10 @@ _RESULT = pa.schema({"doc_id": pa.int64(), "text": pa.binary(), "n_words": pa.in
 
 
 def remove_repeated_windows(
-    documents: DataFrame, window_words: int = WINDOW_WORDS, counters_per_byte: float = 0.4
+    documents: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    counters_per_byte: float = 0.4,
+    max_anchor_records: int = MAX_ANCHOR_RECORDS,
 ) -> DataFrame:
     """Remove each word covered by a window whose words also stand in a document with a smaller ``doc_id``.
 
@@ -31,10 +45,10 @@ def remove_repeated_windows(
     within the first document that has it stays.
 
     A count-min sketch, ``counters_per_byte`` wide for each byte of text, first clears the windows that occur once.
-    A second pass groups the others by their very words, so the sketch affects the cost but never the result.
+    A second pass groups the others by their very words, so the last two arguments affect only the cost.
 
     A null text has no words, and a text shorter than a window stays whole. Rows without a ``doc_id`` are left out,
-    rows that share one count once, with their greatest text, and other columns are ignored.
+    rows that share one count once, with their greatest text, and other columns are ignored. No rows give no rows.
     """
     texts = document_bytes(documents)
     sketch_width = int(total_bytes(texts) * counters_per_byte)
@@ -42,29 +56,84 @@ def remove_repeated_windows(
     stretches = store(texts.join(suspects, "doc_id").mapInArrow(partial(_cut_out, size=window_words), STRETCHES))
 
     post = Post(total_bytes(stretches) / CHUNK_BYTES, shuffle_partitions(documents.sparkSession))
-    spelled_out = partial(_spelled_windows, size=window_words)
-    repeats = later_occurrences(stretches, spelled_out, _group_exactly, post, _WINDOWS_AT_ONCE)
+    repeats = later_occurrences(stretches, _WordMatcher(window_words), post, max_anchor_records)
     removals = store(ranges_by_document(repeats, post, reach=window_words - 1))
+    discard(suspects, stretches)
 
     marked = texts.join(removals, "doc_id", "left")
     cleaned = marked.mapInArrow(_remove_words, "doc_id long, text binary, n_words long, n_removed long")
     return cleaned.withColumn("text", cleaned.text.cast("string"))
 
 
-def _hashed_windows(chunk: pa.RecordBatch, size: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in chunk["text"].to_pylist()]
-    n_words = np.array([len(words) for words in hashed])
-    n_windows = np.maximum(n_words - size + 1, 0)
-    if not n_windows.any():
-        return
-    words = np.concatenate(hashed)
-    keys = np.zeros(len(words) - size + 1, np.uint64)
-    for offset in range(size):
-        keys *= np.uint64(0x2545F4914F6CDD1D)
-        keys += words[offset : offset + len(keys)]
-    starts = positions_in_runs(n_windows)
-    found = places(np.repeat(chunk["doc_id"].to_numpy(), n_windows), starts, np.ones_like(starts))
-    yield found, keys[np.repeat(np.cumsum(n_words) - n_words, n_windows) + starts]
+class _Windows:
+    """The windows of ``size`` words in a chunk of stretches. Words are numbered through the whole chunk."""
+
+    def __init__(self, stretches: pa.RecordBatch, size: int):
+        self._stretches, self._size = stretches, size
+        hashed = [_hashes(text.split()) for text in stretches["text"].to_pylist()]
+        n_words = np.array([len(words) for words in hashed])
+        self._word_hashes = np.concatenate(hashed)
+        self._n_windows = np.maximum(n_words - size + 1, 0)
+        self._offsets = positions_in_runs(self._n_windows)
+        self.first_words = np.repeat(np.cumsum(n_words) - n_words, self._n_windows) + self._offsets
+
+    def places(self) -> pa.Table:
+        doc_ids, starts = (np.repeat(self._stretches[name].to_numpy(), self._n_windows) for name in ("doc_id", "start"))
+        return places(doc_ids, starts + self._offsets, np.ones_like(starts))
+
+    def hashes(self) -> np.ndarray:
+        return self._phrase_hashes(self._size)[self.first_words]
+
+    def anchors(self) -> np.ndarray:
+        """The lowest hash among each window's phrases of a third of its length."""
+        phrase_words = (self._size + 2) // 3
+        return sliding_minimum(self._phrase_hashes(phrase_words), self._size - phrase_words + 1)[self.first_words]
+
+    def _phrase_hashes(self, n_words: int) -> np.ndarray:
+        hashes = np.zeros(max(len(self._word_hashes) - n_words + 1, 0), np.uint64)
+        for offset in range(n_words):
+            hashes *= np.uint64(0x2545F4914F6CDD1D)
+            hashes += self._word_hashes[offset : offset + len(hashes)]
+        return hashes
+
+
+class _WordMatcher(Matcher):
+    """A record is one window with its words. Overlapping ones share a parcel, where they compress to very little."""
+
+    records_at_once = _WINDOWS_AT_ONCE
+
+    def __init__(self, size: int):
+        self._size = size
+
+    def anchors(self, stretches: pa.RecordBatch) -> np.ndarray:
+        return _Windows(stretches, self._size).anchors()
+
+    def records(self, stretches: pa.RecordBatch) -> Iterator[pa.Table]:
+        windows, joined = _Windows(stretches, self._size), b" ".join(stretches["text"].to_pylist())
+        spaces = np.r_[-1, np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")), len(joined)]
+        bounds = zip((spaces[windows.first_words] + 1).tolist(), spaces[windows.first_words + self._size].tolist())
+        texts = pa.array([joined[start:end] for start, end in bounds], pa.binary())
+        yield windows.places().append_column("key", [windows.anchors()]).append_column("text", texts)
+
+    def by_content(self, records: pa.Table) -> Iterator[pa.Table]:
+        yield records.set_column(records.schema.get_field_index("key"), "key", [_hashes(records["text"].to_pylist())])
+
+    def compare(self, records: pa.Table) -> tuple[pa.Table, pa.Table]:
+        groups = records["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+        doc_ids = records["doc_id"].to_numpy()
+        first_ids = np.full(len(groups), np.iinfo(np.int64).max)
+        np.minimum.at(first_ids, groups, doc_ids)
+        is_later = doc_ids > first_ids[groups]
+        return records.select(PLACE.names).filter(is_later), records.filter(~is_later)
+
+
+def _hashes(texts: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, texts), np.uint64)
+
+
+def _hashed_windows(documents: pa.RecordBatch, size: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    windows = _Windows(documents.append_column("start", pa.repeat(0, documents.num_rows)), size)
+    yield windows.places(), windows.hashes()
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -80,33 +149,6 @@ def _cut_out(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         yield pa.record_batch(list(zip(*stretches)), schema=STRETCH)
 
 
-def _spelled_windows(stretches: pa.RecordBatch, size: int) -> Iterator[pa.Table]:
-    texts = stretches["text"].to_pylist()
-    joined = b" ".join(texts)
-    spaces = np.r_[-1, np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")), len(joined)]
-    n_words = np.array([text.count(b" ") + 1 for text in texts])
-    n_windows = n_words - size + 1
-    offsets = positions_in_runs(n_windows)
-    first_words = np.repeat(np.cumsum(n_words) - n_words, n_windows) + offsets
-    bounds = zip((spaces[first_words] + 1).tolist(), spaces[first_words + size].tolist())
-    windows = [joined[start:end] for start, end in bounds]
-    keys = np.fromiter(map(xxh3_64_intdigest, windows), np.uint64)
-    windows = pa.array(windows, pa.binary())
-
-    doc_ids, starts = (np.repeat(stretches[name].to_numpy(), n_windows) for name in ("doc_id", "start"))
-    found = places(doc_ids, starts + offsets, np.ones_like(offsets))
-    yield found.append_column("key", [keys]).append_column("text", windows)
-
-
-def _group_exactly(windows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    groups = windows["text"].combine_chunks().dictionary_encode().indices.to_numpy()
-    doc_ids = windows["doc_id"].to_numpy()
-    first_ids = np.full(len(groups), np.iinfo(np.int64).max)
-    np.minimum.at(first_ids, groups, doc_ids)
-    is_later = doc_ids > first_ids[groups]
-    return windows.select(PLACE.names).filter(is_later), windows.filter(~is_later)
-
-
 def _remove_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         cleaned = []

@@ -56,10 +56,10 @@ def test_overlaps_count_and_strings_do_not_cross_documents(spark):
     ]
 
 
-@pytest.mark.parametrize(("window", "max_bucket_suffixes"), [(100, 100_000), (100, 10), (17, 40)])
-def test_an_untidy_corpus_equals_brute_force(spark, window, max_bucket_suffixes):
+@pytest.mark.parametrize(("window", "max_anchor_records"), [(100, 100_000), (100, 10), (17, 40)])
+def test_an_untidy_corpus_equals_brute_force(spark, window, max_anchor_records):
     texts = numbered(repetitive_texts())
-    cleaned = remove_repeated_bytes(untidy(documents(spark, texts)), window, max_bucket_suffixes)
+    cleaned = remove_repeated_bytes(untidy(documents(spark, texts)), window, max_anchor_records)
     assert _plain(cleaned) == brute_force.without_repeated_bytes(texts, window)
 
 

@@ -29,10 +29,10 @@ def test_only_windows_of_earlier_documents_go_and_they_are_judged_on_the_input(s
     )
 
 
-@pytest.mark.parametrize("counters_per_byte", [0.4, 0.0001], ids=["sized sketch", "overloaded sketch"])
-def test_an_untidy_corpus_equals_brute_force(spark, counters_per_byte):
+@pytest.mark.parametrize("tuning", [{}, {"counters_per_byte": 0.0001}, {"max_anchor_records": 10}], ids=str)
+def test_an_untidy_corpus_equals_brute_force(spark, tuning):
     texts = numbered(repetitive_texts())
-    cleaned = remove_repeated_windows(untidy(documents(spark, texts)), counters_per_byte=counters_per_byte)
+    cleaned = remove_repeated_windows(untidy(documents(spark, texts)), **tuning)
     assert_rows(cleaned, brute_force.without_repeated_windows(texts, 13))
 
 
