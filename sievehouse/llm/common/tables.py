@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from sievehouse.runtime.scratch import materialize
 from sievehouse.runtime.session import temporary_settings
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch exists several times over between the JVM and Python, so the default of 64 MB is costly for texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, free the shuffle files behind them, and go on from the table."""
-    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
