@@ -1,20 +1,26 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. A stage that drops documents also drops rows without a ``doc_id``, and keeps
 one row, with the greatest text, of those that share an id. An empty input gives an empty output.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.llm.common.tables import store
 from sievehouse.llm.dedup.simhash import drop_near_duplicates
-from sievehouse.llm.queries import packing_plan, read_corpus_table
+from sievehouse.llm.queries import read_corpus_table
 from sievehouse.llm.screening.decontamination import drop_contaminated
 from sievehouse.llm.screening.language import keep_identified
 from sievehouse.llm.screening.language_model import fit_language_model
 from sievehouse.llm.screening.personal_data import redact_personal_data
+from sievehouse.llm.tokens.packing import assemble_sequences, pack_pieces
+from sievehouse.llm.tokens.pieces import token_pieces
+from sievehouse.runtime.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +47,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its sequence and offset. A null or empty text is a single end token."""
-    return packing_plan(docs)
+    """The token ``ids`` of each piece of each document, with their checksum, sequence and offset.
+
+    A null or empty text is a single end token.
+    """
+    return pack_pieces(token_pieces(docs)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
@@ -60,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder with one row per sequence")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    assemble_sequences(run(spark, args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
