@@ -53,15 +53,10 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of ``documents`` goes among sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = token_pieces(documents)
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`packing_plan` of all documents."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes among sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

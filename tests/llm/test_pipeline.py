@@ -44,6 +44,6 @@ def test_each_stage_removes_what_it_is_there_for(spark, sample_dir, corpus):
 def test_an_empty_corpus_runs_through(spark, sample_dir, corpus, tmp_path):
     for name in ("documents", "benchmark"):
         read_corpus_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    assert packed.isEmpty()
+    corpus_pipeline.main([f"--data-dir={tmp_path}", f"--output={tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert sequences.columns == ["sequence_id", "ids", "doc_ids", "offsets"] and sequences.isEmpty()
