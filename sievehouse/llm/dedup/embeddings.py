@@ -37,7 +37,7 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Rows without a ``vec_id`` are left out, rows that share one count once, with their
-    greatest vector, and other columns are ignored.
+    greatest vector, and other columns are ignored. An empty table gives an empty result.
     """
     vectors = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)

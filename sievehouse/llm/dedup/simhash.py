@@ -45,8 +45,9 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most ``max_distance`` bits. Every link is found. Equal
     fingerprints enter the search once, so any number of copies costs no more than one document.
 
-    Null and empty texts have fingerprint zero and link like any other. Rows without a ``doc_id`` are left out,
-    rows that share one count once, with their greatest text, and other columns are ignored.
+    Null and empty texts have fingerprint zero and link like any other; long ones are read whole. Rows without a
+    ``doc_id`` are left out, rows that share one count once, with their greatest text, and other columns are
+    ignored. An empty table gives an empty result.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     signed = store(document_bytes(documents).select("doc_id", fingerprint))

@@ -57,8 +57,9 @@ def remove_repeated_bytes(
     anchor with over about ``max_anchor_records`` occurrences each become a suffix of their own, which spreads
     them over all tasks.
 
-    A null text is empty, and a text shorter than a window stays whole. Rows without a ``doc_id`` are left out,
-    rows that share one count once, with their greatest text, and other columns are ignored. No rows give no rows.
+    A null text is empty, one shorter than a window stays, and long ones are searched whole. Rows without a
+    ``doc_id`` are left out, rows that share one count once, with their greatest text, and other columns are
+    ignored. An empty table gives an empty result.
     """
     texts = document_bytes(documents)
     sketch_width = _COUNTERS_PER_WINDOW_LENGTH * total_bytes(texts) // window_bytes

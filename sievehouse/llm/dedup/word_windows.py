@@ -47,8 +47,9 @@ def remove_repeated_windows(
     A count-min sketch, ``counters_per_byte`` wide for each byte of text, first clears the windows that occur once.
     A second pass groups the others by their very words, so the last two arguments affect only the cost.
 
-    A null text has no words, and a text shorter than a window stays whole. Rows without a ``doc_id`` are left out,
-    rows that share one count once, with their greatest text, and other columns are ignored. No rows give no rows.
+    A null text has no words, one shorter than a window stays, and long ones are searched whole. Rows without a
+    ``doc_id`` are left out, rows that share one count once, with their greatest text, and other columns are
+    ignored. An empty table gives an empty result.
     """
     texts = document_bytes(documents)
     sketch_width = int(total_bytes(texts) * counters_per_byte)

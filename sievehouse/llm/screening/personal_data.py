@@ -32,8 +32,9 @@ def with_personal_data_spans(documents: DataFrame) -> DataFrame:
     """Add or replace ``spans``: ``kind``, ``start`` and exclusive ``end`` of all personal data in the whole ``text``.
 
     Positions count code points. Spans are ordered by start, then as in ``KINDS``. Those of one kind are the leftmost
-    that don't overlap, and a candidate that fails validation is not searched again for a shorter one. A null text
-    has no spans. Every row is scanned on its own, repeated or not, and other columns pass through.
+    that don't overlap, and a candidate that fails validation is not searched again for a shorter one. A null or
+    empty text has no spans. Every row is scanned on its own, repeated or not, and other columns pass through.
+    An empty table stays empty.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")

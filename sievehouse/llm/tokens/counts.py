@@ -21,8 +21,9 @@ _WORD_START = re.compile(r"(?=[ \n]\S|[!#$%&*,.:;?](?<=[A-Za-z].))")
 def with_token_counts(documents: DataFrame, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
     """Add or replace ``n_tokens``: the number of tokens in the whole ``text``, as ``tokenizer`` would give them.
 
-    Nothing is added, cut or padded, and the string of a special token counts as that one token. A null text has
-    none. Every row is counted on its own, repeated or not, and other columns pass through. There is no shuffle.
+    Nothing is added, cut or padded, and the string of a special token counts as that one token. A null or empty
+    text has none. Every row is counted on its own, repeated or not, and other columns pass through. An empty table
+    stays empty. There is no shuffle.
     """
     counter = per_worker(documents.sparkSession, _TokenCounter, _merges_and_special_tokens(tokenizer))
 

@@ -35,8 +35,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: E
     """Add or replace ``sequence_id`` and ``offset``: each piece's sequence, and its place there, gapless from 0.
 
     ``pieces`` are identified by ``doc_id`` and ``piece``, as ``token_pieces`` gives them; other columns pass through.
-    No sequence holds over ``capacity`` tokens, and the result doesn't depend on how the input is partitioned.
-    A ``length`` that is null or not from 1 to ``capacity`` raises a ``ValueError``.
+    No sequence holds over ``capacity`` tokens. Ties in length go by id, so the result doesn't depend on how the input
+    is partitioned. An empty table stays empty. A ``length`` that is null or not from 1 to ``capacity`` raises
+    a ``ValueError``.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
     n_pieces, n_fitting = pieces.select(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()

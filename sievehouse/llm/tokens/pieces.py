@@ -35,7 +35,7 @@ def token_pieces(
     Returns per piece ``doc_id``, its number ``piece``, the number of its document's ids before it (``start``), its
     ``length`` and its ``ids`` as little-endian 32-bit numbers. A null or empty text is the one id ``end_id``. Rows
     without a ``doc_id`` are left out, rows that share one count once, with their greatest text, and other columns
-    are ignored.
+    are ignored. An empty table gives no pieces.
     """
     encoder = per_worker(documents.sparkSession, _Encoder, read_definition(tokenizer))
     ending, piece_bytes = _as_bytes([end_id]), max_tokens * BYTES_PER_ID
