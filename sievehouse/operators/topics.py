@@ -23,7 +23,7 @@ _SMOOTHING = 0.5
 
 @dataclass(frozen=True)
 class Topics:
-    """``documents`` has the keys and ``weights``, ``terms`` the ``occurrences``: their words shared out by topic."""
+    """By topic: the words of ``documents`` as ``weights`` in ten-thousandths, and the ``occurrences`` of ``terms``."""
 
     typical_terms: list[list[str]]
     documents: DataFrame
@@ -36,9 +36,12 @@ def find_topics(
     """Learn ``n_topics`` topics and weigh every document by them."""
     counts = materialize(counts.select(F.struct(*keys).alias("document"), "term", "count"))
     documents = _first_guess(counts, n_topics)
-    for _ in range(iterations):
+    for steps_left in reversed(range(iterations)):
         terms, totals = _share_out_terms(counts, documents, n_topics)
+        discard(documents.rows)
         documents = _weigh_documents(counts, terms, totals, n_topics)
+        if steps_left:
+            discard(terms.rows)
 
     weights = F.transform("shares", lambda share: share * F.col("n_words")).alias("weights")
     model = terms.rows.select("term", F.transform("occurrences", lambda units: units / _UNIT).alias("occurrences"))
