@@ -11,8 +11,7 @@ from sievehouse.llm.common.expressions import let
 from sievehouse.llm.common.tables import text_or_empty
 from sievehouse.llm.screening.license_rules import RULES, Rule
 
-# All of ASCII but the digits and the small letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 _RULE = "label: string, keywords: array<string>, pattern: string, confidence: double, pinned: boolean, priority: int"
 
 
@@ -35,7 +34,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
         return let(let(matches, _with_suppression), lambda detections: _summary(words, detections))
 
     # Full lower-casing is quick and good enough for counting and gating words; the matching lowers only A to Z.
-    words = F.regexp_extract_all(F.lower(text), F.lit(f"[^{_SEPARATORS}]+"), 0)
+    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
     return documents.withColumn("licenses", let(words, scan))
 
 
@@ -57,7 +56,7 @@ def _rules_to_try(words: Column, rules: Sequence[Rule]) -> Column:
 def _matches(text: Column, rules: Column) -> Column:
     """All matches of ``rules``, in the order of their first words."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    spaced = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), f"[{_SEPARATORS}]+", " ")
+    spaced = F.concat_ws(" ", F.lit(""), F.regexp_extract_all(lowered, F.lit(_WORD), 0), F.lit(""))
 
     def of_all_rules(normalized: Column) -> Column:
         return F.sort_array(F.flatten(F.transform(rules, lambda rule: _matches_of_rule(normalized, rule))))
