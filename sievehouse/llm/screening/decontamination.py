@@ -7,7 +7,8 @@ their shingles, and both meet on bands of their blocks' MinHash signatures. Cand
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,14 +79,12 @@ def _candidates(texts: DataFrame, items: DataFrame, shingle_words: int, threshol
     partitions = items.select(F.collect_set("partition")).first()[0] or [0]
     lengths = {partition: block_length(partition, shingle_words, threshold) for partition in partitions}
     own_length = F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))[F.col("partition")]
-    hashes = _per_shingle(shingle_words, F.xxhash64)
-
-    item_bands = _bands(hashes, [(own_length, F.lit(1))])
-    index = Lookup(items.select(_item_key(), F.explode(F.array_distinct(item_bands)).alias("band")), ["band"])
-    document_bands = _bands(hashes, [(F.lit(length), F.lit(length)) for length in sorted(set(lengths.values()))])
+    sized = items.select(_item_key(), "text", F.array(own_length).alias("lengths"))
+    index = Lookup(_bands(sized, "item_key", shingle_words, stride=F.lit(1)).distinct(), ["band"])
 
     def probes(rows: DataFrame) -> DataFrame:
-        return rows.select("doc_id", F.explode(document_bands).alias("band"))
+        for_all_partitions = rows.withColumn("lengths", F.lit(sorted(set(lengths.values()))))
+        return _bands(for_all_partitions, "doc_id", shingle_words, stride=F.col("length"))
 
     met = index.join_to(probes(texts), ["doc_id"], sample=lambda fraction: probes(texts.sample(fraction, seed=0)))
     return met.select("doc_id", "item_key").distinct()
@@ -105,25 +104,21 @@ def _per_shingle(size: int, function: Callable[..., Column]) -> Column:
     return let(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0), apply)
 
 
-def _bands(shingle_hashes: Column, cuts: Sequence[tuple[Column, Column]]) -> Column:
-    """A key for each band of the MinHash signature of each block, for ``cuts`` of a block length and a stride."""
+def _bands(rows: DataFrame, key: str, shingle_words: int, stride: Column) -> DataFrame:
+    """``key`` and each ``band`` of the MinHash signature of each block of ``text``, for each of its ``lengths``."""
+    orders = [f"order_{seed}" for seed in range(_BANDS * _HASHES_PER_BAND)]
 
-    def of_band(hashes: Column, band: int) -> Column:
-        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
-        permutations = F.array(*(_permuted(hashes, seed) for seed in seeds))
-        return let(permutations, lambda permuted: F.concat(*(_block_keys(permuted, *cut) for cut in cuts)))
+    def all_orders(hashes: Column) -> Column:
+        return F.array(F.struct(*(_permuted(hashes, seed).alias(name) for seed, name in enumerate(orders))))
 
-    return let(shingle_hashes, lambda hashes: F.concat(*(of_band(hashes, band) for band in range(_BANDS))))
+    permuted = rows.select(key, "lengths", F.inline(let(_per_shingle(shingle_words, F.xxhash64), all_orders)))
+    last_start = F.size(orders[0]) - F.col("length") + 1
+    starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start, stride))
+    blocks = permuted.withColumn("length", F.explode("lengths")).withColumn("start", F.explode(starts))
+    signature = [F.array_min(F.slice(order, F.col("start"), F.col("length"))) for order in orders]
+    bands = F.array(*(F.xxhash64("length", *minima) for minima in batched(signature, _HASHES_PER_BAND)))
+    return blocks.select(key, F.explode(bands).alias("band"))
 
 
 def _permuted(hashes: Column, seed: int) -> Column:
     return F.transform(hashes, lambda value: F.xxhash64(F.lit(seed), value)) if seed else hashes
-
-
-def _block_keys(permuted: Column, length: Column, stride: Column) -> Column:
-    def key(start: Column) -> Column:
-        minima = (F.array_min(F.slice(permuted[row], start, length)) for row in range(_HASHES_PER_BAND))
-        return F.xxhash64(length, *minima)
-
-    last_start = F.size(permuted[0]) - length + 1
-    return F.when(last_start >= 1, F.transform(F.sequence(F.lit(1), last_start, stride), key)).otherwise(F.array())
