@@ -33,8 +33,9 @@ def contained_items(
     of letters and digits in any case. A verbatim copy is always found, and so is one with words inserted, removed or
     changed up to the threshold, unless the item repeats its own shingles.
 
-    Null texts and those shorter than a shingle match nothing. Documents without a ``doc_id`` are left out, and those
-    that share one count once, with their greatest text. Repeated items count once, and other columns are ignored.
+    Null texts and those shorter than a shingle match nothing; long ones are searched whole. Documents without a
+    ``doc_id`` are left out, and those that share one count once, with their greatest text. Repeated items count once,
+    an ``item_id`` may be null, and other columns are ignored. If either table is empty, so is the result.
     """
     texts = one_row_per_id(documents.select("doc_id", "text"))
     shingles = F.array_distinct(_per_shingle(shingle_words, lambda *words: F.concat_ws(" ", *words)))

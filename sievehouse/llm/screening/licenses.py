@@ -25,7 +25,8 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     * ``labels``: the distinct, sorted labels of the matches that are pinned or not suppressed.
     * ``score``: their highest confidence, or 0.
 
-    A null text has no words. Every row is scanned on its own, repeated or not, and other columns pass through.
+    A null or empty text has no words. Every row is scanned on its own, repeated or not, and other columns pass
+    through. An empty table stays empty.
     """
     text = text_or_empty()
 
@@ -88,14 +89,14 @@ def _with_suppression(matches: Column) -> Column:
         overlaps = (rival.first_word <= match.last_word) & (rival.last_word >= match.first_word)
         return overlaps & (encloses(rival, match) | ((rival.priority < match.priority) & ~encloses(match, rival)))
 
-    def judged(match: Column, at: Column, reach: Column) -> Column:
+    def flagged(match: Column, at: Column, reach: Column) -> Column:
         nearby = F.slice(matches, F.greatest(at - reach, F.lit(0)) + 1, 2 * reach + 1)
         return match.withField("suppressed", F.exists(nearby, lambda rival: beats(rival, match)))
 
     # At most one match per rule starts at a word, which bounds how far apart two overlapping matches are listed.
     longest = F.array_max(F.transform(matches, lambda match: match.last_word - match.first_word + 1))
     reach = (longest * F.size(F.array_distinct(matches.priority))).cast("int")
-    return let(reach, lambda bound: F.transform(matches, lambda match, at: judged(match, at, bound)))
+    return let(reach, lambda bound: F.transform(matches, lambda match, at: flagged(match, at, bound)))
 
 
 def _summary(words: Column, detections: Column) -> Column:
