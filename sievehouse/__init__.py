@@ -1,3 +1,3 @@
-"""Cleansing, curation and analysis of insurance network files and support chats on Spark."""
+"""Cleansing, curation and analysis of insurance network files, support chats and text corpora on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -97,7 +97,7 @@ def salted_join(
     Salts come from a hash, so a retried task sends every row where it sent it before. ``hot`` affects only
     the balance, never the result.
     """
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
     n_salts = F.coalesce("n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt_no: Column) -> DataFrame:

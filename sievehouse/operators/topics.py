@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sievehouse.operators.joins import Lookup
 from sievehouse.operators.ranking import top_per_group
 from sievehouse.runtime.actions import Tally
-from sievehouse.runtime.scratch import materialize
+from sievehouse.runtime.scratch import discard, materialize
 
 _UNIT = 10_000
 _SMOOTHING = 0.5
