@@ -66,7 +66,8 @@ def test_the_lines_are_not_read_again_once_they_are_curated(spark, landing, mast
     assert_rows(appended, [(40.0, 3, "Beta", "non secured", "Cook")])
 
 
-def test_runs_on_a_cluster_without_a_database_share_one_table(spark, monkeypatch):
+def test_runs_on_a_cluster_without_a_database_share_one_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(defaults, "shared_folder", lambda _: str(tmp_path))
     monkeypatch.setattr(defaults, "runs_on_one_machine", lambda _: False)
     for run_id in (1, 2):
         defaults.database_table(spark, "shared_kpis").append_run(spark.range(1), run_id)
