@@ -1,7 +1,8 @@
 """Geometry on the unit sphere for the embedding search.
 
 A *ball* stands for ``weight`` vectors within the angle ``radius`` of its ``center``, and its ``node`` is their
-smallest id. Most balls are single vectors. The *gap* of two balls is the least angle that their vectors can have.
+smallest id. The *gap* of two balls is the least angle that their vectors can have. Most balls are single vectors:
+the search shuffles centers many times, so they are rounded to a byte per dimension, and the radius covers the error.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,10 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-BALLS = "node long, center array<float>, radius double, weight long"
+BALLS = "node long, center array<tinyint>, radius double, weight long"
 BLOCK_SIZE = 1024
 
-# Centers are kept in single precision. Angles closer than this to a limit are never decided from them.
+# Angles closer than this to a limit are never decided from the balls, but from the vectors themselves.
 MARGIN = 1e-5
 
 _TREE_DEPTH = 62
@@ -41,9 +42,14 @@ def by_length(batch: pa.RecordBatch, lengths: pa.Array) -> Iterator[pa.RecordBat
     return (batch.filter(pc.equal(lengths, length)) for length in pc.unique(lengths))
 
 
-def centers_column(units: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(units) + 1, dtype=np.int32) * units.shape[1]
-    return pa.ListArray.from_arrays(offsets, units.astype(np.float32).ravel())
+def rounded(rows: np.ndarray) -> np.ndarray:
+    """Nearly the same directions, in whole numbers up to 127. Rounding these again changes nothing."""
+    return np.rint(rows * (127 / np.abs(rows).max(axis=1, keepdims=True)))
+
+
+def centers_column(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rounded(rows).astype(np.int8).ravel())
 
 
 def single_balls(vectors: DataFrame) -> DataFrame:
@@ -52,9 +58,10 @@ def single_balls(vectors: DataFrame) -> DataFrame:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_length(batch, batch["embedding"].value_lengths()):
-                centers, n = centers_column(unit(matrix(part["embedding"]))), part.num_rows
+                units, weights = unit(matrix(part["embedding"])), np.ones(part.num_rows, np.int64)
+                errors = np.arccos((units * unit(rounded(units))).sum(axis=1).clip(-1, 1))
                 yield pa.record_batch(
-                    {"node": part["vec_id"], "center": centers, "radius": np.zeros(n), "weight": np.ones(n, np.int64)}
+                    {"node": part["vec_id"], "center": centers_column(units), "radius": errors, "weight": weights}
                 )
 
     return vectors.mapInArrow(convert, BALLS)

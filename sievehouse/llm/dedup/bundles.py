@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.llm.common.tables import store
-from sievehouse.llm.dedup.balls import BALLS, angles, blocks, centers_column, in_tree_order, matrix, unit
+from sievehouse.llm.dedup.balls import BALLS, angles, blocks, centers_column, in_tree_order, matrix, rounded, unit
 from sievehouse.operators.joins import Lookup
 
 # Bundling draws its trees from other seeds than the neighbour search.
@@ -58,7 +58,7 @@ def _merge_block(block: pa.RecordBatch, max_radius: float, min_crowd: int) -> pa
     reaches = angles(centers, centers) + radii
     linked = reaches <= 2 * max_radius
     dense = linked.sum(axis=1) >= min_crowd
-    means = unit(linked[dense] * weights @ centers)
+    means = unit(rounded(linked[dense] * weights @ centers))
     choices, reaches = np.r_[means, centers[dense]], np.r_[angles(means, centers) + radii, reaches[dense]]
     fits_around, remains = reaches <= max_radius, np.ones(len(nodes), bool)
     while (sizes := fits_around.sum(axis=1)).max(initial=0) >= max(2, min_crowd):

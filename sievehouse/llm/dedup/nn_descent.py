@@ -7,6 +7,7 @@ new links, the recall is audited by brute force for a sample of nodes; if it is
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -79,11 +80,14 @@ def _best_lists(candidates: DataFrame, max_gap: float, list_size: int) -> DataFr
 
 
 def _from_trees(balls: DataFrame, first_tree: int, max_gap: float, descent: Descent) -> DataFrame:
+    """All links within the trees' blocks, and about twice as many near neighbours as a list has room for."""
+    per_tree = math.ceil(2 * descent.list_size / descent.trees)
+
     def nearest_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, descent.block_size):
             nodes, radii, centers = block["node"].to_numpy(), block["radius"].to_numpy(), unit(matrix(block["center"]))
             gaps = angles(centers, centers) - radii - radii[:, None]
-            n_nearest = min(descent.list_size + 1, len(nodes))
+            n_nearest = min(per_tree + 1, len(nodes))
             chosen = gaps <= max_gap
             np.put_along_axis(chosen, np.argpartition(gaps, n_nearest - 1, axis=1)[:, :n_nearest], True, axis=1)
             np.fill_diagonal(chosen, False)
