@@ -43,10 +43,7 @@ def contained_items(
     items = store(items.withColumn("n_item_shingles", F.size("item_shingles"))).where("n_item_shingles > 0")
 
     candidates = store(_candidates(texts, items, shingle_words, threshold))
-    with_items = Lookup(items.select(_item_key(), "item_id", "item_shingles", "n_item_shingles"), ["item_key"])
-    n_shared = F.size(F.array_intersect(shingles, "item_shingles")).alias("n_shared")
-    pairs = with_items.join_to(texts.join(candidates, "doc_id"), ["doc_id"], sample=candidates.sample)
-    counted = store(pairs.select("doc_id", "item_id", "n_item_shingles", n_shared))
+    counted = store(_count_shared(candidates, texts, items, shingles))
     containment = F.col("n_shared") / F.col("n_item_shingles")
     return counted.withColumn("containment", containment).where(containment >= threshold)
 
@@ -91,6 +88,17 @@ def _candidates(texts: DataFrame, items: DataFrame, shingle_words: int, threshol
     return met.select("doc_id", "item_key").distinct()
 
 
+def _count_shared(candidates: DataFrame, texts: DataFrame, items: DataFrame, shingles: Column) -> DataFrame:
+    """Compares the very words. A document is read once, even if it holds a whole benchmark."""
+    spelled = items.select(_item_key(), "item_id", "n_item_shingles", F.explode("item_shingles").alias("shingle"))
+    wanted = Lookup(spelled, ["item_key"]).join_to(candidates, ["doc_id"])
+    suspects = texts.join(candidates, "doc_id", "left_semi").select("doc_id", F.explode(shingles).alias("shingle"))
+    held = Lookup(spelled.select("shingle").distinct(), ["shingle"]).join_to(suspects, ["doc_id"], "left_semi")
+    shared = wanted.join(held.hint("merge"), ["doc_id", "shingle"], "left_semi")
+    pairs = shared.groupBy("doc_id", "item_key", "item_id", "n_item_shingles")
+    return pairs.agg(F.count("*").cast("int").alias("n_shared")).drop("item_key")
+
+
 def _item_key() -> Column:
     return F.xxhash64("text").alias("item_key")
 

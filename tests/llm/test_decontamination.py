@@ -37,6 +37,13 @@ def test_whole_edited_and_partial_items_equal_brute_force(spark, threshold):
     assert_rows(found, expected)
 
 
+def test_a_document_that_holds_a_whole_benchmark(spark):
+    draws = random.Random(0)
+    items = {item_id: prose(draws, 30) for item_id in range(5000)}
+    found = contained_items(documents(spark, {1: "\n".join(items.values())}), _benchmark(spark, items))
+    assert_rows(found.select("item_id", "containment"), [(item_id, 1.0) for item_id in items])
+
+
 def test_clean_documents_stay_with_their_columns(spark):
     corpus = untidy(documents(spark, {1: "so: What is\nthe tallest tree?", 2: "what is the time", 3: None}))
     kept = drop_contaminated(corpus, _benchmark(spark, {7: "What is the tallest tree"}))
