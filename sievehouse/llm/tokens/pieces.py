@@ -24,6 +24,7 @@ _PIECE = pa.schema(
 # The Latin-1 letters, whose words need no normalising or splitting beyond a fixed spelling of each letter.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PUNCTUATED_PLAIN_WORD = f"^([{_LETTERS}]+)([!#$%&*,.:;?]*)$"
 _PROBE = " It's  two Words,\tthen\nmore... L'ÉTÉ, (3.14) Été. unbelievable?!\r\n"
 
 
@@ -67,7 +68,6 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._by_stem = WordMemo(self._encode_stem)
         self._goes_by_word = False
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -78,25 +78,19 @@ class _Encoder:
             self._goes_by_word = self._encode_by_word(pa.array([_PROBE])) == [self._encode(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._goes_by_word:
-            return [self._encode(text) for text in texts.to_pylist()]
-        encoded, lowered = self._encode_by_word(texts), pc.ascii_lower(texts)
-        # Special tokens are the one thing that depends on case.
-        for special in self._special:
-            for row in np.flatnonzero(pc.match_substring(lowered, special)):
-                encoded[row] = self._encode(texts[row].as_py())
-        return encoded
+        return self._encode_by_word(texts) if self._goes_by_word else list(map(self._encode, texts.to_pylist()))
 
     def _encode(self, text: str) -> bytes:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        return _joined_by_word(pc.ascii_lower(texts), self._encode_words).to_pylist()
+        return _joined_by_word(texts, self._encode_words).to_pylist()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Punctuation at the end of a word is encoded apart, which leaves far fewer distinct stems."""
-        apart = pc.replace_substring_regex(words, rf"^([{_LETTERS}]+)([!#$%&*,.:;?]+)$", r"\1 \2")
-        return _joined_by_word(apart, self._encode_stems)
+        """Plain words lose their case and part with their final punctuation, which leaves far fewer distinct stems."""
+        apart = pc.ascii_lower(pc.replace_substring_regex(words, _PUNCTUATED_PLAIN_WORD, r"\1 \2"))
+        is_plain = pc.match_substring_regex(words, _PUNCTUATED_PLAIN_WORD)
+        return _joined_by_word(pc.if_else(is_plain, apart, words), self._encode_stems)
 
     def _encode_stems(self, stems: pa.Array) -> pa.Array:
         return pa.array(map(self._by_stem.__getitem__, stems.to_numpy(zero_copy_only=False)), pa.binary())

@@ -20,6 +20,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, numbered, stored_texts, unti
 _FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85  .,'!-1́éΣİ中\U0001f600",
     *"ÀÉ×ßÿµª?%",
+    "J\u030c",
     *["  ", " the", "The", "ing", "'s", "'LL", "2024", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|"],
 ]
 
