@@ -15,8 +15,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "no break spaces\x1cstay\x85inside words",
-    "İstanbul Kelvin STRAẞE été \U0001f600\U0001f600 中文 \x00 ﻿",
+    "no\u00a0break\u2003spaces\x1cstay\x85inside words",
+    "İstanbul \u212aelvin STRAẞE e\u0301te\u0301 \U0001f600\U0001f600 中文 \x00 \ufeff",
     "a " * 400,
     "ab" * 700,
 ]

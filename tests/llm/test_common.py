@@ -25,7 +25,7 @@ def test_texts_with_distinct_ids_are_not_shuffled(spark):
 def test_broken_utf8_is_repaired(spark):
     # Deliberately corrupted: the byte FF never occurs in UTF-8.
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert broken.select(text_or_empty()).first()[0] == "a�b"
+    assert broken.select(text_or_empty()).first()[0] == "a\ufffdb"
 
 
 def test_slices_cover_all_texts_and_end_after_a_long_one():

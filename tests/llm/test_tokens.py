@@ -18,7 +18,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, stored_texts, untidy
 
 _FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85  .,'!-1́éΣİ中\U0001f600",
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2028.,'!-1\u0301éΣİ中\U0001f600",
     *"ÀÉ×ßÿµª?%",
     "J\u030c",
     *["  ", " the", "The", "ing", "'s", "'LL", "2024", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|"],
