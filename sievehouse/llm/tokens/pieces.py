@@ -20,6 +20,7 @@ BYTES_PER_ID = 4
 _PIECE = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
+_REMEMBERED_STEMS = 300_000
 # The Latin-1 letters, whose words need no normalising or splitting beyond a fixed spelling of each letter.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
@@ -67,7 +68,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._by_stem = WordMemo(self._encode_stem)
+        self._by_stem = WordMemo(self._encode_stem, _REMEMBERED_STEMS)
         self._goes_by_word = False
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         if normalizer and splitter and getattr(self._model, "end_of_word_suffix", None):
