@@ -44,6 +44,22 @@ def bundle_crowds(singles: DataFrame, max_radius: float, min_crowd: int, block_s
     return Bundling(loners.unionByName(bundles).drop("parts"), members)
 
 
+def paired_tiles(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """``a``, ``b``, ``vectors_a`` and ``vectors_b`` for each tile of one node of a pair with each of the other.
+
+    ``pairs`` carry ``weight_a`` and ``weight_b``, and ``tiles`` are ``node``, ``tile`` and ``vectors``. Only the tiles'
+    numbers are joined by node. Their vectors follow by tile, the heavier node's last, so that a bundle of any size
+    stays spread over all tasks.
+    """
+    ends = F.when(F.col("weight_a") <= F.col("weight_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    numbers, contents = tiles.select("node", "tile"), tiles.select("tile", "vectors")
+    lighter = pairs.select(ends[0].alias("a"), ends[1].alias("b")).join(numbers.toDF("a", "tile_a"), "a")
+    met = Lookup(lighter, ["b"]).join_to(numbers.toDF("b", "tile_b"), ["tile_b"])
+    for side in ("a", "b"):
+        met = met.join(contents.toDF(f"tile_{side}", f"vectors_{side}"), f"tile_{side}")
+    return met.select("a", "b", "vectors_a", "vectors_b")
+
+
 def _merge_in_blocks(balls: DataFrame, tree: int, max_radius: float, min_crowd: int, block_size: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_merge_block(block, max_radius, min_crowd) for block in blocks(batches, block_size))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.llm.common.tables import one_row_per_id, store
 from sievehouse.llm.dedup.balls import MARGIN, matrix, single_balls
-from sievehouse.llm.dedup.bundles import bundle_crowds
+from sievehouse.llm.dedup.bundles import bundle_crowds, paired_tiles
 from sievehouse.llm.dedup.nn_descent import Descent, close_balls
 from sievehouse.operators.components import connected_components
 from sievehouse.operators.joins import Lookup, with_group_figures
@@ -55,7 +55,7 @@ def near_duplicate_vectors(
     placed = vectors.join(members, "vec_id", "left")
     placed = placed.withColumns({name: F.coalesce(name, "vec_id") for name in ("tile", "node")})
     certain = close.where("is_certain")
-    verified = store(_verify(close.where("NOT is_certain").select("a", "b"), placed, min_cosine))
+    verified = store(_verify(close.where("NOT is_certain"), placed, min_cosine))
 
     by_node = _node_results(balls.where("weight > 1"), certain, verified)
     by_vector = verified.groupBy("vec_id").agg(F.sum("n_links").alias("n_verified"))
@@ -85,7 +85,7 @@ def _verify(pairs: DataFrame, placed: DataFrame, min_cosine: float) -> DataFrame
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, *tiles in zip(*batch.select(["a", "b", "tile_a", "tile_b"]).columns):
+            for a, b, *tiles in zip(*batch.columns):
                 left, right = (matrix(tile.values.field("embedding")) for tile in tiles)
                 norms = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
                 linked = left @ right.T / norms >= min_cosine
@@ -96,6 +96,5 @@ def _verify(pairs: DataFrame, placed: DataFrame, min_cosine: float) -> DataFrame
 
     involved = Lookup(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), ["node"])
     members = involved.join_to(placed, ["vec_id"], "left_semi")
-    tiles = members.groupBy("node", "tile").agg(F.collect_list(F.struct("vec_id", "embedding"))).drop("tile")
-    met = pairs.join(tiles.toDF("b", "tile_b"), "b").join(tiles.toDF("a", "tile_a"), "a")
-    return met.mapInArrow(compare_tiles, "a long, b long, vec_id long, n_links long")
+    tiles = members.groupBy("node", "tile").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("vectors"))
+    return paired_tiles(pairs, store(tiles)).mapInArrow(compare_tiles, "a long, b long, vec_id long, n_links long")

@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.llm.common.tables import store
@@ -49,7 +49,7 @@ def close_balls(balls: DataFrame, max_gap: float, descent: Descent) -> tuple[Dat
     for number in range(1, descent.max_passes + 1):
         details = _with_bounds(balls, graph)
         candidates = graph.select("node", "neighbour", "gap", F.lit(False).alias("fresh"))
-        candidates = candidates.unionByName(_introductions(graph, details, descent.list_size))
+        candidates = candidates.unionByName(_introductions(graph, details, descent))
         if has_settled:
             candidates = candidates.unionByName(_from_trees(balls, number * descent.trees, max_gap, descent))
         graph, earlier = _best_lists(candidates, max_gap, descent.list_size), graph
@@ -68,15 +68,14 @@ def close_balls(balls: DataFrame, max_gap: float, descent: Descent) -> tuple[Dat
 
 
 def _best_lists(candidates: DataFrame, max_gap: float, list_size: int) -> DataFrame:
-    """Each node's closest candidates by ``rank``. The last of a full list is the ``bound`` that newcomers must beat."""
+    """Each node's closest candidates by ``rank``, in a list whose ``capacity`` has doubled until it isn't saturated."""
     distinct = candidates.groupBy("node", "neighbour").agg(F.min("gap").alias("gap"), F.every("fresh").alias("fresh"))
     by_node = Window.partitionBy("node")
     n_links = F.count_if(F.col("gap") <= max_gap).over(by_node)
     doublings = F.greatest(F.ceil(F.log2((n_links + 1) / list_size)), F.lit(0))
     rank = F.row_number().over(by_node.orderBy("gap", "neighbour"))
-    ranked = distinct.withColumns({"rank": rank, "capacity": list_size * F.pow(2.0, doublings)})
-    kept = ranked.where("rank <= capacity").withColumn("is_bound", F.col("rank") == F.col("capacity"))
-    return store(kept.drop("capacity"))
+    ranked = distinct.withColumns({"rank": rank, "capacity": list_size * F.pow(2.0, doublings).cast("long")})
+    return store(ranked.where("rank <= capacity"))
 
 
 def _from_trees(balls: DataFrame, first_tree: int, max_gap: float, descent: Descent) -> DataFrame:
@@ -99,24 +98,38 @@ def _from_trees(balls: DataFrame, first_tree: int, max_gap: float, descent: Desc
 
 
 def _with_bounds(balls: DataFrame, graph: DataFrame) -> Lookup:
-    bounds = graph.where("is_bound").select("node", F.col("gap").alias("bound"))
+    """The last of a full list is the ``bound`` that newcomers must beat."""
+    bounds = graph.where("rank = capacity").select("node", F.col("gap").alias("bound"))
     return Lookup(balls.drop("weight").join(bounds, "node", "left").fillna({"bound": np.inf}), ["node"])
 
 
-def _introductions(graph: DataFrame, details: Lookup, list_size: int) -> DataFrame:
-    """The join of neighbours with neighbours' neighbours.
+def invitations(graph: DataFrame, descent: Descent) -> DataFrame:
+    """Each ``node`` that comes to a ``party`` of a ``host``: the host's list and its closest reverse neighbours.
 
-    Around each ``host`` gather its list and its closest reverse neighbours. Only the ``near`` ones meet everyone,
-    which keeps the work for an enlarged list linear in its length.
+    Only the ``near`` ones meet everyone, which keeps the work for an enlarged list linear in its length. A list
+    longer than a block is divided among several parties, all of which the near ones attend, so none is unbounded.
     """
-    near = F.col("rank") <= list_size
-    forward = graph.select(F.col("node").alias("host"), F.col("neighbour").alias("node"), near.alias("near"), "fresh")
+
+    def party_of(place: str) -> Column:
+        return F.floor((F.col(place) - 1) / descent.block_size)
+
+    near = F.col("rank") <= descent.list_size
+    forward = graph.selectExpr("node AS host", "neighbour AS node", "rank", "fresh", "capacity")
+    long_lists = forward.where((F.col("rank") == 1) & (party_of("capacity") > 0)).select("host", "capacity")
     closeness = F.row_number().over(Window.partitionBy("neighbour").orderBy("gap", "node"))
     reverse = graph.where(near).withColumn("rank", closeness).where(near)
-    guests = forward.unionByName(reverse.select(F.col("neighbour").alias("host"), "node", near.alias("near"), "fresh"))
+    reverse = reverse.selectExpr("neighbour AS host", "node", "rank", "fresh").join(long_lists, "host", "left")
+
+    guests = forward.unionByName(reverse.fillna({"capacity": 1}))
+    parties = F.when(near, F.sequence(F.lit(0), party_of("capacity"))).otherwise(F.array(party_of("rank")))
+    return guests.select("host", F.explode(parties).alias("party"), "node", near.alias("near"), "fresh")
+
 
+def _introductions(graph: DataFrame, details: Lookup, descent: Descent) -> DataFrame:
+    """The join of neighbours with neighbours' neighbours."""
+    guests = details.join_to(invitations(graph, descent), ["host"])
     guest = F.struct("node", "near", "fresh", "center", "radius", "bound")
-    parties = details.join_to(guests, ["host"]).groupBy("host", F.size("center").alias("n_dimensions"))
+    parties = guests.groupBy("host", "party", F.size("center").alias("n_dimensions"))
     lively = parties.agg(F.collect_list(guest).alias("guests"), F.some("fresh").alias("has_news")).where("has_news")
     return lively.mapInArrow(_introduce, _PROPOSALS).withColumn("fresh", F.lit(True))
 

@@ -3,13 +3,14 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sievehouse.llm import queries
 from sievehouse.llm.dedup.balls import single_balls
-from sievehouse.llm.dedup.bundles import bundle_crowds
+from sievehouse.llm.dedup.bundles import bundle_crowds, paired_tiles
 from sievehouse.llm.dedup.embeddings import near_duplicate_vectors
-from sievehouse.llm.dedup.nn_descent import Descent
-from tests.builders import frame
+from sievehouse.llm.dedup.nn_descent import Descent, invitations
+from tests.builders import frame, largest_partition_share
 from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import untidy
@@ -78,6 +79,25 @@ def test_a_crowd_far_larger_than_a_block_becomes_a_few_balls(spark):
     assert max(size for _, size in members.groupBy("tile").count().collect()) <= 16
 
 
+@pytest.mark.usefixtures("no_broadcasts", "fixed_partitions")
+@pytest.mark.parametrize("pair", [(-1, 0, 1, 400), (0, -1, 400, 1)], ids=["bundle last", "bundle first"])
+def test_the_tiles_of_one_huge_bundle_are_compared_in_all_tasks(spark, pair):
+    rows = [(-1, -1, [-1]), *((0, tile, [tile]) for tile in range(400))]
+    tiles = frame(spark, rows, "node long, tile long, vectors array<long>")
+    met = paired_tiles(frame(spark, [pair], "a long, b long, weight_a long, weight_b long"), tiles)
+    assert_rows(met, [(-1, 0, [-1], [tile]) for tile in range(400)])
+    assert largest_partition_share(met) < 0.25
+
+
+def test_a_long_list_meets_in_bounded_parties_that_all_near_nodes_attend(spark):
+    rows = [(0, rank, rank / 1000, True, rank, 128) for rank in range(1, 101)] + [(-1, 0, 0.5, True, 1, 2)]
+    graph = frame(spark, rows, "node long, neighbour long, gap double, fresh boolean, rank int, capacity long")
+    invited = invitations(graph, Descent(list_size=2, block_size=16)).where("host = 0")
+    parties = [guests for _, guests in invited.groupBy("party").agg(F.collect_list("node")).collect()]
+    assert all({-1, 1, 2} <= set(guests) and len(guests) <= 16 + 3 for guests in parties)
+    assert sorted(node for guests in parties for node in guests if node > 2) == list(range(3, 101))
+
+
 @pytest.mark.parametrize("vectors", [{}, {1: None, 2: [1.0]}], ids=["no rows", "one usable"])
 def test_tables_without_pairs(spark, vectors):
     assert_rows(near_duplicate_vectors(_table(spark, vectors)).rows, brute_force.vector_groups(vectors, 0.9))
