@@ -20,6 +20,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def write_table(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as :func:`store` does, but to a new Parquet folder that outlives the application."""
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.mode("errorifexists").parquet(path)
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A text column with nulls read as empty and broken UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
