@@ -7,11 +7,14 @@ one row, with the greatest text, of those that share an id. An empty input gives
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievehouse.llm.common.tables import store
+from sievehouse.llm.cli import start_job
+from sievehouse.llm.common.journal import Journal
+from sievehouse.llm.common.tables import store, write_table
 from sievehouse.llm.dedup.simhash import drop_near_duplicates
 from sievehouse.llm.queries import read_corpus_table
 from sievehouse.llm.screening.decontamination import drop_contaminated
@@ -20,7 +23,6 @@ from sievehouse.llm.screening.language_model import fit_language_model
 from sievehouse.llm.screening.personal_data import redact_personal_data
 from sievehouse.llm.tokens.packing import assemble_sequences, pack_pieces
 from sievehouse.llm.tokens.pieces import token_pieces
-from sievehouse.runtime.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,13 +75,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result stays in ``work_dir``, and a rerun goes on after the last one there."""
+    docs, journal = read_corpus_table(spark, data_dir, "documents"), Journal(spark, work_dir, source=data_dir)
+    for name, stage in STAGES:
+        docs = journal.step(name, partial(stage, spark, docs, data_dir))
+    return docs
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
     parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="new Parquet folder with one row per sequence")
+    parser.add_argument("--work-dir", help="folder that keeps each stage's result, so that a failed run can go on")
     args = parser.parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
-    assemble_sequences(run(spark, args.data_dir)).write.parquet(args.output)
+    spark = start_job("corpus-pipeline", args.output)
+    packed = run_resumably(spark, args.data_dir, args.work_dir) if args.work_dir else run(spark, args.data_dir)
+    write_table(assemble_sequences(packed), args.output)
 
 
 if __name__ == "__main__":

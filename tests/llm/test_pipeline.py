@@ -1,3 +1,4 @@
+import json
 import random
 
 import pytest
@@ -7,6 +8,7 @@ import corpus_pipeline
 from sievehouse.llm.common.tables import store
 from sievehouse.llm.queries import read_corpus_table
 from tests.builders import frame
+from tests.comparison import assert_rows
 from tests.llm.corpora import sql_rows, untidy
 
 
@@ -41,6 +43,20 @@ def test_each_stage_removes_what_it_is_there_for(spark, sample_dir, corpus):
     assert sum(row.doc_id == -4 for row in packed) > 2
 
 
+def test_a_failed_run_goes_on_at_the_stage_that_failed(spark, sample_dir, tmp_path, monkeypatch):
+    def broken(*_) -> DataFrame:
+        raise InterruptedError
+
+    stages, uninterrupted = corpus_pipeline.STAGES, corpus_pipeline.run(spark, sample_dir).collect()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *((name, broken) for name, _ in stages[2:])])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main([f"--data-dir={sample_dir}", f"--work-dir={tmp_path}", f"--output={tmp_path}/sequences"])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, broken) for name, _ in stages[:2]), *stages[2:]])
+    assert_rows(corpus_pipeline.run_resumably(spark, sample_dir, str(tmp_path)), uninterrupted)
+    assert json.loads((tmp_path / "packing.json").read_text())["n_rows"] == len(uninterrupted)
+
+
 def test_an_empty_corpus_runs_through(spark, sample_dir, corpus, tmp_path):
     for name in ("documents", "benchmark"):
         read_corpus_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
