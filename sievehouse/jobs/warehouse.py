@@ -4,11 +4,12 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.errors import ReconciliationError
 from sievehouse.operators.joins import Lookup
+from sievehouse.operators.ranking import top_per_group
 from sievehouse.operators.running import with_row_number
 from sievehouse.plans import master
 from sievehouse.plans.deliveries import insurance_records
@@ -26,8 +27,10 @@ UNKNOWN_KEY = 0
 _OWN_FIELDS = [name for name in INSURANCE_FIELDS if name not in ("issuerid", "networkname")]
 _FACT_SCHEMA = (
     "network_key bigint, customer_key bigint, state_key bigint, issuerid2 bigint, businessdate date, statecode string, "
-    "sourcename string, networkurl string, custnum bigint, marketcoverage string, dentalonlyplan string, origin string"
+    "sourcename string, networkurl string, custnum bigint, marketcoverage string, dentalonlyplan string, "
+    "origin string, is_revision boolean"
 )
+_CONTENT = ("network_key", *_OWN_FIELDS)
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +66,9 @@ class Dimension:
         self.table.upsert(rows, last_batch_id + 1)
 
     def with_key(self, records: DataFrame) -> DataFrame:
-        """Add ``key`` to distinct insurance records."""
+        """Add ``key`` to distinct rows that have the natural key."""
         keys = Lookup(self._members().select(self._identity, self.key), ["identity"])
-        found = keys.join_to(records.select("*", self._identity), INSURANCE_FIELDS, "left")
+        found = keys.join_to(records.select("*", self._identity), records.columns, "left")
         return found.drop("identity").fillna(UNKNOWN_KEY, [self.key])
 
     def verify(self, facts: DataFrame) -> None:
@@ -83,6 +86,9 @@ class Warehouse:
 
     Dimensions are written before the facts that need them, and a load adds only what is missing. So loading the
     same input again changes nothing, and repeating a load that failed completes it.
+
+    Stored facts are never rewritten. When a later master file knows the customer or state of a fact that has
+    ``UNKNOWN_KEY``, a revision with the key is appended, and :meth:`current_facts` shows only that.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -106,6 +112,7 @@ class Warehouse:
             lambda: self.customers.update(master.current_customers(master.customers(split))),
             lambda: self.states.update(master.current_states(split).withColumnRenamed("stated", "statecode")),
         )
+        self._revise_orphans()
         self._add_facts(archived, "archive")
         self._add_facts(delivered, "delivery")
         self.verify()
@@ -115,6 +122,14 @@ class Warehouse:
         facts = self.facts.read()
         run_together(self.spark, *(partial(dimension.verify, facts) for dimension in self._dimensions))
 
+    def current_facts(self) -> DataFrame:
+        """Each fact once, with its newest keys. Only the facts that lack a key, or once did, are shuffled for that."""
+        stored, may_repeat = self.facts.read(), _is_orphan() | F.col("is_revision").eqNullSafe(True)
+        if stored.where("is_revision").isEmpty():
+            return stored
+        newest = top_per_group(stored.where(may_repeat), _CONTENT, [F.desc("batch_id")], 1)
+        return stored.where(~may_repeat).unionByName(newest.drop("rank_no"))
+
     def records(self) -> DataFrame:
         """Every fact as read through its dimensions: its ten columns, ``origin``, customer, state and keys."""
         wanted = (["issuerid", "networkname"], ["age", "profession"], ["statedesc"])
@@ -125,19 +140,34 @@ class Warehouse:
                 for dimension, columns in zip(self._dimensions, wanted)
             ),
         )
-        rows = facts = self.facts.read()
+        rows, stored = self.current_facts(), self.facts.read()
         for lookup in lookups:
-            rows = lookup.join_to(rows, ["network_key", *_OWN_FIELDS], sample=facts.sample)
+            rows = lookup.join_to(rows, _CONTENT, sample=stored.sample)
         keys = [dimension.key for dimension in self._dimensions]
         return rows.select(*INSURANCE_FIELDS, "origin", "age", "profession", "statedesc", *keys)
 
+    def _revise_orphans(self) -> None:
+        if not (n_loads := len(self.facts.batch_ids())):
+            return
+        keys = [self.customers.key, self.states.key]
+        orphans = materialize(self.current_facts().where(_is_orphan()).withColumn("old_keys", F.array(keys)))
+        keyed = self.states.with_key(self.customers.with_key(orphans.drop(*keys)))
+        revisions = materialize(keyed.where(F.array(keys) != F.col("old_keys")).withColumn("is_revision", F.lit(True)))
+        if not revisions.isEmpty():
+            log.info("Found the customer or state of %d earlier facts.", self.facts.append(revisions, n_loads).count())
+
     def _add_facts(self, distinct: DataFrame, origin: str) -> None:
         self.networks.update(distinct.select("issuerid", "networkname").distinct())
         new, n_loads = self.networks.with_key(distinct), len(self.facts.batch_ids())
         if n_loads:
-            content = F.struct("network_key", *_OWN_FIELDS)
+            content = F.struct(*_CONTENT)
             stored = self.facts.read().select(content.alias("stored"))
             new = materialize(new.join(stored, content == F.col("stored"), "left_anti"))
         if not new.isEmpty():
-            keyed = self.states.with_key(self.customers.with_key(new)).withColumn("origin", F.lit(origin))
+            keyed = self.states.with_key(self.customers.with_key(new))
+            keyed = keyed.withColumns({"origin": F.lit(origin), "is_revision": F.lit(False)})
             log.info("Added %d facts of origin %s.", self.facts.append(keyed, n_loads).count(), origin)
+
+
+def _is_orphan() -> Column:
+    return (F.col("customer_key") == UNKNOWN_KEY) | (F.col("state_key") == UNKNOWN_KEY)

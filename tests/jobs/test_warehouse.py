@@ -47,3 +47,23 @@ def test_later_loads_keep_all_keys_and_the_same_input_changes_nothing(spark, lan
     warehouse.customers.table.replace(warehouse.customers.table.read().where("customer_key > 0"))
     with pytest.raises(ReconciliationError, match="customer_key 0 find 0 rows"):
         warehouse.verify()
+
+
+def test_facts_get_the_customer_and_the_state_that_later_master_files_bring(spark, master_file, tmp_path, output):
+    orphan = "44,3,2019-10-04,CC,DESK,Fir,http://fir.example,99,Retiree,No"
+    archived = insurance_records(line_table(spark, {"old": [orphan, SECOND_DAY]}))
+    deliveries, warehouse = write_file(tmp_path / "resent.csv", [orphan]), Warehouse(spark, str(output))
+
+    def assert_load_gives(age: str | None, state: str | None) -> None:
+        warehouse.load(archived, deliveries, f"{tmp_path}/master")
+        records = warehouse.records().select("issuerid", "origin", "age", "statedesc")
+        assert_rows(records, [(22, "archive", "40", "Beta"), (44, "archive", age, state)])
+
+    assert_load_gives(None, None)
+    write_file(tmp_path / "master" / "extract_2.csv", ["99,Eli,Elm,33,Pilot"])
+    assert_load_gives("33", None)
+    write_file(tmp_path / "master" / "extract_3.csv", ["CC,Gamma"])
+    assert_load_gives("33", "Gamma")
+    files = sorted(output.rglob("*"))
+    assert_load_gives("33", "Gamma")
+    assert sorted(output.rglob("*")) == files
