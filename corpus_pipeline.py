@@ -28,7 +28,8 @@ from sievehouse.llm.tokens.pieces import token_pieces
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that ``lang`` names anywhere in the corpus.
 
-    Null, empty and wordless texts go. A document's own ``lang`` or ``source`` may be null.
+    Null, empty and wordless texts go. A document's own ``lang`` or ``source`` may be null. A language that no
+    label names is mostly taken for the nearest known one, unless its alphabet differs.
     """
     return keep_identified(docs, fit_language_model(docs))
 

@@ -49,7 +49,8 @@ def group_vectors(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 def keep_languages(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Keep the documents that are clearly in a known language, or in one of those given."""
-    model = fit_language_model(rows.sparkSession.read.parquet(args.labelled) if args.labelled else rows)
+    labelled = rows.sparkSession.read.parquet(args.labelled) if args.labelled else rows
+    model = fit_language_model(labelled, strictness=args.strictness)
     if unknown := sorted(set(args.languages or []) - set(model.languages)):
         raise ValueError(f"No labelled text is in {', '.join(unknown)}.")
     return keep_identified(rows, model, args.languages, args.min_confidence)
@@ -90,6 +91,7 @@ _OPTIONS = {
     "--min-cosine": dict(type=float, default=MIN_COSINE, help="default: %(default)s"),
     "--labelled": dict(help="Parquet table of lang and text to learn from; by default the input"),
     "--languages": dict(nargs="+", metavar="LANG", help="by default all that are learnt"),
+    "--strictness": dict(type=float, default=0.0, help="from 0 to 1; about 0.5 if some languages have no labels"),
     "--min-confidence": dict(type=float, default=MIN_CONFIDENCE, help="default: %(default)s"),
     "--benchmark": dict(required=True, help="Parquet table of item_id and text"),
     "--min-containment": dict(type=float, default=MIN_CONTAINMENT, help="of an item's shingles; default: %(default)s"),
@@ -102,7 +104,7 @@ _COMMANDS = {
     cut_repeated_words: ("--window-words",),
     cut_repeated_bytes: ("--window-bytes",),
     group_vectors: ("--min-cosine",),
-    keep_languages: ("--labelled", "--languages", "--min-confidence"),
+    keep_languages: ("--labelled", "--languages", "--strictness", "--min-confidence"),
     decontaminate: ("--benchmark", "--min-containment"),
     redact: (),
     find_licenses: (),

@@ -74,9 +74,10 @@ def identify_languages(
     """Per row of ``text``, ``host`` and ``declared``: its ``keys``, ``language``, ``confidence`` and ``accepted``.
 
     ``text_language`` is what the text alone suggests. A text is accepted if a known language has a posterior of at
-    least ``min_confidence``; a tie goes to the language that sorts first. A text that is null, has no word or is in
-    no known language is ``UNDETERMINED``. A null host or tag is no evidence. Every row votes and gets a result,
-    repeated or not, from its whole text. Other columns are ignored, and an empty table gives an empty result.
+    least ``min_confidence``; a tie goes to the language that sorts first. A text is ``UNDETERMINED`` if it is null,
+    has no word, or fits no known language as well as the model's strictness asks. A null host or tag is no evidence.
+    Every row votes and gets a result, repeated or not, from its whole text. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     host = F.lower(F.coalesce("host", F.lit("")))
     scored = evidence.select(

@@ -45,11 +45,17 @@ class LanguageModel:
         return scores(text)
 
 
-def fit_language_model(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS_PER_LANGUAGE) -> LanguageModel:
+def fit_language_model(
+    labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS_PER_LANGUAGE, strictness: float = 0.0
+) -> LanguageModel:
     """Learn every language in the column ``lang`` from at most ``texts_per_language`` distinct, whole texts.
 
     The sample is drawn by hash. Rows without a label or text teach nothing, and without any such row the model
     knows only ``UNDETERMINED``. Over ``MAX_LANGUAGES`` labels raise a ``ValueError``, which bounds the model's size.
+
+    ``strictness`` is how well a language must explain a text to beat ``UNDETERMINED``: at 0 better than chance, at 1
+    about as well as its own texts. At 0, an unlabelled language in a known alphabet passes for the nearest known one.
+    If the corpus has such languages, 0.5 rejects most of their texts, and with them a few in known languages.
     """
     texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     # The salt keeps the lots independent of any hash by which the caller has split the corpus.
@@ -73,7 +79,11 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TRAINING_T
         counts[totals["language"].to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()
     counts[-1] = 1
     shares = (1 - _UNSEEN_SHARE) * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + _UNSEEN_SHARE / _BUCKETS
-    return LanguageModel([*languages, UNDETERMINED], (np.log(shares) / _OVERLAP).astype(np.float32))
+    weights = np.log(shares)
+    if languages:
+        fit_of_own_texts = (counts * weights).sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
+        weights[-1] += strictness * (fit_of_own_texts[:-1].min() - weights[-1])
+    return LanguageModel([*languages, UNDETERMINED], (weights / _OVERLAP).astype(np.float32))
 
 
 def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -94,6 +94,15 @@ def test_held_out_accuracy_from_a_small_sample(spark, sample_dir):
     assert verdicts.join(corpus, "doc_id").selectExpr("avg(int(accepted AND language = lang))").first()[0] > 0.99
 
 
+def test_a_strict_model_rejects_a_language_that_it_has_not_learnt(spark, sample_dir):
+    corpus = queries.read_corpus_table(spark, sample_dir, "documents")
+    is_held_out = F.xxhash64("text") > 0
+    learnt = fit_language_model(corpus.where(~is_held_out).where("lang != 'de'"), strictness=0.5)
+    verdicts = identify_languages(document_evidence(corpus.where(is_held_out)), learnt, ["doc_id"])
+    shares = dict(verdicts.join(corpus, "doc_id").groupBy("lang").agg(F.expr("avg(int(accepted))")).collect())
+    assert shares.pop("de") < 0.05 and min(shares.values()) > 0.97
+
+
 def test_the_query_covers_documents_and_pages(spark, sample_dir):
     statement = """
         SELECT doc_id, NULL, lang FROM documents
