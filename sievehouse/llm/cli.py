@@ -43,7 +43,8 @@ def cut_repeated_bytes(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
 def group_vectors(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Group embeddings by cosine, and mark the one to keep of each group."""
     groups = near_duplicate_vectors(rows, args.min_cosine)
-    _log.info("The audited recall is %.4f.", groups.audited_recall)
+    recall = groups.audited_recall
+    _log.info("The audited recall is %s.", "unproven" if recall is None else f"{recall:.4f}")
     return groups.rows
 
 

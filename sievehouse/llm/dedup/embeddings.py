@@ -21,10 +21,13 @@ MIN_CROWD = 32
 
 
 class VectorGroups(NamedTuple):
-    """One of ``rows`` per vector, and the share of a sample's true links that the search has found."""
+    """One of ``rows`` per vector, and the mean share of its true links that a sampled vector was found to have.
+
+    A crowd counts as one vector there. The share is None if the sample has too few linked vectors to prove it.
+    """
 
     rows: DataFrame
-    audited_recall: float
+    audited_recall: float | None
 
 
 def near_duplicate_vectors(

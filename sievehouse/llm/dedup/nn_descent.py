@@ -4,21 +4,22 @@ Lists of neighbours start from the blocks of random projection trees. In each pa
 neighbours and reverse neighbours to each other, and each list keeps the closest it has met. A list that is
 *saturated*, with only links in it, doubles, so no node's number of links is capped. When a pass finds next to no
 new links, the recall is audited by brute force for a sample of nodes; if it is too low, more trees restart the descent.
+A lone pair has no common neighbour to introduce it, so the number of trees grows with the table, as does the sample.
 """
 
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sievehouse.llm.common.tables import store
-from sievehouse.llm.dedup.balls import BLOCK_SIZE, angles, blocks, by_length, in_tree_order, matrix, unit
+from sievehouse.llm.dedup.balls import BLOCK_SIZE, MARGIN, angles, blocks, by_length, in_tree_order, matrix, unit
 from sievehouse.operators.joins import Lookup
 from sievehouse.runtime.scratch import discard
 
@@ -27,41 +28,73 @@ _log = logging.getLogger(__name__)
 _PROPOSALS = "node long, neighbour long, gap double"
 _ROWS_AT_ONCE = 256
 _SETTLED_SHARE = 0.0001
+_TREES_AT_ONCE = 8
+_AUDIT_TILE = 8192
+# It takes so many linked nodes without a miss to make a loss of one in a hundred unlikely.
+_MIN_LINKED_PROBES = 300
 
 
 @dataclass(frozen=True)
 class Descent:
-    """How much search to spend. ``audit_nodes`` bounds the sample that is broadcast and compared with all nodes."""
+    """How much search to spend. Unless ``trees`` is given, it follows from the number of nodes.
+
+    The audit compares about ``audit_share`` of the nodes with all nodes, or ``audit_nodes`` of them if that is more.
+    """
 
     list_size: int = 8
-    trees: int = 8
+    trees: int | None = None
     block_size: int = BLOCK_SIZE
     audit_nodes: int = 2000
     target_recall: float = 0.99
     max_passes: int = 30
+    audit_share: float = 0.05
+
+
+def trees_needed(n_nodes: int, max_gap: float, descent: Descent) -> int:
+    """So many trees that two of ``n_nodes`` evenly spread nodes, ``max_gap`` apart, meet with the target recall.
+
+    A plane parts them with the chance ``max_gap / pi``. They must stay together at each plane that halves the nodes
+    down to a block, and at about one and a half more, because blocks don't end where branches do.
+    """
+    n_planes = math.log2(max(n_nodes / descent.block_size, 1)) + 1.5
+    chance = (1 - min(max_gap / math.pi, 0.5)) ** n_planes
+    allowed_loss = max(1 - descent.target_recall, _SETTLED_SHARE)
+    return max(_TREES_AT_ONCE, math.ceil(math.log(allowed_loss) / math.log1p(-min(chance, 0.5))))
 
 
-def close_balls(balls: DataFrame, max_gap: float, descent: Descent) -> tuple[DataFrame, float]:
-    """The pairs ``a`` < ``b`` of nodes found with a ``gap`` of at most ``max_gap``, and their audited recall."""
-    audit, is_link = _Audit(balls, max_gap, descent.audit_nodes), F.col("gap") <= max_gap
-    graph = _best_lists(_from_trees(balls, 0, max_gap, descent), max_gap, descent.list_size)
+def close_balls(balls: DataFrame, max_gap: float, descent: Descent) -> tuple[DataFrame, float | None]:
+    """The pairs ``a`` < ``b`` of nodes found with a ``gap`` of at most ``max_gap``, and their audited recall.
+
+    The recall is None if the sample has too few links to prove it. The search then goes on until a whole new
+    forest adds next to no links.
+    """
+    n_nodes, is_link = balls.count(), F.col("gap") <= max_gap
+    descent = replace(descent, trees=descent.trees or trees_needed(n_nodes, max_gap, descent))
+    audit = _Audit(balls, n_nodes, max_gap, descent)
+    graph = _with_forest(None, balls, 0, max_gap, descent)
     has_settled = False
     for number in range(1, descent.max_passes + 1):
-        details = _with_bounds(balls, graph)
+        details, earlier, has_new_forest = _with_bounds(balls, graph), graph, has_settled
         candidates = graph.select("node", "neighbour", "gap", F.lit(False).alias("fresh"))
         candidates = candidates.unionByName(_introductions(graph, details, descent))
-        if has_settled:
-            candidates = candidates.unionByName(_from_trees(balls, number * descent.trees, max_gap, descent))
-        graph, earlier = _best_lists(candidates, max_gap, descent.list_size), graph
+        if has_new_forest:
+            graph = _with_forest(candidates, balls, number, max_gap, descent)
+        else:
+            graph = _best_lists(candidates, max_gap, descent.list_size)
         discard(earlier, details.rows)
 
         n_links, n_new = graph.where(is_link).select(F.count("*"), F.count_if("fresh")).first()
         has_settled = n_new <= _SETTLED_SHARE * n_links
-        if has_settled and (recall := audit.recall(graph.where(is_link))) >= descent.target_recall:
+        may_stop = has_settled and (audit.is_conclusive or has_new_forest)
+        if may_stop and (recall := audit.recall(graph.where(is_link))) >= descent.target_recall:
             break
     else:
         recall = audit.recall(graph.where(is_link))
-        _log.warning("The neighbour graph had not settled after %d passes; recall is %.3f.", descent.max_passes, recall)
+        shown = f"{recall:.3f}" if audit.is_conclusive else "unproven"
+        _log.warning("The neighbour graph had not settled after %d passes; recall is %s.", descent.max_passes, shown)
+    if not audit.is_conclusive:
+        recall = None
+        _log.warning("Only %d audited nodes have a link, too few to prove the recall.", audit.n_linked)
 
     ends = F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b")
     return graph.where(is_link).groupBy(*ends).agg(F.min("gap").alias("gap")), recall
@@ -78,7 +111,23 @@ def _best_lists(candidates: DataFrame, max_gap: float, list_size: int) -> DataFr
     return store(ranked.where("rank <= capacity"))
 
 
-def _from_trees(balls: DataFrame, first_tree: int, max_gap: float, descent: Descent) -> DataFrame:
+def _with_forest(
+    candidates: DataFrame | None, balls: DataFrame, number: int, max_gap: float, descent: Descent
+) -> DataFrame:
+    """The best lists from ``candidates`` and the forest ``number``. A few trees at a time keep the shuffle small."""
+    forest, graph = range(number * descent.trees, (number + 1) * descent.trees), None
+    for first in range(0, len(forest), _TREES_AT_ONCE):
+        proposals = _from_trees(balls, forest[first : first + _TREES_AT_ONCE], max_gap, descent)
+        if candidates is not None:
+            proposals = proposals.unionByName(candidates.select(*proposals.columns))
+        graph, earlier = _best_lists(proposals, max_gap, descent.list_size), graph
+        candidates = graph
+        if earlier is not None:
+            discard(earlier)
+    return graph
+
+
+def _from_trees(balls: DataFrame, trees: range, max_gap: float, descent: Descent) -> DataFrame:
     """All links within the trees' blocks, and about twice as many near neighbours as a list has room for."""
     per_tree = math.ceil(2 * descent.list_size / descent.trees)
 
@@ -93,8 +142,7 @@ def _from_trees(balls: DataFrame, first_tree: int, max_gap: float, descent: Desc
             rows, columns = np.nonzero(chosen)
             yield pa.record_batch({"node": nodes[rows], "neighbour": nodes[columns], "gap": gaps[rows, columns]})
 
-    ordered = in_tree_order(balls, range(first_tree, first_tree + descent.trees))
-    return ordered.mapInArrow(nearest_in_blocks, _PROPOSALS).withColumn("fresh", F.lit(True))
+    return in_tree_order(balls, trees).mapInArrow(nearest_in_blocks, _PROPOSALS).withColumn("fresh", F.lit(True))
 
 
 def _with_bounds(balls: DataFrame, graph: DataFrame) -> Lookup:
@@ -162,35 +210,52 @@ def _improvements(parties: pa.Array) -> pa.Table:
 
 
 class _Audit:
-    """Knows by brute force how many links a bounded sample of nodes has."""
+    """Knows by brute force how many links each node of a sample has. A task compares one tile of it with one of all."""
+
+    def __init__(self, balls: DataFrame, n_nodes: int, max_gap: float, descent: Descent):
+        n_probes = min(n_nodes, max(descent.audit_nodes, math.ceil(descent.audit_share * n_nodes)))
+        n_tiles = {"probe_tile": n_probes // _AUDIT_TILE + 1, "ball_tile": n_nodes // _AUDIT_TILE + 1}
 
-    def __init__(self, balls: DataFrame, max_gap: float, n_nodes: int):
-        self._sample = store(balls.orderBy(F.xxhash64("node")).limit(n_nodes))
-        probes = {}
-        for batch in self._sample.toArrow().combine_chunks().to_batches():
-            for part in by_length(batch, batch["center"].value_lengths()):
-                centers = unit(matrix(part["center"]))
-                probes[centers.shape[1]] = part["node"].to_numpy(), centers, part["radius"].to_numpy()
-        shared = balls.sparkSession.sparkContext.broadcast(probes)
+        def in_cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+            tile = F.pmod(F.xxhash64(F.lit(own), "node"), F.lit(n_tiles[own])).cast("int").alias(own)
+            partners = F.explode(F.sequence(F.lit(0), F.lit(n_tiles[other] - 1))).alias(other)
+            return rows.select("node", "center", "radius", tile, partners).groupBy(*n_tiles)
 
-        def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in by_length(batch, batch["center"].value_lengths()):
-                    pieces = (part[first : first + _ROWS_AT_ONCE] for first in range(0, part.num_rows, _ROWS_AT_ONCE))
-                    yield pa.record_batch({"n": [sum(_count_links(piece, shared.value, max_gap) for piece in pieces)]})
+        def count_links(probes: pa.Table, others: pa.Table) -> pa.Table:
+            parts = product(_of_one_length(probes), _of_one_length(others))
+            counts = [batch for left, right in parts for batch in _count_links(left, right, max_gap)]
+            return pa.Table.from_batches(counts, pa.schema({"node": pa.int64(), "n": pa.int64()}))
 
-        self._n_links = balls.mapInArrow(count_links, "n long").select(F.sum("n")).first()[0]
+        sample = balls.where(F.pmod(F.xxhash64("node"), F.lit(max(n_nodes, 1))) < n_probes)
+        cells = in_cells(store(sample), "probe_tile", "ball_tile").cogroup(in_cells(balls, "ball_tile", "probe_tile"))
+        counts = cells.applyInArrow(count_links, "node long, n long")
+        self._linked = store(counts.groupBy("node").agg(F.sum("n").alias("n_true")))
+        self.n_linked = self._linked.count()
+        self.is_conclusive = n_probes == n_nodes or self.n_linked >= _MIN_LINKED_PROBES
 
     def recall(self, links: DataFrame) -> float:
-        if not self._n_links:
-            return 1.0
-        return links.join(F.broadcast(self._sample.select("node")), "node").count() / self._n_links
-
-
-def _count_links(balls: pa.RecordBatch, probes: dict[int, tuple], max_gap: float) -> int:
-    centers = unit(matrix(balls["center"]))
-    if centers.shape[1] not in probes:
-        return 0
-    probe_nodes, probe_centers, probe_radii = probes[centers.shape[1]]
-    gaps = angles(centers, probe_centers) - balls["radius"].to_numpy()[:, None] - probe_radii
-    return int(((gaps <= max_gap) & (balls["node"].to_numpy()[:, None] != probe_nodes)).sum())
+        """One less the mean share of its links that a linked node lacks, so that no cluster outweighs lone pairs."""
+        found = self._linked.join(links.groupBy("node").count(), "node", "left")
+        return 1 - found.select(F.zeroifnull(F.avg(1 - F.zeroifnull("count") / F.col("n_true")))).first()[0]
+
+
+def _of_one_length(balls: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in balls.combine_chunks().to_batches():
+        yield from by_length(batch, batch["center"].value_lengths())
+
+
+def _count_links(probes: pa.RecordBatch, balls: pa.RecordBatch, max_gap: float) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` of ``probes`` that links with some of ``balls``, and their number ``n``."""
+    if len(probes["center"][0]) != len(balls["center"][0]):
+        return
+    nodes, radii, centers = balls["node"].to_numpy(), balls["radius"].to_numpy(), unit(matrix(balls["center"]))
+    for first in range(0, probes.num_rows, _ROWS_AT_ONCE):
+        piece = probes[first : first + _ROWS_AT_ONCE]
+        own_nodes, reaches = piece["node"].to_numpy(), max_gap + piece["radius"].to_numpy()
+        cosines = unit(matrix(piece["center"])) @ centers.T
+        # Angles cost far more than cosines, so they are taken only where the widest ball would link.
+        is_near = cosines >= np.cos(np.minimum(reaches + radii.max(), np.pi))[:, None] - MARGIN
+        rows, columns = np.divmod(np.flatnonzero(is_near), len(nodes))
+        is_link = np.arccos(cosines[rows, columns].clip(-1, 1)) <= reaches[rows] + radii[columns]
+        counts = np.bincount(rows[is_link & (own_nodes[rows] != nodes[columns])], minlength=piece.num_rows)
+        yield pa.record_batch({"node": own_nodes, "n": counts}).filter(counts > 0)

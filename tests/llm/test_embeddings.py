@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievehouse.llm import queries
+from sievehouse.llm.dedup import nn_descent
 from sievehouse.llm.dedup.balls import single_balls
 from sievehouse.llm.dedup.bundles import bundle_crowds, paired_tiles
 from sievehouse.llm.dedup.embeddings import near_duplicate_vectors
@@ -70,6 +71,28 @@ def test_descent_and_enlarged_lists_find_what_one_poor_tree_misses(spark):
     assert groups.audited_recall >= 0.99
 
 
+def test_lone_pairs_among_many_blocks_are_found_though_the_audit_proves_nothing(spark):
+    draws, cosine = np.random.default_rng(3), 0.905
+    planes = np.linalg.qr(draws.standard_normal((100, 64, 2))).Q
+    paired = [*planes[:, :, 0], *(planes @ [cosine, math.sqrt(1 - cosine**2)])]
+    vectors = _shuffled(draws, np.r_[paired, draws.standard_normal((3800, 64))].tolist())
+    groups = near_duplicate_vectors(_table(spark, vectors), descent=Descent(list_size=2, block_size=4, audit_nodes=4))
+    assert 198 <= groups.rows.where("n_links = 1").count() <= 200
+    assert groups.audited_recall is None
+
+
+def test_the_audit_grows_with_the_table_and_no_cluster_hides_lost_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_AUDIT_TILE", 300)
+    lone = np.random.default_rng(4).standard_normal((400, _DIMENSIONS)).tolist()
+    balls = single_balls(_table(spark, dict(enumerate([_at_angle(0).tolist()] * 200 + lone * 2))))
+    audit = nn_descent._Audit(balls, 1000, 0.1, Descent(audit_nodes=4, audit_share=0.5))
+    assert audit.is_conclusive and 450 < audit.n_linked < 550
+
+    of_cluster = spark.range(200 * 199).select((F.col("id") % 200).alias("node"))
+    assert audit.recall(of_cluster) == pytest.approx(0.2, abs=0.05)
+    assert audit.recall(of_cluster.union(spark.range(200, 1000))) == 1
+
+
 def test_a_crowd_far_larger_than_a_block_becomes_a_few_balls(spark):
     vectors = dict(enumerate(_around(np.random.default_rng(2), _at_angle(0), 2048, 0.08)))
     balls, members = bundle_crowds(single_balls(_table(spark, vectors)), 0.22, min_crowd=4, block_size=16)
