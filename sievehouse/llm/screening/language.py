@@ -49,7 +49,14 @@ _DECLARATIONS = (
     r"(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*[\"']?([a-z]{2,3})(?![a-z])",
     r"(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*[\"']?([a-z]{2,3})(?![a-z])",
 )
-_NOT_PROSE = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
+_NAME_END = r"(?=[\s/>])"
+_OPENED = rf"{_NAME_END}(?![^<>]*/>)"
+# As in a browser, a script or style that is never closed runs to the end of the page.
+_CODE = rf"<(script|style){_OPENED}.*?(?:</\1{_NAME_END}[^<>]*>|\z)"
+# A menu may hold menus of its kind. The search for its end stops at an unclosed one, which keeps it linear.
+_MENU_PART, _MENU_END = rf"[^<]++|<(?!\2{_OPENED}|/\2{_NAME_END})", rf"</\2{_NAME_END}[^<>]*>"
+_MENU = rf"<(nav|footer|aside){_OPENED}(?:{_MENU_PART}|<\2{_OPENED}(?:{_MENU_PART})*+{_MENU_END})*+{_MENU_END}"
+_NOT_PROSE = rf"(?is)<!--.*?(?:-->|\z)|{_CODE}|{_MENU}|<[^<>]*>|&#?\w+;"
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

@@ -66,6 +66,21 @@ def test_evidence_of_pages(spark):
     )
 
 
+def test_prose_outlives_custom_elements_and_unclosed_menus(spark):
+    pages = {
+        "<nav-bar>eins</nav-bar><style-box>zwei</style-box>": "eins zwei",
+        "<nav>eins<footer class=x>zwei<ASIDE>drei": "eins zwei drei",
+        "<nav>eins<nav>Home</nav>zwei": "eins zwei",
+        "<aside>ad<aside>ad</aside>ad</aside>eins": "eins",
+        "<NAV\nid=x><nav-bar>Home</nav-bar></nav >eins": "eins",
+        '<script src="a.js"/>eins<nav/>zwei<script>code</script x>drei<script>code': "eins zwei drei",
+        f"<nav>{'<a>Home</a>' * 20_000}</nav>{'<nav>' * 20_000}eins": "eins",
+    }
+    rows = [(page_id, None, html) for page_id, html in enumerate(pages)]
+    evidence = page_evidence(frame(spark, rows, "page_id long, url string, html string")).orderBy("page_id")
+    assert [" ".join(row.text.split()) for row in evidence.collect()] == list(pages.values())
+
+
 @pytest.mark.parametrize(("languages", "kept_ids"), [(None, [1, 2]), (["de"], [2])])
 def test_rejected_documents_go_and_the_others_keep_their_columns(spark, model, languages, kept_ids):
     rows = [(1, _ENGLISH, None, None), (2, _GERMAN, "en", "s"), (3, None, "en", "s"), (4, "?!", "en", "s")]
