@@ -1,26 +1,23 @@
-"""Finding benchmark items inside documents, by a size-partitioned MinHash search in DataFrame functions only.
+"""Finding benchmark items inside documents, by a MinHash search sized to each item, in DataFrame functions only.
 
-MinHash finds sets of similar size, and a short item is lost in the signature of a long document. So items are
-partitioned by their number of shingles (after Zhu, Nargesian, Pu and Miller, 2016), and each partition gets a block
-length that suits its sizes. Documents are cut into blocks of that length, items are indexed by every such run of
-their shingles, and both meet on bands of their blocks' MinHash signatures. Candidates are then verified exactly.
+MinHash finds sets of similar size, and a short item is lost in the signature of a long document, or of any block of
+it if the item is scattered. So only the items are sketched, each by its least shingles in one common order (bottom-k
+MinHash), and every shingle of a document is looked up. A sketch holds more shingles than a document may lack of the
+item, so no pair is missed. Candidates are then verified exactly.
 """
 
-import math
 from collections.abc import Callable
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievehouse.llm.common.expressions import let
 from sievehouse.llm.common.tables import one_row_per_id, store, text_or_empty
-from sievehouse.operators.joins import Lookup
+from sievehouse.operators.joins import Lookup, with_group_figures
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
-_BANDS, _HASHES_PER_BAND = 2, 2
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -30,8 +27,8 @@ def contained_items(
     """The pairs of a document and an item of which it holds at least the share ``threshold`` of distinct shingles.
 
     Returns ``doc_id``, ``item_id``, ``n_item_shingles``, ``n_shared`` and their ratio ``containment``. Words are runs
-    of letters and digits in any case. A verbatim copy is always found, and so is one with words inserted, removed or
-    changed up to the threshold, unless the item repeats its own shingles.
+    of letters and digits in any case. Every such pair is found, wherever and in whatever order the document holds
+    the shingles, and however often the item repeats them.
 
     Null texts and those shorter than a shingle match nothing; long ones are searched whole. Documents without a
     ``doc_id`` are left out, and those that share one count once, with their greatest text. Repeated items count once,
@@ -57,35 +54,30 @@ def drop_contaminated(
     return unique.join(leaks, unique["doc_id"] == leaks["doc_id"], "left_anti")
 
 
-def block_length(partition: int, shingle_words: int, threshold: float) -> int:
-    """The longest blocks of which one is sure to lie in an unedited part of a contained item.
+def _sketches(items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The ``hash`` of each shingle in the sketch of an ``item_key``, of which a containing document has ``min_hits``.
 
-    The items of ``partition`` have from 2 to that power up to twice as many shingles. An edit costs at least
-    ``shingle_words - 1`` of them, which limits the number of parts and so gives the length of the longest.
+    A sketch has twice as many shingles as may be missing, and one more, so that a chance hit makes no candidate.
+    Shingles that many items share, such as those of a question's template, come last in the order.
     """
+    words, size = F.split("shingle", " "), F.col("n_item_shingles")
+    spelled = items.select(_item_key(), size, F.explode("item_shingles").alias("shingle")).distinct()
+    hashed = store(spelled.withColumn("hash", F.xxhash64(*(words[at] for at in range(shingle_words)))))
+    place = F.row_number().over(Window.partitionBy("item_key").orderBy("group_size", "hash", "shingle"))
+    ranked = with_group_figures(hashed, ["hash"], ["item_key"]).withColumn("place", place)
 
-    def longest_intact_run(n_shingles: int) -> int:
-        n_intact = max(1, math.ceil(threshold * n_shingles - 1e-9))
-        return math.ceil(n_intact / (1 + (n_shingles - n_intact) // max(1, shingle_words - 1)))
-
-    return (min(map(longest_intact_run, range(2**partition, 2 ** (partition + 1)))) + 1) // 2
+    n_spare = F.greatest(size - F.greatest(F.ceil(threshold * size - 1e-9), F.lit(1)), F.lit(0))
+    length = F.least(2 * n_spare + 1, size)
+    return ranked.where(F.col("place") <= length).select("hash", "item_key", (length - n_spare).alias("min_hits"))
 
 
 def _candidates(texts: DataFrame, items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    items = items.withColumn("partition", F.length(F.bin("n_item_shingles")) - 1)
-    # Sizes double from one partition to the next, so there are at most 31.
-    partitions = items.select(F.collect_set("partition")).first()[0] or [0]
-    lengths = {partition: block_length(partition, shingle_words, threshold) for partition in partitions}
-    own_length = F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))[F.col("partition")]
-    sized = items.select(_item_key(), "text", F.array(own_length).alias("lengths"))
-    index = Lookup(_bands(sized, "item_key", shingle_words, stride=F.lit(1)).distinct(), ["band"])
-
     def probes(rows: DataFrame) -> DataFrame:
-        for_all_partitions = rows.withColumn("lengths", F.lit(sorted(set(lengths.values()))))
-        return _bands(for_all_partitions, "doc_id", shingle_words, stride=F.col("length"))
+        return rows.select("doc_id", F.explode(F.array_distinct(_per_shingle(shingle_words, F.xxhash64))).alias("hash"))
 
+    index = Lookup(_sketches(items, shingle_words, threshold), ["hash"])
     met = index.join_to(probes(texts), ["doc_id"], sample=lambda fraction: probes(texts.sample(fraction, seed=0)))
-    return met.select("doc_id", "item_key").distinct()
+    return met.groupBy("doc_id", "item_key", "min_hits").count().where("count >= min_hits").select("doc_id", "item_key")
 
 
 def _count_shared(candidates: DataFrame, texts: DataFrame, items: DataFrame, shingles: Column) -> DataFrame:
@@ -111,23 +103,3 @@ def _per_shingle(size: int, function: Callable[..., Column]) -> Column:
         return F.transform(firsts, lambda first, at: function(first, *(words[at + step] for step in range(1, size))))
 
     return let(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0), apply)
-
-
-def _bands(rows: DataFrame, key: str, shingle_words: int, stride: Column) -> DataFrame:
-    """``key`` and each ``band`` of the MinHash signature of each block of ``text``, for each of its ``lengths``."""
-    orders = [f"order_{seed}" for seed in range(_BANDS * _HASHES_PER_BAND)]
-
-    def all_orders(hashes: Column) -> Column:
-        return F.array(F.struct(*(_permuted(hashes, seed).alias(name) for seed, name in enumerate(orders))))
-
-    permuted = rows.select(key, "lengths", F.inline(let(_per_shingle(shingle_words, F.xxhash64), all_orders)))
-    last_start = F.size(orders[0]) - F.col("length") + 1
-    starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start, stride))
-    blocks = permuted.withColumn("length", F.explode("lengths")).withColumn("start", F.explode(starts))
-    signature = [F.array_min(F.slice(order, F.col("start"), F.col("length"))) for order in orders]
-    bands = F.array(*(F.xxhash64("length", *minima) for minima in batched(signature, _HASHES_PER_BAND)))
-    return blocks.select(key, F.explode(bands).alias("band"))
-
-
-def _permuted(hashes: Column, seed: int) -> Column:
-    return F.transform(hashes, lambda value: F.xxhash64(F.lit(seed), value)) if seed else hashes

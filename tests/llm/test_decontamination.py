@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from sievehouse.llm import queries, queries_sql
-from sievehouse.llm.screening.decontamination import block_length, contained_items, drop_contaminated
+from sievehouse.llm.screening.decontamination import contained_items, drop_contaminated
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm import brute_force
@@ -15,9 +15,26 @@ def _benchmark(spark, items: dict[int, str | None]) -> DataFrame:
     return frame(spark, [*items.items()] * 2, "item_id long, text string")
 
 
-def test_blocks_grow_with_the_items_and_shrink_with_the_threshold():
-    assert [block_length(partition, 5, 0.8) for partition in range(9)] == [1, 1, 2, 4, 4, 6, 7, 7, 8]
-    assert block_length(7, 5, 0.5) == 2 and block_length(7, 5, 1.0) == 64
+@pytest.mark.parametrize("kind", ["scattered", "self-repeating"])
+def test_items_right_at_the_threshold_equal_brute_force(spark, kind):
+    # The items and their cut-up copies are made up for the test.
+    draws, items, leaks = random.Random(0), {}, []
+    for item_id, n_words in enumerate([9, 14, 24, 44, 79, 154] * 10):
+        words = [f"w{draws.randrange(10**9)}" for _ in range(n_words)]
+        n_needed = (n_words - 4) * 4 // 5
+        if kind == "scattered":
+            scraps = [" ".join(words[at : at + 5]) for at in range(n_words - 4)]
+            leaks += [" gap ".join(draws.sample(scraps, n)) for n in (n_needed - 1, n_needed, len(scraps))]
+        else:
+            words = [word for word in words for _ in range(5)] * 2
+            scraps = list(dict.fromkeys(" ".join(words[at : at + 8]) for at in range(1, len(words), 5)))
+            leaks += [" edit ".join(scraps[:n]) for n in (n_needed, len(scraps))] + [" ".join(words)]
+        items[item_id] = " ".join(words)
+    texts = numbered(leaks)
+
+    expected = brute_force.contained_items(texts, items, 0.8)
+    assert len(expected) == 120 and sum(row[4] == 0.8 for row in expected) == 60
+    assert_rows(contained_items(documents(spark, texts), _benchmark(spark, items)), expected)
 
 
 @pytest.mark.usefixtures("no_broadcasts")
