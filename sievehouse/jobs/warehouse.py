@@ -4,11 +4,11 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.errors import ReconciliationError
-from sievehouse.operators.joins import Lookup
+from sievehouse.operators.joins import SAMPLE_FRACTION, Lookup, hot_keys, salted_join
 from sievehouse.operators.ranking import top_per_group
 from sievehouse.operators.running import with_row_number
 from sievehouse.plans import master
@@ -45,16 +45,18 @@ class Dimension:
         self.table = KeyedTable(spark, path, f"{key} bigint, {columns}", [key])
         self.key = key
         self._columns = self.table.schema.names[1:]
+        self._natural_key = list(natural_key)
         self._identity = F.struct(*natural_key).alias("identity")
 
-    def update(self, members: DataFrame) -> None:
-        """Add the new ones of distinct ``members``, and overwrite those whose columns have changed."""
+    def update(self, members: DataFrame) -> bool:
+        """Add the new ones of distinct ``members``, overwrite those that have changed, and tell if there were any."""
         spark, last_batch_id, version = members.sparkSession, self.table.last_batch_id(), F.struct(*self._columns)
         stored = self._members().select(self._identity, self.key, version.alias("stored"))
         compared = members.select(self._identity, *self._columns).join(stored, "identity", "left")
         changed = materialize(compared.where(~version.eqNullSafe(F.col("stored"))).drop("stored"))
-        if last_batch_id != NO_BATCH and changed.isEmpty():
-            return
+        has_changes = not changed.isEmpty()
+        if last_batch_id != NO_BATCH and not has_changes:
+            return False
 
         block = F.pmod(F.xxhash64("identity"), F.lit(16 * shuffle_partitions(spark)))
         flagged = changed.withColumn("is_new", F.col(self.key).isNull())
@@ -64,13 +66,31 @@ class Dimension:
         if last_batch_id == NO_BATCH:
             rows = rows.unionByName(spark.range(1).select(F.lit(UNKNOWN_KEY).alias(self.key)), allowMissingColumns=True)
         self.table.upsert(rows, last_batch_id + 1)
+        return has_changes
 
-    def with_key(self, records: DataFrame) -> DataFrame:
-        """Add ``key`` to distinct rows that have the natural key."""
+    def with_key(self, records: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+        """Add ``key`` to distinct rows that have the natural key. A ``sample`` of them saves a pass to draw one."""
         keys = Lookup(self._members().select(self._identity, self.key), ["identity"])
-        found = keys.join_to(records.select("*", self._identity), records.columns, "left")
+        draw = None if sample is None else lambda _: sample.select(self._identity)
+        found = keys.join_to(records.select("*", self._identity), records.columns, "left", draw)
         return found.drop("identity").fillna(UNKNOWN_KEY, [self.key])
 
+    def group_with_key(self, records: DataFrame, group_by: Sequence[str], sample: DataFrame) -> GroupedData:
+        """Group ``records`` by the natural key, as ``identity``, and by ``group_by``. Each group also has its ``key``.
+
+        One shuffle serves both the grouping and the search for the keys. The members that are frequent in ``sample``
+        are spread over several tasks by a ``salt``.
+        """
+        hot = hot_keys(sample.groupBy(self._identity).count())
+        rows = _long_texts_last(records.select("*", self._identity).drop(*self._natural_key))
+        found = salted_join(rows, self._members().select(self._identity, self.key), ["identity"], group_by, hot, "left")
+        return found.fillna(UNKNOWN_KEY, [self.key]).groupBy("salt", "identity", self.key, *group_by)
+
+    def with_columns(self, facts: DataFrame, columns: Sequence[str], sample: DataFrame) -> DataFrame:
+        """Add the ``columns`` of their member to ``facts``, in one shuffle whatever the size of the dimension."""
+        members, hot = self.table.read().select(self.key, *columns), hot_keys(sample.groupBy(self.key).count())
+        return salted_join(_long_texts_last(facts), members, [self.key], _CONTENT, hot).drop("salt")
+
     def verify(self, facts: DataFrame) -> None:
         """Raise unless each of ``facts`` finds exactly one row."""
         found = facts.select(self.key).distinct().join(self.table.read().groupBy(self.key).count(), self.key, "left")
@@ -102,19 +122,20 @@ class Warehouse:
         self._dimensions = (self.networks, self.customers, self.states)
 
     def load(self, archive: DataFrame, deliveries: str | Sequence[str], master_inputs: str | Sequence[str]) -> None:
-        """Load all master files, the archive and then the deliveries, and verify every fact's keys."""
+        """Load all master files, the archive and then the deliveries, and verify every fact's keys.
+
+        Archive and deliveries are read more than once instead of being copied, so they must not change meanwhile.
+        """
         split = master.split_by_filled_fields(read_lines(self.spark, master_inputs))
-        delivered = insurance_records(read_lines(self.spark, deliveries, numbered=False))
-        archived, delivered, *_ = run_together(
+        lines = read_lines(self.spark, deliveries, numbered=False)
+        run_together(
             self.spark,
-            lambda: materialize(archive.select(*INSURANCE_FIELDS).distinct()),
-            lambda: materialize(delivered.select(*INSURANCE_FIELDS).distinct()),
             lambda: self.customers.update(master.current_customers(master.customers(split))),
             lambda: self.states.update(master.current_states(split).withColumnRenamed("stated", "statecode")),
         )
         self._revise_orphans()
-        self._add_facts(archived, "archive")
-        self._add_facts(delivered, "delivery")
+        self._add_facts(archive, archive.sample(SAMPLE_FRACTION), "archive")
+        self._add_facts(insurance_records(lines), insurance_records(lines.sample(SAMPLE_FRACTION)), "delivery")
         self.verify()
 
     def verify(self) -> None:
@@ -132,17 +153,12 @@ class Warehouse:
 
     def records(self) -> DataFrame:
         """Every fact as read through its dimensions: its ten columns, ``origin``, customer, state and keys."""
-        wanted = (["issuerid", "networkname"], ["age", "profession"], ["statedesc"])
-        lookups = run_together(
-            self.spark,
-            *(
-                partial(Lookup, dimension.table.read().select(dimension.key, *columns), [dimension.key])
-                for dimension, columns in zip(self._dimensions, wanted)
-            ),
-        )
-        rows, stored = self.current_facts(), self.facts.read()
-        for lookup in lookups:
-            rows = lookup.join_to(rows, _CONTENT, sample=stored.sample)
+        sample = self.facts.read().sample(SAMPLE_FRACTION)
+        # Networks come last, so that their long names are never shuffled with the facts.
+        rows = self.customers.with_columns(self.current_facts(), ["age", "profession"], sample)
+        rows = self.networks.with_columns(rows, ["issuerid", "networkname"], sample)
+        states = Lookup(self.states.table.read().select(self.states.key, "statedesc"), [self.states.key])
+        rows = states.join_to(rows, _CONTENT, sample=self.facts.read().sample)
         keys = [dimension.key for dimension in self._dimensions]
         return rows.select(*INSURANCE_FIELDS, "origin", "age", "profession", "statedesc", *keys)
 
@@ -156,17 +172,36 @@ class Warehouse:
         if not revisions.isEmpty():
             log.info("Found the customer or state of %d earlier facts.", self.facts.append(revisions, n_loads).count())
 
-    def _add_facts(self, distinct: DataFrame, origin: str) -> None:
-        self.networks.update(distinct.select("issuerid", "networkname").distinct())
-        new, n_loads = self.networks.with_key(distinct), len(self.facts.batch_ids())
-        if n_loads:
-            content = F.struct(*_CONTENT)
-            stored = self.facts.read().select(content.alias("stored"))
-            new = materialize(new.join(stored, content == F.col("stored"), "left_anti"))
-        if not new.isEmpty():
-            keyed = self.states.with_key(self.customers.with_key(new))
-            keyed = keyed.withColumns({"origin": F.lit(origin), "is_revision": F.lit(False)})
-            log.info("Added %d facts of origin %s.", self.facts.append(keyed, n_loads).count(), origin)
+    def _add_facts(self, records: DataFrame, sample: DataFrame, origin: str) -> None:
+        """The records are shuffled twice, by network and by customer, and lose their repeats on the way."""
+        has_new_networks = self.networks.update(records.select("issuerid", "networkname").distinct())
+        stored, n_loads = self.facts.read(), len(self.facts.batch_ids())
+        offered = self._with_network_key(records, sample).withColumn("is_stored", F.lit(False))
+        by_content = self.customers.group_with_key(
+            offered.unionByName(stored.select(*_CONTENT, F.lit(True).alias("is_stored"))),
+            [name for name in _CONTENT if name != "custnum"],
+            sample.select("custnum").union(stored.sample(SAMPLE_FRACTION).select("custnum")),
+        )
+        unseen = by_content.agg(F.bool_or("is_stored").alias("is_stored")).where("NOT is_stored")
+        new = unseen.withColumn("custnum", F.col("identity.custnum")).select("customer_key", *_CONTENT)
+        # A new network proves that there is a new fact. Without one, only the result can tell.
+        if not has_new_networks and (new := materialize(new)).isEmpty():
+            return
+        keyed = self.states.with_key(new, sample).withColumns({"origin": F.lit(origin), "is_revision": F.lit(False)})
+        log.info("Added %d facts of origin %s.", self.facts.append(keyed, n_loads).count(), origin)
+
+    def _with_network_key(self, records: DataFrame, sample: DataFrame) -> DataFrame:
+        # Only copies from one input partition meet here, so that a much repeated record doesn't weigh on one task.
+        placed = records.select(*INSURANCE_FIELDS, F.spark_partition_id().alias("partition_no"))
+        keyed = self.networks.group_with_key(placed, ["partition_no", *_OWN_FIELDS], sample).count()
+        changed = F.raise_error("The input changed during the load.")
+        key = F.when(F.col("network_key") == UNKNOWN_KEY, changed).otherwise(F.col("network_key"))
+        return keyed.select(key.alias("network_key"), *_OWN_FIELDS)
+
+
+def _long_texts_last(rows: DataFrame) -> DataFrame:
+    """Shuffled rows compress better if the columns with few values stand together, before those of any length."""
+    return rows.select(*sorted(rows.columns, key=lambda name: name in ("identity", "networkurl")))
 
 
 def _is_orphan() -> Column:

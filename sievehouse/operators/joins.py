@@ -13,6 +13,7 @@ from sievehouse.runtime.session import max_broadcast_bytes, shuffle_partitions
 SAMPLE_FRACTION = 0.01
 
 _SALTS_PER_PARTITION = 16
+_SALT_BITS = 16
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 24, 8
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
@@ -55,7 +56,7 @@ class Lookup:
             weights = (sample or rows.sample)(SAMPLE_FRACTION).groupBy(*self.on).count()
         else:
             weights = self.rows.select(*self.on, self.weight)
-        return salted_join(rows, self.rows, self.on, spread_by, hot_keys(weights), how)
+        return salted_join(rows, self.rows, self.on, spread_by, hot_keys(weights), how).drop("salt")
 
 
 def with_group_figures(
@@ -95,7 +96,8 @@ def salted_join(
     """Join by key and salt: the rows of a ``hot`` key are spread over its salts, its lookup rows copied to each.
 
     Salts come from a hash, so a retried task sends every row where it sent it before. ``hot`` affects only
-    the balance, never the result.
+    the balance, never the result. The result keeps the column ``salt``: grouping it by ``salt``, ``on`` and
+    any further columns needs no other shuffle.
     """
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
     n_salts = F.coalesce("n_salts", F.lit(1))
@@ -103,8 +105,10 @@ def salted_join(
     def salted(side: DataFrame, salt_no: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), key_hash == F.col("key_hash"), "left").withColumn("salt_no", salt_no)
         # The key goes into the salt, so that the join sorts by one number instead of by long texts.
-        return marked.select(*side.columns, F.xxhash64(key_hash, "salt_no").alias("salt"))
+        # It is short, as random bytes don't compress, and a sum, as equal salts of one key would multiply its rows.
+        salt = F.shiftrightunsigned(key_hash, 64 - _SALT_BITS) + F.col("salt_no")
+        return marked.select(*side.columns, salt.alias("salt"))
 
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied.hint("merge"), ["salt", *on], how).drop("salt")
+    return spread.join(copied.hint("merge"), ["salt", *on], how)

@@ -1,12 +1,14 @@
 """Building small inputs, and looking at what Spark makes of them."""
 
 import io
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,5 +55,20 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_shuffles() -> Iterator[list[set[str]]]:
+    """The columns of each shuffle that joins and aggregates need for the Parquet writes of a ``with`` block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        plan = physical_plan(writer._df, "formatted")
+        inputs = re.findall(r"\) Exchange\nInput .*?: (.*)\n.*ENSURE_REQUIREMENTS", plan)
+        shuffles.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield shuffles
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     return partition_sizes(rows).select(F.max("n_rows") / F.sum("n_rows")).first()[0]

@@ -6,7 +6,8 @@ from sievehouse.errors import ReconciliationError
 from sievehouse.jobs.warehouse import Warehouse
 from sievehouse.plans.deliveries import insurance_records
 from sievehouse.queries import archive, archive_sql
-from tests.builders import line_table, write_file
+from sievehouse.runtime.session import MAX_BROADCAST_SETTING, temporary_settings
+from tests.builders import line_table, recorded_shuffles, write_file
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.jobs.conftest import SECOND_DAY, THIRD_DAY
 
@@ -67,3 +68,16 @@ def test_facts_get_the_customer_and_the_state_that_later_master_files_bring(spar
     files = sorted(output.rglob("*"))
     assert_load_gives("33", "Gamma")
     assert sorted(output.rglob("*")) == files
+
+
+def test_a_load_shuffles_the_records_of_each_origin_only_twice(spark, master_file, tmp_path, output):
+    blank = ",,,,,,,,,"
+    archived = insurance_records(line_table(spark, {"old": [SECOND_DAY, blank] * 300})).repartition(3)
+    deliveries = write_file(tmp_path / "resent.csv", [blank, THIRD_DAY, SECOND_DAY] * 300)
+    warehouse = Warehouse(spark, str(output))
+    only_states_fit = {MAX_BROADCAST_SETTING: "100"}
+    with temporary_settings(spark, only_states_fit), recorded_shuffles() as shuffles:
+        warehouse.load(archived, deliveries, f"{tmp_path}/master")
+    assert sum("networkurl" in columns for columns in shuffles) == 4
+    records = warehouse.records().select("issuerid", "origin")
+    assert_rows(records, [(22, "archive"), (None, "archive"), (33, "delivery")])
