@@ -3,6 +3,9 @@
 Documents come as term counts: one row per document and ``term`` with its ``count``. The model is a table, and each
 half of a step is a join and an aggregate, so every term, count and document takes part at any size. Only whole
 ten-thousandths are summed, which makes the result the same however the data is partitioned.
+
+The counts are partitioned by document once and then stay where they are: each step brings the documents' shares and
+the model to them. If the model is too large to broadcast, only the counts of its rarest terms are shuffled.
 """
 
 import math
@@ -12,13 +15,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.operators.joins import Lookup
+from sievehouse.operators.joins import Lookup, row_bytes
 from sievehouse.operators.ranking import top_per_group
-from sievehouse.runtime.actions import Tally
+from sievehouse.runtime.actions import Tally, persisted
 from sievehouse.runtime.scratch import discard, materialize
+from sievehouse.runtime.session import max_broadcast_bytes
 
 _UNIT = 10_000
 _SMOOTHING = 0.5
+_TERMS_PER_PIECE = 20_000
+_COUNTS_PER_PARTITION = 500_000
+_PIECE_KEY = ["document", "piece_no"]
 
 
 @dataclass(frozen=True)
@@ -36,34 +43,52 @@ def find_topics(
     """Learn ``n_topics`` topics and weigh every document by them."""
     counts = materialize(counts.select(F.struct(*keys).alias("document"), "term", "count"))
     documents = _first_guess(counts, n_topics)
-    for steps_left in reversed(range(iterations)):
-        terms, totals = _share_out_terms(counts, documents, n_topics)
-        discard(documents.rows)
-        documents = _weigh_documents(counts, terms, totals, n_topics)
-        if steps_left:
-            discard(terms.rows)
+    with persisted(_in_pieces(counts, documents)) as pieces:
+        # Spark knows how a cached table is partitioned only once it is filled.
+        pieces.count()
+        for steps_left in reversed(range(iterations)):
+            terms, totals = _share_out_terms(pieces, documents, n_topics)
+            discard(documents)
+            documents = _weigh_documents(pieces, terms, totals, n_topics)
+            if steps_left:
+                discard(terms.rows)
 
     weights = F.transform("shares", lambda share: share * F.col("n_words")).alias("weights")
     model = terms.rows.select("term", F.transform("occurrences", lambda units: units / _UNIT).alias("occurrences"))
-    return Topics(_typical_terms(model, n_topics, n_typical), documents.rows.select("document.*", weights), model)
+    return Topics(_typical_terms(model, n_topics, n_typical), documents.select("document.*", weights), model)
 
 
 def _document_sizes() -> list[Column]:
     return [F.count("*").alias("n_terms"), F.sum("count").alias("n_words")]
 
 
-def _first_guess(counts: DataFrame, n_topics: int) -> Lookup:
+def _first_guess(counts: DataFrame, n_topics: int) -> DataFrame:
     """A document starts in the topic of one of its words. Words draw the same lots everywhere, so like start alike."""
     lot = -F.log((F.shiftrightunsigned(F.xxhash64("term"), 11) + 1) / 2**53) / F.col("count")
     topic = F.min(F.struct(lot, F.pmod(F.hash("term"), F.lit(n_topics)).alias("topic")))["topic"]
     shares = F.array(*((topic == number).cast("long") * _UNIT for number in range(n_topics))).alias("shares")
-    return Lookup(counts.groupBy("document").agg(*_document_sizes(), shares), ["document"], weight="n_terms")
+    return materialize(counts.groupBy("document").agg(*_document_sizes(), shares))
+
+
+def _n_pieces() -> Column:
+    return F.ceil(F.col("n_terms") / _TERMS_PER_PIECE)
+
+
+def _in_pieces(counts: DataFrame, documents: DataFrame) -> DataFrame:
+    """The counts, partitioned and sorted by piece. A document is one piece unless it would weigh on one task."""
+    long_ones = Lookup(documents.where(_n_pieces() > 1).select("document", "n_terms"), ["document"], weight="n_terms")
+    piece_no = F.pmod(F.xxhash64("term"), F.coalesce(_n_pieces(), F.lit(1))).alias("piece_no")
+    pieces = long_ones.join_to(counts, ["term"], "left").select(*counts.columns, piece_no)
+    n_filled = math.ceil(counts.count() / _COUNTS_PER_PARTITION)
+    n_partitions = max(n_filled, counts.sparkSession.sparkContext.defaultParallelism)
+    return pieces.repartition(n_partitions, *_PIECE_KEY).sortWithinPartitions(*_PIECE_KEY)
 
 
-def _share_out_terms(counts: DataFrame, documents: Lookup, n_topics: int) -> tuple[Lookup, list[float]]:
+def _share_out_terms(pieces: DataFrame, documents: DataFrame, n_topics: int) -> tuple[Lookup, list[float]]:
     """Each term's ``occurrences`` by topic, and the smoothed totals of the topics."""
     occurrences = F.array(*(F.sum(F.col("count") * F.get("shares", number)) for number in range(n_topics)))
-    by_term = documents.join_to(counts, ["term"]).groupBy("term")
+    shares = documents.select("document", F.explode(F.sequence(F.lit(0), _n_pieces() - 1)).alias("piece_no"), "shares")
+    by_term = pieces.join(shares.hint("merge"), _PIECE_KEY).groupBy("term")
     summed = Tally(
         by_term.agg(F.count("*").alias("n_documents"), occurrences.alias("occurrences")),
         n_terms=F.lit(1),
@@ -73,14 +98,35 @@ def _share_out_terms(counts: DataFrame, documents: Lookup, n_topics: int) -> tup
     return terms, [totals[str(number)] + _SMOOTHING * _UNIT * max(totals["n_terms"], 1) for number in range(n_topics)]
 
 
-def _weigh_documents(counts: DataFrame, terms: Lookup, totals: list[float], n_topics: int) -> Lookup:
+def _with_occurrences(pieces: DataFrame, terms: Lookup) -> DataFrame:
+    """Join the model to the counts, broadcasting as many of the most widespread terms as the limit allows."""
+    if terms.fits_in_memory or (n_documents := _least_spread_to_broadcast(terms.rows)) is None:
+        return terms.join_to(pieces, ["document"])
+    common = terms.rows.where(F.col("n_documents") >= n_documents)
+    of_rare_terms = pieces.join(F.broadcast(common.select("term")), "term", "left_anti")
+    return pieces.join(F.broadcast(common), "term").unionByName(terms.join_to(of_rare_terms, ["document"]))
+
+
+def _least_spread_to_broadcast(terms: DataFrame) -> int | None:
+    """A number of documents such that the terms in at least that many can be broadcast, or None if none can."""
+    by_magnitude = terms.groupBy(F.floor(F.log2("n_documents")))
+    classes = by_magnitude.agg(F.min("n_documents"), F.sum(row_bytes(terms.schema))).collect()
+    least, room = None, max_broadcast_bytes(terms.sparkSession)
+    for _, n_documents, n_bytes in sorted(classes, reverse=True):
+        if n_bytes > room:
+            break
+        least, room = n_documents, room - n_bytes
+    return least
+
+
+def _weigh_documents(pieces: DataFrame, terms: Lookup, totals: list[float], n_topics: int) -> DataFrame:
     log_totals = F.lit([math.log(total) for total in totals])
 
     def log_likelihood(number: int) -> Column:
         return F.sum(F.col("count") * F.floor(F.log(F.get("occurrences", number) + _SMOOTHING * _UNIT) * _UNIT))
 
     evidence = F.array(*map(log_likelihood, range(n_topics))).alias("evidence")
-    summed = terms.join_to(counts, ["document"]).groupBy("document").agg(*_document_sizes(), evidence)
+    summed = _with_occurrences(pieces, terms).groupBy("document").agg(*_document_sizes(), evidence)
     scores = F.zip_with("evidence", log_totals, lambda units, log_total: units / _UNIT - F.col("n_words") * log_total)
     weighed = (
         summed.withColumn("scores", scores)
@@ -88,7 +134,7 @@ def _weigh_documents(counts: DataFrame, terms: Lookup, totals: list[float], n_to
         .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds))
         .withColumn("shares", F.transform("odds", lambda odds: F.floor(odds / F.col("all_odds") * _UNIT + 0.5)))
     )
-    return Lookup(weighed.select("document", "n_terms", "n_words", "shares"), ["document"], weight="n_terms")
+    return materialize(weighed.select("document", "n_terms", "n_words", "shares"))
 
 
 def _typical_terms(model: DataFrame, n_topics: int, n: int) -> list[list[str]]:

@@ -14,8 +14,9 @@ from sievehouse.operators.topics import find_topics
 from sievehouse.plans.chat_messages import customer_messages
 from sievehouse.plans.chat_vocabulary import clean_terms
 from sievehouse.queries import archive, chat, chat_sql
+from sievehouse.runtime.session import MAX_BROADCAST_SETTING, temporary_settings
 from sievehouse.sources.tables import read_table
-from tests.builders import frame
+from tests.builders import frame, recorded_shuffles
 from tests.comparison import assert_rows, sql_rows
 
 _IS_TRAINING_RECORD = "coalesce(marketcoverage <> '' AND businessdate < '2019-03-01', false)"
@@ -137,3 +138,26 @@ def test_every_term_takes_part_and_topics_do_not_depend_on_the_partitioning(spar
     assert first.terms.count() == counts.select("term").distinct().count() > 5_000
     assert first.typical_terms == second.typical_terms
     assert_rows(first.documents, second.documents.collect())
+
+
+def _common_and_rare_terms(spark):
+    term = "if(id % 7 = 0, concat('rare', id), concat(id % 3, '/', pmod(hash(id), 20))) AS term"
+    return spark.range(6_000).selectExpr("nullif(id % 300, 0) AS chat", term).groupBy("chat", "term").count()
+
+
+def test_counts_stay_in_place_when_the_documents_are_too_many_to_broadcast(spark):
+    counts = _common_and_rare_terms(spark).where("term NOT LIKE 'rare%'")
+    counts = frame(spark, counts.collect(), counts.schema)
+    with temporary_settings(spark, {MAX_BROADCAST_SETTING: "10000"}), recorded_shuffles() as shuffles:
+        find_topics(counts, ["chat"], 4, iterations=2)
+    assert shuffles and not any({"document", "term"} <= columns for columns in shuffles)
+
+
+def test_topics_stay_the_same_with_documents_in_pieces_and_a_partly_broadcast_model(spark, monkeypatch):
+    counts = _common_and_rare_terms(spark)
+    whole = find_topics(counts, ["chat"], 4, iterations=2)
+    monkeypatch.setattr("sievehouse.operators.topics._TERMS_PER_PIECE", 5)
+    with temporary_settings(spark, {MAX_BROADCAST_SETTING: "10000"}):
+        split = find_topics(counts, ["chat"], 4, iterations=2)
+    assert_rows(split.documents, whole.documents.collect())
+    assert_rows(split.terms, whole.terms.collect())
