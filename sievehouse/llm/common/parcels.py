@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 PARCELS = "route int, parcel binary"
 MAX_ROUTES = 2048
 
+_PARCEL_BYTES = 128 * 1024
+_MAX_HELD_BYTES = 32 * 1024 * 1024
+
 
 class Post:
     """Sends records to at least ``n_groups`` groups by key. The groups are spread evenly over ``n_tasks`` tasks.
@@ -37,25 +40,47 @@ class Post:
         groups = (mixed * np.uint64(self.n_groups) >> np.uint64(32)).astype(np.int32)
         return _pack(records, groups, self._groups_per_route[0])
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """The parcels by group, for ``applyInArrow`` and :func:`unpack`."""
+    def pack_all(self, keyed_records: Iterable[tuple[pa.Table, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """:meth:`pack` for a task's records and keys, which are held back, up to 32 MB, until they fill parcels.
+
+        Packed chunk by chunk, parcels would shrink as the groups multiply, and small ones compress badly.
+        """
+        enough = min(_PARCEL_BYTES * math.ceil(self.n_groups / self._groups_per_route[0]), _MAX_HELD_BYTES)
+        held, held_keys, n_bytes = [], [], 0
+        for records, keys in keyed_records:
+            held.append(records)
+            held_keys.append(keys)
+            n_bytes += records.nbytes
+            if n_bytes >= enough:
+                yield self.pack(_drain(held), np.concatenate(held_keys))
+                held_keys, n_bytes = [], 0
+        if held:
+            yield self.pack(_drain(held), np.concatenate(held_keys))
+
+    def forward(self, parcels: DataFrame) -> DataFrame:
+        """The parcels, repacked until each ``route`` is a single group."""
         for wide, narrow in pairwise(self._groups_per_route):
             senders = parcels.withColumn("senders", F.spark_partition_id() % wide)
             parcels = senders.groupBy("route", "senders").applyInArrow(_repacking(narrow), PARCELS)
-        return parcels.repartitionById(self.n_tasks, "route").groupBy("route")
+        return parcels
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """The parcels by group, for ``applyInArrow`` and :func:`unpack`."""
+        return self.forward(parcels).repartitionById(self.n_tasks, "route").groupBy("route")
 
 
 def unpack(parcels: Iterable[pa.RecordBatch], n_records: int = 1_000_000) -> Iterator[pa.Table]:
-    """The records in ``parcels``, about ``n_records`` at a time."""
+    """The records in ``parcels``, about ``n_records`` at a time, or fewer if they fill 32 MB."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    opened, n_opened = [], 0
+    opened, n_opened, n_bytes = [], 0, 0
     for batch in parcels:
         for parcel in batch["parcel"]:
             opened.append(pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all())
             n_opened += opened[-1].num_rows
-            if n_opened >= n_records:
+            n_bytes += opened[-1].get_total_buffer_size()
+            if n_opened >= n_records or n_bytes >= _MAX_HELD_BYTES:
                 yield _drain(opened)
-                n_opened = 0
+                n_opened, n_bytes = 0, 0
     if opened:
         yield _drain(opened)
 

@@ -56,12 +56,15 @@ def suspected_repeats(
     shard_width = max(1, width // post.n_groups)
 
     def sketch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return post.pack_all(sketch_chunks(batches))
+
+    def sketch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
         for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             for found, keys in keyed_places(chunk):
                 amounts = _amounts(keys)
                 sparse = found.append_column("address", [keys.astype(np.uint32)]).append_column("amount", [amounts])
                 # Places that add nothing are known repeats. They needn't meet their key, however hot it is.
-                yield post.pack(sparse, np.where(amounts > 0, keys, found["doc_id"].to_numpy().view(np.uint64)))
+                yield sparse, np.where(amounts > 0, keys, found["doc_id"].to_numpy().view(np.uint64))
 
     def merge_shard(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, single_so_far = CountMinShard(shard_width), []

@@ -4,19 +4,25 @@ A *window* is a fixed number of consecutive words or bytes. A *place* is a run o
 ``doc_id``, the position ``start`` of the first window, and their number ``length``.
 """
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievehouse.llm.common.parcels import PARCELS, Post, unpack
-from sievehouse.llm.common.tables import store
+from sievehouse.llm.common.parcels import MAX_ROUTES, PARCELS, Post, unpack
+from sievehouse.llm.common.tables import store, total_bytes
 from sievehouse.llm.common.tasks import text_chunks
+from sievehouse.runtime.scratch import discard
+from sievehouse.runtime.session import shuffle_partitions
 
 PLACE = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32()})
 STRETCH = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "text": pa.binary()})
@@ -26,6 +32,9 @@ MAX_ANCHOR_RECORDS = 100_000
 
 _MAX_CROWDED_ANCHORS = 4_000_000
 _SAMPLES_PER_CROWDED_ANCHOR = 100
+_PASSES_PER_CORPUS = 4
+_TEXT_BYTES_PER_TASK = 128 * 1024 * 1024
+_RANGES = pa.schema({"doc_id": pa.int64(), "starts": pa.list_(pa.int32()), "ends": pa.list_(pa.int32())})
 
 
 def places(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
@@ -57,6 +66,57 @@ def ranges_by_document(parcels: DataFrame, post: Post, reach: int = 0) -> DataFr
     return post.deliver(parcels).applyInArrow(unite, "doc_id long, starts array<int>, ends array<int>")
 
 
+def map_with_ranges(
+    texts: DataFrame,
+    corpus_bytes: int,
+    ranges: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` over ``texts`` with the ``starts`` and ``ends`` of their ``ranges``, null if they have none.
+
+    The ranges grow with the corpus and can't be broadcast, so the texts have to be shuffled to meet them. They
+    travel in parcels, which take far less disk than the rows of a join.
+    """
+    n_tasks = min(shuffle_partitions(texts.sparkSession), MAX_ROUTES)
+    n_tasks = max(n_tasks, math.ceil(corpus_bytes / _TEXT_BYTES_PER_TASK))
+    post = Post(n_tasks, n_tasks)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return post.pack_all((pa.table(batch), batch["doc_id"].to_numpy()) for batch in batches)
+
+    def sent(rows: DataFrame, turn: int) -> DataFrame:
+        return post.forward(rows.mapInArrow(send, PARCELS)).withColumn("turn", F.lit(turn))
+
+    arrived = sent(ranges, 0).union(sent(texts, 1)).repartitionById(n_tasks, "route").sortWithinPartitions("turn")
+    return arrived.mapInArrow(lambda parcels: function(_texts_with_ranges(parcels)), schema)
+
+
+def _texts_with_ranges(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's ranges come first and are held; its texts then pass parcel by parcel."""
+    ranges = _RANGES.empty_table()
+    for are_texts, parts in groupby(unpack(parcels, 1), lambda part: "text" in part.column_names):
+        if not are_texts:
+            ranges = pa.concat_tables(parts).combine_chunks()
+            continue
+        doc_ids = pd.Index(ranges["doc_id"].to_numpy())
+        for part in parts:
+            rows = doc_ids.get_indexer(part["doc_id"].to_numpy())
+            own = ranges.take(pa.array(rows, mask=rows < 0))
+            yield from part.append_column("starts", own["starts"]).append_column("ends", own["ends"]).to_batches()
+
+
+class Share(NamedTuple):
+    """One of ``n_shares`` about equal parts of all anchors."""
+
+    number: int
+    n_shares: int
+
+    def select(self, keys: np.ndarray) -> np.ndarray:
+        """The positions of the ``keys`` that belong to this share."""
+        return np.flatnonzero(keys % np.uint64(self.n_shares) == self.number)
+
+
 class Matcher(ABC):
     """How the windows in a chunk of ``STRETCHES`` are compared.
 
@@ -65,14 +125,15 @@ class Matcher(ABC):
     """
 
     records_at_once: int
+    bytes_per_group: int
 
     @abstractmethod
     def anchors(self, stretches: pa.RecordBatch) -> np.ndarray:
-        """Just the keys of the :meth:`records`."""
+        """Just the keys of the :meth:`records` of all shares."""
 
     @abstractmethod
-    def records(self, stretches: pa.RecordBatch) -> Iterator[pa.Table]:
-        """Records that hold each window once."""
+    def records(self, stretches: pa.RecordBatch, share: Share) -> Iterator[pa.Table]:
+        """Records that hold, once, each window whose anchor is in ``share``."""
 
     @abstractmethod
     def by_content(self, records: pa.Table) -> Iterator[pa.Table]:
@@ -83,27 +144,56 @@ class Matcher(ABC):
         """The places beaten by an earlier record, and the records that still hold a first occurrence."""
 
 
-def later_occurrences(stretches: DataFrame, matcher: Matcher, post: Post, max_anchor_records: int) -> DataFrame:
-    """Parcels, addressed to their documents, of the places in the stored ``stretches`` that repeat an earlier one.
+def later_occurrences(
+    stretches: DataFrame, corpus_bytes: int, matcher: Matcher, max_anchor_records: int, reach: int
+) -> DataFrame:
+    """The stored :func:`ranges_by_document` of the places in the stored ``stretches`` that repeat an earlier one.
 
-    Records are compared within their chunk before they are shuffled, and a group compares them as they arrive and
-    keeps only the unbeaten. So however often a passage occurs, it takes the memory of one copy. An anchor with over
-    about ``max_anchor_records`` could still bring too many different texts together; its windows go by content.
+    Records overlap, and so are several times the size of their text. The anchors are therefore taken in passes, one
+    for each quarter of the corpus that the stretches amount to, and a pass frees its shuffle files before the next
+    begins. Equal windows have the same anchor, so they meet in the same pass.
     """
+    n_bytes, n_tasks = total_bytes(stretches), shuffle_partitions(stretches.sparkSession)
+    n_groups = n_bytes / matcher.bytes_per_group
+    n_passes = math.ceil(min(_PASSES_PER_CORPUS * n_bytes / corpus_bytes, n_groups / n_tasks)) if n_bytes else 1
+    by_anchor, by_document = Post(n_groups / n_passes, n_tasks), Post(n_groups, n_tasks)
     crowded = _crowded_anchors(stretches, matcher, max_anchor_records)
+    passes = [
+        store(_beaten_places(stretches, Share(number, n_passes), matcher, by_anchor, crowded))
+        for number in range(n_passes)
+    ]
+
+    def send(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return by_document.pack_all((found, found["doc_id"].to_numpy()) for found in unpack(parcels, 250_000))
+
+    ranges = store(ranges_by_document(reduce(DataFrame.union, passes).mapInArrow(send, PARCELS), by_document, reach))
+    discard(*passes)
+    return ranges
+
+
+def _beaten_places(stretches: DataFrame, share: Share, matcher: Matcher, post: Post, crowded: Broadcast) -> DataFrame:
+    """Parcels, not yet addressed, of the places with an anchor in ``share`` that repeat an earlier one.
 
-    def pack(beaten: pa.Table, unbeaten: pa.Table) -> pa.RecordBatch:
+    Records are compared within their chunk before they are shuffled, and a group compares them as they arrive and
+    keeps only the unbeaten. So however often a passage occurs, it takes the memory of one copy. A ``crowded`` anchor
+    could still bring too many different texts together; its windows go by content.
+    """
+
+    def keyed(beaten: pa.Table, unbeaten: pa.Table) -> tuple[pa.Table, np.ndarray]:
         # Beaten places ride along without their text, spread by document instead of by key.
         keys = np.concatenate([unbeaten["key"].to_numpy(), beaten["doc_id"].to_numpy().view(np.uint64)])
-        return post.pack(pa.concat_tables([unbeaten, beaten], promote_options="default"), keys)
+        return pa.concat_tables([unbeaten, beaten], promote_options="default"), keys
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in chain.from_iterable(map(matcher.records, text_chunks(batches))):
+    def compare_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        for records in (part for chunk in text_chunks(batches) for part in matcher.records(chunk, share)):
             beaten, unbeaten = matcher.compare(records)
             is_crowded = np.isin(unbeaten["key"].to_numpy(), crowded.value)
-            yield pack(beaten, unbeaten.filter(~is_crowded))
+            yield keyed(beaten, unbeaten.filter(~is_crowded))
             if is_crowded.any():
-                yield from (pack(*matcher.compare(part)) for part in matcher.by_content(unbeaten.filter(is_crowded)))
+                yield from (keyed(*matcher.compare(part)) for part in matcher.by_content(unbeaten.filter(is_crowded)))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return post.pack_all(compare_chunks(batches))
 
     def compare_group(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -111,7 +201,7 @@ def later_occurrences(stretches: DataFrame, matcher: Matcher, post: Post, max_an
             settled = records.select(PLACE.names).filter(records["text"].is_null())
             beaten, unbeaten = matcher.compare(pa.concat_tables([*held, records.filter(records["text"].is_valid())]))
             held = [unbeaten]
-            yield to_documents(post, pa.concat_tables([settled, beaten]))
+            yield to_documents(Post(n_groups=1, n_tasks=1), pa.concat_tables([settled, beaten]))
 
     return post.deliver(stretches.mapInArrow(send, PARCELS)).applyInArrow(compare_group, PARCELS)
 

@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from sievehouse.llm.common.parcels import Post
 from sievehouse.llm.common.tables import document_bytes, store, total_bytes
 from sievehouse.llm.common.tasks import CHUNK_BYTES, positions_in_runs, rows_of, text_chunks
 from sievehouse.llm.dedup.anchors import anchored_runs, substring_keys
@@ -28,13 +27,13 @@ from sievehouse.llm.dedup.places import (
     STRETCH,
     STRETCHES,
     Matcher,
+    Share,
     later_occurrences,
+    map_with_ranges,
     places,
-    ranges_by_document,
 )
 from sievehouse.llm.dedup.suffix_sort import sort_suffixes
 from sievehouse.runtime.scratch import discard
-from sievehouse.runtime.session import shuffle_partitions
 
 WINDOW_BYTES = 100
 
@@ -62,17 +61,17 @@ def remove_repeated_bytes(
     ignored. An empty table gives an empty result.
     """
     texts = document_bytes(documents)
-    sketch_width = _COUNTERS_PER_WINDOW_LENGTH * total_bytes(texts) // window_bytes
+    n_bytes = total_bytes(texts)
+    sketch_width = _COUNTERS_PER_WINDOW_LENGTH * n_bytes // window_bytes
     suspects = store(suspected_repeats(texts, partial(_keyed_runs, window=window_bytes), sketch_width))
-    stretches = store(texts.join(suspects, "doc_id").mapInArrow(partial(_cut_out, window=window_bytes), STRETCHES))
+    stretches = store(map_with_ranges(texts, n_bytes, suspects, partial(_cut_out, window=window_bytes), STRETCHES))
 
-    post = Post(total_bytes(stretches) / _BYTES_PER_GROUP, shuffle_partitions(documents.sparkSession))
-    repeats = later_occurrences(stretches, _SuffixMatcher(window_bytes), post, max_anchor_records)
-    removals = store(ranges_by_document(repeats, post, reach=window_bytes - 1))
+    matcher = _SuffixMatcher(window_bytes)
+    removals = later_occurrences(stretches, n_bytes, matcher, max_anchor_records, reach=window_bytes - 1)
     discard(suspects, stretches)
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return texts.join(removals, "doc_id", "left").mapInArrow(_remove_bytes, schema)
+    return map_with_ranges(texts, n_bytes, removals, _remove_bytes, schema)
 
 
 def _joined(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +92,7 @@ def _stretches(ranges: Iterable[tuple[int, bytes, int, int]], window: int) -> It
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batch.drop_null() for batch in batches):
         rows = rows_of(chunk, "doc_id", "text", "starts", "ends")
         ranges = ((doc_id, text, *bounds) for doc_id, text, starts, ends in rows for bounds in zip(starts, ends))
         yield from _stretches(ranges, window)
@@ -121,6 +120,8 @@ def _keyed_runs(documents: pa.RecordBatch, window: int) -> Iterator[tuple[pa.Tab
 class _SuffixMatcher(Matcher):
     """A record is one suffix: its bucket is the ``key``, and it starts ``lead`` bytes into its windows' ``text``."""
 
+    bytes_per_group = _BYTES_PER_GROUP
+
     def __init__(self, window: int):
         self._window = window
         self.records_at_once = _SYMBOLS_AT_ONCE // window
@@ -128,11 +129,13 @@ class _SuffixMatcher(Matcher):
     def anchors(self, stretches: pa.RecordBatch) -> np.ndarray:
         return _AnchoredChunk(stretches, self._window).keys
 
-    def records(self, stretches: pa.RecordBatch) -> Iterator[pa.Table]:
+    def records(self, stretches: pa.RecordBatch, share: Share) -> Iterator[pa.Table]:
         chunk = _AnchoredChunk(stretches, self._window)
-        for some in self._portions(len(chunk.keys)):
-            starts, anchors = chunk.runs.starts[some], chunk.runs.anchors[some]
-            yield self._spelled(chunk.places[some], chunk.data, starts, anchors - starts, chunk.keys[some])
+        all_rows = share.select(chunk.keys)
+        for some in self._portions(len(all_rows)):
+            rows = all_rows[some]
+            starts, anchors = chunk.runs.starts[rows], chunk.runs.anchors[rows]
+            yield self._spelled(chunk.places.take(rows), chunk.data, starts, anchors - starts, chunk.keys[rows])
 
     def by_content(self, records: pa.Table) -> Iterator[pa.Table]:
         data, offsets = _joined(records["text"])

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from sievehouse.llm.common.parcels import Post
 from sievehouse.llm.common.tables import document_bytes, store, total_bytes
 from sievehouse.llm.common.tasks import CHUNK_BYTES, positions_in_runs, rows_of, text_chunks
 from sievehouse.llm.dedup.anchors import sliding_minimum
@@ -19,12 +18,12 @@ from sievehouse.llm.dedup.places import (
     STRETCH,
     STRETCHES,
     Matcher,
+    Share,
     later_occurrences,
+    map_with_ranges,
     places,
-    ranges_by_document,
 )
 from sievehouse.runtime.scratch import discard
-from sievehouse.runtime.session import shuffle_partitions
 
 WINDOW_WORDS = 13
 
@@ -52,17 +51,17 @@ def remove_repeated_windows(
     ignored. An empty table gives an empty result.
     """
     texts = document_bytes(documents)
-    sketch_width = int(total_bytes(texts) * counters_per_byte)
+    n_bytes = total_bytes(texts)
+    sketch_width = int(n_bytes * counters_per_byte)
     suspects = store(suspected_repeats(texts, partial(_hashed_windows, size=window_words), sketch_width))
-    stretches = store(texts.join(suspects, "doc_id").mapInArrow(partial(_cut_out, size=window_words), STRETCHES))
+    stretches = store(map_with_ranges(texts, n_bytes, suspects, partial(_cut_out, size=window_words), STRETCHES))
 
-    post = Post(total_bytes(stretches) / CHUNK_BYTES, shuffle_partitions(documents.sparkSession))
-    repeats = later_occurrences(stretches, _WordMatcher(window_words), post, max_anchor_records)
-    removals = store(ranges_by_document(repeats, post, reach=window_words - 1))
+    matcher = _WordMatcher(window_words)
+    removals = later_occurrences(stretches, n_bytes, matcher, max_anchor_records, reach=window_words - 1)
     discard(suspects, stretches)
 
-    marked = texts.join(removals, "doc_id", "left")
-    cleaned = marked.mapInArrow(_remove_words, "doc_id long, text binary, n_words long, n_removed long")
+    schema = "doc_id long, text binary, n_words long, n_removed long"
+    cleaned = map_with_ranges(texts, n_bytes, removals, _remove_words, schema)
     return cleaned.withColumn("text", cleaned.text.cast("string"))
 
 
@@ -102,6 +101,7 @@ class _WordMatcher(Matcher):
     """A record is one window with its words. Overlapping ones share a parcel, where they compress to very little."""
 
     records_at_once = _WINDOWS_AT_ONCE
+    bytes_per_group = CHUNK_BYTES
 
     def __init__(self, size: int):
         self._size = size
@@ -109,12 +109,15 @@ class _WordMatcher(Matcher):
     def anchors(self, stretches: pa.RecordBatch) -> np.ndarray:
         return _Windows(stretches, self._size).anchors()
 
-    def records(self, stretches: pa.RecordBatch) -> Iterator[pa.Table]:
+    def records(self, stretches: pa.RecordBatch, share: Share) -> Iterator[pa.Table]:
         windows, joined = _Windows(stretches, self._size), b" ".join(stretches["text"].to_pylist())
         spaces = np.r_[-1, np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")), len(joined)]
-        bounds = zip((spaces[windows.first_words] + 1).tolist(), spaces[windows.first_words + self._size].tolist())
+        keys = windows.anchors()
+        rows = share.select(keys)
+        first_words = windows.first_words[rows]
+        bounds = zip((spaces[first_words] + 1).tolist(), spaces[first_words + self._size].tolist())
         texts = pa.array([joined[start:end] for start, end in bounds], pa.binary())
-        yield windows.places().append_column("key", [windows.anchors()]).append_column("text", texts)
+        yield windows.places().take(rows).append_column("key", [keys[rows]]).append_column("text", texts)
 
     def by_content(self, records: pa.Table) -> Iterator[pa.Table]:
         yield records.set_column(records.schema.get_field_index("key"), "key", [_hashes(records["text"].to_pylist())])
@@ -139,7 +142,7 @@ def _hashed_windows(documents: pa.RecordBatch, size: int) -> Iterator[tuple[pa.T
 
 def _cut_out(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The words under each range of windows, in stretches of bounded length."""
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batch.drop_null() for batch in batches):
         stretches = []
         for doc_id, text, starts, ends in rows_of(chunk, "doc_id", "text", "starts", "ends"):
             words = text.split()
