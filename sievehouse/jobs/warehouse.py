@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from sievehouse.operators.ranking import top_per_group
 from sievehouse.operators.running import with_row_number
 from sievehouse.plans import master
 from sievehouse.plans.deliveries import insurance_records
-from sievehouse.runtime.actions import run_together
+from sievehouse.runtime.actions import Tally, run_together
 from sievehouse.runtime.scratch import materialize
 from sievehouse.runtime.session import shuffle_partitions
 from sievehouse.schemas import INSURANCE_FIELDS
@@ -53,8 +52,9 @@ class Dimension:
         spark, last_batch_id, version = members.sparkSession, self.table.last_batch_id(), F.struct(*self._columns)
         stored = self._members().select(self._identity, self.key, version.alias("stored"))
         compared = members.select(self._identity, *self._columns).join(stored, "identity", "left")
-        changed = materialize(compared.where(~version.eqNullSafe(F.col("stored"))).drop("stored"))
-        has_changes = not changed.isEmpty()
+        differing = Tally(compared.where(~version.eqNullSafe(F.col("stored"))).drop("stored"), n_members=F.lit(1))
+        changed = materialize(differing.rows)
+        has_changes = differing.totals()["n_members"] > 0
         if last_batch_id != NO_BATCH and not has_changes:
             return False
 
@@ -91,11 +91,19 @@ class Dimension:
         members, hot = self.table.read().select(self.key, *columns), hot_keys(sample.groupBy(self.key).count())
         return salted_join(_long_texts_last(facts), members, [self.key], _CONTENT, hot).drop("salt")
 
-    def verify(self, facts: DataFrame) -> None:
-        """Raise unless each of ``facts`` finds exactly one row."""
-        found = facts.select(self.key).distinct().join(self.table.read().groupBy(self.key).count(), self.key, "left")
-        if broken := found.where("NOT count <=> 1").first():
-            raise ReconciliationError(f"Facts with {self.key} {broken[0]} find {broken[1] or 0} rows instead of one.")
+    def verify(self, facts: DataFrame, *others: "Dimension") -> None:
+        """Raise unless each of ``facts`` finds exactly one row, here and in all ``others``. The facts are read once."""
+        dimensions = (self, *others)
+        names = [dimension.key for dimension in dimensions]
+        keys = facts.select(F.posexplode(F.array(names)).alias("dimension_no", "key"), F.lit(True).alias("of_fact"))
+        for number, dimension in enumerate(dimensions):
+            keys = keys.union(dimension.table.read().select(F.lit(number), dimension.key, F.lit(False)))
+        found = keys.groupBy("dimension_no", "key").agg(
+            F.bool_or("of_fact").alias("is_used"), F.count_if(~F.col("of_fact")).alias("n_rows")
+        )
+        if broken := found.where("is_used AND n_rows != 1").orderBy("dimension_no", "key").first():
+            name = names[broken.dimension_no]
+            raise ReconciliationError(f"Facts with {name} {broken.key} find {broken.n_rows} rows instead of one.")
 
     def _members(self) -> DataFrame:
         return self.table.read().where(F.col(self.key) != UNKNOWN_KEY)
@@ -140,8 +148,7 @@ class Warehouse:
 
     def verify(self) -> None:
         """Raise unless every fact finds exactly one row in each dimension."""
-        facts = self.facts.read()
-        run_together(self.spark, *(partial(dimension.verify, facts) for dimension in self._dimensions))
+        self.networks.verify(self.facts.read(), self.customers, self.states)
 
     def current_facts(self) -> DataFrame:
         """Each fact once, with its newest keys. Only the facts that lack a key, or once did, are shuffled for that."""
@@ -153,7 +160,7 @@ class Warehouse:
 
     def records(self) -> DataFrame:
         """Every fact as read through its dimensions: its ten columns, ``origin``, customer, state and keys."""
-        sample = self.facts.read().sample(SAMPLE_FRACTION)
+        sample = materialize(self.facts.read().select(self.customers.key, self.networks.key).sample(SAMPLE_FRACTION))
         # Networks come last, so that their long names are never shuffled with the facts.
         rows = self.customers.with_columns(self.current_facts(), ["age", "profession"], sample)
         rows = self.networks.with_columns(rows, ["issuerid", "networkname"], sample)
@@ -175,6 +182,8 @@ class Warehouse:
     def _add_facts(self, records: DataFrame, sample: DataFrame, origin: str) -> None:
         """The records are shuffled twice, by network and by customer, and lose their repeats on the way."""
         has_new_networks = self.networks.update(records.select("issuerid", "networkname").distinct())
+        # Drawing a sample reads all records, so it is drawn once for all dimensions.
+        sample = materialize(sample.select("issuerid", "networkname", "custnum", "statecode"))
         stored, n_loads = self.facts.read(), len(self.facts.batch_ids())
         offered = self._with_network_key(records, sample).withColumn("is_stored", F.lit(False))
         by_content = self.customers.group_with_key(
@@ -188,7 +197,9 @@ class Warehouse:
         if not has_new_networks and (new := materialize(new)).isEmpty():
             return
         keyed = self.states.with_key(new, sample).withColumns({"origin": F.lit(origin), "is_revision": F.lit(False)})
-        log.info("Added %d facts of origin %s.", self.facts.append(keyed, n_loads).count(), origin)
+        added = Tally(keyed, n_facts=F.lit(1))
+        self.facts.append(added.rows, n_loads)
+        log.info("Added %d facts of origin %s.", added.totals()["n_facts"], origin)
 
     def _with_network_key(self, records: DataFrame, sample: DataFrame) -> DataFrame:
         # Only copies from one input partition meet here, so that a much repeated record doesn't weigh on one task.

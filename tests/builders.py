@@ -3,7 +3,7 @@
 import io
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import ExitStack, contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -70,5 +70,25 @@ def recorded_shuffles() -> Iterator[list[set[str]]]:
         yield shuffles
 
 
+@contextmanager
+def recorded_reads(spark: SparkSession) -> Iterator[list[str]]:
+    """The names of the folders that a ``with`` block reads files from, once for each action that does."""
+    folders, frames = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def record_and_run(target: DataFrame | DataFrameWriter, *args, **options):
+            rows = target._df if isinstance(target, DataFrameWriter) else target
+            folders.extend({Path(file).parent.name for file in rows.inputFiles()})
+            return action(target, *args, **options)
+
+        return record_and_run
+
+    with ExitStack() as patches:
+        for owner, names in ((frames, ("collect", "count", "isEmpty")), (DataFrameWriter, ("parquet", "text"))):
+            for name in names:
+                patches.enter_context(patch.object(owner, name, recording(getattr(owner, name))))
+        yield folders
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     return partition_sizes(rows).select(F.max("n_rows") / F.sum("n_rows")).first()[0]

@@ -1,13 +1,14 @@
 """The people here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sievehouse.errors import ReconciliationError
 from sievehouse.jobs.warehouse import Warehouse
 from sievehouse.plans.deliveries import insurance_records
 from sievehouse.queries import archive, archive_sql
 from sievehouse.runtime.session import MAX_BROADCAST_SETTING, temporary_settings
-from tests.builders import line_table, recorded_shuffles, write_file
+from tests.builders import line_table, recorded_reads, recorded_shuffles, write_file
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.jobs.conftest import SECOND_DAY, THIRD_DAY
 
@@ -81,3 +82,39 @@ def test_a_load_shuffles_the_records_of_each_origin_only_twice(spark, master_fil
     assert sum("networkurl" in columns for columns in shuffles) == 4
     records = warehouse.records().select("issuerid", "origin")
     assert_rows(records, [(22, "archive"), (None, "archive"), (33, "delivery")])
+
+
+def test_samples_are_drawn_once_and_stored_facts_are_verified_in_one_pass(spark, master_file, tmp_path, output, caplog):
+    caplog.set_level("INFO", "sievehouse")
+    blank = ",,,,,,,,,"
+    insurance_records(line_table(spark, {"old": [SECOND_DAY, blank] * 2})).write.parquet(f"{tmp_path}/archive")
+    deliveries = write_file(tmp_path / "deliveries" / "resent.csv", [blank, "", THIRD_DAY, SECOND_DAY] * 2)
+    warehouse = Warehouse(spark, str(output))
+    with recorded_reads(spark) as in_load:
+        warehouse.load(spark.read.parquet(f"{tmp_path}/archive"), deliveries, master_file)
+    with recorded_reads(spark) as in_read_back:
+        records = warehouse.records().select("issuerid", "origin", "age")
+        assert_rows(records, [(22, "archive", "40"), (None, "archive", None), (33, "delivery", "unknown")])
+
+    assert "Added 2 facts of origin archive" in caplog.text and "Added 1 facts of origin delivery" in caplog.text
+    assert [in_load.count(folder) for folder in ("archive", "deliveries", "batch_id=1")] == [3, 3, 1]
+    assert in_read_back.count("batch_id=1") == 3
+
+
+def test_a_key_that_is_missing_null_or_repeated_is_named_with_its_dimension(spark, master_file, tmp_path, output):
+    warehouse, archived = Warehouse(spark, str(output)), insurance_records(line_table(spark, {"old": [SECOND_DAY]}))
+    warehouse.load(archived, write_file(tmp_path / "empty.csv", []), master_file)
+    facts = warehouse.facts.read()
+    # There are two customers and two states, but only one network.
+    for key, value in (("network_key", 2), ("customer_key", None), ("state_key", 3)):
+        warehouse.facts.append(facts.withColumn(key, F.lit(value)), 1)
+        with pytest.raises(ReconciliationError, match=f"{key} {value} find 0 rows"):
+            warehouse.verify()
+
+    warehouse.facts.append(facts, 1)
+    states = warehouse.states.table
+    states.replace(states.read().union(states.read().where("statecode = 'AA'")))
+    warehouse.verify()
+    states.replace(states.read().union(states.read().where("statecode = 'BB'")))
+    with pytest.raises(ReconciliationError, match=r"state_key \d find 2 rows"):
+        warehouse.verify()
