chat_stream_progress: reuse what earlier steps computed

Symptom: Each replayed part rebuilt the running counts from all earlier changes and left that copy open, and each log entry counted the batch's words and records a second time.
Evidence: Spark's event log on the tenfold tables shows 127 stages, 86 of them scans, and 81 CPU s in the state stage of the last four batches; on three executors the run was stopped at 0.3 GB of disk on the smallest input.
Fix: A replay saves its state as snapshots that the next part opens, and closes it after a single batch; the log takes its figures from the writes and merges the leaders without further shuffles.
Effect: at 1 GB of input CPU 1264 -> 1208 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 13.19 -> 11.24 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5210 -> 3513 s, shuffle 5.50 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 78.89 -> 67.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1322 -> 1233 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 11.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -30,6 +30,11 @@ def records_per_batch(spark: SparkSession) -> int:
     return _BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def fits_one_batch(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`stream_parquet` takes all files of a folder at once."""
+    return stored_bytes(spark, folder) <= _bytes_per_batch(spark)
+
+
 def _bytes_per_batch(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 

@@ -14,8 +14,8 @@ from sievehouse.schemas import CHAT_RECORD
 from sievehouse.sinks.batch_table import BatchTable
 from sievehouse.sinks.files import write_parquet
 from sievehouse.sinks.search_index import DocumentIndex
-from sievehouse.sources.streams import stream_parquet
-from sievehouse.streaming.runner import BACKLOG, Schedule
+from sievehouse.sources.streams import fits_one_batch, stream_parquet
+from sievehouse.streaming.runner import BACKLOG, Schedule, frequent_restarts
 from sievehouse.streaming.word_counts import COUNT_KEY, COUNT_SCHEMA, WordCountJob
 
 N_LEADERS = 5
@@ -56,7 +56,10 @@ class FollowedWordCountJob(WordCountJob):
             if not inbox.has_batch(batch_no):
                 inbox.append(self.spark.read.schema(CHAT_RECORD).parquet(f"{cut}/batch_no={batch_no}"), batch_no)
             self._replayed_batch = batch_no
-            self.run(stream_parquet(self.spark, inbox.path, CHAT_RECORD), stopwords, schedule, history)
+            # The first part comes with the history, which may take any number of batches.
+            single_batch = batch_no > 0 and fits_one_batch(self.spark, inbox.folder_of(batch_no))
+            with frequent_restarts(self.spark, single_batch=single_batch):
+                self.run(stream_parquet(self.spark, inbox.path, CHAT_RECORD), stopwords, schedule, history)
             if schedule.limit_seconds is not None and self.n_consumed() < inbox.read().count():
                 self.report_backlog(stored)
                 break
@@ -77,16 +80,20 @@ class FollowedWordCountJob(WordCountJob):
         rank_no = F.when(F.col("cnt").isNull(), 0).otherwise(rank).alias("rank_no")
         return rows.select("batch_no", rank_no, "n_records", "n_words", *COUNT_KEY, "cnt")
 
-    def _after_writing(self, consumed: DataFrame, words: DataFrame, changed_counts: DataFrame, batch_id: int) -> None:
+    def _after_writing(
+        self, n_records: int, n_words: int, words: DataFrame, changed_counts: DataFrame, batch_id: int
+    ) -> None:
         # Counts only grow, so the leaders are among the last batch's and those that have just changed.
         last_logged = islice(filter(self.entries.has_batch, reversed(range(batch_id))), 1)
         earlier = self.entries.read_batches(list(last_logged)).select(F.inline("leaders"))
-        rivals = _highest(changed_counts).unionByName(earlier).groupBy(*COUNT_KEY).agg(F.max("cnt").alias("cnt"))
+        # Those are two short lists, which one task merges without a shuffle.
+        candidates = _highest(changed_counts).unionByName(earlier).coalesce(1)
+        rivals = candidates.groupBy(*COUNT_KEY).agg(F.max("cnt").alias("cnt"))
         entry = _highest(rivals).select(F.collect_list(F.struct(*COUNT_KEY, "cnt")).alias("leaders"))
         figures = {
             "batch_no": F.lit(batch_id if self._replayed_batch is None else self._replayed_batch),
-            "n_records": consumed.select(F.zeroifnull(F.sum("n_records"))).scalar(),
-            "n_words": words.select(F.count("*")).scalar(),
+            "n_records": F.lit(n_records),
+            "n_words": F.lit(n_words),
         }
         logged, some_words = run_together(
             self.spark,

@@ -9,6 +9,7 @@ import logging
 import math
 import time
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -57,6 +58,20 @@ def progress_folder(output: str) -> str:
     return f"{output}/progress"
 
 
+def frequent_restarts(spark: SparkSession, *, single_batch: bool) -> AbstractContextManager[None]:
+    """Settings for a ``with`` block whose run is soon followed by another. Those that the session has set are kept.
+
+    A new run can't use the state that the last one has loaded. So the state is saved as files that it can just open,
+    not as changes that it must apply again one by one. A run of a ``single_batch`` also frees its copy at once.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+        "spark.sql.streaming.stateStore.unloadOnCommit": str(single_batch).lower(),
+    }
+    left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return temporary_settings(spark, left_open)
+
+
 def run_writer(spark: SparkSession, writer: DataStreamWriter, output: str, schedule: Schedule) -> None:
     """Start a stream from its saved progress and return when the schedule is over. Each batch is logged."""
     if schedule.batch_seconds is None:

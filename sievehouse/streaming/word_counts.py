@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sievehouse.errors import ReconciliationError
 from sievehouse.plans.chat_messages import RECORD_KEY, count_words, kept_words, words_by_record
-from sievehouse.runtime.actions import run_together
+from sievehouse.runtime.actions import Tally, run_together
 from sievehouse.runtime.scratch import materialize
 from sievehouse.schemas import CHAT_WORD
 from sievehouse.sinks.batch_table import BatchTable
@@ -59,11 +59,17 @@ class WordCountJob:
         new_words = kept_words(split, listed).select(*CHAT_WORD.names)
 
         def write(batch: DataFrame, changed_counts: DataFrame, batch_id: int) -> None:
-            words, writes = kept_words(batch, listed), [lambda: self.consumed.append(_offset_ranges(batch), batch_id)]
-            if not changed_counts.isEmpty():
-                writes += [lambda: self._append_words(words, batch_id), lambda: self._serve(changed_counts, batch_id)]
-            consumed, *_ = run_together(self.spark, *writes)
-            self._after_writing(consumed, words, changed_counts, batch_id)
+            words = kept_words(batch, listed)
+            if changed_counts.isEmpty():
+                n_records, n_words = self._append_consumed(batch, batch_id), 0
+            else:
+                n_records, n_words, _ = run_together(
+                    self.spark,
+                    lambda: self._append_consumed(batch, batch_id),
+                    lambda: self._append_words(words, batch_id),
+                    lambda: self._serve(changed_counts, batch_id),
+                )
+            self._after_writing(n_records, n_words, words, changed_counts, batch_id)
 
         run_in_step([split, count_words(new_words.unionByName(earlier_words))], write, self.output, schedule)
         return self.counts.read()
@@ -99,7 +105,9 @@ class WordCountJob:
         if n_served != n_stored:
             raise ReconciliationError(f"{n_stored} words are stored but the served counts add up to {n_served}.")
 
-    def _after_writing(self, consumed: DataFrame, words: DataFrame, changed_counts: DataFrame, batch_id: int) -> None:
+    def _after_writing(
+        self, n_records: int, n_words: int, words: DataFrame, changed_counts: DataFrame, batch_id: int
+    ) -> None:
         """Called with what a batch has written, for jobs that build on this one."""
 
     def _open_word_table(self, history: DataFrame | None) -> None:
@@ -116,11 +124,20 @@ class WordCountJob:
             )
             self.spark.catalog.recoverPartitions(self.word_table)
 
-    def _append_words(self, words: DataFrame, batch_id: int) -> None:
-        self.words.append(words, batch_id)
+    def _append_consumed(self, records: DataFrame, batch_id: int) -> int:
+        """Log the offsets of the records, and return how many these are."""
+        ranges = Tally(_offset_ranges(records), n_records=F.col("n_records"))
+        self.consumed.append(ranges.rows, batch_id)
+        return ranges.totals()["n_records"]
+
+    def _append_words(self, words: DataFrame, batch_id: int) -> int:
+        """Store the words, and return how many they are."""
+        counted = Tally(words, n_words=F.lit(1))
+        self.words.append(counted.rows, batch_id)
         if self.word_table is not None:
             statement = f"ALTER TABLE IDENTIFIER({{name}}) ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})"
             self.spark.sql(statement, name=self.word_table)
+        return counted.totals()["n_words"]
 
     def _serve(self, changed_counts: DataFrame, batch_id: int) -> None:
         self.counts.upsert(changed_counts, batch_id)

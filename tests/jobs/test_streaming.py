@@ -29,7 +29,7 @@ from sievehouse.streaming.progress import FollowedWordCountJob
 from sievehouse.streaming.restart_drill import PlannedCrash, crash_and_restart
 from sievehouse.streaming.runner import BACKLOG, Schedule
 from sievehouse.streaming.word_counts import COUNT_SCHEMA, WordCountJob
-from tests.builders import frame
+from tests.builders import frame, physical_plan
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 
 
@@ -166,6 +166,42 @@ def test_every_batch_is_shown_and_a_replayed_one_is_logged_once(spark, awkward_d
     assert all(f"Batch {number} read" in caplog.text and f"Batch {number}: " in caplog.text for number in range(5))
 
 
+@pytest.fixture
+def odd_records(spark) -> DataFrame:
+    """Three pairs of records: without any word, sent twice without an id, and with an empty word or a null text."""
+    # These chat turns are made up for the test.
+    said = [(None, "fee"), (None, "fee"), (7, "fee  fee"), (7, None)]
+    payloads = [json.dumps({"id": user, "chattext": text, "agentcustind": "c"}) for user, text in said]
+    rows = [(0, offset, None, payload) for offset, payload in enumerate([None, "", *payloads])]
+    return frame(spark, rows, schemas.CHAT_RECORD)
+
+
+def test_the_log_takes_the_figures_of_a_batch_from_its_writes(spark, odd_records, stopwords, output, monkeypatch):
+    job, plans = FollowedWordCountJob(spark, str(output)), []
+    append = job.entries.append
+
+    def record_and_append(entry: DataFrame, batch_id: int) -> DataFrame:
+        plans.append(physical_plan(entry))
+        return append(entry, batch_id)
+
+    monkeypatch.setattr(job.entries, "append", record_and_append)
+    leaders = [(2, 1, 2, 3, None, "fee", 2), (2, 2, 2, 3, 7, "fee", 2), (2, 3, 2, 3, 7, "", 1)]
+    expected = [(0, 0, 2, 0, None, None, None), (1, 1, 2, 2, None, "fee", 2), *leaders]
+    assert_rows(job.replay(odd_records, stopwords.where("stopword != ''"), 3), expected)
+    assert len(plans) == 3 and not any("Subquery" in plan for plan in plans)
+
+
+def test_a_replay_saves_no_changes_that_its_next_run_must_apply_again(spark, odd_records, stopwords, output):
+    job, state = FollowedWordCountJob(spark, str(output)), output / "progress" / "state"
+    job.replay(odd_records, stopwords, 2)
+    assert list(state.rglob("2.zip")) and not list(state.rglob("*.changelog"))
+
+    odd_records.write.parquet(f"{output}/inbox/later")
+    counts = job.run(stream_parquet(spark, f"{output}/inbox", schemas.CHAT_RECORD), stopwords, BACKLOG)
+    assert list(state.rglob("3.changelog"))
+    assert_rows(counts.where("chat_splits = 'fee'"), [(None, "fee", 4), (7, "fee", 4)])
+
+
 def test_the_drill_fails_if_the_job_never_crashed(spark, awkward_dir, stopwords, output):
     in_one_batch = stream_table(spark, awkward_dir, "chat_records")
     with pytest.raises(ReconciliationError, match="Expected batch 1"):
