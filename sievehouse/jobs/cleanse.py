@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievehouse.errors import ReconciliationError
@@ -76,18 +76,17 @@ def run_cleanse(
     classified = materialize(classify_by_position(read_lines(spark, inputs)).select(*LINE_KEY, "line_class", *texts))
     accepted = classified.select(F.col(ACCEPTED).alias("line_text")).dropna()
 
-    def write_merged() -> tuple[DataFrame, int]:
+    def write_records() -> tuple[DataFrame, DataFrame, dict[str, int]]:
         written = write_lines(accepted, f"{output}/merged")
-        return written, written.count()
+        # One read-back is both counted and split. It keeps carriage returns, in which alone two records may differ.
+        stored = spark.read.text(f"{output}/merged", lineSep="\n").toDF("line_text")
+        return written, *_write_split_dates(stored, f"{output}/by_date", split_dates)
 
-    (merged, n_merged), (by_date, counts), (ledger, line_counts) = run_together(
-        spark,
-        write_merged,
-        lambda: _write_split_dates(accepted, f"{output}/by_date", split_dates),
-        lambda: _write_audit(classified.withColumnRenamed(RAGGED, "line_text"), output),
+    (merged, by_date, counts), (ledger, line_counts) = run_together(
+        spark, write_records, lambda: _write_audit(classified.withColumnRenamed(RAGGED, "line_text"), output)
     )
-    if n_merged != line_counts["n_accepted"]:
-        raise ReconciliationError(f"{line_counts['n_accepted']} records were accepted, {n_merged} merged.")
+    if counts["n_lines"] != line_counts["n_accepted"]:
+        raise ReconciliationError(f"{line_counts['n_accepted']} records were accepted, {counts['n_lines']} merged.")
     rows_per_date = {day.isoformat(): counts[day.isoformat()] for day in split_dates}
     log.info("Lines: %s. Duplicates: %d. Rows per date: %s.", line_counts, counts["n_duplicates"], rows_per_date)
     return CleanseResult(merged, by_date, ledger, line_counts, counts["n_duplicates"], rows_per_date)
@@ -97,21 +96,21 @@ def _write_audit(classified: DataFrame, output: str) -> tuple[DataFrame, dict[st
     """Write rejects and ledger from one pass over the lines. Returns the ledger and its totals over all files."""
     counts = materialize(count_lines(classified, itemize=RAGGED))
     per_file = line_ledger(counts)
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in per_file.drop("file_path").columns]
-    _, ledger, totals = run_together(
+    summed = Tally(per_file, **{name: F.col(name) for name in per_file.drop("file_path").columns})
+    _, ledger = run_together(
         classified.sparkSession,
         lambda: write_rejects(describe_rejects(lines_of_class(counts, RAGGED)), f"{output}/rejects"),
-        lambda: write_parquet(per_file, f"{output}/ledger"),
-        per_file.agg(*sums).first,
+        lambda: write_parquet(summed.rows, f"{output}/ledger"),
     )
-    return ledger, totals.asDict()
+    return ledger, summed.totals()
 
 
 def _write_split_dates(lines: DataFrame, path: str, split_dates: Sequence[date]) -> tuple[DataFrame, dict[str, int]]:
-    """Write the distinct records of the dates. Returns them and the counts of repeated and of each date's records."""
+    """Write the distinct records of the dates. Returns them and the counts of all, repeated and each date's lines."""
     days, businessdate = [day.isoformat() for day in split_dates], F.col("businessdate")
     distinct = Tally(
         count_copies(lines).withColumn("businessdate", text_field("businessdate")),
+        n_lines=F.col("n_copies") * _lines_when_read(F.col("line_text")),
         n_duplicates=F.col("n_copies") - 1,
         **{day: businessdate == day for day in days},
     )
@@ -120,6 +119,11 @@ def _write_split_dates(lines: DataFrame, path: str, split_dates: Sequence[date])
     return write_lines(lines, path, partition_by=["day"]), distinct.totals()
 
 
+def _lines_when_read(record: Column) -> Column:
+    """How many lines a text reader makes of a record: a carriage return before its end starts another."""
+    return 1 + F.when(record.contains("\r"), F.regexp_count(record, F.lit(r"\r(?!\z)"))).otherwise(0)
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Replace ``path`` with one folder of ``n_fields,first_field`` lines per source that has rejects."""
     n_writers = rejects.sparkSession.sparkContext.defaultParallelism

@@ -1,14 +1,16 @@
+from collections import Counter
 from datetime import date
 
 import pytest
 
+from sievehouse import schemas
 from sievehouse.errors import ReconciliationError
 from sievehouse.jobs import cleanse, typed_intake
 from sievehouse.operators.envelope import EnvelopePatterns
 from sievehouse.runtime.session import temporary_settings
 from sievehouse.sinks.files import write_lines
 from tests.awkward_tables import HEADER
-from tests.builders import line_table, subfolders, written_lines
+from tests.builders import frame, line_table, recorded_reads, subfolders, written_lines
 from tests.comparison import assert_rows
 from tests.jobs.conftest import INCOMPLETE, SECOND_DAY, THIRD_DAY
 
@@ -59,6 +61,34 @@ def test_the_job_fails_if_merged_records_go_missing(spark, landing, output, monk
         cleanse.run_cleanse(spark, str(landing), str(output))
 
 
+def test_no_table_is_read_more_than_twice_and_the_merged_records_once(spark, tmp_path, output):
+    line_table(spark, {"f": [HEADER, SECOND_DAY, "cut,off", "end"]}).write.parquet(f"{tmp_path}/lines.parquet")
+    with recorded_reads(spark) as folders:
+        cleanse.run_cleanse(spark, f"{tmp_path}/lines.parquet", str(output))
+    assert folders.count("merged") == 1 and max(Counter(folders).values()) == 2
+
+
+def test_null_repeated_and_carriage_return_lines_are_counted_and_compared_exactly(spark, tmp_path, output):
+    # These damaged lines are made up for the test.
+    rows = [("f", *line) for line in enumerate([HEADER, SECOND_DAY, f"{SECOND_DAY}\r", "", "end"])]
+    odd_rows = [rows[1], (None, 1, SECOND_DAY)]
+    frame(spark, [*rows, *odd_rows], schemas.LINES).write.parquet(f"{tmp_path}/lines.parquet")
+    result = cleanse.run_cleanse(spark, f"{tmp_path}/lines.parquet", str(output))
+
+    assert (result.line_counts["n_raw"], result.line_counts["n_accepted"], result.n_duplicates) == (6, 3, 1)
+    assert_rows(result.by_date, [("20191002", SECOND_DAY)] * 2)
+
+
+# These damaged lines are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "n_merged"), [(None, 0), *((f"{SECOND_DAY}{end}", 4) for end in ("\n", "\rx", "\r\r", "\r\nx"))]
+)
+def test_the_job_fails_if_a_record_is_not_read_back_as_one_line(spark, tmp_path, output, text, n_merged):
+    line_table(spark, {"f": [HEADER, text, text, "end"]}).write.parquet(f"{tmp_path}/lines.parquet")
+    with pytest.raises(ReconciliationError, match=f"2 records were accepted, {n_merged} merged"):
+        cleanse.run_cleanse(spark, f"{tmp_path}/lines.parquet", str(output))
+
+
 def test_other_patterns_rescue_the_records_at_the_ends_of_a_file(spark, output):
     lines = line_table(spark, {"f": [INCOMPLETE, "#columns", "", "cut,off", "END 2", THIRD_DAY]})
     records = cleanse.cleanse_by_content(lines, str(output), EnvelopePatterns(header="^#", footer=r"^END (\d+)$"))
